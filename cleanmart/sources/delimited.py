@@ -1,0 +1,36 @@
+"""Split delimited text files whose headers differ from file to file.
+
+Spark's CSV reader applies one column order to every file of a folder and replaces invalid UTF-8
+silently. Here each file is split on its own, still with built-in functions.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+
+def delimited_rows(content: Column, names: Sequence[str], separator: str = ",") -> Column:
+    """The non-empty lines of a file as arrays of fields, header first; null if it isn't UTF-8.
+
+    Fields in double quotes may hold separators, line breaks and doubled quotes. All columns are
+    returned, whichever `names` the feed wants.
+    """
+    between = re.escape(separator)
+    field = rf'(?:"(?:[^"]++|"")*+")?(?:[^{between}\r\n]++|\r(?!\n|\z))*+'
+
+    def unquote(value: Column) -> Column:
+        inside = F.substring(value, 2, F.length(value) - 2)
+        return F.when(value.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(value)
+
+    def split(line: Column) -> Column:
+        fields = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(f"{between}({field})"))
+        plain = F.split(line, between)
+        return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(plain)
+
+    text = F.ltrim(F.try_validate_utf8(content.cast("string")), F.lit(BYTE_ORDER_MARK))
+    lines = F.regexp_extract_all(text, F.lit(f"{field}(?:{between}{field})*+"), 0)
+    return F.transform(F.array_remove(lines, ""), split)

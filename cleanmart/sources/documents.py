@@ -1,0 +1,147 @@
+"""Decode JSON, XML and workbook files, one file per value, inside Spark tasks.
+
+Spark has no workbook reader, and its JSON and XML functions rewrite numbers (`2.50` becomes `2.5`)
+and accept a document with a damaged end. Validation needs the delivered text and a verdict on the
+whole file, so these three formats go through Python's standard parsers.
+
+Each `*_rows` function gives a file's rows as arrays of text, header first, or null if the file is
+not valid in its format.
+"""
+
+import io
+import json
+import posixpath
+import re
+import zlib
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from xml.etree import ElementTree
+from zipfile import BadZipFile, ZipFile
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Rows = list[list[str | None]]
+
+# What the standard parsers raise on damaged input.
+_DAMAGE = (
+    BadZipFile, EOFError, LookupError, OSError, RuntimeError, SyntaxError, ValueError, zlib.error,
+)
+
+
+def json_rows(content: Column, names: Sequence[str]) -> Column:
+    """The named fields of a JSON array of objects. Values other than strings stay as written."""
+    return _decode_files(content, partial(_parse_json, names=names))
+
+
+def xml_rows(content: Column, names: Sequence[str], row_tag: str) -> Column:
+    """The named child elements of each `row_tag` element directly under the root."""
+    return _decode_files(content, partial(_parse_xml, names=names, row_tag=row_tag))
+
+
+def workbook_rows(content: Column, names: Sequence[str]) -> Column:
+    """The named columns of the non-empty rows of an XLSX workbook's first sheet."""
+    return _decode_files(content, partial(_parse_workbook, names=names))
+
+
+def _decode_files(content: Column, parse: Callable[[bytes], Rows]) -> Column:
+    rows_type = pa.list_(pa.list_(pa.string()))
+
+    def decode(data: bytes) -> pa.Array:
+        try:
+            return pa.array([parse(data)], rows_type)
+        except _DAMAGE:
+            return pa.array([None], rows_type)
+
+    @F.arrow_udf("array<array<string>>")
+    def decode_files(batch: pa.Array) -> pa.Array:
+        return pa.chunked_array([decode(data.as_py()) for data in batch], rows_type).combine_chunks()
+
+    return decode_files(content)
+
+
+def _tabulate(records: list[dict], names: Sequence[str]) -> Rows:
+    header = [name for name in names if any(name in record for record in records)]
+    return [header, *([record.get(name) for name in header] for record in records)]
+
+
+def _parse_json(data: bytes, names: Sequence[str]) -> Rows:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    text = data.decode("utf-8-sig")
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=refuse)
+    records = decoder.decode(text)
+    if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
+        raise ValueError("not an array of objects")
+    rows = _tabulate(records, names)
+    if any(isinstance(value, (bool, dict, list)) for row in rows for value in row):
+        return _tabulate(list(_objects_as_written(text, decoder)), names)
+    return rows
+
+
+def _objects_as_written(text: str, decoder: json.JSONDecoder) -> Iterator[dict]:
+    """Walk a valid array of objects, cutting truth values and nested values out of the text."""
+    punctuation = re.compile(r"[\s,:]*")
+    at = punctuation.match(text, text.index("[") + 1).end()
+    while text[at] == "{":
+        record, end = {}, at + 1
+        while text[at := punctuation.match(text, end).end()] != "}":
+            name, end = decoder.raw_decode(text, at)
+            start = punctuation.match(text, end).end()
+            value, end = decoder.raw_decode(text, start)
+            record[name] = value if isinstance(value, str | None) else text[start:end]
+        yield record
+        at = punctuation.match(text, at + 1).end()
+
+
+def _parse_xml(data: bytes, names: Sequence[str], row_tag: str) -> Rows:
+    elements = ElementTree.fromstring(data).findall(row_tag)
+    return _tabulate([{child.tag: child.text for child in row[::-1]} for row in elements], names)
+
+
+def _parse_workbook(data: bytes, names: Sequence[str]) -> Rows:
+    with ZipFile(io.BytesIO(data)) as archive:
+
+        def part(target: str) -> ElementTree.Element:
+            path = posixpath.normpath(posixpath.join("/xl", target))
+            return ElementTree.fromstring(archive.read(path.lstrip("/")))
+
+        links = [link.attrib for link in part("_rels/workbook.xml.rels")]
+        first_sheet = part("workbook.xml").findall("{*}sheets/{*}sheet")[0]
+        (link_id,) = (value for key, value in first_sheet.items() if key.endswith("}id"))
+        (sheet,) = (part(link["Target"]) for link in links if link["Id"] == link_id)
+        tables = [part(link["Target"]) for link in links if link["Type"].endswith("/sharedStrings")]
+
+    space = sheet.tag[: sheet.tag.find("}") + 1]
+    shared = [_rich_text(item, space) for table in tables for item in table.findall(f"{space}si")]
+    header, *body = [_cells(row, space, shared) for row in sheet.iter(f"{space}row")] or [{}]
+    wanted = [column for column, name in header.items() if name in names]
+    filled = (cells for cells in body if any(cells.values()))
+    return [[cells.get(column) for column in wanted] for cells in (header, *filled)]
+
+
+def _cells(row: ElementTree.Element, space: str, shared: list[str]) -> dict[int, str | None]:
+    """A sheet row's texts by column number. A cell without an address follows the one before."""
+    cells, column = {}, 0
+    for cell in row.findall(f"{space}c"):
+        addressed = 0
+        for letter in cell.get("r", "").rstrip("0123456789"):
+            addressed = addressed * 26 + ord(letter) - ord("A") + 1
+        column = addressed or column + 1
+
+        kind, value = cell.get("t"), cell.findtext(f"{space}v")
+        if kind == "inlineStr":
+            value = "".join(_rich_text(item, space) for item in cell.findall(f"{space}is"))
+        elif kind == "s" and value:
+            value = shared[int(value)]
+        elif kind == "b" and value:
+            value = "true" if value in ("1", "true") else "false"
+        cells[column] = value
+    return cells
+
+
+def _rich_text(item: ElementTree.Element, space: str) -> str:
+    """Plain text or the formatted runs of a string, without pronunciation hints."""
+    return "".join(run.findtext(f"{space}t", "") for run in (item, *item.findall(f"{space}r")))
