@@ -11,13 +11,13 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cleanmart.forecasting.series import HORIZON, MIN_MONTHS, extended_history, months_after, pack
-from cleanmart.forecasting.solver import ModelSettings, fit_batch
+from cleanmart.forecasting.solver import N_SMOOTH, ModelSettings, fit_batch
 
 # The trend starts at `intercept` on a series' first date, and slopes are per day. `yearly` has a
 # term for each month from January. `noise_band` and `drift` give the uncertainty band.
@@ -41,7 +41,7 @@ class Forecaster:
         """One row per series: `n_months`, `first_ds`, `last_ds`, `fitted`, `model` and `history`.
 
         A series that is too short is flagged by `fitted` and has no model. `history` may be dropped
-        before the models are stored; only `explain` and `score` need it.
+        before the models are stored; only `explain`, `outliers` and `score` need it.
         """
         return self._fit_packed(pack(history))
 
@@ -54,19 +54,19 @@ class Forecaster:
     def explain(self, models: DataFrame) -> DataFrame:
         """History and future months with `y`, `trend`, `yearly`, `yhat` and a band around `yhat`.
 
-        The band holds the set share of the series' own errors. In the future it widens by the
-        drift to be expected if the trend keeps bending as it did.
+        On the history, the band holds the set share of the series' own errors. In the future it
+        widens by the error of the fitted terms, and by the drift of a trend that keeps bending.
         """
         ds, yhat = F.col("ds"), F.col("trend") + F.col("yearly")
-        days_ahead = F.greatest(F.datediff(ds, "last_ds"), F.lit(0))
-        deviations = NormalDist().inv_cdf((1 + self.settings.interval_width) / 2)
-        margin = F.hypot("model.noise_band", deviations * F.col("model.drift") * days_ahead**1.5)
+        margin = F.when(ds <= F.col("last_ds"), F.col("model.noise_band")).otherwise(
+            _future_margin(ds, self.settings.interval_width)
+        )
         return (
             models.where("fitted")
-            .select(*self.keys, "first_ds", "last_ds", "model", F.inline(extended_history(self.horizon)))
+            .select("*", F.inline(extended_history(self.horizon)))
             .withColumns({"trend": _trend(ds), "yearly": _yearly(ds)})
             .withColumns({"yhat": yhat, "yhat_lower": yhat - margin, "yhat_upper": yhat + margin})
-            .drop("first_ds", "last_ds", "model")
+            .select(*self.keys, "ds", "y", "trend", "yearly", "yhat", "yhat_lower", "yhat_upper")
         )
 
     def score(self, models: DataFrame) -> DataFrame:
@@ -83,6 +83,22 @@ class Forecaster:
             F.try_divide(100 * total_error, F.size(scored)).alias("mape"),
         )
 
+    def outliers(self, models: DataFrame, bands: float) -> DataFrame:
+        """The months whose `y` is further from the `expected` value than `bands` band margins.
+
+        An outlier pulls the fit of its calendar month along in every year. Adding back that
+        month's median error keeps the other years from being listed with it.
+        """
+        error, margin = F.col("y") - F.col("yhat"), F.col("yhat_upper") - F.col("yhat")
+        usual_error = F.median(error).over(Window.partitionBy(*self.keys, F.month("ds")))
+        return (
+            self.explain(models)
+            .withColumn("expected", F.col("yhat") + usual_error)
+            .withColumn("deviation", F.col("y") - F.col("expected"))
+            .where(F.abs("deviation") > bands * margin)
+            .select(*self.keys, "ds", "y", "expected", "deviation")
+        )
+
     def summarize(self, models: DataFrame) -> DataFrame:
         """One row per series: its next forecast, a year's trend growth and its seasonal swing."""
         last_ds = F.col("last_ds")
@@ -139,8 +155,8 @@ class Forecaster:
         @F.arrow_udf(model_type)
         def fit_series(dates: pa.Array, values: pa.Array) -> pa.Array:
             lengths = dates.value_lengths().to_numpy()
-            columns = (column.flatten().to_numpy(zero_copy_only=False) for column in (dates, values))
-            batch = list(zip(*(np.split(column, lengths.cumsum()) for column in columns)))
+            flat = (lists.flatten().to_numpy(zero_copy_only=False) for lists in (dates, values))
+            batch = list(zip(*(np.split(column, lengths.cumsum()) for column in flat)))
             models = {}
             for chosen in batched(np.flatnonzero(lengths >= MIN_MONTHS), SERIES_PER_SOLVE):
                 models.update(zip(chosen, fit_batch([batch[i] for i in chosen], settings)))
@@ -171,3 +187,18 @@ def _yearly(ds: Column) -> Column:
 
 def _yhat(ds: Column) -> Column:
     return _trend(ds) + _yearly(ds)
+
+
+def _future_margin(ds: Column, interval_width: float) -> Column:
+    n_months, days_ahead = F.col("n_months"), F.datediff(ds, "last_ds")
+    n_terms = F.least(N_SMOOTH + F.size("model.changepoints"), n_months - 1)
+
+    # The usual variance of a line that is continued beyond its points, for the trend's last piece.
+    last_bend = F.coalesce(F.array_max("model.changepoints.ds"), "first_ds")
+    piece_days = F.greatest(F.datediff("last_ds", last_bend), F.lit(DAYS_PER_MONTH))
+    reach = days_ahead / piece_days
+    line_variance = (4 + 12 * reach * (1 + reach)) * DAYS_PER_MONTH / piece_days
+
+    inflation = (n_months * (1 + line_variance) + n_terms) / (n_months - n_terms)
+    drift = NormalDist().inv_cdf((1 + interval_width) / 2) * F.col("model.drift") * days_ahead**1.5
+    return F.hypot(F.col("model.noise_band") * F.sqrt(inflation), drift)

@@ -21,7 +21,7 @@ def series_keys(history: DataFrame) -> list[str]:
 
 
 def monthly_history(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The mean `value` per series, `year` and `month`. Unusable rows are left out; gaps stay gaps."""
+    """The mean `value` per series, `year` and `month`. Unusable rows leave gaps."""
     year, month = F.col("year"), F.col("month")
     number = finite(F.col(value).cast("double"))
     usable = year.between(FIRST_YEAR, LAST_YEAR) & month.between(1, 12) & number.isNotNull()
@@ -31,10 +31,10 @@ def monthly_history(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     return means.select(*keys, month_start(year, month).alias("ds"), "y")
 
 
-def fill_gaps_with_zero(history: DataFrame, first_ds: date | None, last_ds: date | None) -> DataFrame:
+def fill_gaps_with_zero(history: DataFrame, first: date | None, last: date | None) -> DataFrame:
     """Give every series exactly the months of a span, for counts where no row means none."""
     keys = series_keys(history)
-    span = _months(F.lit(first_ds).cast("date"), F.lit(last_ds).cast("date"))
+    span = _months(F.lit(first).cast("date"), F.lit(last).cast("date"))
     known = pack(history).select(*keys, F.map_from_entries("history").alias("known"))
     y = F.coalesce(F.try_element_at("known", F.col("ds")), F.lit(0.0))
     return known.withColumn("ds", F.explode(span)).select(*keys, "ds", y.alias("y"))

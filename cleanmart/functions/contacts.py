@@ -28,19 +28,28 @@ EMAIL = r"[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}"
 NATIONAL_NUMBER = r"[34789][0-9]{9}"
 FOREIGN_NUMBER = r"\+[1-689][0-9]{7,14}"
 
+# Most names are already tidy, and recognising that costs a fraction of rewriting them.
+_TIDY_WORD = "[A-ZА-ЯЁ][a-zа-яё]*+"
+_TIDY_WORDS = f"{_TIDY_WORD}(?:[ -]{_TIDY_WORD})*+"
+
 
 def normalize_name(name: Column) -> Column:
     """Drop a leading honorific, tidy spacing and fix capitals. Placeholders become null."""
-    placeholder = matches(trim(name), f"(?i){'|'.join(NAME_PLACEHOLDERS)}")
-    bare = trim(_drop_prefix(trim(name), HONORIFICS))
-    return F.when(~placeholder, title_case(F.regexp_replace(bare, f"{SPACE}+", " ")))
+    placeholder = rf"{SPACE}*+(?i:{'|'.join(NAME_PLACEHOLDERS)}){SPACE}*+\z"
+    honorific = _prefix_pattern(HONORIFICS)
+    bare = trim(F.regexp_replace(trim(name), rf"\A{honorific}", ""))
+    rewritten = title_case(F.regexp_replace(bare, f"{SPACE}+", " "))
+    tidy = matches(name, f"(?!{placeholder}|{honorific}){_TIDY_WORDS}")
+    return F.when(tidy, name).when(~matches(name, placeholder), rewritten)
 
 
 def normalize_city(city: Column) -> Column:
     """Drop a settlement prefix and bracketed remarks, fix capitals and resolve nicknames."""
-    place = _drop_prefix(trim(city), SETTLEMENT_PREFIXES)
-    without_remarks = F.regexp_replace(place, rf"{SPACE}*+\([^)]*+\)", "")
-    return map_aliases(title_case(trim(without_remarks)), CITY_ALIASES)
+    prefix = _prefix_pattern(SETTLEMENT_PREFIXES)
+    remark = rf"{SPACE}*+\([^)]*+\)"
+    rewritten = title_case(trim(F.regexp_replace(trim(city), rf"\A{prefix}|{remark}", "")))
+    tidy = matches(city, f"(?!{prefix}){_TIDY_WORDS}")
+    return map_aliases(F.when(tidy, city).otherwise(rewritten), CITY_ALIASES)
 
 
 def normalize_email(email: Column) -> Column:
@@ -58,10 +67,10 @@ def normalize_phone(phone: Column) -> Column:
     return keep_matching(with_country, rf"\+7{NATIONAL_NUMBER}|{FOREIGN_NUMBER}")
 
 
-def _drop_prefix(text: Column, prefixes: Sequence[str]) -> Column:
-    """Drop at most one prefix, in any case. One without a dot must be a word of its own."""
+def _prefix_pattern(prefixes: Sequence[str]) -> str:
+    """Any one of the prefixes, in any case. One without a dot must be a word of its own."""
     choices = (
         rf"\Q{prefix}\E" if prefix.endswith(".") else rf"\Q{prefix}\E(?={SPACE}|\z)"
         for prefix in prefixes
     )
-    return F.regexp_replace(text, rf"(?iu)\A(?:{'|'.join(choices)})", "")
+    return f"(?iu:{'|'.join(choices)})"

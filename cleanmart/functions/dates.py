@@ -42,6 +42,11 @@ def month_start(year: Column, month: Column) -> Column:
     return F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
 
 
+def month_of(time: Column) -> Column:
+    """The first day of the time's month."""
+    return F.trunc(F.to_date(time), "month")
+
+
 def month_number(day: Column) -> Column:
     """A number that grows by one with each calendar month."""
     return F.year(day) * 12 + F.month(day)

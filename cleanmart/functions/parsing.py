@@ -5,6 +5,7 @@ with a zone. So each conversion first demands an exact notation, in ASCII digits
 casts. White space around a value is ignored.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -36,7 +37,8 @@ def to_bigint(text: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """Read a finite decimal number with a point, not a comma."""
-    return finite(_extract(text, f"({DECIMAL_NUMBER})").try_cast("double"))
+    number = _extract(text, f"({DECIMAL_NUMBER})").try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def to_boolean(text: Column) -> Column:

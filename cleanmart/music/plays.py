@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cleanmart.functions.dates import month_key, month_label
 from cleanmart.operators.ranking import rank_by_count
 from cleanmart.operators.skew import hot_keys, lookup
+from cleanmart.runtime.scratch import stage
 
 
 def plays_per_song(log: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def plays_per_song(log: DataFrame) -> DataFrame:
 
 def top_songs(log: DataFrame, fraction: float) -> DataFrame:
     """The songs whose `pct_rank` by plays is at most `fraction`. Ties pass or fail together."""
-    ranked = rank_by_count(plays_per_song(log), "plays")
+    ranked = rank_by_count(stage(plays_per_song(log)), "plays")
     return ranked.where(F.isnotnull("song_id") & (F.col("percent_rank") <= fraction)).select(
         "song_id", "plays", F.col("percent_rank").alias("pct_rank")
     )
@@ -45,10 +46,10 @@ def listens_per_genre(log: DataFrame, songs: DataFrame, by: Column) -> DataFrame
     )
 
 
-def with_main_artist(albums: DataFrame, songs: DataFrame, artists: DataFrame, how: str) -> DataFrame:
+def with_main_artist(rows: DataFrame, songs: DataFrame, artists: DataFrame, how: str) -> DataFrame:
     """Add `artist`, the name for the `album_artist_id` of rows that derive from `songs`."""
-    names = artists.select(F.col("artist_id").alias("album_artist_id"), F.col("name").alias("artist"))
-    return lookup(albums, names, "album_artist_id", how, hot_keys(songs, "album_artist_id"))
+    names = artists.select("artist_id", "name").toDF("album_artist_id", "artist")
+    return lookup(rows, names, "album_artist_id", how, hot_keys(songs, "album_artist_id"))
 
 
 def album_listens(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:

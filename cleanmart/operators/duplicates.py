@@ -15,36 +15,46 @@ MAX_PAIR_TASKS = 200_000
 
 
 def distinct_versions(rows: DataFrame, key: Column) -> DataFrame:
-    """Drop repeated rows and count the versions of each key, shuffling every row only once.
+    """Drop repeated rows and find the keys with several versions, shuffling every row only once.
 
-    Adds `record_id` (the key), `n_copies` (how often the row came) and `n_versions` (how many
-    different rows have its key). Nulls are equal to each other throughout.
-
-    The rows of an ordinary key meet in one task, which does both counts. Those of a hot key are
-    combined before the shuffle and spread by their whole content instead.
+    Adds `record_id` (the key), `n_copies` (how often the row came) and `key_is_shared` (whether a
+    different row has its key). Nulls are equal to each other throughout.
     """
     keyed = rows.withColumn("record_id", key)
+    hot = hot_keys(rows, key)
+    if not hot:
+        return _versions_of_ordinary_keys(keyed)
+    crowded = is_hot(F.col("record_id"), hot)
+    return _versions_of_ordinary_keys(keyed.where(~crowded)).unionByName(
+        _versions_of_hot_keys(keyed.where(crowded))
+    )
 
-    def count_copies(part: DataFrame) -> DataFrame:
-        return part.groupBy(*keyed.columns).agg(F.count("*").alias("n_copies"))
 
-    def count_in_place(part: DataFrame) -> DataFrame:
-        n_versions = F.count("*").over(Window.partitionBy("record_id"))
-        return count_copies(part.repartition("record_id")).withColumn("n_versions", n_versions)
+def _versions_of_ordinary_keys(rows: DataFrame) -> DataFrame:
+    """The rows of a key meet in one task, where a single sort puts copies side by side."""
+    in_order = Window.partitionBy("record_id").orderBy(*rows.columns)
+    n_copies = F.count("*").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = rows.select(
+        "*",
+        n_copies.alias("n_copies"),
+        (F.count("*").over(whole_key) > n_copies).alias("key_is_shared"),
+        F.row_number().over(in_order).alias("_position"),
+    )
+    # Of any n consecutive positions, exactly one is divisible by n.
+    return counted.where(F.col("_position") % F.col("n_copies") == 0).drop("_position")
 
-    hot = hot_keys(rows, key)
-    if not hot:
-        return count_in_place(keyed)
 
-    crowded = is_hot(F.col("record_id"), hot)
-    versions = count_copies(keyed.where(crowded))
+def _versions_of_hot_keys(rows: DataFrame) -> DataFrame:
+    """Copies are combined before the shuffle, and versions are spread by their whole content."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+    # This filter drops nothing. It keeps the count in both uses below, so they share one shuffle.
+    versions = counted.where(F.col("n_copies") > 0)
     one_row_per_hot_key = versions.groupBy(F.col("record_id").alias("_counted")).agg(
-        F.count("*").alias("n_versions")
+        (F.count("*") > 1).alias("key_is_shared")
     )
-    counted = versions.join(
-        F.broadcast(one_row_per_hot_key), F.col("record_id").eqNullSafe(F.col("_counted"))
-    )
-    return count_in_place(keyed.where(~crowded)).unionByName(counted.drop("_counted"))
+    same_key = F.col("record_id").eqNullSafe(F.col("_counted"))
+    return versions.join(F.broadcast(one_row_per_hot_key), same_key).drop("_counted")
 
 
 def describe_repeated_keys(rows: DataFrame, key: Column) -> DataFrame:
@@ -53,7 +63,7 @@ def describe_repeated_keys(rows: DataFrame, key: Column) -> DataFrame:
     Gives its `n_rows`, its `n_versions` and, in `differing`, the columns in which they disagree.
     """
     repeated = distinct_versions(rows, key).where(
-        F.col("record_id").isNotNull() & ((F.col("n_copies") > 1) | (F.col("n_versions") > 1))
+        F.col("record_id").isNotNull() & ((F.col("n_copies") > 1) | F.col("key_is_shared"))
     )
     n_versions = F.count("*")
     differing = [
@@ -82,11 +92,9 @@ def matching_pairs(
     of a group by its nature, so use group ids where the pairs themselves are not needed. The work
     is still even: a large group is cut into blocks, and each pair of blocks is joined separately.
     """
-    members = stage(
-        rows.dropna(subset=id_column)
-        .select(F.col(id_column).alias("id"), F.to_json(F.struct(*match_on)).alias("group"), *report)
-        .distinct()
-    )
+    group = F.to_json(F.struct(*match_on)).alias("group")
+    records = rows.dropna(subset=id_column).select(F.col(id_column).alias("id"), group, *report)
+    members = stage(records.distinct())
     sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     owner = F.to_json(F.struct("id", *report)).alias("owner")
     memberships = members.groupBy(owner).agg((F.count("*") > 1).alias("in_several"))

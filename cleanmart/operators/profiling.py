@@ -44,7 +44,7 @@ def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
+    """Count, mean, sample deviation, extremes and exact quartiles of the finite values."""
     numbers = {name: finite(F.col(name).cast("double")) for name in columns}
     per_column = (
         F.struct(

@@ -13,23 +13,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cleanmart.runtime.files import total_bytes
+from cleanmart.runtime.session import task_slots
 
 # Each hot key, possibly None, with the number of pieces that its rows are split into.
 HotKeys = Mapping[Hashable, int]
 
-ROWS_PER_PIECE = 250_000
+# A key is hot if it has more rows than a task should get: its fair share of them, within limits.
+ROWS_PER_PIECE = 50_000
+ALWAYS_HOT_ROWS = 2_000_000
+TASKS_PER_SLOT = 2
+
 SAMPLES_PER_PIECE = 50
 MAX_HOT_KEYS = 2_000
+MAX_PIECES = 50_000
 
-# Input this small is read by one or two tasks anyway, so no key in it can overload one.
-SMALL_INPUT_BYTES = 8 << 20
+# Input this small is read by a single task anyway, so no key in it can overload one.
+SMALL_INPUT_BYTES = 4 << 20
 SMALL_INPUT_FILES = 64
 
 _SALT, _PIECES, _HOT_KEY = "_salt", "_pieces", "_hot_key"
 
 
 def hot_keys(rows: DataFrame, key: Column | str) -> HotKeys:
-    """Estimate from a sample which keys hold more than `ROWS_PER_PIECE` rows.
+    """Estimate from a sample which keys have too many rows for one task.
 
     The answer only decides where rows are processed. A key that is missed, or that is not among
     the `MAX_HOT_KEYS` largest, takes the ordinary path and gives the same result.
@@ -37,16 +43,27 @@ def hot_keys(rows: DataFrame, key: Column | str) -> HotKeys:
     if _is_small(rows):
         return {}
     fraction = min(1.0, SAMPLES_PER_PIECE / ROWS_PER_PIECE)
-    per_piece = ROWS_PER_PIECE * fraction
-    sampled = rows.sample(fraction, seed=0).select(key).toDF(_HOT_KEY).groupBy(_HOT_KEY).count()
-    largest = sampled.where(F.col("count") > per_piece).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return {value: math.ceil(count / per_piece) for value, count in largest}
+    sample = rows.sample(fraction, seed=0).select(key).toDF(_HOT_KEY)
+    sizes = sample.rollup(_HOT_KEY).agg((F.count("*") / fraction).alias("size"))
+    large = sizes.where(F.col("size") > ROWS_PER_PIECE)
+    total_then_keys = large.orderBy(F.desc("size"), F.grouping_id().desc()).take(1 + MAX_HOT_KEYS)
+    if not total_then_keys:
+        return {}
+    (_, total), *largest = total_then_keys
+    limit = min(total / (TASKS_PER_SLOT * task_slots(rows.sparkSession)), ALWAYS_HOT_ROWS)
+    return {
+        value: min(math.ceil(size / ROWS_PER_PIECE) * TASKS_PER_SLOT, MAX_PIECES)
+        for value, size in largest
+        if size > limit
+    }
 
 
 def is_hot(key: Column, hot: HotKeys) -> Column:
     """Whether `key` is one of the hot keys; never null."""
-    listed = key.isin([value for value in hot if value is not None])
-    return F.when(key.isNull(), None in hot).otherwise(listed)
+    values = [value for value in hot if value is not None]
+    if not values:
+        return key.isNull() & F.lit(None in hot)
+    return F.coalesce(key.isin(values), F.lit(None in hot))
 
 
 def lookup(
@@ -62,9 +79,19 @@ def lookup(
     stored table that they derive from.
     """
     hot = hot_keys(rows, key) if hot is None else hot
-    if not hot:
-        return rows.join(table, key, how)
+    joined = _salted_join(rows, table, key, how, hot) if hot else rows.join(table, key, how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+
+
+def substitute(
+    rows: DataFrame, column: str, mapping: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """Replace the values of `column` by a two-column `(old, new)` table; unlisted values stay."""
+    found = lookup(rows, mapping.toDF(column, "_replacement"), column, hot=hot)
+    return found.withColumn(column, F.coalesce("_replacement", column)).drop("_replacement")
 
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: HotKeys) -> DataFrame:
     schema = StructType().add(_HOT_KEY, rows.schema[key].dataType).add(_PIECES, "integer")
     listing = pa.table({_HOT_KEY: list(hot), _PIECES: list(hot.values())})
     pieces = F.broadcast(rows.sparkSession.createDataFrame(listing, schema))
@@ -74,21 +101,14 @@ def lookup(
         marked = side.join(pieces, F.col(key).eqNullSafe(F.col(_HOT_KEY)), "left")
         return marked.select(*side.columns, salt.alias(_SALT))
 
-    # Unlike a hash of the row, its partition also tells exact copies apart, and unlike a random
-    # number it is the same when a lost task runs again.
-    spread = salted(rows, F.spark_partition_id() % n_pieces)
+    # The first other column, usually an id, spreads different rows, and their partition spreads
+    # exact copies. Unlike a random number, both are the same when a lost task runs again.
+    other_column = [name for name in rows.columns if name != key][:1]
+    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *other_column), n_pieces))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
     return spread.join(copied, [key, _SALT], how).drop(_SALT)
 
 
-def substitute(
-    rows: DataFrame, column: str, mapping: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
-    """Replace the values of `column` by a two-column `(old, new)` table; unlisted values stay."""
-    found = lookup(rows, mapping.toDF(column, "_replacement"), column, hot=hot)
-    return found.withColumn(column, F.coalesce("_replacement", column)).select(*rows.columns)
-
-
 def _is_small(rows: DataFrame) -> bool:
     files = rows.inputFiles()
     if not 0 < len(files) <= SMALL_INPUT_FILES:

@@ -1,4 +1,4 @@
-"""Reports on the quality of the delivered data. None of them checks across sources unless said."""
+"""Reports on the quality of the delivered data. Only `fk_violations` looks at foreign keys."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -13,7 +13,8 @@ from cleanmart.quality.validation import null_placeholders
 from cleanmart.retail.load import write_metrics
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, SOURCES
 from cleanmart.retail.shop import Shop
-from cleanmart.sources.inputs import Inputs, read_input
+from cleanmart.runtime.parallel import map_together
+from cleanmart.sources.inputs import Inputs, read_inputs
 from cleanmart.sources.store import Store
 
 # Each link between delivered tables as (table, column, parent table, parent column).
@@ -81,13 +82,13 @@ def repeated_keys(spark: SparkSession, data: Inputs) -> DataFrame:
         repeats = describe_repeated_keys(rows, shop.rules[source].read_key(rows))
         return repeats.select(F.lit(source).alias("source"), "*")
 
-    return union_all(map(describe, SOURCES))
+    return union_all(map_together(spark, describe, SOURCES))
 
 
 def fk_violations(spark: SparkSession, data: Inputs) -> DataFrame:
     """List the ids that delivered rows refer to but no parent row has, before any cleaning."""
-    names = {name for key in DELIVERED_FOREIGN_KEYS for name in key[::2]}
-    tables = {name: read_input(spark, data, name) for name in names}
+    names = {name for child, _, parent, _ in DELIVERED_FOREIGN_KEYS for name in (child, parent)}
+    tables = dict(zip(names, read_inputs(spark, data, *names)))
     return union_all(
         missing_parents(tables[child], column, tables[parent].select(parent_column)).select(
             F.lit(child).alias("child_table"), F.lit(column).alias("fk_column"), "*"
@@ -97,4 +98,5 @@ def fk_violations(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def _for_all_sources(shop: Shop, report: Callable[[Verdicts], DataFrame]) -> DataFrame:
-    return union_all(report(shop.verdicts(source)) for source in SOURCES)
+    reports = map_together(shop.spark, lambda source: report(shop.verdicts(source)), SOURCES)
+    return union_all(reports)

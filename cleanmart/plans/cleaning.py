@@ -161,10 +161,12 @@ def triage_quarantine(
 
     A profile of all rejected payments is stored as `payments_quarantine_profile`.
     """
-    rejected = stage(Shop(spark, data, run_time).verdicts("payments").rejected().drop(FAILED_CHECKS))
+    verdicts = Shop(spark, data, run_time).verdicts("payments")
+    rejected = stage(verdicts.rejected().drop(FAILED_CHECKS))
     profile = profile_columns(rejected)
     write_metrics(Store(spark, output), "payments_quarantine_profile", profile, run_time)
-    return rejected.where(F.isnotnull("payment_method") & ~F.col("amount").eqNullSafe("error_amount"))
+    explained = F.isnull("payment_method") | F.col("amount").eqNullSafe("error_amount")
+    return rejected.where(~explained)
 
 
 def custom_checks(
@@ -186,15 +188,14 @@ def custom_checks(
     quarantine.replace(verdicts)
 
     added = [(column, check.name) for column in checks for check in checks[column]]
-    standard_failures = F.array_except(failure_list(), F.lit([failure_label(*one) for one in added]))
+    added_labels = F.lit([failure_label(column, name) for column, name in added])
+    otherwise_valid = F.size(F.array_except(failure_list(), added_labels)) == 0
     per_check = (
         F.struct(
             F.lit(name).alias("check_name"),
             F.lit(column).alias("column_name"),
             F.count_if(has_failed(column, name)).alias("n_failed"),
-            F.count_if(has_failed(column, name) & (F.size(standard_failures) == 0)).alias(
-                "n_newly_rejected"
-            ),
+            F.count_if(has_failed(column, name) & otherwise_valid).alias("n_newly_rejected"),
         )
         for column, name in added
     )

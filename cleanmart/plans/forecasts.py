@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cleanmart.forecasting.baseline import straight_trend_forecast
 from cleanmart.forecasting.model import Forecaster
 from cleanmart.forecasting.series import extend, fill_gaps_with_zero, monthly_history
+from cleanmart.functions.dates import month_of
 from cleanmart.music.plays import listens_per_genre
 from cleanmart.operators.profiling import profile_columns
 from cleanmart.retail.rules import DEFAULT_RUN_TIME
@@ -28,7 +29,9 @@ def future_frame(spark: SparkSession, data: Inputs) -> DataFrame:
     return extend(_usage_history(spark, data))
 
 
-def forecast_monthly_users(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
+def forecast_monthly_users(
+    spark: SparkSession, data: Inputs, output: str | None = None
+) -> DataFrame:
     """Forecast each service's users for the twelve months after its last.
 
     Stores `usage_forecast`, a profile of the input as `usage_profile`, and `forecast_quality`,
@@ -87,17 +90,12 @@ def forecast_backtest(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def usage_outliers(spark: SparkSession, data: Inputs, bands: float = 4.0) -> DataFrame:
-    """List the months that miss their fitted value by more than `bands` times the 80% margin.
+    """List the months that miss their expected value by more than `bands` times the 80% margin.
 
     Such a month is more likely an outage or a counting error than demand, and distorts the fit.
     """
-    margin = F.col("yhat_upper") - F.col("yhat")
-    deviation = F.col("y") - F.col("yhat")
-    months = PER_SERVICE.explain(_usage_models(spark, data))
     # Users are whole numbers, so a miss of one says nothing even where the fit is nearly exact.
-    return months.where(F.abs(deviation) > F.greatest(bands * margin, F.lit(1.0))).select(
-        "series_id", "ds", "y", "yhat", deviation.alias("deviation")
-    )
+    return PER_SERVICE.outliers(_usage_models(spark, data), bands).where(F.abs("deviation") > 1)
 
 
 def forecast_straight_trend(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -111,9 +109,9 @@ def forecast_genre_listens(spark: SparkSession, data: Inputs) -> DataFrame:
     Every genre is a series over the whole span of the log, with zero for months without plays.
     """
     log, songs = read_inputs(spark, data, "listening_logs", "songs")
-    month = F.trunc(F.to_date("listen_time"), "month").alias("ds")
-    first_ds, last_ds = log.agg(F.min(month), F.max(month)).first()
-    plays = listens_per_genre(log.dropna(subset="listen_time"), songs, month)
+    time = F.col("listen_time")
+    first_ds, last_ds = log.agg(month_of(F.min(time)), month_of(F.max(time))).first()
+    plays = listens_per_genre(log.where(time.isNotNull()), songs, month_of(time).alias("ds"))
     history = fill_gaps_with_zero(plays.withColumnRenamed("total_listens", "y"), first_ds, last_ds)
     return straight_trend_forecast(history).drop("slope")
 
@@ -126,7 +124,7 @@ def forecast_category_demand(
     first_ds = this_month.replace(year=this_month.year - years)
     last_ds = (this_month - timedelta(days=1)).replace(day=1)
     orders = Shop(spark, data, run_time).orders_with_category()
-    month = F.trunc(F.to_date("order_timestamp"), "month").alias("ds")
+    month = month_of(F.col("order_timestamp")).alias("ds")
     units = orders.groupBy("category", month).agg(F.sum("quantity").alias("y"))
     per_category = Forecaster(keys=["category"])
     return per_category.predict(per_category.fit(fill_gaps_with_zero(units, first_ds, last_ds)))

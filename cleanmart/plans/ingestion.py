@@ -56,7 +56,7 @@ def check_source_files(spark: SparkSession, data: Inputs, landing: str | None =
 def open_landing(
     spark: SparkSession, data: Inputs, landing: str | None, feeds: Sequence[str] = ()
 ) -> LandingFolder:
-    """The given landing folder, or else the archived files of `feeds` (default: all) in a new one."""
+    """The given landing folder, or a new one with the archived files of `feeds`, or of all."""
     if landing:
         return LandingFolder(spark, landing)
     archive = read_input(spark, data, "source_files")

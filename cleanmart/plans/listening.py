@@ -44,7 +44,8 @@ def top_album_in_genre(
 def top_albums_per_genre(spark: SparkSession, data: Inputs, limit: int = 5) -> DataFrame:
     """Chart the most played albums of every genre, with their main artists."""
     albums = plays.album_listens(*read_inputs(spark, data, "listening_logs", "songs", "artists"))
-    chart = top_per_group(albums, ["genre"], highest_first("listens", "album", "artist"), limit)
+    played = albums.where(F.col("listens") > 0)
+    chart = top_per_group(played, ["genre"], highest_first("listens", "album", "artist"), limit)
     return chart.select("genre", "place", "album", "artist", "listens")
 
 
@@ -60,7 +61,7 @@ def top_artist_by_hits(
         spark, data, "listening_logs", "songs", "song_artists", "artists"
     )
     catalogue = songs.select("song_id", F.lit(True).alias("catalogued"))
-    hits = stage(plays.top_songs(log, fraction).select("song_id").join(catalogue, "song_id", "left"))
+    hits = stage(plays.top_songs(log, fraction).join(catalogue, "song_id", "left"))
     credited = lookup(credits, hits.where("catalogued").select("song_id"), "song_id", "semi")
     named = lookup(credited, artists, "artist_id", hot=hot_keys(credits, "artist_id"))
     uncredited = hits.join(credited.select("song_id").distinct(), "song_id", "anti")

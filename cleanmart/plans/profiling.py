@@ -8,6 +8,7 @@ from cleanmart.operators import profiling, sketches
 from cleanmart.operators.frames import union_all
 from cleanmart.quality.validation import null_placeholders
 from cleanmart.retail.rules import SOURCES
+from cleanmart.runtime.parallel import map_together
 from cleanmart.sources.inputs import Inputs, read_input
 
 LARGEST_TABLES = ("shop_orders", "shop_payments", "shop_events", "listening_logs")
@@ -20,7 +21,7 @@ def profile_sources(spark: SparkSession, data: Inputs) -> DataFrame:
         rows = null_placeholders(read_input(spark, data, f"shop_{source}")).distinct()
         return profiling.profile_columns(rows).select(F.lit(source).alias("source"), "*")
 
-    return union_all(map(profile, SOURCES))
+    return union_all(map_together(spark, profile, SOURCES))
 
 
 def value_counts(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -49,12 +50,12 @@ def impute_mean(spark: SparkSession, data: Inputs) -> DataFrame:
 
 def profile_distinct_approx(spark: SparkSession, data: Inputs) -> DataFrame:
     """Count the values in each column of the largest tables, and estimate the distinct ones."""
-    return union_all(
-        sketches.estimate_distinct(read_input(spark, data, name)).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name in LARGEST_TABLES
-    )
+
+    def profile(table: str) -> DataFrame:
+        estimates = sketches.estimate_distinct(read_input(spark, data, table))
+        return estimates.select(F.lit(table).alias("table_name"), "*")
+
+    return union_all(map_together(spark, profile, LARGEST_TABLES))
 
 
 def amount_quartiles_approx(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -78,4 +79,5 @@ def frequent_values_approx(spark: SparkSession, data: Inputs, share: float = 0.0
 def monthly_users_approx(spark: SparkSession, data: Inputs) -> DataFrame:
     """Estimate the distinct active customers per month, per year and overall."""
     events = read_input(spark, data, "shop_events")
-    return sketches.estimate_users_by_period(events, to_time(F.col("event_timestamp")), "customer_id")
+    time = to_time(F.col("event_timestamp"))
+    return sketches.estimate_users_by_period(events, time, "customer_id")

@@ -125,15 +125,16 @@ def reconcile_payments(
     only the payments in the order's own currency.
     """
     shop = Shop(spark, data, run_time)
-    paid_in = {
-        currency: F.sum(F.when(F.col("currency") == currency, F.col("amount"))).alias(currency)
-        for currency in PAYMENT_CURRENCIES
-    }
-    payments = shop.clean("payments").groupBy("order_id").agg(
-        F.count("*").alias("n_payments"), *paid_in.values()
-    )
-    own = F.coalesce(*(F.when(F.col("currency") == name, F.col(name)) for name in paid_in), F.lit(0.0))
-    other = F.coalesce(*(F.when(F.col("currency") != name, F.col(name)) for name in paid_in))
+    shop.prepare("customers", "products", "orders", "payments")
+    currency = F.col("currency")
+
+    # One sum per allowed currency leaves a single row per order, however many payments it has.
+    sums = (F.sum(F.when(currency == c, F.col("amount"))).alias(c) for c in PAYMENT_CURRENCIES)
+    per_order = shop.clean("payments").groupBy("order_id")
+    payments = per_order.agg(F.count("*").alias("n_payments"), *sums)
+
+    own = F.coalesce(*(F.when(currency == c, F.col(c)) for c in PAYMENT_CURRENCIES), F.lit(0.0))
+    other = F.coalesce(*(F.when(currency != c, F.col(c)) for c in PAYMENT_CURRENCIES))
     outcome = (
         F.when(F.isnull("n_payments"), "unpaid")
         .when(other.isNotNull(), "other_currency")

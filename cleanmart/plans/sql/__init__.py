@@ -17,7 +17,8 @@ EXPRESSIONS = {
     "space": _SPACE,
     "trim": _TRIMMED,
     "present": """CASE WHEN @ NOT IN
-        ('', 'NA', 'N/A', 'n/a', '#N/A', '<NA>', 'NULL', 'null', 'NaN', 'nan', 'None') THEN @ END""",
+        ('', 'NA', 'N/A', 'n/a', '#N/A', '<NA>', 'NULL', 'null', 'NaN', 'nan', 'None')
+        THEN @ END""",
     "bigint": rf"""CASE WHEN regexp_full_match({_TRIMMED}, '[+-]?[0-9]+(\.0+)?')
         THEN try_cast(split_part({_TRIMMED}, '.', 1) AS BIGINT) END""",
     "double": rf"""CASE WHEN regexp_full_match({_TRIMMED}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')

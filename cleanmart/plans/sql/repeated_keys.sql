@@ -15,7 +15,9 @@ WITH records(source, record_id, record) AS (
 ), versions AS (
     SELECT source, record_id, count(*) AS n_rows, count(DISTINCT content) AS n_versions
     FROM (
-        SELECT source, record_id, line, list(value ORDER BY place) AS content FROM cells GROUP BY ALL
+        SELECT source, record_id, line, list(value ORDER BY place) AS content
+        FROM cells
+        GROUP BY ALL
     )
     GROUP BY ALL
 ), conflicts AS (

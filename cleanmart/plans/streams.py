@@ -76,7 +76,9 @@ def stream_customer_keys(
     return backfill(load, read_input(spark, data, "shop_customers"))
 
 
-def stream_match_payments(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
+def stream_match_payments(
+    spark: SparkSession, data: Inputs, output: str | None = None
+) -> DataFrame:
     """Check arriving payments against arriving orders, holding each until its order shows up."""
     load = PaymentMatching(Store(spark, output))
     return backfill(load, *read_inputs(spark, data, "shop_payments", "shop_orders"))

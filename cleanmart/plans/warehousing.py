@@ -5,7 +5,6 @@ rows are loaded: clean ones whose customer, product or order is loaded too.
 """
 
 from datetime import date, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +14,10 @@ from cleanmart.plans.ingestion import open_landing
 from cleanmart.quality import Quarantine, validate
 from cleanmart.retail.feeds import FEEDS
 from cleanmart.retail.load import RetailLoad, write_metrics
-from cleanmart.retail.rules import DEFAULT_RUN_TIME, shop_rules
-from cleanmart.retail.shop import Parents, Shop
+from cleanmart.retail.rules import DEFAULT_RUN_TIME, SOURCES, shop_rules
+from cleanmart.retail.shop import Shop
 from cleanmart.retail.warehouse import (
+    DIMENSION_OF,
     Warehouse,
     date_dimension,
     dimension_rows,
@@ -26,7 +26,7 @@ from cleanmart.retail.warehouse import (
     status_dimension,
     time_dimension,
 )
-from cleanmart.runtime.parallel import run_together
+from cleanmart.runtime.parallel import map_together
 from cleanmart.runtime.scratch import stage
 from cleanmart.sources.feeds import check_unknown_files
 from cleanmart.sources.inputs import Inputs, read_input
@@ -67,7 +67,7 @@ def retail_etl_from_files(
     store = Store(spark, output)
     files = open_landing(spark, data, landing).all_files()
     feeds = list(FEEDS.values())
-    loaded = run_together(spark, *(partial(feed.load, files) for feed in feeds))
+    loaded = map_together(spark, lambda feed: feed.load(files), feeds)
     reports = union_all([*(report for _, report in loaded), check_unknown_files(files, feeds)])
     write_metrics(store, "files_set_aside", reports.where(F.col("status") != "ok"), run_time)
     sources = {f"shop_{feed.name}": records for feed, (records, _) in zip(feeds, loaded)}
@@ -105,8 +105,8 @@ def dim_customer(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Build the customer dimension, keyed from 1 in the order of the customer ids."""
-    customers = Shop(spark, data, run_time).staged("customers")
-    return Warehouse(Store(spark, output)).replace("dim_customer", dimension_rows(customers, run_time))
+    customers = dimension_rows(Shop(spark, data, run_time).staged("customers"), run_time)
+    return Warehouse(Store(spark, output)).replace("dim_customer", customers)
 
 
 def dim_product(
@@ -116,8 +116,8 @@ def dim_product(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Build the product dimension, keyed from 1 in the order of the product ids."""
-    products = Shop(spark, data, run_time).staged("products")
-    return Warehouse(Store(spark, output)).replace("dim_product", dimension_rows(products, run_time))
+    products = dimension_rows(Shop(spark, data, run_time).staged("products"), run_time)
+    return Warehouse(Store(spark, output)).replace("dim_product", products)
 
 
 def dim_order_status(
@@ -148,7 +148,7 @@ def dim_time(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Build the dimension of the seconds of the day seen in surviving events, orders and payments."""
+    """Build the dimension of the seconds of the day that the three facts use."""
     seconds = time_dimension(_unkeyed_facts(Shop(spark, data, run_time)))
     return Warehouse(Store(spark, output)).replace("dim_time", seconds)
 
@@ -241,7 +241,7 @@ def append_fact_orders(
     with its `load_number`. Repeating a load changes nothing.
     """
     shop, warehouse = Shop(spark, data, run_time), Warehouse(Store(spark, output))
-    dimension_keys = warehouse.load_dimensions(shop.surviving, run_time, keep_keys=True)
+    dimension_keys = warehouse.load_dimensions(shop.surviving, run_time, extend=True)
     orders = shop.staged("orders", dimension_keys)
     statuses = orders.select(F.col("status").alias("status_name")).distinct()
     facts = order_fact_rows(orders, warehouse.insert_absent("dim_order_status", statuses))
@@ -254,13 +254,9 @@ def append_fact_orders(
 
 def _unkeyed_facts(shop: Shop) -> dict[str, DataFrame]:
     """The rows of the three facts, without the work of numbering them or their dimensions."""
-
-    def staged_ids(source: str) -> tuple[str, DataFrame]:
-        return source, stage(shop.surviving_ids(source))
-
-    catalogues: Parents = dict(
-        run_together(shop.spark, partial(staged_ids, "customers"), partial(staged_ids, "products"))
-    )
+    shop.prepare(*SOURCES)
+    ids = map_together(shop.spark, lambda name: stage(shop.surviving_ids(name)), DIMENSION_OF)
+    catalogues = dict(zip(DIMENSION_OF, ids))
     orders = stage(shop.surviving("orders", catalogues).select("order_id", "order_timestamp"))
     surviving = {
         "fact_orders": orders,

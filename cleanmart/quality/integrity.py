@@ -45,8 +45,14 @@ def drop_orphans(rows: DataFrame, foreign_keys: Sequence[ForeignKey]) -> DataFra
 def missing_parents(rows: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
     """The values of `column` that the one-column `parent_ids` lacks: `(missing_id, n_rows)`.
 
-    Both sides are reduced to distinct ids before they meet, so neither needs to be clean.
+    It is one aggregation over both sides, so neither needs to be clean and no id can be hot.
     """
-    used = rows.groupBy(F.col(column).alias("missing_id")).agg(F.count("*").alias("n_rows"))
-    known = parent_ids.toDF("missing_id").distinct()
-    return used.join(known, "missing_id", "anti").dropna(subset="missing_id")
+    uses = rows.select(F.col(column).alias("missing_id"), F.lit(False).alias("is_parent"))
+    return (
+        uses.union(parent_ids.withColumn("is_parent", F.lit(True)))
+        .dropna()
+        .groupBy("missing_id")
+        .agg(F.count("*").alias("n_rows"), F.max("is_parent").alias("has_parent"))
+        .where(~F.col("has_parent"))
+        .drop("has_parent")
+    )

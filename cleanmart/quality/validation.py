@@ -70,7 +70,7 @@ class Verdicts:
         return replace(self, rows=stage(self.slim().rows))
 
     def summary(self) -> DataFrame:
-        """One row that counts delivered, distinct, clean and rejected rows, ignoring foreign keys."""
+        """Counts of the delivered, distinct, clean and rejected rows, ignoring foreign keys."""
         n_total, n_rejected = F.count("*"), F.count(FAILED_CHECKS)
         clean_pct = F.try_divide(100 * (n_total - n_rejected), n_total)
         return self.rows.agg(
@@ -160,7 +160,7 @@ def validate(delivered: DataFrame, rules: TableRules) -> Verdicts:
     declared column is absent, every row fails with `<column>:missing`.
     """
     rows = _with_declared_columns(delivered, rules)
-    shared = F.isnotnull(rules.key) & (F.col("n_versions") > 1)
+    shared = F.isnotnull(rules.key) & F.col("key_is_shared")
     versions = distinct_versions(rows, rules.read_key(rows))
     return _judge(versions, rules, delivered.columns, shared, {rules.key: F.col("record_id")})
 

@@ -14,7 +14,7 @@ from cleanmart.quality.validation import DELIVERED
 from cleanmart.retail.rules import SOURCES
 from cleanmart.retail.shop import Parents, Shop
 from cleanmart.retail.warehouse import SCHEMAS, Warehouse
-from cleanmart.runtime.parallel import run_together
+from cleanmart.runtime.parallel import Submit, in_background, run_together
 from cleanmart.sources.store import Store
 
 # The tables of the quality log, each with the report that fills it.
@@ -39,9 +39,9 @@ def write_metrics(store: Store, name: str, metrics: DataFrame, run_time: datetim
 
 def count_rows(store: Store, names: Iterable[str]) -> DataFrame:
     """`(table_name, row_count)` of stored tables."""
+    row_count = F.count("*").alias("row_count")
     return union_all(
-        store.table(name).read().agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name in names
+        store.table(name).read().agg(F.lit(name).alias("table_name"), row_count) for name in names
     )
 
 
@@ -59,13 +59,34 @@ class RetailLoad:
 
     def run(self) -> DataFrame:
         """Load all five sources through to the star schema, and count the rows of each table."""
-        Warehouse(self.store).rebuild(self.admit, self.shop.run_time)
-        self.write_quality_log()
+        with in_background(self.shop.spark) as submit:
+            submit(partial(self.shop.prepare, "orders", "events", "payments"))
+            Warehouse(self.store).rebuild(partial(self._admit, submit=submit), self.shop.run_time)
+            for name in QUALITY_LOG:
+                submit(partial(self._write_quality_log, name))
         per_source = (name for s in SOURCES for name in (f"raw_{s}", f"{s}_quarantine"))
         return count_rows(self.store, [*per_source, *SCHEMAS])
 
-    def admit(self, source: str, parents: Parents) -> DataFrame:
-        """Split a source into `raw_<source>` and its quarantine, and return the surviving rows."""
+    def cascade(self) -> None:
+        """Write the raw tables and quarantines, parents first, without building the warehouse."""
+        together = partial(run_together, self.shop.spark)
+        self.shop.prepare(*SOURCES)
+        with in_background(self.shop.spark) as submit:
+
+            def admit(source: str, parents: Parents) -> DataFrame:
+                return self._admit(source, parents, submit).select(self.shop.rules[source].key)
+
+            customers, products = together(
+                lambda: admit("customers", {}), lambda: admit("products", {})
+            )
+            catalogues = {"customers": customers, "products": products}
+            together(
+                lambda: admit("payments", {"orders": admit("orders", catalogues)}),
+                lambda: admit("events", catalogues),
+            )
+
+    def _admit(self, source: str, parents: Parents, submit: Submit) -> DataFrame:
+        """Judge a source and return its surviving rows, while its two tables are being written."""
         checked = self.shop.verdicts(source)
         verdicts = checked.with_foreign_keys(self.shop.foreign_keys(source, parents)).staged()
         self.verdicts[source] = verdicts
@@ -75,31 +96,10 @@ class RetailLoad:
             stored = self.store.table(f"raw_{source}").replace(own_columns)
             stored.createOrReplaceTempView(f"raw_{source}")
 
-        write_quarantine = partial(quarantine_for(self.store, verdicts).replace, verdicts)
-        run_together(self.shop.spark, write_raw_table, write_quarantine)
+        submit(write_raw_table)
+        submit(partial(quarantine_for(self.store, verdicts).replace, verdicts))
         return verdicts.accepted()
 
-    def cascade(self) -> None:
-        """Admit all five sources, parents first, without building the warehouse."""
-        together = partial(run_together, self.shop.spark)
-
-        def admit_ids(source: str, parents: Parents) -> DataFrame:
-            return self.admit(source, parents).select(self.shop.rules[source].key)
-
-        customers, products = together(
-            lambda: admit_ids("customers", {}), lambda: admit_ids("products", {})
-        )
-        catalogues = {"customers": customers, "products": products}
-        together(
-            lambda: self.admit("payments", {"orders": admit_ids("orders", catalogues)}),
-            lambda: self.admit("events", catalogues),
-        )
-
-    def write_quality_log(self) -> None:
-        """Store the reports on the sources admitted so far."""
-
-        def write(name: str) -> None:
-            metrics = union_all(map(QUALITY_LOG[name], self.verdicts.values()))
-            write_metrics(self.store, name, metrics, self.shop.run_time)
-
-        run_together(self.shop.spark, *(partial(write, name) for name in QUALITY_LOG))
+    def _write_quality_log(self, name: str) -> None:
+        metrics = union_all(map(QUALITY_LOG[name], self.verdicts.values()))
+        write_metrics(self.store, name, metrics, self.shop.run_time)

@@ -4,7 +4,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from cleanmart.functions import contacts
+from cleanmart.functions.contacts import (
+    normalize_city,
+    normalize_email,
+    normalize_name,
+    normalize_phone,
+)
 from cleanmart.functions.parsing import to_time_in_any_notation
 from cleanmart.functions.text import SPACE, trim
 from cleanmart.quality import (
@@ -65,12 +70,10 @@ def shop_rules(run_time: datetime = DEFAULT_RUN_TIME) -> dict[str, TableRules]:
     fields = {
         "customers": [
             Field("customer_id", "bigint"),
-            Field("full_name", "string", [min_length(3)], normalize=contacts.normalize_name),
-            Field("email", "string", required=False, normalize=contacts.normalize_email),
-            Field("phone", "string", [domestic], required=False, normalize=contacts.normalize_phone),
-            Field(
-                "city", "string", [min_length(2)], required=False, normalize=contacts.normalize_city
-            ),
+            Field("full_name", "string", [min_length(3)], normalize=normalize_name),
+            Field("email", "string", required=False, normalize=normalize_email),
+            Field("phone", "string", [domestic], required=False, normalize=normalize_phone),
+            Field("city", "string", [min_length(2)], required=False, normalize=normalize_city),
             Field("created_at", "timestamp_ntz", required=False, lenient=True),
         ],
         "products": [
@@ -109,4 +112,4 @@ def shop_rules(run_time: datetime = DEFAULT_RUN_TIME) -> dict[str, TableRules]:
             Field("product_id", "bigint", positive, required=False),
         ],
     }
-    return {source: TableRules(source, fields[source][0].name, fields[source]) for source in SOURCES}
+    return {source: TableRules(source, own[0].name, own) for source, own in fields.items()}

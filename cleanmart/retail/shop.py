@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cleanmart.operators.skew import HotKeys, hot_keys
 from cleanmart.quality import ForeignKey, Verdicts, drop_orphans, validate
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, PARENTS, shop_rules
+from cleanmart.runtime.parallel import map_together
 from cleanmart.runtime.scratch import stage
 from cleanmart.sources.inputs import Inputs, read_input
 
@@ -55,6 +56,7 @@ class Shop:
         With `parents`, only those are checked, and their further columns are joined on.
         """
         if parents is None:
+            self.prepare(source, *PARENTS[source])
             parents = {name: self.surviving_ids(name) for name in PARENTS[source]}
         return drop_orphans(self.clean(source), self.foreign_keys(source, parents))
 
@@ -67,21 +69,27 @@ class Shop:
 
     def orders_with_known(self, parent: str) -> DataFrame:
         """Clean orders checked against one parent, for reports that join the other themselves."""
+        self.prepare("orders", *PARENTS["orders"])
         return self.surviving("orders", {parent: self.surviving_ids(parent)})
 
     def orders_with_category(self) -> DataFrame:
         """The surviving orders with their product's `category`."""
+        orders = self.orders_with_known("customers")
         categories = self.clean("products").select("product_id", "category")
-        parents = {"customers": self.surviving_ids("customers"), "products": categories}
-        return self.surviving("orders", parents)
+        return drop_orphans(orders, self.foreign_keys("orders", {"products": categories}))
+
+    def prepare(self, *sources: str) -> None:
+        """Open several sources and sample them for hot keys side by side, ahead of their use."""
+        map_together(self.spark, self.verdicts, set(sources) - set(self._verdicts))
 
     def foreign_keys(self, source: str, parents: Parents) -> list[ForeignKey]:
         """The source's keys to `parents`; each is named like its parent's own key."""
-        columns = {name: self.rules[name].key for name in parents}
-        return [
-            ForeignKey(column, name, parents[name], self._hot_keys(source, column))
-            for name, column in columns.items()
-        ]
+
+        def key_to(parent: str) -> ForeignKey:
+            column = self.rules[parent].key
+            return ForeignKey(column, parent, parents[parent], self._hot_keys(source, column))
+
+        return map_together(self.spark, key_to, parents)
 
     def _hot_keys(self, source: str, column: str) -> HotKeys:
         """Sought in the delivered table, where it costs one column's scan, not a validation."""

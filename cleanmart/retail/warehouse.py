@@ -16,7 +16,7 @@ from cleanmart.operators.merging import absent_rows, upsert
 from cleanmart.operators.numbering import number_rows
 from cleanmart.quality import missing_parents
 from cleanmart.retail.shop import Parents, order_value
-from cleanmart.runtime.parallel import run_together
+from cleanmart.runtime.parallel import map_together, run_together
 from cleanmart.sources.store import Store
 
 # The first column is the table's key. Where that is a surrogate, the natural key follows it.
@@ -40,6 +40,8 @@ SCHEMAS = {
 }
 COLUMNS = {name: [part.split()[0] for part in ddl.split(",")] for name, ddl in SCHEMAS.items()}
 
+DIMENSION_OF = {"customers": "dim_customer", "products": "dim_product"}
+
 # Each fact with the word that its time columns start with.
 FACTS = {"fact_orders": "order", "fact_events": "event", "fact_payments": "payment"}
 
@@ -140,7 +142,7 @@ class Warehouse:
 
     def read_period(self, fact: str, first_day: date, last_day: date) -> DataFrame:
         """A fact's rows between two days, inclusive. Only the months concerned are opened."""
-        first, last = (day.year * 10_000 + day.month * 100 + day.day for day in (first_day, last_day))
+        first, last = int(f"{first_day:%Y%m%d}"), int(f"{last_day:%Y%m%d}")
         in_months = F.col(MONTH_KEY).between(first // 100, last // 100)
         in_days = F.col(f"{FACTS[fact]}_date_key").between(first, last)
         return self.store.table(fact).read().where(in_months & in_days).drop(MONTH_KEY)
@@ -191,35 +193,36 @@ class Warehouse:
         is also the one that gives the others their surrogate keys.
         """
         together = partial(run_together, self.store.spark)
-        dimension_keys = self.load_dimensions(admit, loaded_at)
+        keys = self.load_dimensions(admit, loaded_at)
 
         def load_orders_and_payments() -> None:
-            orders = admit("orders", dimension_keys)
+            orders = admit("orders", keys)
+            order_ids = {"orders": orders.select("order_id")}
             together(
                 lambda: self.load_orders(orders),
-                lambda: self.load_payments(admit("payments", {"orders": orders.select("order_id")})),
+                lambda: self.load_payments(admit("payments", order_ids)),
             )
 
-        together(load_orders_and_payments, lambda: self.load_events(admit("events", dimension_keys)))
+        together(load_orders_and_payments, lambda: self.load_events(admit("events", keys)))
         facts = {fact: self.read(fact) for fact in FACTS}
         together(
             lambda: self.replace("dim_date", date_dimension(facts)),
             lambda: self.replace("dim_time", time_dimension(facts)),
         )
 
-    def load_dimensions(self, admit: Admit, loaded_at: datetime, keep_keys: bool = False) -> Parents:
+    def load_dimensions(self, admit: Admit, loaded_at: datetime, extend: bool = False) -> Parents:
         """Store the customer and product dimensions, and return their ids with their keys.
 
-        With `keep_keys` they are extended instead of replaced, so that stored facts stay valid.
+        With `extend`, stored rows keep their keys, so that stored facts stay valid.
         """
-        write = self.insert_absent if keep_keys else self.replace
+        write = self.insert_absent if extend else self.replace
 
-        def load(name: str, source: str) -> tuple[str, DataFrame]:
+        def load(source: str) -> DataFrame:
+            name = DIMENSION_OF[source]
             stored = write(name, dimension_rows(admit(source, {}), loaded_at))
-            return source, stored.select(*COLUMNS[name][:2])
+            return stored.select(*COLUMNS[name][:2])
 
-        loads = partial(load, "dim_customer", "customers"), partial(load, "dim_product", "products")
-        return dict(run_together(self.store.spark, *loads))
+        return dict(zip(DIMENSION_OF, map_together(self.store.spark, load, DIMENSION_OF)))
 
     def load_orders(self, orders: DataFrame) -> DataFrame:
         statuses = self.replace("dim_order_status", status_dimension(orders))

@@ -29,12 +29,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, only_folders: bool = False) -> list[str]:
     """The sorted names directly under `folder`; none if it is missing."""
     file_system, location = hadoop_path(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    wanted = (entry for entry in entries if not only_folders or entry.isDirectory())
+    return sorted(entry.getPath().getName() for entry in wanted)
 
 
 def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:

@@ -1,20 +1,46 @@
 """Submit independent Spark actions at the same time, so that none leaves the cluster idle."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
+MAX_CONCURRENT_ACTIONS = 16
 
+Submit = Callable[[Callable], Future]
 
-def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run the actions concurrently and return their results in order.
 
-    They inherit the caller's job group and tags. A failure is raised once all have ended.
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Submit]:
+    """Provide a function that starts an action. The block ends when all of them have.
+
+    Actions inherit the caller's job group and tags, and a failure of one is raised at the end.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+    started: list[Future] = []
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+
+        def submit(action: Callable) -> Future:
+            future = pool.submit(inheritable_thread_target(spark)(action))
+            started.append(future)
+            return future
+
+        yield submit
+    for future in started:
+        future.result()
+
+
+def run_together[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run the actions concurrently and return their results in order."""
+    with in_background(spark) as submit:
+        started = [submit(action) for action in actions]
+    return [future.result() for future in started]
+
+
+def map_together[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run `action` on all items concurrently and return the results in order."""
+    return run_together(spark, *(partial(action, item) for item in items))

@@ -23,11 +23,12 @@ def delimited_rows(content: Column, names: Sequence[str], separator: str = ",")
     field = rf'(?:"(?:[^"]++|"")*+")?(?:[^{between}\r\n]++|\r(?!\n|\z))*+'
 
     def unquote(value: Column) -> Column:
-        inside = F.substring(value, 2, F.length(value) - 2)
-        return F.when(value.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(value)
+        inside = F.replace(F.substring(value, 2, F.length(value) - 2), F.lit('""'), F.lit('"'))
+        return F.when(value.like('"%"'), inside).otherwise(value)
 
     def split(line: Column) -> Column:
-        fields = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(f"{between}({field})"))
+        each_after_a_separator = F.concat(F.lit(separator), line)
+        fields = F.regexp_extract_all(each_after_a_separator, F.lit(f"{between}({field})"))
         plain = F.split(line, between)
         return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(plain)
 

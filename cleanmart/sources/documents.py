@@ -56,7 +56,8 @@ def _decode_files(content: Column, parse: Callable[[bytes], Rows]) -> Column:
 
     @F.arrow_udf("array<array<string>>")
     def decode_files(batch: pa.Array) -> pa.Array:
-        return pa.chunked_array([decode(data.as_py()) for data in batch], rows_type).combine_chunks()
+        decoded = [decode(data.as_py()) for data in batch]
+        return pa.chunked_array(decoded, rows_type).combine_chunks()
 
     return decode_files(content)
 

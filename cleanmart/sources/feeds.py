@@ -30,17 +30,17 @@ class Feed:
     decode: Decoder
 
     def check(self, files: DataFrame) -> DataFrame:
-        """One row per file of this feed, with a `status` of ok, empty, broken or missing_columns."""
+        """One row per file of this feed. Its `status` is ok, empty, broken or missing_columns."""
         return self._inspect(files).select(*FILE_REPORT)
 
     def read(self, files: DataFrame) -> DataFrame:
         """Every record of every readable file, after its `file_path`. Absent columns are null."""
-        return self._records(files, F.posexplode("records")).select("file.file_path", *self.columns)
+        rows = self._records(files, F.lit(True))
+        return rows.where(F.isnotnull("position")).select("file.file_path", *self.columns)
 
     def load(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The records of the files that are ok, and the `check` of all files, decoding each once."""
-        accepted = F.when(F.col("status") == "ok", F.col("records"))
-        rows = stage(self._records(files, F.posexplode_outer(accepted)))
+        """The records of the files that are ok, and the `check` of all, from one decoding."""
+        rows = stage(self._records(files, F.col("status") == "ok"))
         return (
             rows.where(F.isnotnull("position")).select(*self.columns),
             rows.where(F.isnull("position") | (F.col("position") == 0)).select("file.*"),
@@ -74,14 +74,18 @@ class Feed:
             F.slice("rows", 2, n_records).alias("records"),
         )
 
-    def _records(self, files: DataFrame, numbered_records: Column) -> DataFrame:
+    def _records(self, files: DataFrame, wanted: Column) -> DataFrame:
+        """The wanted files' records by `position`, and one row without a position for other files.
+
+        An inner explode would make the optimizer add a filter that decodes each file again.
+        """
+
         def value(index: int, data_type: str) -> Column:
             text = F.nullif(F.get("record", F.col("places")[index]), F.lit(""))
             return convert(text, "string", data_type)
 
-        records = self._inspect(files).select(
-            *FILE_REPORT, "places", numbered_records.alias("position", "record")
-        )
+        numbered = F.posexplode_outer(F.when(wanted, F.col("records"))).alias("position", "record")
+        records = self._inspect(files).select(*FILE_REPORT, "places", numbered)
         values = (value(i, kind).alias(name) for i, (name, kind) in enumerate(self.columns.items()))
         return records.select(F.struct(*FILE_REPORT).alias("file"), "position", *values)
 

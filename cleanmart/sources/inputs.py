@@ -1,9 +1,12 @@
 """The input tables of a job."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cleanmart.runtime.parallel import map_together
+
 # A folder with one Parquet file or directory `<name>.parquet` per table, or DataFrames by name.
 Inputs = str | Mapping[str, DataFrame]
 
@@ -15,4 +18,5 @@ def read_input(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
 
 
 def read_inputs(spark: SparkSession, data: Inputs, *names: str) -> list[DataFrame]:
-    return [read_input(spark, data, name) for name in names]
+    """Several tables, whose folders are listed side by side."""
+    return map_together(spark, partial(read_input, spark, data), names)

@@ -11,13 +11,16 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.operators.frames import empty_frame
-from cleanmart.runtime.files import exists, make_folder, qualified
+from cleanmart.operators.frames import empty_frame, union_all
+from cleanmart.runtime.files import exists, list_names, make_folder, qualified
 from cleanmart.runtime.scratch import scratch_folder
 
 FILE_SCHEMA = "file_path string, feed string, content binary"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# The feed of files that lie directly in the landing folder.
+NO_FEED = ""
+
 # Characters that Hadoop paths can't hold, and those that would hide a file or leave the folder.
 _UNSAFE = re.compile(r"[%+:*?\[\]{}\\\x00-\x1f]|(?<![^/])[._/]|/\Z")
 
@@ -44,51 +47,64 @@ class LandingFolder:
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file_system, root = FileSystem.from_uri(uri)
             for batch in batches:
-                for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                    target = f"{root}/{_UNSAFE.sub(lambda found: f'%{ord(found[0]):02X}', name)}"
+                for file in batch.to_pylist():
+                    target = f"{root}/{_escape(file['feed'])}/{_escape(file['file_path'])}"
                     file_system.create_dir(posixpath.dirname(target))
                     with file_system.open_output_stream(target, compression=None) as stream:
-                        stream.write(content.as_buffer())
-                yield batch.select(["name"])
+                        stream.write(file["content"])
+                yield batch.select(["file_path"])
 
-        named = archive.select(F.concat_ws("/", "feed", "file_path").alias("name"), "content")
-        named.mapInArrow(unpack, "name string").write.format("noop").mode("append").save()
+        archive.mapInArrow(unpack, "file_path string").write.format("noop").mode("append").save()
         return cls(spark, path, escaped=True)
 
-    def files(self, feed: str = "") -> DataFrame:
-        """The files of one feed, or of all, that have any bytes. A missing folder has none."""
-        if not exists(self.spark, f"{self.path}/{feed}"):
+    def files(self, feed: str) -> DataFrame:
+        """The feed's files that have any bytes. A missing folder has none."""
+        if not exists(self.spark, self._folder(feed)):
             return empty_frame(self.spark, FILE_SCHEMA)
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self._name(reader.load(f"{self.path}/{feed}"))
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", feed != NO_FEED)
+        return self._name(reader.load(self._folder(feed)), feed)
 
     def all_files(self) -> DataFrame:
-        """Every file, including those without bytes, which Spark lists but never scans."""
-        filled = self.files()
-        paths = pa.array([_plain_path(uri) for uri in filled.inputFiles()], pa.string())
-        listed = self.spark.createDataFrame(pa.table({"path": paths}))
-        named = self._name(listed.withColumn("content", F.lit(b"")))
-        return filled.unionByName(named.join(filled, ["file_path", "feed"], "anti"))
-
-    def watch(self, feed: str, files_per_batch: int) -> DataFrame:
+        """Every file, with or without bytes. A filter on `feed` skips the other feeds' folders."""
+        folders = list_names(self.spark, self.path, only_folders=True)
+        feeds = [unquote(name) if self.escaped else name for name in folders if name[0] not in "._"]
+        if folders != list_names(self.spark, self.path):
+            feeds.append(NO_FEED)
+        parts = [self._with_empty_files(feed) for feed in feeds]
+        return union_all(parts) if parts else empty_frame(self.spark, FILE_SCHEMA)
+
+    def watch(self, feed: str, files_per_batch: int = 10_000) -> DataFrame:
         """A stream of the feed's files as they land. The feed's folder is made if it is missing."""
-        make_folder(self.spark, f"{self.path}/{feed}")
+        make_folder(self.spark, self._folder(feed))
         reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
         # By default a file is ignored if its modification time is a week behind the newest one's.
-        return self._name(reader.option("maxFileAge", "36500d").load(f"{self.path}/{feed}"))
+        return self._name(reader.option("maxFileAge", "36500d").load(self._folder(feed)), feed)
+
+    def _with_empty_files(self, feed: str) -> DataFrame:
+        """Spark lists files without bytes but never scans them, so they come from its listing."""
+        filled = self.files(feed)
+        paths = pa.array([_plain_path(uri) for uri in filled.inputFiles()], pa.string())
+        listed = self.spark.createDataFrame(pa.table({"path": paths}))
+        named = self._name(listed.withColumn("content", F.lit(b"")), feed)
+        return filled.unionByName(named.join(filled, "file_path", "anti"))
+
+    def _folder(self, feed: str) -> str:
+        return f"{self.path}/{_escape(feed) if self.escaped else feed}"
 
-    def _name(self, binary_files: DataFrame) -> DataFrame:
-        root = _plain_path(qualified(self.spark, self.path)).rstrip("/")
+    def _name(self, binary_files: DataFrame, feed: str) -> DataFrame:
+        folder = _plain_path(qualified(self.spark, self._folder(feed))).rstrip("/")
         without_scheme = F.regexp_replace("path", r"\A[^/]*:(//[^/]*)?", "")
-        relative = F.substr(without_scheme, F.lit(len(root) + 2))
-        parts = F.split(F.url_decode(relative) if self.escaped else relative, "/", 2)
+        relative = F.substr(without_scheme, F.lit(len(folder) + 2))
+        file_path = F.url_decode(relative) if self.escaped else relative
         return binary_files.select(
-            F.element_at(parts, -1).alias("file_path"),
-            F.when(F.size(parts) == 2, parts[0]).otherwise("").alias("feed"),
-            "content",
+            file_path.alias("file_path"), F.lit(feed).alias("feed"), "content"
         )
 
 
+def _escape(name: str) -> str:
+    return _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name)
+
+
 def _plain_path(uri: str) -> str:
     return unquote(urlsplit(uri).path)

@@ -55,6 +55,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._last_seen: Manifest | None = None
+        self._opened: dict[int, DataFrame] = {}
         self._written: list[files.OwnFolder] = []
 
     def exists(self) -> bool:
@@ -74,10 +75,13 @@ class Table:
         manifest = self._manifest()
         if manifest is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        schema = StructType.fromJson(manifest.schema)
-        options = {**FORMAT_OPTIONS[manifest.file_format], "basePath": self.path}
-        rows = self.spark.read.load(self.folders(), manifest.file_format, schema, **options)
-        return rows.select(*schema.names)
+        if manifest.version not in self._opened:
+            schema = StructType.fromJson(manifest.schema)
+            folders = [f"{self.path}/{name}" for name in manifest.folders]
+            options = {**FORMAT_OPTIONS[manifest.file_format], "basePath": self.path}
+            rows = self.spark.read.load(folders, manifest.file_format, schema, **options)
+            self._opened = {manifest.version: rows.select(*schema.names)}
+        return self._opened[manifest.version]
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The stored rows, or none in `schema` if nothing has been stored yet."""
@@ -107,7 +111,8 @@ class Table:
             stored = StructType.fromJson(manifest.schema)
             if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
                 raise ValueError(f"{self.path} holds {stored.simpleString()}, not {rows.dtypes}")
-            rows, kept, file_format = rows.select(*stored.names), manifest.folders, manifest.file_format
+            rows = rows.select(*stored.names)
+            kept, file_format = manifest.folders, manifest.file_format
         self._publish(rows, kept, file_format, batch_id, partitionBy=list(partition_by))
 
     def unused_folders(self) -> list[str]:

@@ -18,7 +18,9 @@ BACKFILL_BATCHES = 3
 MIN_ROWS_PER_FILE = 20_000
 
 
-def backfill(load: StreamingLoad, *tables: DataFrame, n_batches: int = BACKFILL_BATCHES) -> DataFrame:
+def backfill(
+    load: StreamingLoad, *tables: DataFrame, n_batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Stream all rows of `tables` through the load in about `n_batches`, and return its result."""
     copies = (load.store.table(f"{load.name}_backfill_{index}") for index in range(len(tables)))
     return load.catch_up(*(as_stream(rows, copy, n_batches) for rows, copy in zip(tables, copies)))

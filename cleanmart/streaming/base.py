@@ -66,7 +66,8 @@ class StreamingLoad(ABC):
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, then return the result."""
-        self.start(*streams).awaitTermination()
+        with _default_settings(self.store.spark, self.default_settings):
+            self.start(*streams).awaitTermination()
         return self.result()
 
 
@@ -122,7 +123,7 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open while a query starts and copies them."""
+    """Apply, for the `with` block, those of the settings that the session leaves open."""
     applied = [key for key in settings if spark.conf.get(key, None) is None]
     for key in applied:
         spark.conf.set(key, settings[key])

@@ -15,9 +15,9 @@ class MonthlyListens(StreamingLoad):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        schema = "year_month string, total_listens bigint"
+        table, schema = store.table(self.name), "year_month string, total_listens bigint"
         # Running totals only grow, so the largest is the latest.
-        self.totals = RunningTable(store.table(self.name), schema, ["year_month"], F.max, small=True)
+        self.totals = RunningTable(table, schema, ["year_month"], F.max, small=True)
 
     def changes(self, log: DataFrame) -> DataFrame:
         return listens_per_month(log)

@@ -23,10 +23,10 @@ from cleanmart.streaming.base import STATE_ON_DISK, RunningTable, StreamingLoad,
 class CleanRows(StreamingLoad):
     """Validate rows as they arrive, ending with the same verdicts as the batch job.
 
-    Uniqueness looks across batches, so the query's state remembers for each key the row that came
-    first, which may have been accepted, and its lowest and highest rows, which differ once the key
-    is shared. Each batch is validated together with what is remembered about its keys. A second
-    version thus withdraws the first from the clean table and sends both to the quarantine.
+    Uniqueness looks across batches, so the query's state remembers a row of each key, and a batch
+    is validated together with the remembered rows of its keys. One earlier row is enough: either
+    it was the key's only version, or the key has been withdrawn for good. A second version thus
+    withdraws the first from the clean table and sends both to the quarantine.
     """
 
     default_settings = STATE_ON_DISK
@@ -39,21 +39,25 @@ class CleanRows(StreamingLoad):
         self.clean = RunningTable(
             store.table(self.name), f"{typed}, withdrawn boolean", [rules.key], F.max
         )
+        delivered = StructType([delivered_schema[name] for name in rules.names])
         self.quarantine = RunningTable(
             store.table(f"live_{rules.source}_quarantine"),
-            StructType([delivered_schema[name] for name in rules.names]).add(FAILED_CHECKS, "string"),
+            delivered.add(FAILED_CHECKS, "string"),
             rules.names,
             lambda failed_checks: F.max_by(failed_checks, F.length(failed_checks)),
         )
 
     def changes(self, delivered: DataFrame) -> DataFrame:
         arriving = delivered.select(*self.rules.names)
-        key = self.rules.read_key(arriving)
-        row = F.struct(*arriving.columns)
-        remembered = F.array(F.min_by(row, "_batch_time"), F.min(row), F.max(row))
-        stamped = arriving.withColumn("_batch_time", F.current_timestamp())
-        state = stamped.groupBy(key.alias("key")).agg(F.array_distinct(remembered).alias("rows"))
-        return arriving.unionByName(state.select(F.inline("rows")))
+        row, time = F.struct(*arriving.columns), F.col("_batch_time")
+        # One of these two is from an earlier batch, even if the clock was set back.
+        remembered = F.array(F.min_by(row, time), F.max_by(row, time))
+        state = (
+            arriving.withColumn("_batch_time", F.current_timestamp())
+            .groupBy(self.rules.read_key(arriving))
+            .agg(F.when(F.min(time) < F.max(time), remembered).alias("seen_before"))
+        )
+        return arriving.unionByName(state.select(F.inline("seen_before")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.store.spark
@@ -78,6 +82,9 @@ class FileIntake(StreamingLoad):
     Records are judged alone: repeats stay, and keys are not checked for uniqueness.
     """
 
+    # By default Spark looks up each file of a batch in a task of its own.
+    default_settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
     def __init__(self, store: Store, feed: Feed, rules: TableRules):
         super().__init__(store)
         self.name = f"incoming_{feed.name}"
@@ -97,13 +104,13 @@ class FileIntake(StreamingLoad):
     def result(self) -> DataFrame:
         """One row per file that had records: `n_records`, `n_passed` and `n_rejected`."""
         records = union_all(
-            table.read_or_empty("file_path string").select("file_path", F.lit(passed).alias("passed"))
+            table.read_or_empty("file_path string").select("file_path", F.lit(passed).alias("ok"))
             for table, passed in ((self.accepted, True), (self.quarantine, False))
         )
         return records.groupBy("file_path").agg(
             F.count("*").alias("n_records"),
-            F.count_if("passed").alias("n_passed"),
-            F.count_if(~F.col("passed")).alias("n_rejected"),
+            F.count_if("ok").alias("n_passed"),
+            F.count_if(~F.col("ok")).alias("n_rejected"),
         )
 
 
@@ -115,9 +122,9 @@ class OrderQuality(StreamingLoad):
     def __init__(self, store: Store, run_time: datetime = DEFAULT_RUN_TIME):
         super().__init__(store)
         self.rules = shop_rules(run_time)["orders"]
-        schema = "order_date date, n_rows bigint, n_failed bigint"
+        table, schema = store.table(self.name), "order_date date, n_rows bigint, n_failed bigint"
         # Running counts only grow, so the largest is the latest.
-        self.metrics = RunningTable(store.table(self.name), schema, ["order_date"], F.max, small=True)
+        self.metrics = RunningTable(table, schema, ["order_date"], F.max, small=True)
 
     def changes(self, orders: DataFrame) -> DataFrame:
         judged = validate_each(orders, self.rules).rows
@@ -129,7 +136,8 @@ class OrderQuality(StreamingLoad):
         self.metrics.add(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.metrics.read().withColumn("failed_pct", 100 * F.col("n_failed") / F.col("n_rows"))
+        failed_pct = 100 * F.col("n_failed") / F.col("n_rows")
+        return self.metrics.read().withColumn("failed_pct", failed_pct)
 
 
 class CustomerKeys(StreamingLoad):

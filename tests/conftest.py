@@ -45,6 +45,7 @@ def as_if_huge(spark, monkeypatch):
     """Lower every size threshold, so that small input takes the paths meant for a large cluster."""
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "ROWS_PER_PIECE", 2)
+    monkeypatch.setattr(skew, "ALWAYS_HOT_ROWS", 2)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
     monkeypatch.setattr(numbering, "SAMPLES_PER_RANGE", 2)
     monkeypatch.setattr(duplicates, "RECORDS_PER_BLOCK", 2)
@@ -53,3 +54,10 @@ def as_if_huge(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(params=["small", "huge"])
+def any_scale(request):
+    """Run a test once with the ordinary thresholds and once `as_if_huge`."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")

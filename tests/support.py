@@ -59,3 +59,8 @@ def physical_plan(result: DataFrame, capsys) -> str:
     capsys.readouterr()
     result.explain()
     return capsys.readouterr().out
+
+
+def stop(*_arguments, **_options):
+    """Stands in for a step at which a job dies."""
+    raise InterruptedError("stopped by the test")
