@@ -25,6 +25,7 @@ MODEL_SCHEMA = """intercept double, slope double,
     changepoints array<struct<ds: date, slope_change: double>>, yearly array<double>,
     noise_band double, drift double"""
 
+BAND = ("yhat_lower", "yhat_upper")
 SERIES_PER_SOLVE = 500
 DAYS_PER_MONTH = 365.25 / 12
 
@@ -45,11 +46,11 @@ class Forecaster:
         """
         return self._fit_packed(pack(history))
 
-    def predict(self, models: DataFrame) -> DataFrame:
+    def predict(self, models: DataFrame, with_band: bool = False) -> DataFrame:
         """`(*keys, ds, yhat)` for the months after each fitted series' last one."""
         future = F.explode(months_after(F.col("last_ds"), self.horizon))
-        months = models.where("fitted").withColumn("ds", future)
-        return months.select(*self.keys, "ds", _yhat(F.col("ds")).alias("yhat"))
+        months = self._evaluate(models.where("fitted").withColumn("ds", future))
+        return months.select(*self.keys, "ds", "yhat", *(BAND if with_band else ()))
 
     def explain(self, models: DataFrame) -> DataFrame:
         """History and future months with `y`, `trend`, `yearly`, `yhat` and a band around `yhat`.
@@ -57,17 +58,9 @@ class Forecaster:
         On the history, the band holds the set share of the series' own errors. In the future it
         widens by the error of the fitted terms, and by the drift of a trend that keeps bending.
         """
-        ds, yhat = F.col("ds"), F.col("trend") + F.col("yearly")
-        margin = F.when(ds <= F.col("last_ds"), F.col("model.noise_band")).otherwise(
-            _future_margin(ds, self.settings.interval_width)
-        )
-        return (
-            models.where("fitted")
-            .select("*", F.inline(extended_history(self.horizon)))
-            .withColumns({"trend": _trend(ds), "yearly": _yearly(ds)})
-            .withColumns({"yhat": yhat, "yhat_lower": yhat - margin, "yhat_upper": yhat + margin})
-            .select(*self.keys, "ds", "y", "trend", "yearly", "yhat", "yhat_lower", "yhat_upper")
-        )
+        months = models.where("fitted").select("*", F.inline(extended_history(self.horizon)))
+        parts = "y", "trend", "yearly", "yhat"
+        return self._evaluate(months).select(*self.keys, "ds", *parts, *BAND)
 
     def score(self, models: DataFrame) -> DataFrame:
         """Each fitted series' mean absolute percentage error on its own non-zero history."""
@@ -148,6 +141,15 @@ class Forecaster:
             .select(*self.keys, "ds", "y", "naive", "yhat")
         )
 
+    def _evaluate(self, months: DataFrame) -> DataFrame:
+        ds, yhat = F.col("ds"), F.col("trend") + F.col("yearly")
+        margin = F.when(ds <= F.col("last_ds"), F.col("model.noise_band")).otherwise(
+            _future_margin(ds, self.settings.interval_width)
+        )
+        return months.withColumns({"trend": _trend(ds), "yearly": _yearly(ds)}).withColumns(
+            {"yhat": yhat, "yhat_lower": yhat - margin, "yhat_upper": yhat + margin}
+        )
+
     def _fit_packed(self, series: DataFrame) -> DataFrame:
         model_type = StructType.fromDDL(MODEL_SCHEMA)
         arrow_type, settings = to_arrow_type(model_type), self.settings

@@ -46,10 +46,11 @@ def normalize_name(name: Column) -> Column:
 def normalize_city(city: Column) -> Column:
     """Drop a settlement prefix and bracketed remarks, fix capitals and resolve nicknames."""
     prefix = _prefix_pattern(SETTLEMENT_PREFIXES)
-    remark = rf"{SPACE}*+\([^)]*+\)"
-    rewritten = title_case(trim(F.regexp_replace(trim(city), rf"\A{prefix}|{remark}", "")))
+    # The look-behind, and matching an unclosed bracket only to put it back, keep this linear.
+    remark, unclosed = rf"(?<!{SPACE}){SPACE}*+\([^)]*+\)", r"\([^)]*+\z"
+    place = F.regexp_replace(trim(city), rf"\A{prefix}|{remark}|({unclosed})", "$1")
     tidy = matches(city, f"(?!{prefix}){_TIDY_WORDS}")
-    return map_aliases(F.when(tidy, city).otherwise(rewritten), CITY_ALIASES)
+    return map_aliases(F.when(tidy, city).otherwise(title_case(trim(place))), CITY_ALIASES)
 
 
 def normalize_email(email: Column) -> Column:

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,13 +76,13 @@ def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     if not batches:
         return
     ends = pa.concat_arrays([batch[end] for end in ("id1", "id2") for batch in batches])
-    encoded = ends.dictionary_encode()
-    left, right = encoded.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(encoded.dictionary))
+    ids = ends.unique().sort()
+    left, right = pc.index_in(ends, ids).to_numpy().reshape(2, -1)
+    root = np.arange(len(ids))
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root, above := root[root]):
             root = above
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
-    yield pa.record_batch({"id": encoded.dictionary, "new_id": encoded.dictionary.take(root)})
+    yield pa.record_batch({"id": ids, "new_id": ids.take(root)})

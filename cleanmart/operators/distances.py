@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.operators.components import connected_components, undirected_links
+from cleanmart.operators.frames import union_all
 from cleanmart.operators.skew import hot_keys, lookup
 from cleanmart.runtime.scratch import stage
 from cleanmart.runtime.session import task_slots
 
 LINKS_PER_TASK = 250_000
 MAX_SHRINK_LEVELS = 60
+MAX_SEPARATE_LEVELS = 16
 
 
 def hops_to_smallest(pairs: DataFrame) -> DataFrame:
@@ -115,15 +117,18 @@ def _step(arcs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _search_by_levels(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """Pass improved distances on to neighbours until none improves."""
-    known = improved = origins
-    while not improved.isEmpty():
-        offers = _step(_arcs(links), improved).withColumnRenamed("hops", "offer")
-        compared = stage(known.join(offers, ["id", "new_id"], "full"))
-        best = "id", "new_id", F.least("hops", "offer").alias("hops")
-        known = compared.select(*best)
-        improved = compared.where(F.isnull("hops") | (F.col("offer") < F.col("hops"))).select(*best)
-    return known
+    """Pass improved distances on to neighbours until none improves. Only those are written."""
+    improvements = [origins]
+    while True:
+        known = union_all(improvements).groupBy("id", "new_id").agg(F.min("hops").alias("best"))
+        offers = _step(_arcs(links), improvements[-1]).join(known, ["id", "new_id"], "left")
+        improves = F.isnull("best") | (F.col("hops") < F.col("best"))
+        better = stage(offers.where(improves).drop("best"))
+        if better.isEmpty():
+            return known.withColumnRenamed("best", "hops")
+        if len(improvements) == MAX_SEPARATE_LEVELS:
+            improvements = [stage(known.withColumnRenamed("best", "hops"))]
+        improvements.append(better)
 
 
 def _search_in_tasks(links: DataFrame, n_tasks: int) -> DataFrame:

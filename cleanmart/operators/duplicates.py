@@ -33,16 +33,16 @@ def distinct_versions(rows: DataFrame, key: Column) -> DataFrame:
 def _versions_of_ordinary_keys(rows: DataFrame) -> DataFrame:
     """The rows of a key meet in one task, where a single sort puts copies side by side."""
     in_order = Window.partitionBy("record_id").orderBy(*rows.columns)
-    n_copies = F.count("*").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_copy, last_copy = F.rank().over(in_order), F.count("*").over(in_order)
+    n_copies = last_copy - first_copy + 1
     counted = rows.select(
         "*",
         n_copies.alias("n_copies"),
         (F.count("*").over(whole_key) > n_copies).alias("key_is_shared"),
-        F.row_number().over(in_order).alias("_position"),
+        (F.row_number().over(in_order) == first_copy).alias("_is_first_copy"),
     )
-    # Of any n consecutive positions, exactly one is divisible by n.
-    return counted.where(F.col("_position") % F.col("n_copies") == 0).drop("_position")
+    return counted.where("_is_first_copy").drop("_is_first_copy")
 
 
 def _versions_of_hot_keys(rows: DataFrame) -> DataFrame:

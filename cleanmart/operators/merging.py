@@ -3,25 +3,22 @@
 Incoming records must have one row per natural key, as validated rows do.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.operators.numbering import number_rows
-from cleanmart.runtime.scratch import stage, staged
+from cleanmart.runtime.scratch import stage
 
 
-@contextmanager
 def absent_rows(
     stored: DataFrame, incoming: DataFrame, natural_key: str, surrogate_key: str
-) -> Iterator[DataFrame]:
-    """Provide the incoming rows that `stored` lacks, with keys that continue from its highest."""
+) -> DataFrame:
+    """The incoming rows that `stored` lacks, with keys that continue from its highest."""
     highest = stored.agg(F.max(surrogate_key)).first()[0] or 0
-    absent = incoming.join(stored.select(natural_key), natural_key, "anti")
-    with staged(stored.sparkSession, absent) as rows:
-        yield number_rows(rows, natural_key, surrogate_key, highest + 1)
+    absent = stage(incoming.join(stored.select(natural_key), natural_key, "anti"))
+    return number_rows(absent, natural_key, surrogate_key, highest + 1)
 
 
 def upsert(
@@ -46,6 +43,6 @@ def upsert(
         *(F.when(changed, F.col(f"_offer.{n}")).otherwise(F.col(n)).alias(n) for n in values),
         F.when(changed, "updated").otherwise("unchanged").alias("outcome"),
     )
-    with absent_rows(stored, incoming, natural_key, surrogate_key) as added:
-        merged = kept.unionByName(added.withColumn("outcome", F.lit("inserted")))
-        return stage(merged.select(*stored.columns, "outcome"))
+    added = absent_rows(stored, incoming, natural_key, surrogate_key)
+    merged = kept.unionByName(added.withColumn("outcome", F.lit("inserted")))
+    return merged.select(*stored.columns, "outcome")

@@ -21,7 +21,7 @@ from cleanmart.retail.load import RetailLoad, quarantine_for, write_metrics
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, ORDER_REPAIRS, PARENTS
 from cleanmart.retail.shop import Shop
 from cleanmart.runtime.parallel import run_together
-from cleanmart.runtime.scratch import stage
+from cleanmart.runtime.scratch import stage, temporary_stages
 from cleanmart.sources.inputs import Inputs
 from cleanmart.sources.store import Store
 
@@ -116,6 +116,7 @@ def fk_cascade(
     return union_all(removed)
 
 
+@temporary_stages()
 def append_quarantine(
     spark: SparkSession,
     data: Inputs,
@@ -202,6 +203,7 @@ def custom_checks(
     return aggregate_to_rows(quarantine.read(), per_check)
 
 
+@temporary_stages()
 def _clean(shop: Shop, source: str, store: Store) -> DataFrame:
     verdicts = shop.verdicts(source).staged()
     clean, *_ = run_together(

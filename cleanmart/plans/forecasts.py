@@ -3,6 +3,7 @@
 A series needs 24 months of history to be forecast. `ds` is always the first day of a month.
 """
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 
 from cleanmart.forecasting.baseline import straight_trend_forecast
 from cleanmart.forecasting.model import Forecaster
-from cleanmart.forecasting.series import extend, fill_gaps_with_zero, monthly_history
+from cleanmart.forecasting.series import HORIZON, extend, fill_gaps_with_zero, monthly_history
 from cleanmart.functions.dates import month_of
 from cleanmart.music.plays import listens_per_genre
 from cleanmart.operators.profiling import profile_columns
 from cleanmart.retail.rules import DEFAULT_RUN_TIME
-from cleanmart.retail.shop import Shop
+from cleanmart.retail.shop import shop_for_reports
 from cleanmart.runtime.parallel import run_together
-from cleanmart.runtime.scratch import stage
+from cleanmart.runtime.scratch import stage, temporary_stages
 from cleanmart.sources.inputs import Inputs, read_input, read_inputs
 from cleanmart.sources.store import Store
 
@@ -29,6 +30,7 @@ def future_frame(spark: SparkSession, data: Inputs) -> DataFrame:
     return extend(_usage_history(spark, data))
 
 
+@temporary_stages()
 def forecast_monthly_users(
     spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
@@ -56,14 +58,24 @@ def forecast_monthly_users(
 
 
 def forecast_fit(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
-    """Fit and store one model per service as `forecast_models`, and summarise each.
-
-    `Forecaster.predict` needs nothing but that table.
-    """
+    """Fit and store one model per service as `forecast_models`, and summarise each."""
     models = _usage_models(spark, data).drop("history")
     return PER_SERVICE.summarize(Store(spark, output).table("forecast_models").replace(models))
 
 
+def forecast_predict(
+    spark: SparkSession, data: Inputs, output: str | None = None, months: int = HORIZON
+) -> DataFrame:
+    """Forecast any number of months, with their band, from the models stored in `output`.
+
+    The history is not read again. The models are fitted first if `output` has none.
+    """
+    models = Store(spark, output).table("forecast_models")
+    if not models.exists():
+        models.replace(_usage_models(spark, data).drop("history"))
+    return replace(PER_SERVICE, horizon=months).predict(models.read(), with_band=True)
+
+
 def forecast_components(spark: SparkSession, data: Inputs) -> DataFrame:
     """Split each service's fitted and forecast users into trend and yearly seasonality."""
     return PER_SERVICE.explain(_usage_models(spark, data)).drop("yhat_lower", "yhat_upper")
@@ -123,7 +135,7 @@ def forecast_category_demand(
     this_month = run_time.date().replace(day=1)
     first_ds = this_month.replace(year=this_month.year - years)
     last_ds = (this_month - timedelta(days=1)).replace(day=1)
-    orders = Shop(spark, data, run_time).orders_with_category()
+    orders = shop_for_reports(spark, data, run_time).orders_with_category()
     month = month_of(F.col("order_timestamp")).alias("ds")
     units = orders.groupBy("category", month).agg(F.sum("quantity").alias("y"))
     per_category = Forecaster(keys=["category"])

@@ -15,7 +15,7 @@ from cleanmart.operators.id_mapping import linked_ids, match_on_values, merge_li
 from cleanmart.operators.numbering import number_groups
 from cleanmart.operators.skew import lookup, substitute
 from cleanmart.retail.rules import DEFAULT_RUN_TIME
-from cleanmart.retail.shop import Shop, order_value
+from cleanmart.retail.shop import Shop, order_value, shop_for_reports
 from cleanmart.runtime.scratch import stage
 from cleanmart.sources.inputs import Inputs, read_input, read_inputs
 from cleanmart.sources.store import Store
@@ -142,7 +142,7 @@ def merged_product_sales(
     spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Count units ordered per article, merging products that differ only in look-alike letters."""
-    shop = Shop(spark, data, run_time)
+    shop = shop_for_reports(spark, data, run_time)
     orders = shop.orders_with_known("customers")
     units = orders.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     return (

@@ -1,5 +1,7 @@
 """Sales and activity reports over the rows that reach the warehouse.
 
+`data` may be the output folder of `retail_etl`, so that nothing is cleaned a second time.
+
 Orders count in every status, cancelled and refunded too, and amounts in different currencies are
 added without conversion unless a report groups by them.
 
@@ -16,7 +18,7 @@ from cleanmart.functions.dates import month_key, month_label, weekday_name
 from cleanmart.operators.numbering import number_rows
 from cleanmart.operators.ranking import highest_first
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, PAYMENT_CURRENCIES
-from cleanmart.retail.shop import Shop, order_value
+from cleanmart.retail.shop import Shop, order_value, shop_for_reports
 from cleanmart.runtime.scratch import stage
 from cleanmart.sources.inputs import Inputs
 
@@ -31,7 +33,8 @@ def top_customers(
 
     Totals that agree to four decimals tie, so that rounding noise never decides the order.
     """
-    totals = _per_customer(Shop(spark, data, run_time), F.sum(order_value()).alias("buy_sum"))
+    shop = shop_for_reports(spark, data, run_time)
+    totals = _per_customer(shop, F.sum(order_value()).alias("buy_sum"))
     return totals.orderBy(F.round("buy_sum", 4).desc(), "customer_id").limit(limit)
 
 
@@ -40,7 +43,7 @@ def top_buyers_last_order(
 ) -> DataFrame:
     """Report the customers with the most orders, and when each last ordered."""
     totals = _per_customer(
-        Shop(spark, data, run_time),
+        shop_for_reports(spark, data, run_time),
         F.count("*").alias("total_orders"),
         F.to_date(F.max("order_timestamp")).alias("last_order_date"),
     )
@@ -51,7 +54,7 @@ def customers_without_orders(
     spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """List, by their warehouse key, the customers who have no surviving order."""
-    shop = Shop(spark, data, run_time)
+    shop = shop_for_reports(spark, data, run_time)
     customers = stage(shop.clean("customers").select("customer_id", "full_name"))
     buyers = shop.orders_with_known("products").select("customer_id").distinct()
     keyed = number_rows(customers, "customer_id", "customer_key")
@@ -62,7 +65,7 @@ def popular_products(
     spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME, limit: int = 15
 ) -> DataFrame:
     """Report the products with the most units ordered. Products that share a name stay apart."""
-    shop = Shop(spark, data, run_time)
+    shop = shop_for_reports(spark, data, run_time)
     orders = shop.orders_with_known("customers")
     units = orders.groupBy("product_id").agg(F.sum("quantity").alias("count"))
     return (
@@ -78,7 +81,7 @@ def monthly_revenue(
 ) -> DataFrame:
     """Report the total order value of each month that has orders."""
     time = F.col("order_timestamp")
-    orders = Shop(spark, data, run_time).surviving("orders")
+    orders = shop_for_reports(spark, data, run_time).surviving("orders")
     months = orders.groupBy(F.year(time).alias("year"), F.month(time).alias("month"))
     return months.agg(F.sum(order_value()).alias("revenue"))
 
@@ -89,7 +92,7 @@ def revenue_breakdown(
     """Break orders, buyers, units and value down by month, category, status and currency."""
     year_month = month_key(F.col("order_timestamp")).alias("year_month")
     return (
-        Shop(spark, data, run_time)
+        shop_for_reports(spark, data, run_time)
         .orders_with_category()
         .groupBy(year_month, "category", "status", "currency")
         .agg(
@@ -107,7 +110,7 @@ def event_activity(
 ) -> DataFrame:
     """Count events, customers and products by weekday, hour and event type."""
     time = F.col("event_timestamp")
-    events = Shop(spark, data, run_time).surviving("events")
+    events = shop_for_reports(spark, data, run_time).surviving("events")
     slots = weekday_name(time).alias("day_of_week"), F.hour(time).alias("hour"), "event_type"
     return events.groupBy(*slots).agg(
         F.count("*").alias("n_events"),
@@ -124,7 +127,7 @@ def reconcile_payments(
     The `outcome` is unpaid, other_currency, paid, underpaid or overpaid. `paid_amount` adds up
     only the payments in the order's own currency.
     """
-    shop = Shop(spark, data, run_time)
+    shop = shop_for_reports(spark, data, run_time)
     shop.prepare("customers", "products", "orders", "payments")
     currency = F.col("currency")
 

@@ -80,8 +80,9 @@ def stream_match_payments(
     spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
     """Check arriving payments against arriving orders, holding each until its order shows up."""
+    payments, orders = read_inputs(spark, data, "shop_payments", "shop_orders")
     load = PaymentMatching(Store(spark, output))
-    return backfill(load, *read_inputs(spark, data, "shop_payments", "shop_orders"))
+    return backfill(load, payments.select("payment_id", "order_id"), orders.select("order_id"))
 
 
 def stream_monthly_listens(
@@ -96,4 +97,4 @@ def stream_genre_region_listens(
 ) -> DataFrame:
     """Keep plays per genre and region current, taking genres from the song catalogue."""
     log, songs = read_inputs(spark, data, "listening_logs", "songs")
-    return backfill(GenreRegionListens(Store(spark, output), songs), log)
+    return backfill(GenreRegionListens(Store(spark, output), songs), log.drop("listen_time"))

@@ -27,8 +27,8 @@ from cleanmart.retail.warehouse import (
     time_dimension,
 )
 from cleanmart.runtime.parallel import map_together
-from cleanmart.runtime.scratch import stage
-from cleanmart.sources.feeds import check_unknown_files
+from cleanmart.runtime.scratch import stage, temporary_stages
+from cleanmart.sources.feeds import check_files
 from cleanmart.sources.inputs import Inputs, read_input
 from cleanmart.sources.landing import LandingFolder
 from cleanmart.sources.store import Store
@@ -37,6 +37,7 @@ from cleanmart.sources.store import Store
 DEFAULT_UPDATE_TIME = DEFAULT_RUN_TIME + timedelta(days=1)
 
 
+@temporary_stages()
 def retail_etl(
     spark: SparkSession,
     data: Inputs,
@@ -52,6 +53,7 @@ def retail_etl(
     return RetailLoad(Shop(spark, data, run_time), Store(spark, output)).run()
 
 
+@temporary_stages()
 def retail_etl_from_files(
     spark: SparkSession,
     data: Inputs,
@@ -68,12 +70,14 @@ def retail_etl_from_files(
     files = open_landing(spark, data, landing).all_files()
     feeds = list(FEEDS.values())
     loaded = map_together(spark, lambda feed: feed.load(files), feeds)
-    reports = union_all([*(report for _, report in loaded), check_unknown_files(files, feeds)])
+    strays = check_files(files.where(~F.col("feed").isin(*FEEDS)), feeds)
+    reports = union_all([*(report for _, report in loaded), strays])
     write_metrics(store, "files_set_aside", reports.where(F.col("status") != "ok"), run_time)
     sources = {f"shop_{feed.name}": records for feed, (records, _) in zip(feeds, loaded)}
     return RetailLoad(Shop(spark, sources, run_time), store).run()
 
 
+@temporary_stages()
 def rebuild_warehouse(
     spark: SparkSession,
     data: Inputs,
@@ -86,6 +90,7 @@ def rebuild_warehouse(
     return warehouse.key_ranges()
 
 
+@temporary_stages()
 def audit_warehouse(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Count the violations of each unique and foreign key of the warehouse in `output`.
 
@@ -98,6 +103,7 @@ def audit_warehouse(spark: SparkSession, data: Inputs, output: str | None = None
     return warehouse.audit()
 
 
+@temporary_stages()
 def dim_customer(
     spark: SparkSession,
     data: Inputs,
@@ -109,6 +115,7 @@ def dim_customer(
     return Warehouse(Store(spark, output)).replace("dim_customer", customers)
 
 
+@temporary_stages()
 def dim_product(
     spark: SparkSession,
     data: Inputs,
@@ -131,6 +138,7 @@ def dim_order_status(
     return Warehouse(Store(spark, output)).replace("dim_order_status", statuses)
 
 
+@temporary_stages()
 def dim_date(
     spark: SparkSession,
     data: Inputs,
@@ -142,6 +150,7 @@ def dim_date(
     return Warehouse(Store(spark, output)).replace("dim_date", dates)
 
 
+@temporary_stages()
 def dim_time(
     spark: SparkSession,
     data: Inputs,
@@ -153,6 +162,7 @@ def dim_time(
     return Warehouse(Store(spark, output)).replace("dim_time", seconds)
 
 
+@temporary_stages()
 def fact_orders(
     spark: SparkSession,
     data: Inputs,
@@ -165,6 +175,7 @@ def fact_orders(
     return warehouse.load_orders(shop.staged("orders", dimension_keys))
 
 
+@temporary_stages()
 def fact_events(
     spark: SparkSession,
     data: Inputs,
@@ -177,6 +188,7 @@ def fact_events(
     return warehouse.load_events(shop.staged("events", dimension_keys))
 
 
+@temporary_stages()
 def fact_payments(
     spark: SparkSession,
     data: Inputs,
@@ -188,6 +200,7 @@ def fact_payments(
     return Warehouse(Store(spark, output)).load_payments(payments)
 
 
+@temporary_stages()
 def insert_new_customers(
     spark: SparkSession,
     data: Inputs,
@@ -227,6 +240,7 @@ def upsert_products(
     return Warehouse(store).upsert("dim_product", incoming)
 
 
+@temporary_stages()
 def append_fact_orders(
     spark: SparkSession,
     data: Inputs,

@@ -12,6 +12,7 @@ from cleanmart.retail.rules import DEFAULT_RUN_TIME, PARENTS, shop_rules
 from cleanmart.runtime.parallel import map_together
 from cleanmart.runtime.scratch import stage
 from cleanmart.sources.inputs import Inputs, read_input
+from cleanmart.sources.store import Store
 
 # Rows of parent sources by source name. Each frame has the source's key, once per row, and any
 # columns that the child rows are to be given.
@@ -97,3 +98,33 @@ class Shop:
         if column not in delivered.columns:
             return {}
         return hot_keys(delivered, self.rules[source].field(column).read(delivered))
+
+
+class LoadedShop(Shop):
+    """The shop after a load. Its `raw_<source>` tables hold the surviving rows already."""
+
+    def __init__(self, store: Store):
+        super().__init__(store.spark, {})
+        self.store = store
+
+    def clean(self, source: str) -> DataFrame:
+        return self.store.table(f"raw_{source}").read()
+
+    def delivered(self, source: str) -> DataFrame:
+        return self.clean(source)
+
+    def surviving(self, source: str, parents: Parents | None = None) -> DataFrame:
+        return self.clean(source) if parents is None else super().surviving(source, parents)
+
+    def orders_with_known(self, parent: str) -> DataFrame:
+        return self.clean("orders")
+
+    def prepare(self, *sources: str) -> None:
+        """Nothing is left to validate."""
+
+
+def shop_for_reports(spark: SparkSession, data: Inputs, run_time: datetime) -> Shop:
+    """The shop in `data`: the delivered tables, or, far cheaper, the output folder of a load."""
+    if not isinstance(data, Mapping) and Store(spark, data).table("raw_orders").exists():
+        return LoadedShop(Store(spark, data))
+    return Shop(spark, data, run_time)

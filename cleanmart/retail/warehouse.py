@@ -17,6 +17,7 @@ from cleanmart.operators.numbering import number_rows
 from cleanmart.quality import missing_parents
 from cleanmart.retail.shop import Parents, order_value
 from cleanmart.runtime.parallel import map_together, run_together
+from cleanmart.runtime.scratch import stage, temporary_stages
 from cleanmart.sources.store import Store
 
 # The first column is the table's key. Where that is a surrogate, the natural key follows it.
@@ -174,7 +175,8 @@ class Warehouse:
         schema = ", ".join(filter(None, [SCHEMAS[name], extra_columns]))
         stored = conform(table.read_or_empty(schema), schema)
         key, natural_key, *values = stored.columns
-        with absent_rows(stored, rows.select(natural_key, *values), natural_key, key) as added:
+        with temporary_stages():
+            added = absent_rows(stored, rows.select(natural_key, *values), natural_key, key)
             table.append(*_arrange(name, conform(added, schema)))
         return self._register(name)
 
@@ -182,7 +184,7 @@ class Warehouse:
         """Update changed rows and add new ones. Returns the table with each row's `outcome`."""
         key, natural_key, *values = COLUMNS[dimension]
         compared = [name for name in values if name != "loaded_at"]
-        merged = upsert(self.read(dimension), rows, natural_key, key, compared)
+        merged = stage(upsert(self.read(dimension), rows, natural_key, key, compared))
         self.replace(dimension, merged)
         return merged
 

@@ -81,6 +81,7 @@ class OwnFolder:
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
     def remove_on_exit(self) -> None:
         """Remove the folder when the Spark application ends."""

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -17,13 +18,13 @@ Submit = Callable[[Callable], Future]
 def in_background(spark: SparkSession) -> Iterator[Submit]:
     """Provide a function that starts an action. The block ends when all of them have.
 
-    Actions inherit the caller's job group and tags, and a failure of one is raised at the end.
+    Actions inherit the caller's context, job group and tags. A failure is raised at the end.
     """
     started: list[Future] = []
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
 
         def submit(action: Callable) -> Future:
-            future = pool.submit(inheritable_thread_target(spark)(action))
+            future = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             started.append(future)
             return future
 

@@ -7,6 +7,7 @@ real sizes and column pruning for everything that reads it.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from cleanmart.runtime.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary: ContextVar[list[OwnFolder]] = ContextVar("temporary_stages")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -27,29 +30,36 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that lasts until the application ends."""
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new shared folder that lasts at most until the application ends."""
     folder = OwnFolder(spark, shared_folder(spark), f"cleanmart-{purpose}")
     folder.remove_on_exit()
-    return folder.path
+    return folder
+
 
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and return them as a table, read by their own session or by `reader`.
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a table that lasts until the application ends."""
-    spark = rows.sparkSession
-    return _write_and_read(spark, rows, scratch_folder(spark, "stage"))
+    The table lasts until the enclosing `temporary_stages` block ends, or else the application.
+    """
+    spark = reader or rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    _temporary.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `stage`, but the table lasts only for the `with` block, as endless streams need."""
-    folder = OwnFolder(spark, shared_folder(spark), "cleanmart-stage")
+def temporary_stages() -> Iterator[None]:
+    """Remove the tables staged in this block, or decorated function, when it ends.
+
+    Whatever is computed from them must have been stored or collected by then.
+    """
+    folders: list[OwnFolder] = []
+    token = _temporary.set(folders)
     try:
-        yield _write_and_read(spark, rows, folder.path)
+        yield
     finally:
-        folder.remove()
-
-
-def _write_and_read(spark: SparkSession, rows: DataFrame, empty_folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(empty_folder)
-    return spark.read.schema(rows.schema).parquet(empty_folder)
+        _temporary.reset(token)
+        for folder in folders:
+            folder.remove()

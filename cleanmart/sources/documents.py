@@ -48,9 +48,9 @@ def workbook_rows(content: Column, names: Sequence[str]) -> Column:
 def _decode_files(content: Column, parse: Callable[[bytes], Rows]) -> Column:
     rows_type = pa.list_(pa.list_(pa.string()))
 
-    def decode(data: bytes) -> pa.Array:
+    def decode(data: bytes | None) -> pa.Array:
         try:
-            return pa.array([parse(data)], rows_type)
+            return pa.array([parse(data) if data else None], rows_type)
         except _DAMAGE:
             return pa.array([None], rows_type)
 

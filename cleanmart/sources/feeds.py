@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.functions.parsing import convert
-from cleanmart.operators.frames import union_all
 from cleanmart.runtime.scratch import stage
 
 # Takes a file's bytes and the wanted columns. Gives its rows as arrays of text, header first,
-# or null if the file is not valid.
+# or null if the bytes are null or not valid.
 Decoder = Callable[[Column, Sequence[str]], Column]
 
 FILE_REPORT = ("file_path", "feed", "status", "n_records", "missing")
@@ -29,51 +28,19 @@ class Feed:
     columns: Mapping[str, str]
     decode: Decoder
 
-    def check(self, files: DataFrame) -> DataFrame:
-        """One row per file of this feed. Its `status` is ok, empty, broken or missing_columns."""
-        return self._inspect(files).select(*FILE_REPORT)
-
     def read(self, files: DataFrame) -> DataFrame:
         """Every record of every readable file, after its `file_path`. Absent columns are null."""
         rows = self._records(files, F.lit(True))
         return rows.where(F.isnotnull("position")).select("file.file_path", *self.columns)
 
     def load(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The records of the files that are ok, and the `check` of all, from one decoding."""
+        """The records of the files that are ok, and the report on all, from one decoding."""
         rows = stage(self._records(files, F.col("status") == "ok"))
         return (
             rows.where(F.isnotnull("position")).select(*self.columns),
             rows.where(F.isnull("position") | (F.col("position") == 0)).select("file.*"),
         )
 
-    def _inspect(self, files: DataFrame) -> DataFrame:
-        decoded = files.where(F.col("feed") == self.name).select(
-            "file_path",
-            "feed",
-            F.length("content").alias("n_bytes"),
-            self.decode(F.col("content"), list(self.columns)).alias("rows"),
-        )
-        header = F.get("rows", 0)
-        n_records = F.greatest(F.array_size("rows") - 1, F.lit(0))
-        missing = F.array_except(F.lit(sorted(self.columns)), header)
-        status = (
-            F.when(F.col("n_bytes") == 0, "empty")
-            .when(F.isnull("rows"), "broken")
-            .when(n_records == 0, "empty")
-            .when(F.array_size(missing) > 0, "missing_columns")
-            .otherwise("ok")
-        )
-        places = (F.array_position(header, name).cast("int") - 1 for name in self.columns)
-        return decoded.select(
-            "file_path",
-            "feed",
-            status.alias("status"),
-            n_records.cast("bigint").alias("n_records"),
-            F.when(status == "missing_columns", F.array_join(missing, ",")).alias("missing"),
-            F.array(*places).alias("places"),
-            F.slice("rows", 2, n_records).alias("records"),
-        )
-
     def _records(self, files: DataFrame, wanted: Column) -> DataFrame:
         """The wanted files' records by `position`, and one row without a position for other files.
 
@@ -84,23 +51,47 @@ class Feed:
             text = F.nullif(F.get("record", F.col("places")[index]), F.lit(""))
             return convert(text, "string", data_type)
 
-        numbered = F.posexplode_outer(F.when(wanted, F.col("records"))).alias("position", "record")
-        records = self._inspect(files).select(*FILE_REPORT, "places", numbered)
+        places = (F.array_position(F.get("rows", 0), name).cast("int") - 1 for name in self.columns)
+        body = F.when(wanted, F.slice("rows", 2, F.col("n_records").cast("int")))
         values = (value(i, kind).alias(name) for i, (name, kind) in enumerate(self.columns.items()))
-        return records.select(F.struct(*FILE_REPORT).alias("file"), "position", *values)
-
-
-def check_unknown_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Report the files that belong to none of the feeds as broken, or as empty without bytes."""
-    return files.where(~F.col("feed").isin([feed.name for feed in feeds])).select(
-        "file_path",
-        "feed",
-        F.when(F.length("content") == 0, "empty").otherwise("broken").alias("status"),
-        F.lit(0).cast("bigint").alias("n_records"),
-        F.lit(None).cast("string").alias("missing"),
-    )
+        return (
+            _inspect(files.where(F.col("feed") == self.name), [self])
+            .withColumns({"file": F.struct(*FILE_REPORT), "places": F.array(*places)})
+            .select("file", "places", F.posexplode_outer(body).alias("position", "record"))
+            .select("file", "position", *values)
+        )
 
 
 def check_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """One report row for every file, whichever feed it claims to belong to."""
-    return union_all([*(feed.check(files) for feed in feeds), check_unknown_files(files, feeds)])
+    """One row per file, with its number of records and the required columns that are `missing`.
+
+    Its `status` is ok, empty, missing_columns or broken, as is any file of an unknown feed.
+    """
+    return _inspect(files, feeds).select(*FILE_REPORT)
+
+
+def _inspect(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The report on each file, with its decoded `rows`."""
+    rows, required = [], []
+    for feed in feeds:
+        belongs = F.col("feed") == feed.name
+        rows.append(feed.decode(F.when(belongs, F.col("content")), list(feed.columns)))
+        required.append(F.when(belongs, F.lit(sorted(feed.columns))))
+
+    n_records = F.greatest(F.array_size("rows") - 1, F.lit(0))
+    missing = F.array_except(F.coalesce(*required), F.get("rows", 0))
+    status = (
+        F.when(F.col("n_bytes") == 0, "empty")
+        .when(F.isnull("rows"), "broken")
+        .when(n_records == 0, "empty")
+        .when(F.array_size(missing) > 0, "missing_columns")
+        .otherwise("ok")
+    )
+    decoded = files.withColumns({"n_bytes": F.length("content"), "rows": F.coalesce(*rows)})
+    return decoded.withColumns(
+        {
+            "status": status,
+            "n_records": n_records.cast("bigint"),
+            "missing": F.when(status == "missing_columns", F.array_join(missing, ",")),
+        }
+    )

@@ -41,7 +41,7 @@ class LandingFolder:
     def restore(cls, archive: DataFrame, path: str | None = None) -> "LandingFolder":
         """Unpack archived `(file_path, feed, content)` rows, by default into a scratch folder."""
         spark = archive.sparkSession
-        path = path or scratch_folder(spark, "landing")
+        path = path or scratch_folder(spark, "landing").path
         uri = re.sub(r"\As3[an]:", "s3:", qualified(spark, path))
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

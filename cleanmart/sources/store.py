@@ -1,18 +1,18 @@
 """Output tables that a stopped job never leaves half-written.
 
-Each load is written to a folder of its own and then published by a small manifest that lists the
-table's current folders::
+Spark's overwrite mode deletes a table before it writes the new one. Here Spark writes each load to
+a new folder instead, and a small manifest then names the folders that make up the table::
 
     <store>/<table>/_manifests/00000002.json
-    <store>/<table>/table_load=00000001-<random>/
-    <store>/<table>/table_load=00000002-<random>/
+    <store>/<table>/load-00000001-<random>/
+    <store>/<table>/load-00000002-<random>/
 
 Readers follow the last manifest, so they see a load whole or not at all, and a job may compute a
 table from its own previous rows. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +22,16 @@ from cleanmart.operators.frames import empty_frame
 from cleanmart.runtime import files
 from cleanmart.runtime.scratch import scratch_folder
 
-# With these options any text survives a round trip through CSV, white space and line breaks too.
+LOAD_PREFIX = "load-"
+
+# With these options non-empty text comes back from CSV as it was, even its white space.
 FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
         "header": True,
         "quoteAll": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": True,
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
@@ -76,11 +79,7 @@ class Table:
         if manifest is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         if manifest.version not in self._opened:
-            schema = StructType.fromJson(manifest.schema)
-            folders = [f"{self.path}/{name}" for name in manifest.folders]
-            options = {**FORMAT_OPTIONS[manifest.file_format], "basePath": self.path}
-            rows = self.spark.read.load(folders, manifest.file_format, schema, **options)
-            self._opened = {manifest.version: rows.select(*schema.names)}
+            self._opened = {manifest.version: self._open(manifest, manifest.folders)}
         return self._opened[manifest.version]
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
@@ -115,10 +114,17 @@ class Table:
             kept, file_format = manifest.folders, manifest.file_format
         self._publish(rows, kept, file_format, batch_id, partitionBy=list(partition_by))
 
+    def merge_last_loads(self, n_loads: int, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Turn the last loads of an unpartitioned table into one, by way of `rewrite`."""
+        manifest = self._manifest()
+        kept, merged = manifest.folders[:-n_loads], manifest.folders[-n_loads:]
+        self._publish(rewrite(self._open(manifest, merged)), kept, manifest.file_format, None)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished loads, for a retention job to remove between runs."""
-        names = (name for name in files.list_names(self.spark, self.path) if "=" in name)
-        return sorted({f"{self.path}/{name}" for name in names} - set(self.folders()))
+        names = files.list_names(self.spark, self.path)
+        loads = {f"{self.path}/{name}" for name in names if name.startswith(LOAD_PREFIX)}
+        return sorted(loads - set(self.folders()))
 
     def discard_replaced_loads(self) -> None:
         """Remove the folders that this object wrote and has since replaced."""
@@ -128,6 +134,14 @@ class Table:
                 folder.remove()
         self._written = [folder for folder in self._written if folder.path in current]
 
+    def _open(self, manifest: Manifest, names: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        folders = [f"{self.path}/{name}" for name in names]
+        # Each load has partition folders of its own, which Spark otherwise takes for a mistake.
+        options = {**FORMAT_OPTIONS[manifest.file_format], "ignoreInvalidPartitionPaths": True}
+        rows = self.spark.read.load(folders, manifest.file_format, schema, **options)
+        return rows.select(*schema.names)
+
     def _publish(
         self, rows: DataFrame, kept: list[str], file_format: str, batch_id: int | None, **layout
     ) -> None:
@@ -135,7 +149,7 @@ class Table:
         version = previous.version + 1 if previous else 1
         if batch_id is None and previous:
             batch_id = previous.batch_id
-        folder = files.OwnFolder(self.spark, self.path, f"table_load={version:08d}")
+        folder = files.OwnFolder(self.spark, self.path, f"{LOAD_PREFIX}{version:08d}")
         self._written.append(folder)
         rows.write.save(folder.path, file_format, "append", **layout, **FORMAT_OPTIONS[file_format])
         schema = rows.schema.jsonValue()
@@ -162,7 +176,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = str(path).rstrip("/") if path else scratch_folder(spark, "output")
+        self.path = str(path).rstrip("/") if path else scratch_folder(spark, "output").path
         self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:

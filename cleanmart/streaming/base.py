@@ -1,16 +1,15 @@
-"""What all streaming loads share: starting, resuming, and writing each batch exactly once."""
+"""What all streaming loads share: how they start, resume and hand over their batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from cleanmart.runtime.scratch import staged
-from cleanmart.sources.store import Store, Table
+from cleanmart.runtime.scratch import stage, temporary_stages
+from cleanmart.runtime.session import task_slots
+from cleanmart.sources.store import Store
 
 # For state with an entry per id, which must not have to fit in the executors' memory.
 STATE_ON_DISK = {
@@ -54,14 +53,16 @@ class StreamingLoad(ABC):
         """Run a batch at an interval such as `"1 minute"`, or, without one, until caught up."""
         spark = self.store.spark
 
+        @temporary_stages()
         def store_batch(batch: DataFrame, batch_id: int) -> None:
-            with staged(spark, batch) if self.stages_batches else nullcontext(batch) as rows:
-                self.apply(rows, batch_id)
+            self.apply(stage(batch, spark) if self.stages_batches else batch, batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes(*streams).writeStream.outputMode("update").trigger(**trigger)
         checkpoint = f"{self.store.path}/_checkpoints/{self.name}"
-        with _default_settings(spark, self.default_settings):
+        # State keeps its partitions for good, and adaptive execution can't resize them.
+        partitions = {"spark.sql.shuffle.partitions": str(task_slots(spark))}
+        with _default_settings(spark, {**partitions, **self.default_settings}):
             return writer.foreachBatch(store_batch).start(checkpointLocation=checkpoint)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -71,56 +72,6 @@ class StreamingLoad(ABC):
         return self.result()
 
 
-class RunningTable:
-    """A table with one row per key, kept as the changes of each batch and combined on reading.
-
-    So a batch costs what it changes, not what is stored. `combine` merges the values that batches
-    gave a column, as `max` or `sum` do. A `small` table is instead combined after every batch.
-    """
-
-    def __init__(
-        self,
-        table: Table,
-        schema: StructType | str,
-        keys: Sequence[str],
-        combine: Callable[[Column], Column],
-        small: bool = False,
-    ):
-        self.table = table
-        self.schema = schema
-        self.keys = keys
-        self.combine = combine
-        self.small = small
-
-    def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Take in a batch's changes, unless that batch is already included."""
-        if not self.small:
-            append_once(self.table, changes, batch_id)
-        elif not self.table.has_batch(batch_id):
-            stored = self.table.read_or_empty(self.schema)
-            self.table.replace(self._combined(stored.unionByName(changes)), batch_id=batch_id)
-            self.table.discard_replaced_loads()
-
-    def read(self) -> DataFrame:
-        stored = self.table.read_or_empty(self.schema)
-        return stored if self.small else self._combined(stored)
-
-    def compact(self) -> None:
-        """Rewrite the changes as one load. Run it now and then, while the stream is stopped."""
-        self.table.replace(self.read())
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        values = (name for name in rows.columns if name not in self.keys)
-        combined = rows.groupBy(*self.keys).agg(*(self.combine(F.col(n)).alias(n) for n in values))
-        return combined.select(*rows.columns)
-
-
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows, unless that batch is already included."""
-    if not table.has_batch(batch_id):
-        table.append(rows, batch_id=batch_id)
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the `with` block, those of the settings that the session leaves open."""

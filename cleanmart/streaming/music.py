@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cleanmart.music.plays import listens_per_genre, listens_per_month
 from cleanmart.sources.store import Store
-from cleanmart.streaming.base import RunningTable, StreamingLoad
+from cleanmart.streaming.base import StreamingLoad
+from cleanmart.streaming.sinks import RunningTable
 
 
 class MonthlyListens(StreamingLoad):

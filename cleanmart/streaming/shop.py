@@ -8,16 +8,17 @@ from pyspark.sql.types import StructType
 
 from cleanmart.operators.duplicates import smallest_record
 from cleanmart.operators.frames import union_all
-from cleanmart.operators.skew import lookup
+from cleanmart.operators.skew import hot_keys, lookup
 from cleanmart.quality import TableRules, validate, validate_each
 from cleanmart.quality.validation import FAILED_CHECKS, Verdicts, has_failed
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, shop_rules
 from cleanmart.retail.warehouse import SCHEMAS, Warehouse, dimension_rows
 from cleanmart.runtime.parallel import run_together
-from cleanmart.runtime.scratch import staged
+from cleanmart.runtime.scratch import stage
 from cleanmart.sources.feeds import Feed
 from cleanmart.sources.store import Store
-from cleanmart.streaming.base import STATE_ON_DISK, RunningTable, StreamingLoad, append_once
+from cleanmart.streaming.base import STATE_ON_DISK, StreamingLoad
+from cleanmart.streaming.sinks import RunningTable, append_once, merge_small_loads, replace_once
 
 
 class CleanRows(StreamingLoad):
@@ -60,17 +61,16 @@ class CleanRows(StreamingLoad):
         return arriving.unionByName(state.select(F.inline("seen_before")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.store.spark
-        with staged(spark, validate(batch, self.rules).slim().rows) as rows:
-            concerns_clean_table = F.isnull(FAILED_CHECKS) | has_failed(self.rules.key, "unique")
-            clean_changes = rows.where(concerns_clean_table).select(
-                *self.rules.names, F.isnotnull(FAILED_CHECKS).alias("withdrawn")
-            )
-            run_together(
-                spark,
-                lambda: self.quarantine.add(Verdicts(self.rules, rows).rejected(), batch_id),
-                lambda: self.clean.add(clean_changes, batch_id),
-            )
+        verdicts = validate(batch, self.rules).staged()
+        concerns_clean_table = F.isnull(FAILED_CHECKS) | has_failed(self.rules.key, "unique")
+        clean_changes = verdicts.rows.where(concerns_clean_table).select(
+            *self.rules.names, F.isnotnull(FAILED_CHECKS).alias("withdrawn")
+        )
+        run_together(
+            self.store.spark,
+            lambda: self.quarantine.add(verdicts.rejected(), batch_id),
+            lambda: self.clean.add(clean_changes, batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.clean.read().where(~F.col("withdrawn")).drop("withdrawn")
@@ -167,6 +167,7 @@ class CustomerKeys(StreamingLoad):
             lambda: Warehouse(self.store).insert_absent("dim_customer", offered),
             lambda: self.sightings.add(per_id.agg(F.count("*").alias("n_rows")), batch_id),
         )
+        merge_small_loads(self.store.table("dim_customer"), batch_id)
 
     def result(self) -> DataFrame:
         """Each customer's key and name, with `n_rows`, the number of valid rows seen for the id."""
@@ -204,16 +205,16 @@ class PaymentMatching(StreamingLoad):
         if self.waiting.has_batch(batch_id):
             return
         arriving = batch.where(F.isnotnull("payment_id")).withColumn("n_rows", F.lit(1))
-        pending = _total_rows(union_all([self.waiting.read_or_empty(self.schema), arriving]))
+        pending = union_all([self.waiting.read_or_empty(self.schema), arriving])
         known_orders = batch.where("order_seen").select("order_id", "order_seen")
-        with staged(self.store.spark, lookup(pending, known_orders, "order_id")) as checked:
-            # Released payments are stored first. If the job stops in between, the repeated batch
-            # still finds the old waiting table, and skips only the step that is done.
-            released = checked.where("order_seen").select(*pending.columns)
-            append_once(self.matched, released, batch_id)
-            held = checked.where(F.isnull("order_seen")).select(*pending.columns)
-            self.waiting.replace(held, batch_id=batch_id)
-        self.waiting.discard_replaced_loads()
+        hot = hot_keys(pending, "order_id")
+        checked = stage(lookup(_total_rows(pending), known_orders, "order_id", hot=hot))
+
+        # Released payments are stored first. If the job stops in between, the repeated batch still
+        # finds the old waiting table, and skips only the step that is done.
+        append_once(self.matched, checked.where("order_seen").drop("order_seen"), batch_id)
+        held = checked.where(F.isnull("order_seen")).drop("order_seen")
+        replace_once(self.waiting, held, batch_id)
 
     def result(self) -> DataFrame:
         """One row per payment and order id, with its `n_rows` and whether it is `matched`."""

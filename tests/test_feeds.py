@@ -136,12 +136,12 @@ def test_records_and_status_of_awkward_files(spark, name):
     records = [(str(i), *record) for i, case in cases.items() for record in case[2]]
     statuses = [(str(i), case[1], len(case[2])) for i, case in cases.items()]
     assert_same_rows(feed.read(files), records)
-    assert_same_rows(feed.check(files).drop("feed", "missing"), statuses)
+    assert_same_rows(check_files(files, [feed]).drop("feed", "missing"), statuses)
 
     loaded, report = feed.load(files)
     sound = [row for _, status, rows in cases.values() if status == "ok" for row in rows]
     assert_same_rows(loaded, sound)
-    assert_same_rows(report, feed.check(files))
+    assert_same_rows(report, check_files(files, [feed]))
 
 
 def test_lacking_columns_and_unknown_feeds_are_reported(spark):

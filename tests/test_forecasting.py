@@ -131,9 +131,11 @@ def test_stored_models_forecast_without_the_history(spark, sample_data, componen
     too_short = summary.where("NOT fitted").select(*figures)
     assert {row[1:] for row in too_short.collect()} == {(None, None, None)}
 
-    models = Store(spark, output).table("forecast_models").read()
     future = components[components.y.isna()][["series_id", "ds", "yhat"]]
-    assert_same_rows(forecasts.PER_SERVICE.predict(models), future.itertuples(index=False))
+    predicted = forecasts.forecast_predict(spark, {}, output)
+    assert_same_rows(predicted.select(*future.columns), future.itertuples(index=False))
+    two_years = forecasts.forecast_predict(spark, {}, output, months=24)
+    assert two_years.where("yhat BETWEEN yhat_lower AND yhat_upper").count() == 2 * len(future)
 
 
 def test_the_model_beats_last_years_values_on_held_out_months(spark, sample_data):

@@ -122,6 +122,14 @@ def test_text_functions(spark, function):
     assert dict(values.select("value", function(F.col("value"))).collect()) == expected
 
 
+def test_very_long_values_are_processed_whole(spark):
+    gap, brackets = " " * 200_000, "(" * 200_000
+    value = F.col("value")
+    texts = frame(spark, "value string", [(f"a{gap}b{brackets}c",)])
+    normalized = texts.select(contacts.normalize_name(value), contacts.normalize_city(value))
+    assert normalized.first() == (f"A B{brackets}C", f"A{gap}B{brackets}C")
+
+
 def test_aliases_replace_whole_values_only(spark):
     values = frame(spark, "value string", [("a",), ("ab",), (None,)])
     mapped = values.select("value", text.map_aliases(F.col("value"), {"a": "z"}))

@@ -68,6 +68,13 @@ def test_hops_within_oversized_components(spark, monkeypatch):
     assert_same_rows(hops_to_smallest(frame(spark, LINKS, links)), search(links))
 
 
+def test_hops_within_a_deep_component_that_cannot_be_shrunk(spark, monkeypatch):
+    monkeypatch.setattr(distances, "LINKS_PER_TASK", 8)
+    monkeypatch.setattr(distances, "MAX_SEPARATE_LEVELS", 2)
+    links = [(i, (i + step) % 16) for i in range(16) for step in (1, 2)]
+    assert_same_rows(hops_to_smallest(frame(spark, LINKS, links)), search(links))
+
+
 def test_unlinked_ids_map_to_themselves(spark):
     links = frame(spark, LINKS, [(1, 2), (2, 3), (3, 5), (7, 8), (9, None)])
     users = frame(spark, "user bigint", [(1,), (4,), (4,), (None,)])

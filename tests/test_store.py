@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cleanmart.runtime.parallel import run_together
-from cleanmart.runtime.scratch import shared_folder, stage, staged
+from cleanmart.runtime.scratch import shared_folder, stage, temporary_stages
 from cleanmart.sources.store import Store
 from tests.support import assert_same_rows, frame, stop
 
@@ -26,6 +26,13 @@ def test_loads_replace_or_extend_a_table_for_every_reader(spark, output):
         writer.append(spark.range(1).toDF("other"))
 
 
+def test_partitioned_loads_are_read_together_even_if_one_is_empty(spark, output):
+    table = Store(spark, output).table("t")
+    for ids in (spark.range(0), spark.range(3), spark.range(0), spark.range(3, 5)):
+        table.append(ids.select((F.col("id") % 2).alias("part"), "id"), partition_by=["part"])
+    assert_same_rows(table.read(), [(i % 2, i) for i in range(5)])
+
+
 def test_a_failed_load_leaves_the_table_as_it_was(spark, output):
     table = Store(spark, output).table("t")
     table.replace(spark.range(2))
@@ -50,7 +57,7 @@ def test_any_text_survives_csv(spark, output):
     # Deliberately hostile text, made up for the test.
     texts = [
         " padded\t", 'say "hi"', '"', '""', "a,b", "line\nbreak", "crlf\r\nend\r", "back\\slash\\",
-        '\\"', "#comment", "\xa0я🎁", "null", "x" * 10_000, None,
+        '\\"', '"\0"', "#comment", "\xa0я🎁", "null", "x" * 10_000, None,
     ]
     records = [(text, text) for text in texts]
     table = Store(spark, output).table("t")
@@ -60,7 +67,8 @@ def test_any_text_survives_csv(spark, output):
 def test_staged_tables_lie_in_the_shared_folder(spark):
     shared = urlsplit(shared_folder(spark)).path
     assert all(urlsplit(uri).path.startswith(shared) for uri in stage(spark.range(3)).inputFiles())
-    with staged(spark, spark.range(3)) as rows:
+    with temporary_stages():
+        (rows,) = run_together(spark, lambda: stage(spark.range(3)))
         file = Path(urlsplit(rows.inputFiles()[0]).path)
         assert rows.count() == 3
     assert not file.exists() and Path(shared).exists()

@@ -1,14 +1,18 @@
 """Streaming loads across batch boundaries, restarts and stops. The rows are made up."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cleanmart.plans import ingestion, streams
 from cleanmart.plans.sql import sql_for
 from cleanmart.quality import validate, validate_each
 from cleanmart.retail.rules import shop_rules
 from cleanmart.sources.store import Store, Table
-from cleanmart.streaming.music import GenreRegionListens
+from cleanmart.streaming import sinks
+from cleanmart.streaming.music import GenreRegionListens, MonthlyListens
 from cleanmart.streaming.shop import CleanRows, CustomerKeys, PaymentMatching
 from tests.support import assert_same_rows, frame, query, stop
 
@@ -41,6 +45,30 @@ def die_after_storing(monkeypatch, load_class, batch_number: int) -> None:
     monkeypatch.setattr(load_class, "apply", apply_and_die)
 
 
+def test_a_long_stream_leaves_few_loads_and_counts_each_batch_once(spark, output, monkeypatch):
+    monkeypatch.setattr(sinks, "LOADS_PER_MERGE", 3)
+    table, schema = Store(spark, output).table("totals"), "key int, n bigint"
+    totals = sinks.RunningTable(table, schema, ["key"], F.sum)
+    for batch_id in [0, 1, 2, 2, *range(3, 10)]:
+        totals.add(frame(spark, schema, [(batch_id % 2, 1)]), batch_id)
+    assert_same_rows(totals.read(), [(0, 5), (1, 5)])
+    assert len(table.folders()) == 2 and not table.unused_folders()
+
+
+def test_a_live_load_counts_a_late_play_in_its_own_month(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path / "log", "song_id bigint, listen_time timestamp_ntz")
+    load = MonthlyListens(Store(spark, output))
+    first = inbox.deliver((1, datetime(2020, 1, 31)), (1, datetime(2026, 5, 1)))
+    running = load.start(first, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        inbox.deliver((2, datetime(2020, 1, 1)), (None, None))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(load.result(), [("2020-01", 2), ("2026-05", 1), (None, 0)])
+
+
 def test_a_late_conflict_withdraws_an_accepted_event(spark, tmp_path, output, monkeypatch):
     schema = """event_id string, customer_id bigint, event_type string, event_timestamp string,
         product_id bigint"""
@@ -64,7 +92,6 @@ def test_a_late_conflict_withdraws_an_accepted_event(spark, tmp_path, output, mo
     load = restart(inbox.deliver(event("2"), event("x"), event("5")))
 
     at_once = validate(spark.read.parquet(inbox.folder), rules)
-    load.clean.compact()
     assert_same_rows(load.result(), at_once.accepted())
     assert_same_rows(load.quarantine.read(), at_once.rejected())
     assert sorted(row.event_id for row in load.result().collect()) == [1, 5]

@@ -5,7 +5,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from cleanmart.plans import warehousing
+from cleanmart.plans import sales, warehousing
+from cleanmart.plans.ingestion import check_source_files
 from cleanmart.plans.sql import sql_for
 from cleanmart.retail.feeds import FEEDS
 from cleanmart.retail.warehouse import SCHEMAS, Warehouse
@@ -32,8 +33,8 @@ def delivered_tables(spark, sample_data, tmp_path_factory) -> str:
     """The records of the sound delivered files, as a folder of shop tables."""
     folder = tmp_path_factory.mktemp("delivered")
     files = read_input(spark, sample_data, "source_files")
+    sound = check_source_files(spark, sample_data).where("status = 'ok'").select("file_path")
     for name, feed in FEEDS.items():
-        sound = feed.check(files).where("status = 'ok'").select("file_path")
         records = feed.read(files).join(sound, "file_path").drop("file_path")
         records.write.parquet(str(folder / f"shop_{name}.parquet"))
     return str(folder)
@@ -82,6 +83,21 @@ def test_sql_over_the_star_schema_gives_the_reports(spark, loaded, sample_data,
     assert_same_rows(spark.sql(star_query), query(sample_data, sql_for(report)))
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        sales.top_customers,
+        sales.popular_products,
+        sales.customers_without_orders,
+        sales.revenue_breakdown,
+        sales.event_activity,
+        sales.reconcile_payments,
+    ],
+)
+def test_reports_run_on_the_output_of_a_load(spark, loaded, sample_data, report):
+    assert_same_rows(report(spark, loaded.path), query(sample_data, sql_for(report.__name__)))
+
+
 def test_a_period_is_read_without_the_other_months(loaded, capsys):
     warehouse = Warehouse(loaded)
     period = warehouse.read_period("fact_orders", date(2024, 2, 10), date(2024, 3, 5))
