@@ -13,14 +13,14 @@ HONORIFICS = ("г-н", "тов.", "товарищ")
 
 # Kinds of settlement written before a place name, and nicknames of cities.
 SETTLEMENT_PREFIXES = (
-    "г.", "город", "д.", "деревня", "к.", "клх.", "клх", "п.", "поселок", "с.", "село",
-    "ст.", "станция",
+    "п.", "ст.", "г.", "д.", "с.", "к.", "клх.", "клх", "поселок", "город", "станция", "деревня",
+    "село",
 )
 CITY_ALIASES = {
-    "Клх Печора": "Печора",
-    "Мск": "Москва",
     "Питер": "Санкт-Петербург",
     "Спб": "Санкт-Петербург",
+    "Мск": "Москва",
+    "Клх Печора": "Печора",
 }
 
 # A lower-case email address, a Russian number without its country code, and a foreign number.

@@ -18,7 +18,7 @@ WITH converted AS (
         ('customer_id', 'range', customer_id < 1),
         ('event_type', 'not_null', delivered.event_type IS NULL),
         ('event_type', 'allowed', event_type NOT IN (
-            'add_to_cart', 'click', 'login', 'logout', 'purchase', 'search', 'view'
+            'view', 'login', 'purchase', 'click', 'add_to_cart', 'logout', 'search'
         )),
         ('event_timestamp', 'not_null', delivered.event_timestamp IS NULL),
         ('event_timestamp', 'type',

@@ -27,14 +27,14 @@ WITH converted AS (
         ('unit_price', 'type', unit_price IS NULL AND delivered.unit_price IS NOT NULL),
         ('unit_price', 'range', unit_price NOT BETWEEN 0 AND 1000000),
         ('currency', 'not_null', delivered.currency IS NULL),
-        ('currency', 'allowed', currency NOT IN ('CNY', 'EUR', 'GBP', 'RUB', 'USD')),
+        ('currency', 'allowed', currency NOT IN ('USD', 'EUR', 'RUB', 'GBP', 'CNY')),
         ('order_timestamp', 'not_null', delivered.order_timestamp IS NULL),
         ('order_timestamp', 'type',
             order_timestamp IS NULL AND delivered.order_timestamp IS NOT NULL),
         ('order_timestamp', 'range', order_timestamp NOT BETWEEN '2020-01-01' AND '2027-01-02'),
         ('status', 'not_null', delivered.status IS NULL),
         ('status', 'allowed', status NOT IN (
-            'pending', 'processing', 'shipped', 'completed', 'cancelled', 'refunded'
+            'pending', 'processing', 'completed', 'cancelled', 'refunded', 'shipped'
         ))
     ]::STRUCT(column_name TEXT, check_name TEXT, broken BOOLEAN)[] AS checks
     FROM converted

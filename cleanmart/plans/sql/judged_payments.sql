@@ -18,13 +18,13 @@ WITH converted AS (
         ('order_id', 'range', order_id < 1),
         ('payment_method', 'not_null', delivered.payment_method IS NULL),
         ('payment_method', 'allowed', payment_method NOT IN (
-            'apple_pay', 'bank_transfer', 'card', 'crypto', 'google_pay', 'paypal'
+            'card', 'paypal', 'bank_transfer', 'crypto', 'apple_pay', 'google_pay'
         )),
         ('amount', 'not_null', delivered.amount IS NULL),
         ('amount', 'type', amount IS NULL AND delivered.amount IS NOT NULL),
         ('amount', 'range', amount <= 0 OR amount > 50000000),
         ('currency', 'not_null', delivered.currency IS NULL),
-        ('currency', 'allowed', currency NOT IN ('CNY', 'EUR', 'GBP', 'KZT', 'RUB', 'USD')),
+        ('currency', 'allowed', currency NOT IN ('USD', 'EUR', 'RUB', 'GBP', 'CNY', 'KZT')),
         ('payment_timestamp', 'not_null', delivered.payment_timestamp IS NULL),
         ('payment_timestamp', 'type',
             payment_timestamp IS NULL AND delivered.payment_timestamp IS NOT NULL),

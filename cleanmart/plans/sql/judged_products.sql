@@ -19,13 +19,13 @@ WITH converted AS (
         ('product_name', 'pattern', regexp_full_match(product_name, '([A-ZА-ЯЁ]|{{space()}}){4,}')),
         ('category', 'not_null', delivered.category IS NULL),
         ('category', 'allowed', category NOT IN (
-            'Beauty', 'Books', 'Clothing', 'Electronics', 'Food', 'Home', 'Other', 'Sports', 'Toys'
+            'Electronics', 'Clothing', 'Home', 'Books', 'Sports', 'Toys', 'Food', 'Beauty', 'Other'
         )),
         ('price', 'not_null', delivered.price IS NULL),
         ('price', 'type', price IS NULL AND delivered.price IS NOT NULL),
         ('price', 'range', price <= 0 OR price > 10000000),
         ('currency', 'not_null', delivered.currency IS NULL),
-        ('currency', 'allowed', currency NOT IN ('CNY', 'EUR', 'GBP', 'RUB', 'USD')),
+        ('currency', 'allowed', currency NOT IN ('USD', 'EUR', 'RUB', 'GBP', 'CNY')),
         ('is_active', 'not_null', delivered.is_active IS NULL),
         ('is_active', 'type', is_active IS NULL AND delivered.is_active IS NOT NULL)
     ]::STRUCT(column_name TEXT, check_name TEXT, broken BOOLEAN)[] AS checks

@@ -3,7 +3,7 @@ WITH cities AS (
     SELECT city AS raw_city, count(*) AS n_rows,
         regexp_replace(
             lower({{trim(city)}}),
-            '^((г|д|к|клх|п|с|ст)\.|(город|деревня|клх|поселок|село|станция)({{space()}}|$))',
+            '^((п|ст|г|д|с|к|клх)\.|(клх|поселок|город|станция|деревня|село)({{space()}}|$))',
             ''
         ) AS place
     FROM shop_customers
@@ -16,10 +16,10 @@ WITH cities AS (
 )
 SELECT raw_city, n_rows,
     CASE words
-        WHEN 'клх печора' THEN 'Печора'
-        WHEN 'мск' THEN 'Москва'
         WHEN 'питер' THEN 'Санкт-Петербург'
         WHEN 'спб' THEN 'Санкт-Петербург'
+        WHEN 'мск' THEN 'Москва'
+        WHEN 'клх печора' THEN 'Печора'
         ELSE {{title(words)}}
     END AS city
 FROM trimmed

@@ -16,6 +16,6 @@ SELECT *
 FROM repaired
 WHERE order_id >= 1 AND customer_id >= 1 AND product_id >= 1 AND quantity >= 1
     AND unit_price BETWEEN 0 AND 1000000
-    AND currency IN ('CNY', 'EUR', 'GBP', 'RUB', 'USD')
+    AND currency IN ('USD', 'EUR', 'RUB', 'GBP', 'CNY')
     AND order_timestamp BETWEEN '2020-01-01' AND '2027-01-02'
-    AND status IN ('pending', 'processing', 'shipped', 'completed', 'cancelled', 'refunded')
+    AND status IN ('pending', 'processing', 'completed', 'cancelled', 'refunded', 'shipped')

@@ -32,9 +32,8 @@ def stream_clean_events(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Validate events as they arrive, keeping a clean table that ends equal to the batch job's."""
-    events = read_input(spark, data, "shop_events")
-    load = CleanRows(Store(spark, output), shop_rules(run_time)["events"], events.schema)
-    return backfill(load, events)
+    load = CleanRows(Store(spark, output), shop_rules(run_time)["events"], FEEDS["events"].schema)
+    return backfill(load, read_input(spark, data, "shop_events"))
 
 
 def stream_payment_files(
@@ -82,7 +81,7 @@ def stream_match_payments(
     """Check arriving payments against arriving orders, holding each until its order shows up."""
     payments, orders = read_inputs(spark, data, "shop_payments", "shop_orders")
     load = PaymentMatching(Store(spark, output))
-    return backfill(load, payments.select("payment_id", "order_id"), orders.select("order_id"))
+    return backfill(load, payments, orders)
 
 
 def stream_monthly_listens(
@@ -97,4 +96,4 @@ def stream_genre_region_listens(
 ) -> DataFrame:
     """Keep plays per genre and region current, taking genres from the song catalogue."""
     log, songs = read_inputs(spark, data, "listening_logs", "songs")
-    return backfill(GenreRegionListens(Store(spark, output), songs), log.drop("listen_time"))
+    return backfill(GenreRegionListens(Store(spark, output), songs), log)

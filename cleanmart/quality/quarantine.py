@@ -10,13 +10,7 @@ from cleanmart.functions.text import map_aliases
 from cleanmart.operators.frames import empty_frame, union_all
 from cleanmart.quality.integrity import ORPHANED_BY
 from cleanmart.quality.rules import TableRules
-from cleanmart.quality.validation import (
-    DELIVERED,
-    FAILED_CHECKS,
-    Verdicts,
-    has_failed,
-    validate_each,
-)
+from cleanmart.quality.validation import FAILED_CHECKS, Verdicts, has_failed, validate_each
 from cleanmart.runtime.files import exists
 from cleanmart.sources.store import Table
 
@@ -64,6 +58,8 @@ class Quarantine:
         clean table is extended first and only by keys that it lacks, so a replay that stops
         halfway can simply run again.
         """
+        if rules.key in repairs:
+            raise ValueError("A repaired key could clash with another row's; reload the source")
         stored = self.read()
         repaired = stored.select(
             *(repairs[name](F.col(name)).alias(name) for name in repairs),
@@ -84,4 +80,4 @@ def _orphans_with_reason(verdicts: Verdicts) -> DataFrame:
     parents = {key.column: key.parent_name for key in verdicts.foreign_keys}
     parent = map_aliases(F.col(ORPHANED_BY), parents)
     reason = F.format_string(ORPHAN_REASON_FORMAT, ORPHANED_BY, parent, "n_records")
-    return verdicts.orphans().select(f"{DELIVERED}.*", reason.alias(ORPHAN_REASON))
+    return verdicts.orphans().select(*verdicts.delivered_columns(), reason.alias(ORPHAN_REASON))

@@ -50,6 +50,11 @@ class Field:
         if self.data_type not in PARSERS:
             raise ValueError(f"The type of {self.name} must be one of {', '.join(PARSERS)}")
 
+    def changes(self, delivered: DataFrame) -> bool:
+        """Whether `read` can alter a value. For doubles it can, as it nulls NaN and infinity."""
+        has_its_type = dict(delivered.dtypes)[self.name] == self.data_type
+        return not has_its_type or self.data_type == "double" or self.normalize is not None
+
     def read(self, delivered: DataFrame) -> Column:
         """The converted value of this column of `delivered`."""
         if self.normalize:

@@ -21,28 +21,36 @@ from cleanmart.runtime.scratch import stage
 
 DELIVERED = "delivered"
 FAILED_CHECKS = "failed_checks"
+RESERVED_NAMES = {DELIVERED, FAILED_CHECKS, ORPHANED_BY, "record_id", "n_copies", "key_is_shared"}
 
 
 @dataclass(frozen=True)
 class Verdicts:
     """The outcome of validation, one row per judged row.
 
-    `rows` has the converted columns, and beside them `delivered` (a struct of the values as they
-    came), `n_copies`, `failed_checks` (null if the row meets the rules) and `orphaned_by` (the
-    foreign key that an otherwise valid row breaks). Columns without rules pass through.
+    `rows` has the converted columns and the `extra` ones that have no rules. Beside them are
+    `delivered` (a struct of the original values of the columns that were converted), `n_copies`,
+    `failed_checks` (null if the row meets the rules) and `orphaned_by` (the foreign key that an
+    otherwise valid row breaks).
     """
 
     rules: TableRules
     rows: DataFrame
+    extra: Sequence[str] = ()
     foreign_keys: Sequence[ForeignKey] = ()
 
+    def delivered_columns(self) -> list[Column]:
+        """Expressions over `rows` for the values as they came, with placeholder words null."""
+        return [_as_delivered(self.rows, name) for name in (*self.rules.names, *self.extra)]
+
     def accepted(self) -> DataFrame:
         """The converted rows that meet every rule and have their parents."""
         return self.rows.where(_accepted()).drop(DELIVERED, "n_copies", FAILED_CHECKS, ORPHANED_BY)
 
     def rejected(self) -> DataFrame:
         """The rows that break a rule, as delivered, with their `failed_checks`."""
-        return self.rows.where(F.isnotnull(FAILED_CHECKS)).select(f"{DELIVERED}.*", FAILED_CHECKS)
+        failing = self.rows.where(F.isnotnull(FAILED_CHECKS))
+        return failing.select(*self.delivered_columns(), FAILED_CHECKS)
 
     def orphans(self) -> DataFrame:
         """The valid rows that lack a parent, with `n_records`, the count for their foreign key."""
@@ -52,16 +60,16 @@ class Verdicts:
 
     def with_foreign_keys(self, foreign_keys: Sequence[ForeignKey]) -> "Verdicts":
         """Also check the valid rows against their parents. The first broken key counts."""
-        marked = mark_orphans(self.rows, foreign_keys)
         only_if_valid = F.when(F.isnull(FAILED_CHECKS), F.col(ORPHANED_BY))
-        return Verdicts(self.rules, marked.withColumn(ORPHANED_BY, only_if_valid), foreign_keys)
+        marked = mark_orphans(self.rows, foreign_keys).withColumn(ORPHANED_BY, only_if_valid)
+        return replace(self, rows=marked, foreign_keys=foreign_keys)
 
     def refused(self) -> "Verdicts":
         """Only the verdicts on rejects and orphans."""
         return replace(self, rows=self.rows.where(~_accepted()))
 
     def slim(self) -> "Verdicts":
-        """The verdicts at half their size: accepted rows no longer need their delivered values."""
+        """The verdicts without the delivered values of accepted rows, which nothing needs."""
         still_needed = F.when(~_accepted(), F.col(DELIVERED))
         return replace(self, rows=self.rows.withColumn(DELIVERED, still_needed))
 
@@ -86,14 +94,14 @@ class Verdicts:
     def failure_cases(self) -> DataFrame:
         """One row per rejected row and rule that it breaks, with the delivered id and value."""
         texts = {name: F.col(name).cast("string") for name in self.rules.names}
-        column_name = F.substring_index("failure", NAME_SEPARATOR, 1)
+        column_name = F.substring_index("_failure", NAME_SEPARATOR, 1)
         value = F.coalesce(*(F.when(column_name == name, text) for name, text in texts.items()))
-        failures = self.rejected().withColumn("failure", F.explode(failure_list()))
+        failures = self.rejected().withColumn("_failure", F.explode(failure_list()))
         return failures.select(
             self._source(),
             texts[self.rules.key].alias("record_id"),
             column_name.alias("column_name"),
-            F.substr("failure", F.length(column_name) + 2).alias("check_name"),
+            F.substr("_failure", F.length(column_name) + 2).alias("check_name"),
             value.alias("failure_case"),
         )
 
@@ -109,7 +117,7 @@ class Verdicts:
         """
         checks = [(self.rules.key, "unique")]
         for field in self.rules.fields:
-            checks += [(field.name, name) for name, _ in _failure_conditions(field)]
+            checks += [(field.name, name) for name, _ in _failure_conditions(self.rows, field)]
 
         def total(condition: Column) -> Column:
             return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
@@ -132,15 +140,15 @@ class Verdicts:
         "Before" is the state in which rows reach the rules: normalised and with times parsed,
         while an unreadable number or truth value still counts as present.
         """
-        delivered_types = self.rows.schema[DELIVERED].dataType
+        delivered_types = dict(self.rows.select(*self.delivered_columns()).dtypes)
 
         def compare(field: Field) -> Column:
             null_before = F.isnull(field.name)
             if field.data_type not in ("string", "timestamp_ntz"):
-                null_before &= F.col(DELIVERED)[field.name].isNull()
+                null_before &= _as_delivered(self.rows, field.name).isNull()
             return F.struct(
                 F.lit(field.name).alias("column_name"),
-                F.lit(delivered_types[field.name].dataType.simpleString()).alias("type_before"),
+                F.lit(delivered_types[field.name]).alias("type_before"),
                 F.lit(field.data_type).alias("type_after"),
                 F.count_if(null_before).alias("nulls_before"),
                 F.count_if(F.isnull(field.name) & F.isnull(FAILED_CHECKS)).alias("nulls_after"),
@@ -193,6 +201,8 @@ def _accepted() -> Column:
 
 
 def _with_declared_columns(delivered: DataFrame, rules: TableRules) -> DataFrame:
+    if taken := RESERVED_NAMES.intersection([*delivered.columns, *rules.names]):
+        raise ValueError(f"Validation needs these column names for itself: {sorted(taken)}")
     absent = [name for name in rules.names if name not in delivered.columns]
     rows = null_placeholders(delivered, rules.names)
     return rows.withColumns({name: F.lit(None).cast("string") for name in absent})
@@ -207,13 +217,9 @@ def _judge(
 ) -> Verdicts:
     absent = [name for name in rules.names if name not in delivered_columns]
     extra = [name for name in delivered_columns if name not in rules.names]
-    converted = rows.withColumns(
-        {
-            DELIVERED: F.struct(*rules.names, *extra),
-            **{field.name: field.read(rows) for field in rules.fields},
-            **already_converted,
-        }
-    )
+    conversions = {field.name: field.read(rows) for field in rules.fields if field.changes(rows)}
+    originals = F.struct(*dict.fromkeys([rules.key, *conversions]))
+    converted = rows.withColumns({DELIVERED: originals, **conversions, **already_converted})
 
     failures = [F.lit(failure_label(name, "missing")) for name in absent]
     failures.append(F.when(key_is_shared, failure_label(rules.key, "unique")))
@@ -221,30 +227,33 @@ def _judge(
         F.when(fails, failure_label(field.name, check))
         for field in rules.fields
         if field.name not in absent
-        for check, fails in _failure_conditions(field)
+        for check, fails in _failure_conditions(converted, field)
     ]
     listed = converted.withColumn(
         FAILED_CHECKS, evaluate_once(F.concat_ws(FAILURE_SEPARATOR, *failures))
     )
-    return Verdicts(
-        rules,
-        listed.select(
-            *rules.names,
-            *extra,
-            DELIVERED,
-            "n_copies",
-            F.nullif(FAILED_CHECKS, F.lit("")).alias(FAILED_CHECKS),
-            F.lit(None).cast("string").alias(ORPHANED_BY),
-        ),
+    judged = listed.select(
+        *rules.names,
+        *extra,
+        DELIVERED,
+        "n_copies",
+        F.nullif(FAILED_CHECKS, F.lit("")).alias(FAILED_CHECKS),
+        F.lit(None).cast("string").alias(ORPHANED_BY),
     )
+    return Verdicts(rules, judged, extra)
+
+
+def _as_delivered(judged: DataFrame, name: str) -> Column:
+    was_converted = name in judged.schema[DELIVERED].dataType.names
+    return F.col(f"{DELIVERED}.{name}" if was_converted else name)
 
 
-def _failure_conditions(field: Field) -> Iterator[tuple[str, Column]]:
+def _failure_conditions(judged: DataFrame, field: Field) -> Iterator[tuple[str, Column]]:
     """Each check of a field with the condition under which a converted row fails it."""
     value = F.col(field.name)
     missing = value.isNull()
     if field.data_type != "string" and not field.lenient:
-        was_delivered = F.col(DELIVERED)[field.name].isNotNull()
+        was_delivered = _as_delivered(judged, field.name).isNotNull()
         yield "type", missing & was_delivered
         missing &= ~was_delivered
     if field.required:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cleanmart.functions.dates import time_literal
 from cleanmart.operators.frames import union_all
 from cleanmart.quality import Quarantine, Verdicts
-from cleanmart.quality.validation import DELIVERED
 from cleanmart.retail.rules import SOURCES
 from cleanmart.retail.shop import Parents, Shop
 from cleanmart.retail.warehouse import SCHEMAS, Warehouse
@@ -28,7 +27,7 @@ QUALITY_LOG = {
 def quarantine_for(store: Store, verdicts: Verdicts) -> Quarantine:
     """The table `<source>_quarantine` for the source that `verdicts` judge."""
     table = store.table(f"{verdicts.rules.source}_quarantine")
-    return Quarantine(table, verdicts.rows.schema[DELIVERED].dataType)
+    return Quarantine(table, verdicts.rows.select(*verdicts.delivered_columns()).schema)
 
 
 def write_metrics(store: Store, name: str, metrics: DataFrame, run_time: datetime) -> DataFrame:

@@ -39,13 +39,13 @@ DEFAULT_RUN_TIME = datetime(2027, 1, 1)
 
 # The values that coded columns may take.
 CATEGORIES = (
-    "Beauty", "Books", "Clothing", "Electronics", "Food", "Home", "Other", "Sports", "Toys",
+    "Electronics", "Clothing", "Home", "Books", "Sports", "Toys", "Food", "Beauty", "Other",
 )
-CURRENCIES = ("CNY", "EUR", "GBP", "RUB", "USD")
+CURRENCIES = ("USD", "EUR", "RUB", "GBP", "CNY")
 PAYMENT_CURRENCIES = (*CURRENCIES, "KZT")
-ORDER_STATUSES = ("pending", "processing", "shipped", "completed", "cancelled", "refunded")
-PAYMENT_METHODS = ("apple_pay", "bank_transfer", "card", "crypto", "google_pay", "paypal")
-EVENT_TYPES = ("add_to_cart", "click", "login", "logout", "purchase", "search", "view")
+ORDER_STATUSES = ("pending", "processing", "completed", "cancelled", "refunded", "shipped")
+PAYMENT_METHODS = ("card", "paypal", "bank_transfer", "crypto", "apple_pay", "google_pay")
+EVENT_TYPES = ("view", "login", "purchase", "click", "add_to_cart", "logout", "search")
 
 # A normalised domestic phone number, and a product name written all in capitals.
 DOMESTIC_PHONE = r"\+7[0-9]{10}"

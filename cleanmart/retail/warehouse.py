@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import date_key, is_weekend, time_key, time_literal, weekday_name
-from cleanmart.operators.frames import conform, union_all
+from cleanmart.operators.frames import as_struct_type, conform, union_all
 from cleanmart.operators.merging import absent_rows, upsert
 from cleanmart.operators.numbering import number_rows
 from cleanmart.quality import missing_parents
@@ -173,10 +173,10 @@ class Warehouse:
         """
         table = self.store.table(name)
         schema = ", ".join(filter(None, [SCHEMAS[name], extra_columns]))
-        stored = conform(table.read_or_empty(schema), schema)
-        key, natural_key, *values = stored.columns
+        key, natural_key, *values = as_struct_type(schema).names
+        offered = rows.select(natural_key, *values)
         with temporary_stages():
-            added = absent_rows(stored, rows.select(natural_key, *values), natural_key, key)
+            added = absent_rows(table.read_or_empty(schema), offered, natural_key, key)
             table.append(*_arrange(name, conform(added, schema)))
         return self._register(name)
 

@@ -28,6 +28,11 @@ class Feed:
     columns: Mapping[str, str]
     decode: Decoder
 
+    @property
+    def schema(self) -> str:
+        """The columns of the feed's records, as DDL."""
+        return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
+
     def read(self, files: DataFrame) -> DataFrame:
         """Every record of every readable file, after its `file_path`. Absent columns are null."""
         rows = self._records(files, F.lit(True))

@@ -104,15 +104,19 @@ class Table:
     def append(
         self, rows: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None
     ) -> None:
-        """Add `rows`, which have the table's columns, without touching the stored files."""
-        kept, file_format = [], "parquet"
-        if manifest := self._manifest():
+        """Add `rows` to a Parquet table without touching its files.
+
+        They must have the table's columns. Any further ones are null in the stored rows.
+        """
+        manifest = self._manifest()
+        if manifest:
             stored = StructType.fromJson(manifest.schema)
-            if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
-                raise ValueError(f"{self.path} holds {stored.simpleString()}, not {rows.dtypes}")
-            rows = rows.select(*stored.names)
-            kept, file_format = manifest.folders, manifest.file_format
-        self._publish(rows, kept, file_format, batch_id, partitionBy=list(partition_by))
+            columns = {(field.name, field.dataType.simpleString()) for field in stored}
+            if manifest.file_format != "parquet" or not columns <= set(rows.dtypes):
+                raise ValueError(f"Can't append {rows.dtypes} to {self.path}: {manifest}")
+            rows = rows.select(*dict.fromkeys([*stored.names, *rows.columns]))
+        kept = manifest.folders if manifest else []
+        self._publish(rows, kept, "parquet", batch_id, partitionBy=list(partition_by))
 
     def merge_last_loads(self, n_loads: int, rewrite: Callable[[DataFrame], DataFrame]) -> None:
         """Turn the last loads of an unpartitioned table into one, by way of `rewrite`."""

@@ -9,6 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cleanmart.operators.frames import conform
 from cleanmart.runtime.session import task_slots
 from cleanmart.sources.landing import LandingFolder
 from cleanmart.sources.store import Table
@@ -22,8 +23,14 @@ def backfill(
     load: StreamingLoad, *tables: DataFrame, n_batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
     """Stream all rows of `tables` through the load in about `n_batches`, and return its result."""
-    copies = (load.store.table(f"{load.name}_backfill_{index}") for index in range(len(tables)))
-    return load.catch_up(*(as_stream(rows, copy, n_batches) for rows, copy in zip(tables, copies)))
+    streams = []
+    for index, (rows, schema) in enumerate(zip(tables, load.input_schemas, strict=True)):
+        copy = load.store.table(f"{load.name}_backfill_{index}")
+        if not copy.exists():
+            _copy_in_slices(conform(rows, schema), copy, n_batches)
+        files_per_batch = _share(len(copy.read().inputFiles()), n_batches)
+        streams.append(load.watch(copy.folders()[0], files_per_batch, index))
+    return load.catch_up(*streams)
 
 
 def backfill_files(
@@ -35,16 +42,11 @@ def backfill_files(
     return load.catch_up(landing.watch(feed, _share(files.count(), n_batches)))
 
 
-def as_stream(rows: DataFrame, copy: Table, n_batches: int) -> DataFrame:
-    """All of `rows`, unchanged, as a stream of the files of `copy`, which is written if missing."""
-    spark = rows.sparkSession
-    if not copy.exists():
-        rows_per_batch = _share(rows.count(), n_batches)
-        files_per_batch = min(task_slots(spark), _share(rows_per_batch, MIN_ROWS_PER_FILE))
-        copy.replace(rows, rows_per_file=_share(rows_per_batch, files_per_batch))
-    files_per_batch = _share(len(copy.read().inputFiles()), n_batches)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(*copy.folders())
+def _copy_in_slices(rows: DataFrame, copy: Table, n_batches: int) -> None:
+    """Write enough files for each batch to keep the cluster busy, without a shuffle."""
+    rows_per_batch = _share(rows.count(), n_batches)
+    files_per_batch = min(task_slots(rows.sparkSession), _share(rows_per_batch, MIN_ROWS_PER_FILE))
+    copy.replace(rows, rows_per_file=_share(rows_per_batch, files_per_batch))
 
 
 def _share(total: int, parts: int) -> int:

@@ -1,7 +1,7 @@
 """What all streaming loads share: how they start, resume and hand over their batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,11 @@ class StreamingLoad(ABC):
     """
 
     name: str
+
+    # The columns of each stream that the load takes.
+    input_schemas: Sequence[str]
+
+    # Spark settings that apply unless the session makes its own choice.
     default_settings: Mapping[str, str] = {}
 
     # Staging a batch commits the query's state even when a repeated batch writes nothing, and lets
@@ -49,6 +54,11 @@ class StreamingLoad(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say after the batches so far."""
 
+    def watch(self, folder: str, files_per_batch: int = 1_000, input_index: int = 0) -> DataFrame:
+        """One of the load's input streams, from a folder in which Parquet files arrive."""
+        reader = self.store.spark.readStream.schema(self.input_schemas[input_index])
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as `"1 minute"`, or, without one, until caught up."""
         spark = self.store.spark

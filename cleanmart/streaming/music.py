@@ -13,6 +13,7 @@ class MonthlyListens(StreamingLoad):
     """Plays per calendar month. Each batch hands over only the months that it changed."""
 
     name = "monthly_listens"
+    input_schemas = ("song_id bigint, listen_time timestamp_ntz",)
 
     def __init__(self, store: Store):
         super().__init__(store)
@@ -38,6 +39,7 @@ class GenreRegionListens(StreamingLoad):
     """
 
     name = "genre_region_listens"
+    input_schemas = ("song_id bigint, region string",)
     stages_batches = False
 
     def __init__(self, store: Store, songs: DataFrame):

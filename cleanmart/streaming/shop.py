@@ -4,18 +4,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cleanmart.operators.duplicates import smallest_record
 from cleanmart.operators.frames import union_all
 from cleanmart.operators.skew import hot_keys, lookup
 from cleanmart.quality import TableRules, validate, validate_each
 from cleanmart.quality.validation import FAILED_CHECKS, Verdicts, has_failed
+from cleanmart.retail.feeds import FEEDS
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, shop_rules
 from cleanmart.retail.warehouse import SCHEMAS, Warehouse, dimension_rows
 from cleanmart.runtime.parallel import run_together
 from cleanmart.runtime.scratch import stage
 from cleanmart.sources.feeds import Feed
+from cleanmart.sources.landing import FILE_SCHEMA
 from cleanmart.sources.store import Store
 from cleanmart.streaming.base import STATE_ON_DISK, StreamingLoad
 from cleanmart.streaming.sinks import RunningTable, append_once, merge_small_loads, replace_once
@@ -32,18 +33,18 @@ class CleanRows(StreamingLoad):
 
     default_settings = STATE_ON_DISK
 
-    def __init__(self, store: Store, rules: TableRules, delivered_schema: StructType):
+    def __init__(self, store: Store, rules: TableRules, delivered_schema: str):
         super().__init__(store)
         self.name = f"live_clean_{rules.source}"
+        self.input_schemas = (delivered_schema,)
         self.rules = rules
         typed = ", ".join(f"{field.name} {field.data_type}" for field in rules.fields)
         self.clean = RunningTable(
             store.table(self.name), f"{typed}, withdrawn boolean", [rules.key], F.max
         )
-        delivered = StructType([delivered_schema[name] for name in rules.names])
         self.quarantine = RunningTable(
             store.table(f"live_{rules.source}_quarantine"),
-            delivered.add(FAILED_CHECKS, "string"),
+            f"{delivered_schema}, {FAILED_CHECKS} string",
             rules.names,
             lambda failed_checks: F.max_by(failed_checks, F.length(failed_checks)),
         )
@@ -82,6 +83,8 @@ class FileIntake(StreamingLoad):
     Records are judged alone: repeats stay, and keys are not checked for uniqueness.
     """
 
+    input_schemas = (FILE_SCHEMA,)
+
     # By default Spark looks up each file of a batch in a task of its own.
     default_settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 
@@ -97,7 +100,7 @@ class FileIntake(StreamingLoad):
         return validate_each(self.feed.read(files), self.rules).slim().rows
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        verdicts = Verdicts(self.rules, batch)
+        verdicts = Verdicts(self.rules, batch, extra=["file_path"])
         append_once(self.accepted, verdicts.accepted(), batch_id)
         append_once(self.quarantine, verdicts.rejected(), batch_id)
 
@@ -118,6 +121,7 @@ class OrderQuality(StreamingLoad):
     """Count arriving orders and those that break a rule of their own, per order date."""
 
     name = "order_quality"
+    input_schemas = (FEEDS["orders"].schema,)
 
     def __init__(self, store: Store, run_time: datetime = DEFAULT_RUN_TIME):
         super().__init__(store)
@@ -144,6 +148,7 @@ class CustomerKeys(StreamingLoad):
     """Insert arriving customers into `dim_customer`. An id's first valid row wins for good."""
 
     name = "customer_keys"
+    input_schemas = (FEEDS["customers"].schema,)
 
     def __init__(self, store: Store, run_time: datetime = DEFAULT_RUN_TIME):
         super().__init__(store)
@@ -185,6 +190,7 @@ class PaymentMatching(StreamingLoad):
     """
 
     name = "payment_matching"
+    input_schemas = ("payment_id bigint, order_id bigint", "order_id bigint")
     default_settings = STATE_ON_DISK
     schema = "payment_id bigint, order_id bigint, n_rows bigint"
 

@@ -1,5 +1,6 @@
 """Rules, verdicts, foreign keys and quarantines. The bad values are made up for the tests."""
 
+import math
 from datetime import datetime
 
 import pytest
@@ -120,6 +121,18 @@ def test_other_columns_pass_through(spark):
     assert_same_rows(validate(rows, RULES).accepted(), [(1, 2.0, "red", "N/A")])
 
 
+def test_typed_input_is_checked_too(spark):
+    rows = frame(spark, "id int, size double, colour string", [(1, math.inf, "red"), (2, 1.0, "")])
+    verdicts = validate(rows, RULES)
+    assert_same_rows(verdicts.accepted(), [(2, 1.0, None)])
+    assert_same_rows(verdicts.rejected(), [(1, math.inf, "red", "size:type")])
+
+
+def test_a_column_named_like_a_verdict_is_refused(spark):
+    with pytest.raises(ValueError, match="delivered"):
+        validate(frame(spark, f"{SCHEMA}, delivered boolean", []), RULES)
+
+
 def test_rows_judged_alone_may_repeat_and_share_a_key(spark):
     accepted = validate_each(frame(spark, SCHEMA, BOXES), RULES).accepted()
     assert sorted(row.id for row in accepted.collect()) == [1, 1, 2, 2, 3]

@@ -58,8 +58,8 @@ def test_a_long_stream_leaves_few_loads_and_counts_each_batch_once(spark, output
 def test_a_live_load_counts_a_late_play_in_its_own_month(spark, tmp_path, output):
     inbox = Inbox(spark, tmp_path / "log", "song_id bigint, listen_time timestamp_ntz")
     load = MonthlyListens(Store(spark, output))
-    first = inbox.deliver((1, datetime(2020, 1, 31)), (1, datetime(2026, 5, 1)))
-    running = load.start(first, every="100 milliseconds")
+    inbox.deliver((1, datetime(2020, 1, 31)), (1, datetime(2026, 5, 1)))
+    running = load.start(load.watch(inbox.folder), every="100 milliseconds")
     try:
         running.processAllAvailable()
         inbox.deliver((2, datetime(2020, 1, 1)), (None, None))
@@ -78,7 +78,7 @@ def test_a_late_conflict_withdraws_an_accepted_event(spark, tmp_path, output, mo
         return event_id, customer, kind, "2024-01-01", None
 
     def restart(stream) -> CleanRows:
-        load = CleanRows(Store(spark, output), rules, stream.schema)
+        load = CleanRows(Store(spark, output), rules, schema)
         load.catch_up(stream)
         return load
 

@@ -10,7 +10,7 @@ from cleanmart.plans.ingestion import check_source_files
 from cleanmart.plans.sql import sql_for
 from cleanmart.retail.feeds import FEEDS
 from cleanmart.retail.warehouse import SCHEMAS, Warehouse
-from cleanmart.sources.inputs import read_input
+from cleanmart.sources.inputs import read_input, read_inputs
 from cleanmart.sources.store import Store
 from tests.support import assert_same_rows, physical_plan, query, stop
 
@@ -159,6 +159,19 @@ def test_products_are_updated_in_place_once(spark, sample_data, delivered_tables
     assert_same_rows(again, [(*row[:-1], "unchanged") for row in expected.values()])
 
 
+def test_increments_extend_facts_that_a_full_load_stored(spark, tiny_data, output):
+    names = "shop_customers", "shop_products", "shop_orders"
+    earlier = dict(zip(names, read_inputs(spark, tiny_data, *names)))
+    earlier["shop_customers"] = earlier["shop_customers"].where("customer_id % 2 = 0")
+    stored = warehousing.fact_orders(spark, earlier, output).collect()
+
+    extended = warehousing.append_fact_orders(spark, tiny_data, output)
+    assert_same_rows(extended.where("load_number IS NULL").drop("load_number"), stored)
+    n_orders = len(query(tiny_data, sql_for("fact_orders")))
+    assert 0 < len(stored) < n_orders
+    assert sorted(row.order_key for row in extended.collect()) == list(range(1, n_orders + 1))
+
+
 def test_repeating_the_order_increments_changes_nothing(spark, tiny_data, output):
     warehousing.append_fact_orders(spark, tiny_data, output)
     again = warehousing.append_fact_orders(spark, tiny_data, output)
