@@ -6,7 +6,7 @@ import json
 from functools import partial
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
-from zipfile import ZipFile
+from zipfile import BadZipFile, ZipFile
 
 import pytest
 
@@ -203,6 +203,29 @@ def plain_xml(content: bytes) -> list[dict]:
     ]
 
 
+def plain_workbook(content: bytes) -> list[dict]:
+    def elements(part: str, tag: str) -> list:
+        document = minidom.parseString(ZipFile(io.BytesIO(content)).read(f"xl/{part}"))
+        return document.getElementsByTagName(tag)
+
+    def text(node) -> str:
+        return node.nodeValue or "".join(map(text, node.childNodes))
+
+    def value(cell) -> str:
+        choices = {"s": shared, "b": ["false", "true"]}.get(cell.getAttribute("t"))
+        return choices[int(text(cell))] if choices else text(cell)
+
+    links = elements("_rels/workbook.xml.rels", "Relationship")
+    parts = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
+    sheet = parts[elements("workbook.xml", "sheet")[0].getAttribute("r:id")]
+    shared = [text(item) for item in elements("sharedStrings.xml", "si")]
+    header, *body = [
+        {cell.getAttribute("r")[0]: value(cell) for cell in row.childNodes}
+        for row in elements(sheet, "row")
+    ]
+    return [{header.get(c): row[c] for c in row} for row in body if any(row.values())]
+
+
 @pytest.mark.parametrize(
     "feed, job, parse",
     [
@@ -210,6 +233,7 @@ def plain_xml(content: bytes) -> list[dict]:
         ("payments", ingestion.read_payment_delimited, partial(plain_csv, delimiter="^")),
         ("orders", ingestion.read_order_json, partial(json.loads, parse_int=str, parse_float=str)),
         ("events", ingestion.read_event_xml, plain_xml),
+        ("products", ingestion.read_product_workbooks, plain_workbook),
     ],
 )
 def test_readers_agree_with_plain_parsers(spark, sample_data, feed, job, parse):
@@ -221,7 +245,7 @@ def test_readers_agree_with_plain_parsers(spark, sample_data, feed, job, parse):
     for path, content in files:
         try:
             records = parse(content)
-        except (ValueError, ExpatError):
+        except (ValueError, ExpatError, BadZipFile):
             continue
         columns = FEEDS[feed].columns.items()
         for record in records:
