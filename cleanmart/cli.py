@@ -2,10 +2,11 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.plans import (
     auditing,
@@ -21,6 +22,7 @@ from cleanmart.plans import (
     warehousing,
 )
 from cleanmart.runtime.session import build_session
+from cleanmart.sources.store import FORMAT_OPTIONS, Store
 
 JOB_MODULES = (
     ingestion, normalizing, cleaning, auditing, profiling, warehousing, sales, listening, identity,
@@ -51,16 +53,25 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def sql(spark: SparkSession, data: str, query: str = "SHOW VIEWS") -> DataFrame:
+    """Run your own SQL on the tables that jobs have stored in the folder `data`."""
+    for table in Store(spark, data).tables():
+        table.register_view()
+    return spark.sql(query)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cleanmart", description="Run one job on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in all_jobs().items():
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for name, job in {**all_jobs(), "sql": sql}.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--data", default=".", help="folder of Parquet input tables")
+        command.set_defaults(job=job)
+        command.add_argument("--data", default=".", help="folder of the input tables")
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
         command.add_argument("--save", help="new folder for the result, instead of showing it")
+        command.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             if option.annotation in OPTION_TYPES:
                 command.add_argument(
@@ -74,9 +85,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, save = all_jobs()[options.pop("job")], options.pop("save")
-    result = job(build_session(options.pop("master")), **options)
+    job, master, save, file_format = map(options.pop, ["job", "master", "save", "format"])
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("cleanmart").setLevel(logging.INFO)
+    result = job(build_session(master), **options)
     if save:
-        result.write.parquet(save)
+        result.write.save(save, file_format, **FORMAT_OPTIONS[file_format])
     else:
         result.show(50, truncate=60)

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cleanmart.functions.dates import month_start
+from cleanmart.functions.dates import month_number, month_start
 from cleanmart.functions.numbers import finite
 
 HORIZON = 12
@@ -22,13 +22,26 @@ def series_keys(history: DataFrame) -> list[str]:
 
 def monthly_history(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The mean `value` per series, `year` and `month`. Unusable rows leave gaps."""
-    year, month = F.col("year"), F.col("month")
-    number = finite(F.col(value).cast("double"))
-    usable = year.between(FIRST_YEAR, LAST_YEAR) & month.between(1, 12) & number.isNotNull()
-    for key in keys:
-        usable &= F.isnotnull(key)
-    means = rows.where(usable).groupBy(*keys, year, month).agg(F.avg(number).alias("y"))
-    return means.select(*keys, month_start(year, month).alias("ds"), "y")
+    return _per_month(rows, keys, value, F.avg(value).alias("y"))
+
+
+def describe_gaps(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per series: its span, the months that it lacks, and those whose rows disagree in `value`."""
+    months = _per_month(rows, keys, value, (F.min(value) < F.max(value)).alias("conflicting"))
+    number = month_number(F.col("ds"))
+    gap = number - 1 - F.lag(number).over(Window.partitionBy(*keys).orderBy("ds"))
+    return (
+        months.withColumn("gap", F.coalesce(gap, F.lit(0)))
+        .groupBy(*keys)
+        .agg(
+            F.min("ds").alias("first_ds"),
+            F.max("ds").alias("last_ds"),
+            F.count("*").alias("n_months"),
+            F.sum("gap").alias("n_missing"),
+            F.max("gap").alias("longest_gap"),
+            F.count_if("conflicting").alias("n_conflicting"),
+        )
+    )
 
 
 def fill_gaps_with_zero(history: DataFrame, first: date | None, last: date | None) -> DataFrame:
@@ -67,5 +80,16 @@ def extend(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
     return months.withColumn("is_future", F.isnull("y"))
 
 
+def _per_month(rows: DataFrame, keys: Sequence[str], value: str, measure: Column) -> DataFrame:
+    """`(*keys, ds, measure)` over the rows that have all keys, a real month and a finite value."""
+    year, month = F.col("year"), F.col("month")
+    dated = rows.where(year.between(FIRST_YEAR, LAST_YEAR) & month.between(1, 12))
+    usable = dated.withColumn(value, finite(F.col(value).cast("double")))
+    for name in (*keys, value):
+        usable = usable.where(F.isnotnull(name))
+    months = usable.groupBy(*keys, year, month).agg(measure)
+    return months.select(*keys, month_start(year, month).alias("ds"), months.columns[-1])
+
+
 def _months(first_ds: Column, last_ds: Column) -> Column:
     return F.sequence(first_ds, last_ds, F.expr("INTERVAL 1 MONTH"))

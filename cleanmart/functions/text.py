@@ -54,8 +54,9 @@ def map_aliases(text: Column, aliases: Mapping[str, str]) -> Column:
     """Replace whole values that `aliases` lists; others pass through."""
     if not aliases:
         return text
-    pairs = map(F.lit, chain.from_iterable(aliases.items()))
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), text), text)
+    replacements = F.create_map(*map(F.lit, chain.from_iterable(aliases.items())))
+    # Spark computes a costly `text` only once if the condition and both branches use it.
+    return F.when(text.isin(*aliases), replacements[text]).otherwise(text)
 
 
 def fold_homoglyphs(text: Column) -> Column:

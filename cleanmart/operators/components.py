@@ -7,6 +7,7 @@ smaller than the last (Łącki, Mirrokni and Włodarczyk, "Connected Components
 Contractions", 2018). Hubs are harmless: neighbours are combined by `min`, never listed.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from cleanmart.operators.skew import hot_keys, substitute
 from cleanmart.runtime.scratch import stage
 
+log = logging.getLogger(__name__)
+
 # Contraction stops at this many links, about 16 MB, which one task finishes faster than a pass.
 REMAINDER_LINKS = 1_000_000
 MAX_PASSES = 100
@@ -50,7 +53,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     for seed in range(MAX_PASSES):
         levels.append(stage(_choose_leaders(links, seed)))
         links = stage(undirected_links(rename_ends(links, levels[-1])))
-        if links.count() <= REMAINDER_LINKS:
+        n_links = links.count()
+        log.info("Pass %d leaves %d links", len(levels), n_links)
+        if n_links <= REMAINDER_LINKS:
             break
     else:
         raise NotConverged(f"Ids are still being merged after {MAX_PASSES} passes")

@@ -1,10 +1,11 @@
-"""Repeated rows, repeated keys and pairs of matching records."""
+"""Repeated rows, repeated keys, and groups and pairs of matching records."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cleanmart.operators.frames import null_safe_key
 from cleanmart.operators.skew import hot_keys, is_hot, lookup
 from cleanmart.runtime.scratch import stage
 from cleanmart.runtime.session import task_slots
@@ -32,17 +33,24 @@ def distinct_versions(rows: DataFrame, key: Column) -> DataFrame:
 
 def _versions_of_ordinary_keys(rows: DataFrame) -> DataFrame:
     """The rows of a key meet in one task, where a single sort puts copies side by side."""
-    in_order = Window.partitionBy("record_id").orderBy(*rows.columns)
+    # Ranking by one struct costs half as much as ranking by its columns.
+    packed = rows.select(F.struct(*rows.drop("record_id").columns).alias("row"), "record_id")
+    in_order = Window.partitionBy("record_id").orderBy("row")
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_copy, last_copy = F.rank().over(in_order), F.count("*").over(in_order)
-    n_copies = last_copy - first_copy + 1
-    counted = rows.select(
+    positions = packed.select(
         "*",
+        F.row_number().over(in_order).alias("position"),
+        F.rank().over(in_order).alias("first_copy"),
+        F.count("*").over(in_order).alias("last_copy"),
+        F.count("*").over(whole_key).alias("n_rows"),
+    )
+    n_copies = F.col("last_copy") - F.col("first_copy") + 1
+    return positions.where(F.col("position") == F.col("first_copy")).select(
+        "row.*",
+        "record_id",
         n_copies.alias("n_copies"),
-        (F.count("*").over(whole_key) > n_copies).alias("key_is_shared"),
-        (F.row_number().over(in_order) == first_copy).alias("_is_first_copy"),
+        (F.col("n_rows") > n_copies).alias("key_is_shared"),
     )
-    return counted.where("_is_first_copy").drop("_is_first_copy")
 
 
 def _versions_of_hot_keys(rows: DataFrame) -> DataFrame:
@@ -83,23 +91,44 @@ def smallest_record(columns: Sequence[str]) -> Column:
     return F.min_by(F.struct(*columns), F.struct(*nulls_last))
 
 
+def latest_value(column: str, order_by: Sequence[str]) -> Column:
+    """Aggregate a group to `column` of the last row by `order_by` in which it is not null."""
+    return F.max_by(column, F.when(F.isnotnull(column), F.struct(*order_by)))
+
+
+def matching_groups(rows: DataFrame, id_column: str, match_on: Sequence[str]) -> DataFrame:
+    """The distinct `(id, *match_on)` that agree with another id's in all of `match_on`.
+
+    Each has its group's smallest id as `first_id`, and its `group_size`. Null matches null.
+    """
+    records = rows.dropna(subset=id_column).select(id_column, *match_on)
+    members = stage(records.distinct()).withColumn("group", null_safe_key(match_on))
+    groups = members.groupBy("group").agg(
+        F.min(id_column).alias("first_id"), F.count("*").alias("group_size")
+    )
+    return lookup(members, groups.where(F.col("group_size") > 1), "group", "inner").drop("group")
+
+
 def matching_pairs(
     rows: DataFrame, id_column: str, match_on: Sequence[str], report: Sequence[str] = ()
 ) -> DataFrame:
     """Each distinct `(id1, id2, *report)` with `id1 < id2` whose rows agree in all of `match_on`.
 
     Null matches null, and `report` is a subset of `match_on`. The output is quadratic in the size
-    of a group by its nature, so use group ids where the pairs themselves are not needed. The work
-    is still even: a large group is cut into blocks, and each pair of blocks is joined separately.
+    of a group by its nature, so use `matching_groups` unless the pairs themselves are needed. The
+    work is still even: a large group is cut into blocks, and each pair of blocks is joined apart.
     """
-    group = F.to_json(F.struct(*match_on)).alias("group")
-    records = rows.dropna(subset=id_column).select(F.col(id_column).alias("id"), group, *report)
-    members = stage(records.distinct())
-    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    owner = F.to_json(F.struct("id", *report)).alias("owner")
-    memberships = members.groupBy(owner).agg((F.count("*") > 1).alias("in_several"))
-    sized = lookup(members, sizes, "group", "inner").select("*", owner)
-    paired = stage(lookup(sized, memberships, "owner", hot=hot_keys(members, owner)).drop("owner"))
+    members = stage(
+        matching_groups(rows, id_column, match_on).select(
+            F.col(id_column).alias("id"),
+            null_safe_key(match_on).alias("group"),
+            F.col("group_size").alias("size"),
+            *report,
+        )
+    )
+    owned = members.withColumn("owner", null_safe_key(["id", *report]))
+    memberships = owned.groupBy("owner").agg((F.count("*") > 1).alias("in_several"))
+    paired = stage(lookup(owned, memberships, "owner").drop("owner"))
 
     n_pairs = paired.agg(F.sum((F.col("size") - 1) / 2)).first()[0] or 0
     n_tasks = max(task_slots(rows.sparkSession), min(int(n_pairs / PAIRS_PER_TASK), MAX_PAIR_TASKS))

@@ -1,10 +1,12 @@
 """Small helpers for shaping DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -23,12 +25,24 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def small_frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows that become part of the plan, so that reading them starts no Python worker."""
+    declared = as_struct_type(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Keep exactly the columns of `schema`, in its order and with its types."""
     declared = as_struct_type(schema)
     return rows.select(*declared.names).to(declared)
 
 
+def null_safe_key(columns: Sequence[str]) -> Column:
+    """One join key for several columns, under which a null equals a null."""
+    return F.to_json(F.struct(*columns))
+
+
 def evaluate_once(expression: Column) -> Column:
     """Select a costly expression so that later filters use its result instead of repeating it.
 

@@ -33,6 +33,18 @@ def merge_links(mapping: DataFrame, links: DataFrame) -> DataFrame:
     return substitute(starting, "new_id", moves, hot_keys(mapping, "new_id"))
 
 
+def stand_ins(links: DataFrame, current_ids: DataFrame) -> DataFrame:
+    """`(id, stand_in)`: for each linked id that is not current, the smallest current id it reaches.
+
+    `current_ids` has one column of unique ids. Ids that reach none of them are left out.
+    """
+    current = current_ids.toDF("id").withColumn("stand_in", F.col("id"))
+    members = stage(connected_components(links).join(current, "id", "left"))
+    smallest = members.dropna().groupBy("new_id").agg(F.min("stand_in").alias("stand_in"))
+    retired = members.where(F.isnull("stand_in")).drop("stand_in")
+    return lookup(retired, smallest, "new_id", "inner").select("id", "stand_in")
+
+
 def match_on_values(holdings: DataFrame) -> DataFrame:
     """Map the ids of a two-column `(id, value)` table, joining ids that share a non-null value.
 

@@ -12,12 +12,22 @@ from cleanmart.operators.numbering import number_rows
 from cleanmart.runtime.scratch import stage
 
 
-def absent_rows(
+def absent_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The incoming rows whose `key` is not stored. `incoming` is read twice.
+
+    An anti join alone would shuffle every stored key. The semi join before it lets Spark filter
+    the stored keys where they lie, whenever it finds the incoming ones few enough to broadcast.
+    """
+    known = stored.select(key).join(incoming.select(key), key, "semi")
+    return incoming.join(known, key, "anti")
+
+
+def keyed_absent_rows(
     stored: DataFrame, incoming: DataFrame, natural_key: str, surrogate_key: str
 ) -> DataFrame:
     """The incoming rows that `stored` lacks, with keys that continue from its highest."""
     highest = stored.agg(F.max(surrogate_key)).first()[0] or 0
-    absent = stage(incoming.join(stored.select(natural_key), natural_key, "anti"))
+    absent = stage(absent_rows(stored, incoming, natural_key))
     return number_rows(absent, natural_key, surrogate_key, highest + 1)
 
 
@@ -43,6 +53,6 @@ def upsert(
         *(F.when(changed, F.col(f"_offer.{n}")).otherwise(F.col(n)).alias(n) for n in values),
         F.when(changed, "updated").otherwise("unchanged").alias("outcome"),
     )
-    added = absent_rows(stored, incoming, natural_key, surrogate_key)
+    added = keyed_absent_rows(stored, incoming, natural_key, surrogate_key)
     merged = kept.unionByName(added.withColumn("outcome", F.lit("inserted")))
     return merged.select(*stored.columns, "outcome")

@@ -1,8 +1,8 @@
 """Number rows in key order without sending them through one task.
 
-The key space is cut into ranges of about equal size. Each range is numbered on its own, starting
-after the rows of all earlier ranges. The cuts are constants in the plan, so a lost task gives the
-same numbers when it runs again.
+The key space is cut into ranges of about equal size. Each range is numbered by a task of its own,
+starting after the rows of all earlier ranges. The cuts are constants in the plan, so a lost task
+gives the same numbers when it runs again.
 """
 
 import json
@@ -17,31 +17,32 @@ from cleanmart.operators.skew import lookup
 from cleanmart.runtime.scratch import stage
 from cleanmart.runtime.session import task_slots
 
-ROWS_PER_RANGE = 2_000_000
-RANGES_PER_SLOT = 8
+RANGE = "_range"
+
+# There is a range for each task slot, as long as that keeps their sizes between these two.
+MIN_ROWS_PER_RANGE = 10_000
+MAX_ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 50_000
-SAMPLES_PER_RANGE = 20
+
+# The sample only places the cuts. It is the one thing here that is collected, hence its limit.
+SAMPLES_PER_RANGE = 200
+MAX_SAMPLES = 1_000_000
 
 
-def range_index(rows: DataFrame, key: str) -> Column:
-    """An expression that gives each row its range of `key`, from 0, rising with the key.
+def with_ranges(rows: DataFrame, key: str) -> DataFrame:
+    """Add the column `RANGE`: each row's range of `key`, from 0, rising with the key.
 
     The key is a number or text. Nulls fall into range 0.
     """
-    n_rows = rows.count()
-    wanted = max(RANGES_PER_SLOT * task_slots(rows.sparkSession), n_rows // ROWS_PER_RANGE)
-    fraction = min(1.0, min(wanted, MAX_RANGES) * SAMPLES_PER_RANGE / max(n_rows, 1))
-    sample = sorted(row[0] for row in rows.select(key).dropna().sample(fraction, seed=0).collect())
-    cuts = sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
-    cut_array = _array_literal(cuts, rows.schema[key].dataType)
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.get(cut_array, passed + step - 1) <= F.col(key)
-        return F.when(reached, passed + step).otherwise(passed)
+    cuts, key_type = _range_cuts(rows, key), rows.schema[key].dataType
 
-    # A binary search for the number of cuts at or below the key.
-    steps = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    # A binary search among the cuts, unrolled into one projection per step so that it is compiled.
+    ranged = rows.withColumn(RANGE, F.lit(0))
+    for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        midpoints = _array_literal(cuts[step - 1 :: 2 * step], key_type)
+        upper_half = F.when(F.get(midpoints, F.col(RANGE)) <= F.col(key), 1).otherwise(0)
+        ranged = ranged.withColumn(RANGE, 2 * F.col(RANGE) + upper_half)
+    return ranged
 
 
 def number_rows(rows: DataFrame, order_by: str, name: str, start: int = 1) -> DataFrame:
@@ -49,12 +50,13 @@ def number_rows(rows: DataFrame, order_by: str, name: str, start: int = 1) -> Da
 
     `order_by` must be unique. That column is read several times, so pass a stored or staged table.
     """
-    ranged = rows.withColumn("_range", range_index(rows, order_by))
-    sizes = dict(ranged.groupBy("_range").count().collect())
+    ranged = with_ranges(rows, order_by)
+    sizes = dict(ranged.groupBy(RANGE).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    offsets = _array_literal(list(accumulate(in_order, initial=start - 1)), LongType())
-    position = F.row_number().over(Window.partitionBy("_range").orderBy(order_by))
-    return ranged.select((F.get(offsets, F.col("_range")) + position).alias(name), *rows.columns)
+    offsets = list(accumulate(in_order, initial=start - 1))
+    position = F.row_number().over(Window.partitionBy(RANGE).orderBy(order_by))
+    number = F.get(_array_literal(offsets, LongType()), F.col(RANGE)) + position
+    return ranged.repartitionById(len(offsets), RANGE).select(number.alias(name), *rows.columns)
 
 
 def number_groups(rows: DataFrame, key: str, name: str, start: int = 0) -> DataFrame:
@@ -63,6 +65,16 @@ def number_groups(rows: DataFrame, key: str, name: str, start: int = 0) -> DataF
     return lookup(rows, number_rows(values, key, name, start), key).select(*rows.columns, name)
 
 
+def _range_cuts(rows: DataFrame, key: str) -> list:
+    """The ascending keys at which the second and each later range begins."""
+    n_rows = rows.count()
+    useful_slots = min(task_slots(rows.sparkSession), n_rows // MIN_ROWS_PER_RANGE)
+    n_ranges = min(max(2, useful_slots, n_rows // MAX_ROWS_PER_RANGE), MAX_RANGES)
+    fraction = min(n_ranges * SAMPLES_PER_RANGE, MAX_SAMPLES, n_rows) / max(n_rows, 1)
+    sample = sorted(row[0] for row in rows.select(key).dropna().sample(fraction, seed=0).collect())
+    return [sample[len(sample) * index // n_ranges] for index in range(1, n_ranges) if sample]
+
+
 def _array_literal(values: Sequence, element_type: DataType) -> Column:
     """One constant for a long list; `lit` would build an expression for each element."""
     return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))

@@ -4,17 +4,20 @@ Adaptive execution splits a skewed join only when both sides come straight from
 a freshly aggregated or deduplicated lookup table does not. So hot keys are salted here.
 """
 
+import logging
 import math
 from collections.abc import Hashable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cleanmart.operators.frames import small_frame
 from cleanmart.runtime.files import total_bytes
 from cleanmart.runtime.session import task_slots
 
+log = logging.getLogger(__name__)
+
 # Each hot key, possibly None, with the number of pieces that its rows are split into.
 HotKeys = Mapping[Hashable, int]
 
@@ -51,11 +54,13 @@ def hot_keys(rows: DataFrame, key: Column | str) -> HotKeys:
         return {}
     (_, total), *largest = total_then_keys
     limit = min(total / (TASKS_PER_SLOT * task_slots(rows.sparkSession)), ALWAYS_HOT_ROWS)
-    return {
+    hot = {
         value: min(math.ceil(size / ROWS_PER_PIECE) * TASKS_PER_SLOT, MAX_PIECES)
         for value, size in largest
         if size > limit
     }
+    log.info("Found %d hot keys among about %d rows", len(hot), total)
+    return hot
 
 
 def is_hot(key: Column, hot: HotKeys) -> Column:
@@ -93,8 +98,8 @@ def substitute(
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: HotKeys) -> DataFrame:
     schema = StructType().add(_HOT_KEY, rows.schema[key].dataType).add(_PIECES, "integer")
-    listing = pa.table({_HOT_KEY: list(hot), _PIECES: list(hot.values())})
-    pieces = F.broadcast(rows.sparkSession.createDataFrame(listing, schema))
+    # At most `MAX_HOT_KEYS` rows, whatever the size of the data.
+    pieces = F.broadcast(small_frame(rows.sparkSession, schema, hot.items()))
     n_pieces = F.coalesce(_PIECES, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

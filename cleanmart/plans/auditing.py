@@ -1,4 +1,4 @@
-"""Reports on the quality of the delivered data. Only `fk_violations` looks at foreign keys."""
+"""Reports on the quality of the delivered data. Only the last two look at foreign keys."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -11,6 +11,7 @@ from cleanmart.operators.frames import union_all
 from cleanmart.quality import Verdicts, missing_parents
 from cleanmart.quality.validation import null_placeholders
 from cleanmart.retail.load import write_metrics
+from cleanmart.retail.losses import losses_by_root_cause
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, SOURCES
 from cleanmart.retail.shop import Shop
 from cleanmart.runtime.parallel import map_together
@@ -97,6 +98,17 @@ def fk_violations(spark: SparkSession, data: Inputs) -> DataFrame:
     )
 
 
+def cascade_impact(
+    spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Count the clean orders, events and payments that each kind of fault in a parent takes along.
+
+    A rule that rejects a few customers can cost far more orders and payments. Each lost row counts
+    once, under the `root_source` at the top of its chain and the `reason` for the loss there.
+    """
+    return losses_by_root_cause(Shop(spark, data, run_time))
+
+
 def _for_all_sources(shop: Shop, report: Callable[[Verdicts], DataFrame]) -> DataFrame:
     reports = map_together(shop.spark, lambda source: report(shop.verdicts(source)), SOURCES)
     return union_all(reports)

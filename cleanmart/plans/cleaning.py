@@ -125,9 +125,9 @@ def append_quarantine(
 ) -> DataFrame:
     """Write the rejected orders to their quarantine, then add the orphans with their reason."""
     shop = Shop(spark, data, run_time)
+    shop.prepare("orders", *PARENTS["orders"])
     parents = {name: shop.surviving_ids(name) for name in PARENTS["orders"]}
-    verdicts = shop.verdicts("orders").with_foreign_keys(shop.foreign_keys("orders", parents))
-    verdicts = verdicts.refused().staged()
+    verdicts = shop.final_verdicts("orders", parents).refused().staged()
     quarantine = quarantine_for(Store(spark, output), verdicts)
     quarantine.write(verdicts.rejected())
     quarantine.add_orphans(verdicts)

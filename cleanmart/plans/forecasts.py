@@ -1,4 +1,4 @@
-"""Twelve-month forecasts of each service's users, and of plays and revenue.
+"""Twelve-month forecasts of each service's users, and of plays and demand.
 
 A series needs 24 months of history to be forecast. `ds` is always the first day of a month.
 """
@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from cleanmart.forecasting.baseline import straight_trend_forecast
 from cleanmart.forecasting.model import Forecaster
-from cleanmart.forecasting.series import HORIZON, extend, fill_gaps_with_zero, monthly_history
+from cleanmart.forecasting.series import (
+    HORIZON,
+    describe_gaps,
+    extend,
+    fill_gaps_with_zero,
+    monthly_history,
+)
 from cleanmart.functions.dates import month_of
 from cleanmart.music.plays import listens_per_genre
 from cleanmart.operators.profiling import profile_columns
@@ -25,6 +31,14 @@ from cleanmart.sources.store import Store
 PER_SERVICE = Forecaster(keys=["series_id"])
 
 
+def series_gaps(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Show how complete each service's history is: its missing months and its restated ones.
+
+    The forecasts bridge gaps and average restated months without saying so, so look here first.
+    """
+    return describe_gaps(read_input(spark, data, "monthly_usage"), PER_SERVICE.keys, "target")
+
+
 def future_frame(spark: SparkSession, data: Inputs) -> DataFrame:
     """Shape the usage rows into dated series, and extend each by the months to forecast."""
     return extend(_usage_history(spark, data))

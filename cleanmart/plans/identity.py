@@ -10,10 +10,22 @@ from cleanmart.functions.dates import time_literal
 from cleanmart.functions.text import fold_homoglyphs
 from cleanmart.operators.components import connected_components, undirected_links
 from cleanmart.operators.distances import hops_to_smallest
-from cleanmart.operators.duplicates import matching_pairs, smallest_record
-from cleanmart.operators.id_mapping import linked_ids, match_on_values, merge_links, resolve
+from cleanmart.operators.duplicates import (
+    latest_value,
+    matching_groups,
+    matching_pairs,
+    smallest_record,
+)
+from cleanmart.operators.id_mapping import (
+    linked_ids,
+    match_on_values,
+    merge_links,
+    resolve,
+    stand_ins,
+)
 from cleanmart.operators.numbering import number_groups
 from cleanmart.operators.skew import lookup, substitute
+from cleanmart.quality import drop_orphans
 from cleanmart.retail.rules import DEFAULT_RUN_TIME
 from cleanmart.retail.shop import Shop, order_value, shop_for_reports
 from cleanmart.runtime.scratch import stage
@@ -85,6 +97,46 @@ def dedupe_by_resolved_id(spark: SparkSession, data: Inputs) -> DataFrame:
     )
 
 
+def merge_customer_records(
+    spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Merge each user's clean customer records into one, so that no contact detail is lost.
+
+    Every value comes from the newest record that has it. An undated record counts as the oldest,
+    and among equally old ones the highest id wins.
+    """
+    customers = Shop(spark, data, run_time).clean("customers")
+    users = connected_components(read_input(spark, data, "id_links"))
+    details = (
+        latest_value(name, order_by=["created_at", "customer_id"]).alias(name)
+        for name in ("full_name", "email", "phone", "city")
+    )
+    return (
+        customers.join(users, F.col("customer_id") == F.col("id"), "left")
+        .groupBy(F.coalesce("new_id", "customer_id").alias("new_id"))
+        .agg(
+            *details, F.min("created_at").alias("first_created_at"), F.count("*").alias("n_records")
+        )
+    )
+
+
+def relink_orphan_orders(
+    spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """List the orders that are orphans only because their customer has another id by now.
+
+    `relinked_id` is the smallest id of the same user that is a clean customer's. With it in place
+    of `customer_id`, the order would reach the warehouse.
+    """
+    shop = Shop(spark, data, run_time)
+    orders = shop.orders_with_known("products")
+    heirs = stand_ins(read_input(spark, data, "id_links"), shop.surviving_ids("customers"))
+    to_heirs = shop.foreign_keys("orders", {"customers": heirs.toDF("customer_id", "relinked_id")})
+    return drop_orphans(orders, to_heirs).select(
+        "order_id", "customer_id", "relinked_id", order_value().alias("total_amount"), "currency"
+    )
+
+
 def resolved_customer_spend(
     spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -132,6 +184,15 @@ def homoglyph_groups(spark: SparkSession, data: Inputs) -> DataFrame:
     return number_groups(folded, "name", "new_id").orderBy(*order)
 
 
+def duplicate_groups(spark: SparkSession, data: Inputs) -> DataFrame:
+    """List the products that share a name and category, each with its group's smallest id.
+
+    It says what `duplicate_pairs` says, in one row per product however large a group is.
+    """
+    products = read_input(spark, data, "shop_products")
+    return matching_groups(products, "product_id", ["product_name", "category"])
+
+
 def duplicate_pairs(spark: SparkSession, data: Inputs) -> DataFrame:
     """List each pair of different products with the same name and category, once."""
     products = read_input(spark, data, "shop_products")

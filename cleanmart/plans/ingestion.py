@@ -6,15 +6,11 @@ one row per record, with its `file_path`; ids are typed and all else is text as
 that can't be read gives no rows and does not stop the job.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cleanmart.retail.feeds import FEEDS
+from cleanmart.retail.feeds import FEEDS, delivered_files, open_landing
 from cleanmart.sources.feeds import check_files
-from cleanmart.sources.inputs import Inputs, read_input
-from cleanmart.sources.landing import LandingFolder
+from cleanmart.sources.inputs import Inputs
 
 
 def read_customer_csv(spark: SparkSession, data: Inputs, landing: str | None = None) -> DataFrame:
@@ -48,19 +44,7 @@ def read_product_workbooks(
 
 def check_source_files(spark: SparkSession, data: Inputs, landing: str | None = None) -> DataFrame:
     """Say of every delivered file whether it is ok, empty, broken or lacks columns."""
-    if landing:
-        return check_files(LandingFolder(spark, landing).all_files(), list(FEEDS.values()))
-    return check_files(read_input(spark, data, "source_files"), list(FEEDS.values()))
-
-
-def open_landing(
-    spark: SparkSession, data: Inputs, landing: str | None, feeds: Sequence[str] = ()
-) -> LandingFolder:
-    """The given landing folder, or a new one with the archived files of `feeds`, or of all."""
-    if landing:
-        return LandingFolder(spark, landing)
-    archive = read_input(spark, data, "source_files")
-    return LandingFolder.restore(archive.where(F.col("feed").isin(*feeds)) if feeds else archive)
+    return check_files(delivered_files(spark, data, landing), list(FEEDS.values()))
 
 
 def _read_feed(spark: SparkSession, data: Inputs, landing: str | None, feed: str) -> DataFrame:

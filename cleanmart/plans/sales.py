@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import month_key, month_label, weekday_name
-from cleanmart.operators.numbering import number_rows
 from cleanmart.operators.ranking import highest_first
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, PAYMENT_CURRENCIES
 from cleanmart.retail.shop import Shop, order_value, shop_for_reports
-from cleanmart.runtime.scratch import stage
 from cleanmart.sources.inputs import Inputs
 
 # Amounts that differ by less than half a cent are equal.
@@ -55,10 +53,9 @@ def customers_without_orders(
 ) -> DataFrame:
     """List, by their warehouse key, the customers who have no surviving order."""
     shop = shop_for_reports(spark, data, run_time)
-    customers = stage(shop.clean("customers").select("customer_id", "full_name"))
     buyers = shop.orders_with_known("products").select("customer_id").distinct()
-    keyed = number_rows(customers, "customer_id", "customer_key")
-    return keyed.join(buyers, "customer_id", "anti").select("customer_key", "full_name")
+    idle = shop.customer_keys().join(buyers, "customer_id", "anti")
+    return idle.select("customer_key", "full_name")
 
 
 def popular_products(

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.operators.frames import union_all
-from cleanmart.plans.ingestion import open_landing
-from cleanmart.quality import Quarantine, validate
-from cleanmart.retail.feeds import FEEDS
-from cleanmart.retail.load import RetailLoad, write_metrics
+from cleanmart.quality import validate
+from cleanmart.retail.feeds import FEEDS, delivered_files, open_landing
+from cleanmart.retail.load import IncrementalLoad, RetailLoad, quarantine_for, write_metrics
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, SOURCES, shop_rules
 from cleanmart.retail.shop import Shop
 from cleanmart.retail.warehouse import (
@@ -21,16 +20,14 @@ from cleanmart.retail.warehouse import (
     Warehouse,
     date_dimension,
     dimension_rows,
-    fact_rows,
-    order_fact_rows,
     status_dimension,
     time_dimension,
+    unkeyed_facts,
 )
-from cleanmart.runtime.parallel import map_together
+from cleanmart.runtime.parallel import map_together, run_together
 from cleanmart.runtime.scratch import stage, temporary_stages
 from cleanmart.sources.feeds import check_files
-from cleanmart.sources.inputs import Inputs, read_input
-from cleanmart.sources.landing import LandingFolder
+from cleanmart.sources.inputs import Inputs
 from cleanmart.sources.store import Store
 
 # Updates are taken to come a day after the full load, unless the caller says when.
@@ -43,14 +40,19 @@ def retail_etl(
     data: Inputs,
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    min_clean_pct: float = 0.0,
 ) -> DataFrame:
     """Run the whole load, from five dirty sources to raw tables, quarantines and the star schema.
 
     Each distinct delivered row ends in `raw_<source>` or in `<source>_quarantine`. The tables
     `quality_summary`, `distinct_failures` and `column_report` say why. Returns the row count of
-    each raw, quarantine and warehouse table. After a stop, run it again.
+    each raw, quarantine and warehouse table.
+
+    Readers see the earlier load until this one is complete. It fails if less than `min_clean_pct`
+    of a source is clean, so that a botched export can't empty the warehouse. After a stop, run it
+    again.
     """
-    return RetailLoad(Shop(spark, data, run_time), Store(spark, output)).run()
+    return RetailLoad(Shop(spark, data, run_time), Store(spark, output), min_clean_pct).run()
 
 
 @temporary_stages()
@@ -60,6 +62,7 @@ def retail_etl_from_files(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     landing: str | None = None,
+    min_clean_pct: float = 0.0,
 ) -> DataFrame:
     """Run the whole load from a landing folder of CSV, JSON, XML and workbook files.
 
@@ -67,14 +70,34 @@ def retail_etl_from_files(
     `files_set_aside`. Without `landing`, the folder is restored from `source_files`.
     """
     store = Store(spark, output)
-    files = open_landing(spark, data, landing).all_files()
-    feeds = list(FEEDS.values())
-    loaded = map_together(spark, lambda feed: feed.load(files), feeds)
-    strays = check_files(files.where(~F.col("feed").isin(*FEEDS)), feeds)
-    reports = union_all([*(report for _, report in loaded), strays])
-    write_metrics(store, "files_set_aside", reports.where(F.col("status") != "ok"), run_time)
-    sources = {f"shop_{feed.name}": records for feed, (records, _) in zip(feeds, loaded)}
-    return RetailLoad(Shop(spark, sources, run_time), store).run()
+    sources, set_aside = _read_delivery(spark, open_landing(spark, data, landing).all_files())
+    write_metrics(store, "files_set_aside", set_aside, run_time)
+    return RetailLoad(Shop(spark, sources, run_time), store, min_clean_pct).run()
+
+
+@temporary_stages()
+def retail_etl_increment(
+    spark: SparkSession,
+    data: Inputs,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_UPDATE_TIME,
+    landing: str | None = None,
+) -> DataFrame:
+    """Add a delivery of files to the raw tables and the star schema, without rebuilding them.
+
+    A record may refer to a stored parent or to one in the same delivery. If its own id is stored
+    already, the stored row wins, so loading a delivery twice changes nothing. Rejects and orphans
+    replace `new_<source>_quarantine`, and unusable files are listed in `new_files_set_aside`.
+
+    The files come from `landing`, or else from `source_files`. `retail_etl` runs first if `output`
+    has no load. Returns each table's `row_count` afterwards and its `n_added`.
+    """
+    store = Store(spark, output)
+    if not IncrementalLoad.can_extend(store):
+        retail_etl(spark, data, store.path)
+    sources, set_aside = _read_delivery(spark, delivered_files(spark, data, landing))
+    write_metrics(store, "new_files_set_aside", set_aside, run_time)
+    return IncrementalLoad(Shop(spark, sources, run_time), store).run()
 
 
 @temporary_stages()
@@ -111,8 +134,7 @@ def dim_customer(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Build the customer dimension, keyed from 1 in the order of the customer ids."""
-    customers = dimension_rows(Shop(spark, data, run_time).staged("customers"), run_time)
-    return Warehouse(Store(spark, output)).replace("dim_customer", customers)
+    return _build_dimension(Shop(spark, data, run_time), "customers", Store(spark, output))
 
 
 @temporary_stages()
@@ -123,8 +145,7 @@ def dim_product(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Build the product dimension, keyed from 1 in the order of the product ids."""
-    products = dimension_rows(Shop(spark, data, run_time).staged("products"), run_time)
-    return Warehouse(Store(spark, output)).replace("dim_product", products)
+    return _build_dimension(Shop(spark, data, run_time), "products", Store(spark, output))
 
 
 def dim_order_status(
@@ -146,7 +167,7 @@ def dim_date(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Build the dimension of the dates seen in surviving events, orders and payments."""
-    dates = date_dimension(_unkeyed_facts(Shop(spark, data, run_time)))
+    dates = date_dimension(_surviving_times(Shop(spark, data, run_time)))
     return Warehouse(Store(spark, output)).replace("dim_date", dates)
 
 
@@ -158,7 +179,7 @@ def dim_time(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Build the dimension of the seconds of the day that the three facts use."""
-    seconds = time_dimension(_unkeyed_facts(Shop(spark, data, run_time)))
+    seconds = time_dimension(_surviving_times(Shop(spark, data, run_time)))
     return Warehouse(Store(spark, output)).replace("dim_time", seconds)
 
 
@@ -171,8 +192,9 @@ def fact_orders(
 ) -> DataFrame:
     """Build the order facts with their totals, and the three dimensions whose keys they carry."""
     shop, warehouse = Shop(spark, data, run_time), Warehouse(Store(spark, output))
-    dimension_keys = warehouse.load_dimensions(shop.staged, run_time)
-    return warehouse.load_orders(shop.staged("orders", dimension_keys))
+    with warehouse.store.publishing_together():
+        dimension_keys = warehouse.load_dimensions(shop.staged, run_time)
+        return warehouse.load_orders(shop.staged("orders", dimension_keys))
 
 
 @temporary_stages()
@@ -184,8 +206,9 @@ def fact_events(
 ) -> DataFrame:
     """Build the event facts, and the two dimensions whose keys they carry."""
     shop, warehouse = Shop(spark, data, run_time), Warehouse(Store(spark, output))
-    dimension_keys = warehouse.load_dimensions(shop.staged, run_time)
-    return warehouse.load_events(shop.staged("events", dimension_keys))
+    with warehouse.store.publishing_together():
+        dimension_keys = warehouse.load_dimensions(shop.staged, run_time)
+        return warehouse.load_events(shop.staged("events", dimension_keys))
 
 
 @temporary_stages()
@@ -214,9 +237,7 @@ def insert_new_customers(
     `new_customers_quarantine`. The dimension is built first if `output` has none.
     """
     store = Store(spark, output)
-    if not store.table("dim_customer").exists():
-        dim_customer(spark, data, store.path)
-    incoming = _validated_delivery(store, data, landing, "customers", run_time)
+    incoming = _prepare_update(store, data, landing, "customers", run_time)
     return Warehouse(store).insert_absent("dim_customer", incoming)
 
 
@@ -234,9 +255,7 @@ def upsert_products(
     dimension with each row's `outcome`: inserted, updated or unchanged.
     """
     store = Store(spark, output)
-    if not store.table("dim_product").exists():
-        dim_product(spark, data, store.path)
-    incoming = _validated_delivery(store, data, landing, "products", run_time)
+    incoming = _prepare_update(store, data, landing, "products", run_time)
     return Warehouse(store).upsert("dim_product", incoming)
 
 
@@ -256,9 +275,7 @@ def append_fact_orders(
     """
     shop, warehouse = Shop(spark, data, run_time), Warehouse(Store(spark, output))
     dimension_keys = warehouse.load_dimensions(shop.surviving, run_time, extend=True)
-    orders = shop.staged("orders", dimension_keys)
-    statuses = orders.select(F.col("status").alias("status_name")).distinct()
-    facts = order_fact_rows(orders, warehouse.insert_absent("dim_order_status", statuses))
+    facts = warehouse.key_orders(shop.staged("orders", dimension_keys))
     day = F.to_date("order_timestamp")
     for number, offered in enumerate([day < first_load_before, day >= second_load_from], start=1):
         load = facts.where(offered).withColumn("load_number", F.lit(number))
@@ -266,29 +283,46 @@ def append_fact_orders(
     return warehouse.read("fact_orders")
 
 
-def _unkeyed_facts(shop: Shop) -> dict[str, DataFrame]:
-    """The rows of the three facts, without the work of numbering them or their dimensions."""
+def _build_dimension(shop: Shop, source: str, store: Store) -> DataFrame:
+    rows = dimension_rows(shop.staged(source), shop.run_time)
+    return Warehouse(store).replace(DIMENSION_OF[source], rows)
+
+
+def _surviving_times(shop: Shop) -> dict[str, DataFrame]:
+    """The three facts' date and time keys, without the work of numbering rows or dimensions."""
     shop.prepare(*SOURCES)
     ids = map_together(shop.spark, lambda name: stage(shop.surviving_ids(name)), DIMENSION_OF)
     catalogues = dict(zip(DIMENSION_OF, ids))
     orders = stage(shop.surviving("orders", catalogues).select("order_id", "order_timestamp"))
-    surviving = {
-        "fact_orders": orders,
-        "fact_events": shop.surviving("events", catalogues),
-        "fact_payments": shop.surviving("payments", {"orders": orders.select("order_id")}),
-    }
-    return {fact: fact_rows(fact, rows) for fact, rows in surviving.items()}
+    events = shop.surviving("events", catalogues)
+    payments = shop.surviving("payments", {"orders": orders.select("order_id")})
+    return unkeyed_facts({"orders": orders, "events": events, "payments": payments})
 
 
-def _validated_delivery(
+def _read_delivery(spark: SparkSession, files: DataFrame) -> tuple[Inputs, DataFrame]:
+    """The records of the sound files as shop tables, and the report on the other files."""
+    feeds = list(FEEDS.values())
+    loaded = map_together(spark, lambda feed: feed.load(files), feeds)
+    strays = check_files(files.where(~F.col("feed").isin(*FEEDS)), feeds)
+    reports = union_all([*(report for _, report in loaded), strays])
+    sources = {f"shop_{feed.name}": records for feed, (records, _) in zip(feeds, loaded)}
+    return sources, reports.where(F.col("status") != "ok")
+
+
+def _prepare_update(
     store: Store, data: Inputs, landing: str | None, source: str, run_time: datetime
 ) -> DataFrame:
-    """The clean records of a feed's sound files as dimension rows. The rest are quarantined."""
-    if landing:
-        files = LandingFolder(store.spark, landing).files(source)
-    else:
-        files = read_input(store.spark, data, "source_files")
-    records, _ = FEEDS[source].load(files)
-    verdicts = validate(records, shop_rules(run_time)[source]).staged()
-    Quarantine(store.table(f"new_{source}_quarantine"), records.schema).replace(verdicts)
-    return dimension_rows(verdicts.accepted(), run_time)
+    """See that the source's dimension is stored, and return a delivery's clean rows for it."""
+
+    def ensure_dimension() -> None:
+        if not store.table(DIMENSION_OF[source]).exists():
+            _build_dimension(Shop(store.spark, data), source, store)
+
+    def validate_delivery() -> DataFrame:
+        records, _ = FEEDS[source].load(delivered_files(store.spark, data, landing))
+        verdicts = validate(records, shop_rules(run_time)[source]).staged()
+        quarantine_for(store, verdicts, prefix="new_").replace(verdicts)
+        return dimension_rows(verdicts.accepted(), run_time)
+
+    _, incoming = run_together(store.spark, ensure_dimension, validate_delivery)
+    return incoming

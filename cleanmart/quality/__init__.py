@@ -12,7 +12,7 @@ from cleanmart.quality.rules import (
     not_matching,
     one_of,
 )
-from cleanmart.quality.validation import Verdicts, validate, validate_each
+from cleanmart.quality.validation import TooManyRejects, Verdicts, validate, validate_each
 
 __all__ = [
     "Check",
@@ -20,6 +20,7 @@ __all__ = [
     "ForeignKey",
     "Quarantine",
     "TableRules",
+    "TooManyRejects",
     "Verdicts",
     "drop_orphans",
     "in_range",

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from cleanmart.functions.text import map_aliases
 from cleanmart.operators.frames import empty_frame, union_all
+from cleanmart.operators.merging import absent_rows
 from cleanmart.quality.integrity import ORPHANED_BY
 from cleanmart.quality.rules import TableRules
 from cleanmart.quality.validation import FAILED_CHECKS, Verdicts, has_failed, validate_each
@@ -71,7 +72,7 @@ class Quarantine:
         passes = F.col("_eligible") & F.isnull(FAILED_CHECKS)
         released = judged.where(passes).select(*clean.read().columns)
 
-        clean.append(released.join(clean.read(), rules.key, "anti"))
+        clean.append(absent_rows(clean.read(), released, rules.key))
         self.write(judged.where(~passes).select("_stored.*"))
         return released
 

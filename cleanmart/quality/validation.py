@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cleanmart.functions.text import null_sentinels
 from cleanmart.operators.duplicates import distinct_versions
-from cleanmart.operators.frames import aggregate_to_rows, evaluate_once
+from cleanmart.operators.frames import aggregate_to_rows, evaluate_once, small_frame
 from cleanmart.quality.integrity import ORPHANED_BY, ForeignKey, mark_orphans
 from cleanmart.quality.rules import (
     FAILURE_SEPARATOR,
@@ -24,6 +24,10 @@ FAILED_CHECKS = "failed_checks"
 RESERVED_NAMES = {DELIVERED, FAILED_CHECKS, ORPHANED_BY, "record_id", "n_copies", "key_is_shared"}
 
 
+class TooManyRejects(RuntimeError):
+    """A source has a smaller share of clean rows than its load demands."""
+
+
 @dataclass(frozen=True)
 class Verdicts:
     """The outcome of validation, one row per judged row.
@@ -74,8 +78,11 @@ class Verdicts:
         return replace(self, rows=self.rows.withColumn(DELIVERED, still_needed))
 
     def staged(self) -> "Verdicts":
-        """Compute the final verdicts once, for several outputs."""
-        return replace(self, rows=stage(self.slim().rows))
+        """Compute the final verdicts once, for several outputs.
+
+        The refused rows lie together in each file, so reading only them skips most of its pages.
+        """
+        return replace(self, rows=stage(self.slim().rows.sortWithinPartitions(_accepted())))
 
     def summary(self) -> DataFrame:
         """Counts of the delivered, distinct, clean and rejected rows, ignoring foreign keys."""
@@ -91,6 +98,14 @@ class Verdicts:
             (n_rejected == 0).alias("is_valid"),
         )
 
+    def require(self, min_clean_pct: float) -> None:
+        """Raise `TooManyRejects` unless this percentage of the rows meets the rules."""
+        clean_pct = self.summary().first().clean_pct if min_clean_pct > 0 else 100.0
+        if clean_pct < min_clean_pct:
+            raise TooManyRejects(
+                f"Only {clean_pct:.2f}% of the {self.rules.source} are clean, not {min_clean_pct}%"
+            )
+
     def failure_cases(self) -> DataFrame:
         """One row per rejected row and rule that it breaks, with the delivered id and value."""
         texts = {name: F.col(name).cast("string") for name in self.rules.names}
@@ -118,21 +133,20 @@ class Verdicts:
         checks = [(self.rules.key, "unique")]
         for field in self.rules.fields:
             checks += [(field.name, name) for name, _ in _failure_conditions(self.rows, field)]
+        labelled = [(failure_label(*check), *check) for check in dict.fromkeys(checks)]
+        schema = "label string, column_name string, check_name string"
 
-        def total(condition: Column) -> Column:
-            return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
-
-        per_check = (
-            F.struct(
-                F.lit(column).alias("column_name"),
-                F.lit(check).alias("check_name"),
-                total(has_failed(column, check)).alias("n_failed"),
-                total(F.col(FAILED_CHECKS) == failure_label(column, check)).alias("n_failed_alone"),
-            )
-            for column, check in dict.fromkeys(checks)
+        failures = self.rows.select(FAILED_CHECKS, F.explode(failure_list()).alias("label"))
+        counts = failures.groupBy("label").agg(
+            F.count("*").alias("n_failed"),
+            F.count_if(F.col("label") == F.col(FAILED_CHECKS)).alias("n_failed_alone"),
+        )
+        return (
+            small_frame(self.rows.sparkSession, schema, labelled)
+            .join(counts, "label", "left")
+            .fillna(0)
+            .select(self._source(), "column_name", "check_name", "n_failed", "n_failed_alone")
         )
-        combinations = self.rejected().groupBy(FAILED_CHECKS).count()
-        return aggregate_to_rows(combinations, per_check).select(self._source(), "*")
 
     def column_report(self) -> DataFrame:
         """One row per column with its type and null count before and after validation.

@@ -1,11 +1,20 @@
-"""The file formats in which the shop's sources are delivered."""
+"""The file formats in which the shop's sources are delivered, and where to find the files."""
 
+from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from cleanmart.retail.rules import shop_rules
 from cleanmart.sources.delimited import delimited_rows
 from cleanmart.sources.documents import json_rows, workbook_rows, xml_rows
 from cleanmart.sources.feeds import Decoder, Feed
+from cleanmart.sources.inputs import Inputs, read_input
+from cleanmart.sources.landing import LandingFolder
+
+# The feeds of delimited text, whose large files can be read by many tasks.
+DELIMITED_FEEDS = ("customers", "payments")
 
 # These ids are typed on reading. All else stays text, so that a bad value reaches the quarantine.
 NUMERIC_IDS = ("customer_id", "product_id", "order_id", "payment_id")
@@ -26,3 +35,20 @@ FEEDS = {
         _feed("events", partial(xml_rows, row_tag="event")),
     )
 }
+
+
+def open_landing(
+    spark: SparkSession, data: Inputs, landing: str | None, feeds: Sequence[str] = ()
+) -> LandingFolder:
+    """The given landing folder, or a new one with the archived files of `feeds`, or of all."""
+    if landing:
+        return LandingFolder(spark, landing, delimited_feeds=DELIMITED_FEEDS)
+    archive = read_input(spark, data, "source_files")
+    return LandingFolder.restore(archive.where(F.col("feed").isin(*feeds)) if feeds else archive)
+
+
+def delivered_files(spark: SparkSession, data: Inputs, landing: str | None) -> DataFrame:
+    """The files of the given landing folder, or else the archived ones."""
+    if landing:
+        return open_landing(spark, data, landing).all_files()
+    return read_input(spark, data, "source_files")

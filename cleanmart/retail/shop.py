@@ -1,15 +1,16 @@
 """The shop's sources at each stage of cleaning."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanmart.operators.numbering import number_rows
 from cleanmart.operators.skew import HotKeys, hot_keys
 from cleanmart.quality import ForeignKey, Verdicts, drop_orphans, validate
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, PARENTS, shop_rules
-from cleanmart.runtime.parallel import map_together
+from cleanmart.runtime.parallel import map_together, run_together
 from cleanmart.runtime.scratch import stage
 from cleanmart.sources.inputs import Inputs, read_input
 from cleanmart.sources.store import Store
@@ -18,12 +19,27 @@ from cleanmart.sources.store import Store
 # columns that the child rows are to be given.
 Parents = Mapping[str, DataFrame]
 
+# Gives a source's surviving rows, with the further columns of its parents.
+Admit = Callable[[str, Parents], DataFrame]
+
 
 def order_value() -> Column:
     """What an order is worth, in its own currency."""
     return F.col("quantity") * F.col("unit_price")
 
 
+def admit_children(spark: SparkSession, admit: Admit, catalogues: Parents) -> dict[str, DataFrame]:
+    """The surviving orders, payments and events, given the surviving customers and products."""
+
+    def orders_then_payments() -> dict[str, DataFrame]:
+        orders = admit("orders", catalogues)
+        payments = admit("payments", {"orders": orders.select("order_id")})
+        return {"orders": orders, "payments": payments}
+
+    sales, events = run_together(spark, orders_then_payments, lambda: admit("events", catalogues))
+    return {**sales, "events": events}
+
+
 class Shop:
     """Reads the input tables `shop_<source>`."""
 
@@ -47,6 +63,10 @@ class Shop:
             self._verdicts[source] = validate(self.delivered(source), self.rules[source])
         return self._verdicts[source]
 
+    def final_verdicts(self, source: str, parents: Parents) -> Verdicts:
+        """The `verdicts`, with the valid rows also checked against `parents`."""
+        return self.verdicts(source).with_foreign_keys(self.foreign_keys(source, parents))
+
     def clean(self, source: str) -> DataFrame:
         """The rows that meet the source's rules, whether or not their parents do."""
         return self.verdicts(source).accepted()
@@ -68,6 +88,11 @@ class Shop:
         """The surviving rows, computed once."""
         return stage(self.surviving(source, parents))
 
+    def customer_keys(self) -> DataFrame:
+        """`(customer_key, customer_id, full_name)` of the clean customers, as in the warehouse."""
+        customers = stage(self.clean("customers").select("customer_id", "full_name"))
+        return number_rows(customers, "customer_id", "customer_key")
+
     def orders_with_known(self, parent: str) -> DataFrame:
         """Clean orders checked against one parent, for reports that join the other themselves."""
         self.prepare("orders", *PARENTS["orders"])
@@ -116,6 +141,13 @@ class LoadedShop(Shop):
     def surviving(self, source: str, parents: Parents | None = None) -> DataFrame:
         return self.clean(source) if parents is None else super().surviving(source, parents)
 
+    def customer_keys(self) -> DataFrame:
+        """Taken from the dimension, since increments give out keys in their order of arrival."""
+        dimension = self.store.table("dim_customer")
+        if not dimension.exists():
+            return super().customer_keys()
+        return dimension.read().select("customer_key", "customer_id", "full_name")
+
     def orders_with_known(self, parent: str) -> DataFrame:
         return self.clean("orders")
 

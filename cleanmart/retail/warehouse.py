@@ -3,7 +3,7 @@
 Keys follow the order of the natural ids, so they don't depend on how the input is ordered or split.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date, datetime
 from functools import partial
 
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import date_key, is_weekend, time_key, time_literal, weekday_name
 from cleanmart.operators.frames import as_struct_type, conform, union_all
-from cleanmart.operators.merging import absent_rows, upsert
+from cleanmart.operators.merging import keyed_absent_rows, upsert
 from cleanmart.operators.numbering import number_rows
 from cleanmart.quality import missing_parents
-from cleanmart.retail.shop import Parents, order_value
+from cleanmart.retail.shop import Admit, Parents, admit_children, order_value
 from cleanmart.runtime.parallel import map_together, run_together
 from cleanmart.runtime.scratch import stage, temporary_stages
 from cleanmart.sources.store import Store
@@ -63,9 +63,6 @@ FOREIGN_KEYS = (
 
 MONTH_KEY = "month_key"
 
-# Gives a source's surviving rows, stored or staged, with the further columns of its parents.
-Admit = Callable[[str, Parents], DataFrame]
-
 
 def dimension_rows(clean: DataFrame, loaded_at: datetime) -> DataFrame:
     """Clean customers or products as dimension rows without a key. Truth values become 0 and 1."""
@@ -81,6 +78,11 @@ def fact_rows(fact: str, surviving: DataFrame) -> DataFrame:
     return surviving.withColumns(keys)
 
 
+def unkeyed_facts(surviving: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The `fact_rows` of the surviving orders, events and payments, by the name of their fact."""
+    return {fact: fact_rows(fact, surviving[fact.removeprefix("fact_")]) for fact in FACTS}
+
+
 def order_fact_rows(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """Like `fact_rows`, with each order's total and the key of its status."""
     one_row_per_allowed_status = statuses.withColumnRenamed("status_name", "status")
@@ -176,7 +178,7 @@ class Warehouse:
         key, natural_key, *values = as_struct_type(schema).names
         offered = rows.select(natural_key, *values)
         with temporary_stages():
-            added = absent_rows(table.read_or_empty(schema), offered, natural_key, key)
+            added = keyed_absent_rows(table.read_or_empty(schema), offered, natural_key, key)
             table.append(*_arrange(name, conform(added, schema)))
         return self._register(name)
 
@@ -189,28 +191,14 @@ class Warehouse:
         return merged
 
     def rebuild(self, admit: Admit, loaded_at: datetime) -> None:
-        """Replace all eight tables, parents before children, independent tables side by side.
+        """Replace all eight tables together. `admit` should give staged rows.
 
         Orders and events are checked against the new dimensions, so the join that finds orphans
         is also the one that gives the others their surrogate keys.
         """
-        together = partial(run_together, self.store.spark)
-        keys = self.load_dimensions(admit, loaded_at)
-
-        def load_orders_and_payments() -> None:
-            orders = admit("orders", keys)
-            order_ids = {"orders": orders.select("order_id")}
-            together(
-                lambda: self.load_orders(orders),
-                lambda: self.load_payments(admit("payments", order_ids)),
-            )
-
-        together(load_orders_and_payments, lambda: self.load_events(admit("events", keys)))
-        facts = {fact: self.read(fact) for fact in FACTS}
-        together(
-            lambda: self.replace("dim_date", date_dimension(facts)),
-            lambda: self.replace("dim_time", time_dimension(facts)),
-        )
+        with self.store.publishing_together():
+            keys = self.load_dimensions(admit, loaded_at)
+            self.load_facts(admit_children(self.store.spark, admit, keys))
 
     def load_dimensions(self, admit: Admit, loaded_at: datetime, extend: bool = False) -> Parents:
         """Store the customer and product dimensions, and return their ids with their keys.
@@ -226,6 +214,29 @@ class Warehouse:
 
         return dict(zip(DIMENSION_OF, map_together(self.store.spark, load, DIMENSION_OF)))
 
+    def load_facts(self, surviving: Mapping[str, DataFrame]) -> None:
+        """Replace the three facts and the dimensions that derive from them, side by side."""
+        run_together(
+            self.store.spark,
+            lambda: self.load_orders(surviving["orders"]),
+            lambda: self.load_events(surviving["events"]),
+            lambda: self.load_payments(surviving["payments"]),
+            lambda: self._load_calendar(unkeyed_facts(surviving)),
+        )
+
+    def extend_facts(self, surviving: Mapping[str, DataFrame]) -> None:
+        """Add the orders, events and payments whose id is new, and the dimension rows for them."""
+        offered = {**unkeyed_facts(surviving), "fact_orders": self.key_orders(surviving["orders"])}
+        stored = map_together(
+            self.store.spark, lambda fact: self.insert_absent(fact, offered[fact]), FACTS
+        )
+        self._load_calendar(dict(zip(FACTS, stored)))
+
+    def key_orders(self, orders: DataFrame) -> DataFrame:
+        """The `order_fact_rows` of surviving orders, after adding any statuses that are new."""
+        statuses = orders.select(F.col("status").alias("status_name")).distinct()
+        return order_fact_rows(orders, self.insert_absent("dim_order_status", statuses))
+
     def load_orders(self, orders: DataFrame) -> DataFrame:
         statuses = self.replace("dim_order_status", status_dimension(orders))
         return self.replace("fact_orders", order_fact_rows(orders, statuses))
@@ -271,9 +282,16 @@ class Warehouse:
             reports.append(report(name, column, f"exists in {parent}", offenders))
         return union_all(reports)
 
+    def _load_calendar(self, facts: Mapping[str, DataFrame]) -> None:
+        run_together(
+            self.store.spark,
+            lambda: self.replace("dim_date", date_dimension(facts)),
+            lambda: self.replace("dim_time", time_dimension(facts)),
+        )
+
     def _register(self, name: str) -> DataFrame:
         rows = self.read(name)
-        rows.createOrReplaceTempView(name)
+        self.store.publish(partial(rows.createOrReplaceTempView, name))
         return rows
 
 

@@ -11,6 +11,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets lookups skip the sort when every partition of the smaller side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load generates several hundred classes. By default Spark keeps 100 and compiles them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation dominates the time it takes to
     # build a plan with some hundred rules.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

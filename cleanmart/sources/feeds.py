@@ -1,7 +1,7 @@
 """Turn delivered files into records, and judge each file before it is loaded.
 
-Files come as `(file_path, feed, content)` rows. Work is spread by file, because none of these
-formats can be split at an arbitrary byte.
+Files come as `(file_path, feed, content)` rows, and work is spread by row. A large file may come
+as several rows with the same path, each of which is valid on its own.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -41,10 +41,9 @@ class Feed:
     def load(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The records of the files that are ok, and the report on all, from one decoding."""
         rows = stage(self._records(files, F.col("status") == "ok"))
-        return (
-            rows.where(F.isnotnull("position")).select(*self.columns),
-            rows.where(F.isnull("position") | (F.col("position") == 0)).select("file.*"),
-        )
+        records = rows.where(F.isnotnull("position")).select(*self.columns)
+        reports = rows.where(F.isnull("position") | (F.col("position") == 0)).select("file.*")
+        return records, _per_file(reports)
 
     def _records(self, files: DataFrame, wanted: Column) -> DataFrame:
         """The wanted files' records by `position`, and one row without a position for other files.
@@ -72,7 +71,16 @@ def check_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
     Its `status` is ok, empty, missing_columns or broken, as is any file of an unknown feed.
     """
-    return _inspect(files, feeds).select(*FILE_REPORT)
+    return _per_file(_inspect(files, feeds))
+
+
+def _per_file(reports: DataFrame) -> DataFrame:
+    """Merge the reports on the pieces of a file. Those that have any records agree."""
+    return reports.groupBy("file_path", "feed").agg(
+        F.max_by("status", "n_records").alias("status"),
+        F.sum("n_records").alias("n_records"),
+        F.max("missing").alias("missing"),
+    )
 
 
 def _inspect(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

@@ -2,22 +2,26 @@
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.operators.frames import empty_frame, union_all
+from cleanmart.operators.frames import empty_frame, small_frame, union_all
 from cleanmart.runtime.files import exists, list_names, make_folder, qualified
 from cleanmart.runtime.scratch import scratch_folder
+from cleanmart.sources.pieces import cut_into_pieces
 
 FILE_SCHEMA = "file_path string, feed string, content binary"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A file of delimited text beyond this size is not left to one task.
+LARGE_FILE_BYTES = 32 << 20
+
 # The feed of files that lie directly in the landing folder.
 NO_FEED = ""
 
@@ -31,11 +35,15 @@ class LandingFolder:
 
     As always in Spark, names that start with a dot or an underscore are skipped, so a sender can
     upload under such a name and rename when done. `escaped` says that names are percent-encoded.
+
+    A large file of one of the `delimited_feeds` comes as many rows, each with the file's header
+    and some of its records.
     """
 
     spark: SparkSession
     path: str
     escaped: bool = False
+    delimited_feeds: Sequence[str] = ()
 
     @classmethod
     def restore(cls, archive: DataFrame, path: str | None = None) -> "LandingFolder":
@@ -61,8 +69,7 @@ class LandingFolder:
         """The feed's files that have any bytes. A missing folder has none."""
         if not exists(self.spark, self._folder(feed)):
             return empty_frame(self.spark, FILE_SCHEMA)
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", feed != NO_FEED)
-        return self._name(reader.load(self._folder(feed)), feed)
+        return self._name(self._with_large_files_cut(self._scan(feed, "binaryFile"), feed), feed)
 
     def all_files(self) -> DataFrame:
         """Every file, with or without bytes. A filter on `feed` skips the other feeds' folders."""
@@ -81,21 +88,33 @@ class LandingFolder:
         # By default a file is ignored if its modification time is a week behind the newest one's.
         return self._name(reader.option("maxFileAge", "36500d").load(self._folder(feed)), feed)
 
+    def _scan(self, feed: str, file_format: str, **options) -> DataFrame:
+        reader = self.spark.read.options(recursiveFileLookup=feed != NO_FEED, **options)
+        return reader.load(self._folder(feed), file_format)
+
+    def _with_large_files_cut(self, whole: DataFrame, feed: str) -> DataFrame:
+        """`(path, content)`. Spark applies the size filter to its listing, without any reading."""
+        is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+        if feed not in self.delimited_feeds or whole.where(is_large).isEmpty():
+            return whole.select("path", "content")
+        pieces = cut_into_pieces(self._scan(feed, "text", lineSep="\n").where(is_large))
+        return whole.where(~is_large).select("path", "content").unionByName(pieces)
+
     def _with_empty_files(self, feed: str) -> DataFrame:
         """Spark lists files without bytes but never scans them, so they come from its listing."""
-        filled = self.files(feed)
-        paths = pa.array([_plain_path(uri) for uri in filled.inputFiles()], pa.string())
-        listed = self.spark.createDataFrame(pa.table({"path": paths}))
-        named = self._name(listed.withColumn("content", F.lit(b"")), feed)
-        return filled.unionByName(named.join(filled, "file_path", "anti"))
+        whole = self._scan(feed, "binaryFile")
+        paths = ((_plain_path(uri),) for uri in whole.inputFiles())
+        scanned = whole.select(_without_scheme("path").alias("path"))
+        empty = small_frame(self.spark, "path string", paths).join(scanned, "path", "anti")
+        filled = self._with_large_files_cut(whole, feed)
+        return self._name(filled.unionByName(empty.withColumn("content", F.lit(b""))), feed)
 
     def _folder(self, feed: str) -> str:
         return f"{self.path}/{_escape(feed) if self.escaped else feed}"
 
     def _name(self, binary_files: DataFrame, feed: str) -> DataFrame:
         folder = _plain_path(qualified(self.spark, self._folder(feed))).rstrip("/")
-        without_scheme = F.regexp_replace("path", r"\A[^/]*:(//[^/]*)?", "")
-        relative = F.substr(without_scheme, F.lit(len(folder) + 2))
+        relative = F.substr(_without_scheme("path"), F.lit(len(folder) + 2))
         file_path = F.url_decode(relative) if self.escaped else relative
         return binary_files.select(
             file_path.alias("file_path"), F.lit(feed).alias("feed"), "content"
@@ -106,5 +125,9 @@ def _escape(name: str) -> str:
     return _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name)
 
 
+def _without_scheme(column: str) -> Column:
+    return F.regexp_replace(column, r"\A[^/]*:(//[^/]*)?", "")
+
+
 def _plain_path(uri: str) -> str:
     return unquote(urlsplit(uri).path)

@@ -1,0 +1,85 @@
+"""Cut large files of delimited text into small ones, so that no task has to read a whole file.
+
+Spark reads a text file in blocks of whole lines, but a quoted field may hold line breaks, and its
+CSV reader then leaves the file to a single task. Here the quotes are counted instead. A line with
+an odd number of them is a toggle: it begins or ends a record of several lines. A running count of
+the toggles, first over the blocks and then within each, tells which lines belong together.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cleanmart.runtime.scratch import stage
+
+RECORDS_PER_PIECE = 10_000
+
+_BLOCK = ["path", "block"]
+
+
+def cut_into_pieces(text: DataFrame) -> DataFrame:
+    """Turn a scan by Spark's text reader into `(path, content)`: a header and some whole records.
+
+    The header must be a single line. A file that is not UTF-8, or whose quotes don't pair up,
+    gives one row without content.
+    """
+    lines = stage(_numbered_lines(text))
+    blocks = stage(_describe_blocks(lines))
+
+    toggle, place = F.col("toggle"), F.struct("block", "number")
+    in_block = Window.partitionBy(*_BLOCK).orderBy("number")
+    toggles_before = F.col("earlier_toggles") + F.sum(toggle).over(in_block) - toggle
+    counted = lines.join(blocks.where("sound"), _BLOCK).select(
+        *_BLOCK,
+        "number",
+        F.col("header.line").alias("header"),
+        F.when(place != F.col("header.place"), F.col("line")).alias("line"),
+        F.floor(toggles_before / 2).alias("long_record"),
+        (toggles_before % 2 + toggle > 0).alias("in_long_record"),
+    )
+
+    # Records of one line stay with their block, and only the others are shuffled again.
+    short, long = counted.where(~F.col("in_long_record")), counted.where("in_long_record")
+    pieces = _join_lines(short, F.col("block"), F.floor(F.col("number") / RECORDS_PER_PIECE))
+    rejoined = _join_lines(long, F.col("long_record"))
+    broken = blocks.where(~F.col("sound")).select("path").distinct()
+    return pieces.unionByName(rejoined).unionByName(broken, allowMissingColumns=True)
+
+
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("value").alias("line"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("toggle"),
+    )
+
+
+def _describe_blocks(lines: DataFrame) -> DataFrame:
+    """Each block's `earlier_toggles`, with its file's `header` and whether the file is `sound`."""
+    line = F.struct(F.struct("block", "number").alias("place"), "line", "toggle")
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.sum("toggle").alias("toggles"),
+        F.bool_and(F.is_valid_utf8("line")).alias("is_text"),
+        F.min(F.when(~F.col("line").isin("", "\r"), line)).alias("first_line"),
+    )
+    in_file = Window.partitionBy("path")
+    earlier = F.sum("toggles").over(in_file.orderBy("block")) - F.col("toggles")
+    header = F.min("first_line").over(in_file)
+
+    # No real field outlasts a block. Refusing one also keeps every record small enough for a task.
+    runaway = (F.col("earlier_toggles") % 2 == 1) & (F.col("toggles") == 0)
+    sound = (
+        F.bool_and(F.col("is_text") & ~runaway).over(in_file)
+        & (F.sum("toggles").over(in_file) % 2 == 0)
+        & ~F.col("header.toggle").eqNullSafe(1)
+    )
+    described = blocks.withColumns({"earlier_toggles": earlier, "header": header})
+    return described.select(*_BLOCK, "earlier_toggles", "header", sound.alias("sound"))
+
+
+def _join_lines(lines: DataFrame, *piece: Column) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("block", "number", "line")))
+    content = F.concat_ws("\n", "header", in_order["line"]).cast("binary")
+    pieces = lines.groupBy("path", "header", *piece).agg(content.alias("content"))
+    return pieces.select("path", "content")

@@ -12,8 +12,11 @@ table from its own previous rows. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +25,8 @@ from cleanmart.operators.frames import empty_frame
 from cleanmart.runtime import files
 from cleanmart.runtime.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 LOAD_PREFIX = "load-"
 
 # With these options non-empty text comes back from CSV as it was, even its white space.
@@ -54,9 +59,11 @@ class Manifest:
 class Table:
     """A stored table that is replaced or extended atomically."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, store: "Store", name: str):
+        self.store = store
+        self.spark = store.spark
+        self.name = name
+        self.path = f"{store.path}/{name}"
         self._last_seen: Manifest | None = None
         self._opened: dict[int, DataFrame] = {}
         self._written: list[files.OwnFolder] = []
@@ -86,6 +93,10 @@ class Table:
         """The stored rows, or none in `schema` if nothing has been stored yet."""
         return self.read() if self.exists() else empty_frame(self.spark, schema)
 
+    def register_view(self) -> None:
+        """Make the current rows queryable in SQL under the table's name."""
+        self.store.publish(partial(self.read().createOrReplaceTempView, self.name))
+
     def replace(
         self,
         rows: DataFrame,
@@ -98,7 +109,7 @@ class Table:
         layout = {"partitionBy": list(partition_by)}
         if rows_per_file:
             layout["maxRecordsPerFile"] = rows_per_file
-        self._publish(rows, [], file_format, batch_id, **layout)
+        self._write_load(rows, [], file_format, batch_id, **layout)
         return self.read()
 
     def append(
@@ -116,13 +127,13 @@ class Table:
                 raise ValueError(f"Can't append {rows.dtypes} to {self.path}: {manifest}")
             rows = rows.select(*dict.fromkeys([*stored.names, *rows.columns]))
         kept = manifest.folders if manifest else []
-        self._publish(rows, kept, "parquet", batch_id, partitionBy=list(partition_by))
+        self._write_load(rows, kept, "parquet", batch_id, partitionBy=list(partition_by))
 
     def merge_last_loads(self, n_loads: int, rewrite: Callable[[DataFrame], DataFrame]) -> None:
         """Turn the last loads of an unpartitioned table into one, by way of `rewrite`."""
         manifest = self._manifest()
         kept, merged = manifest.folders[:-n_loads], manifest.folders[-n_loads:]
-        self._publish(rewrite(self._open(manifest, merged)), kept, manifest.file_format, None)
+        self._write_load(rewrite(self._open(manifest, merged)), kept, manifest.file_format, None)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished loads, for a retention job to remove between runs."""
@@ -146,7 +157,7 @@ class Table:
         rows = self.spark.read.load(folders, manifest.file_format, schema, **options)
         return rows.select(*schema.names)
 
-    def _publish(
+    def _write_load(
         self, rows: DataFrame, kept: list[str], file_format: str, batch_id: int | None, **layout
     ) -> None:
         previous = self._manifest()
@@ -156,9 +167,11 @@ class Table:
         folder = files.OwnFolder(self.spark, self.path, f"{LOAD_PREFIX}{version:08d}")
         self._written.append(folder)
         rows.write.save(folder.path, file_format, "append", **layout, **FORMAT_OPTIONS[file_format])
+        log.info("Wrote %s", folder.path)
         schema = rows.schema.jsonValue()
         manifest = Manifest(version, [*kept, folder.name], file_format, schema, batch_id)
-        files.create_text(self.spark, self._manifest_path(version), json.dumps(asdict(manifest)))
+        path, text = self._manifest_path(version), json.dumps(asdict(manifest))
+        self.store.publish(partial(files.create_text, self.spark, path, text))
         self._last_seen = manifest
 
     def _manifest(self) -> Manifest | None:
@@ -182,6 +195,37 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else scratch_folder(spark, "output").path
         self._tables: dict[str, Table] = {}
+        self._held_back: list[Callable[[], None]] | None = None
 
     def table(self, name: str) -> Table:
-        return self._tables.setdefault(name, Table(self.spark, f"{self.path}/{name}"))
+        return self._tables.setdefault(name, Table(self, name))
+
+    def tables(self) -> list[Table]:
+        """All tables that have been stored in the folder."""
+        names = files.list_names(self.spark, self.path, only_folders=True)
+        return [table for table in map(self.table, names) if table.exists()]
+
+    @contextmanager
+    def publishing_together(self) -> Iterator[None]:
+        """Hide the loads of this block from other readers until all of them are written.
+
+        A full load takes hours and gives out new surrogate keys. Without this, a reader in the
+        meantime, or after a failure, would join the new dimensions to the old facts.
+        """
+        steps = self._held_back = []
+        try:
+            yield
+            for step in steps:
+                step()
+        except BaseException:
+            self._tables.clear()
+            raise
+        finally:
+            self._held_back = None
+
+    def publish(self, step: Callable[[], None]) -> None:
+        """Take a step that shows a load to readers: now, or when `publishing_together` ends."""
+        if self._held_back is None:
+            step()
+        else:
+            self._held_back.append(step)

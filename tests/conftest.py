@@ -47,6 +47,8 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_PIECE", 2)
     monkeypatch.setattr(skew, "ALWAYS_HOT_ROWS", 2)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
+    monkeypatch.setattr(numbering, "MAX_ROWS_PER_RANGE", 50)
+    monkeypatch.setattr(numbering, "MIN_ROWS_PER_RANGE", 1)
     monkeypatch.setattr(numbering, "SAMPLES_PER_RANGE", 2)
     monkeypatch.setattr(duplicates, "RECORDS_PER_BLOCK", 2)
     monkeypatch.setattr(components, "REMAINDER_LINKS", 3)

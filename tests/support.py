@@ -5,17 +5,11 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
+from cleanmart.operators.frames import small_frame
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A small DataFrame that lives in the JVM, so that reading it starts no Python worker."""
-    declared = StructType.fromDDL(schema)
-    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+frame = small_frame
 
 
 def rows_of(result: DataFrame | Iterable[tuple]) -> list[tuple]:

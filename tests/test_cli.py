@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from cleanmart.cli import all_jobs, build_parser, main
+from cleanmart.sources.store import Store
 
 
 def test_help_describes_every_job():
@@ -20,3 +21,10 @@ def test_a_result_is_shown_or_saved(spark, tiny_data, output, capsys):
     assert spark.read.parquet(output).count() == 3
     main(["monthly_listens", "--data", tiny_data])
     assert "total_listens" in capsys.readouterr().out
+
+
+def test_own_sql_runs_on_stored_tables(spark, output, tmp_path):
+    Store(spark, output).table("numbers").replace(spark.range(4))
+    saved, query = str(tmp_path / "saved"), "SELECT sum(id) AS total FROM numbers"
+    main(["sql", "--data", output, "--query", query, "--save", saved, "--format", "csv"])
+    assert spark.read.csv(saved, header=True).first().total == "6"

@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from cleanmart.cli import all_jobs
+from cleanmart.plans import auditing
 from cleanmart.plans.sql import has_sql, sql_for
-from tests.support import assert_same_rows, connect, physical_plan
+from tests.support import assert_same_rows, connect, physical_plan, query
 
 BIG = 2**62
 IN_CLOCK_GAP = "2024-03-10 02:30:00.999999"
@@ -120,3 +121,10 @@ def test_job_matches_its_sql_with_salting_and_no_broadcasts(spark, awkward_data,
 def test_folded_names_come_sorted_with_nulls_last(spark, awkward_data):
     names = [row.name for row in JOBS["homoglyph_groups"](spark, awkward_data).collect()]
     assert names == sorted(names, key=lambda name: (name is None, name))
+
+
+def test_the_scorecard_counts_the_failures_of_every_rule(spark, awkward_data):
+    sql = f"""SELECT source, f.column_name, f.check_name, count(*), count_if(len(failures) = 1)
+        FROM (SELECT *, unnest(failures) AS f FROM ({sql_for("judged_rows")})) GROUP BY ALL"""
+    broken_rules = auditing.rule_scorecard(spark, awkward_data).where("n_failed > 0")
+    assert_same_rows(broken_rules, query(awkward_data, sql))

@@ -1,22 +1,24 @@
 """General operators against brute force, on their ordinary paths and on those for hot keys."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from cleanmart.operators import skew
+from cleanmart.operators import numbering, skew
 from cleanmart.operators.duplicates import (
     describe_repeated_keys,
     distinct_versions,
     matching_pairs,
     smallest_record,
 )
-from cleanmart.operators.merging import upsert
+from cleanmart.operators.merging import absent_rows, upsert
 from cleanmart.operators.numbering import number_groups, number_rows
 from cleanmart.operators.ranking import highest_first, rank_by_count, top_per_group
+from cleanmart.runtime.scratch import stage
 from tests.support import assert_same_rows, frame, physical_plan
 
 
@@ -81,7 +83,7 @@ def test_matching_pairs_are_complete_and_listed_once(spark, any_scale):
 
 
 @pytest.mark.parametrize("n_partitions", [1, 7])
-def test_numbers_follow_the_key_however_the_input_is_split(spark, n_partitions):
+def test_numbers_follow_the_key_however_the_input_is_split(spark, any_scale, n_partitions):
     ids = random.Random(3).sample(range(-5_000, 5_000), 3_000) + [2**63 - 1, -(2**63)]
     rows = frame(spark, "id bigint", [(one,) for one in ids]).repartition(n_partitions)
     assert_same_rows(number_rows(rows, "id", "key", start=10), enumerate(sorted(ids), start=10))
@@ -92,6 +94,13 @@ def test_numbering_never_gathers_the_rows_in_one_task(spark, capsys):
     assert "SinglePartition" not in physical_plan(numbered, capsys)
 
 
+def test_numbering_gives_each_task_a_like_share_of_lopsided_keys(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "MAX_ROWS_PER_RANGE", 2_000)
+    cubes = spark.range(40_000).select((F.col("id") * F.col("id") * F.col("id")).alias("id"))
+    sizes = number_rows(cubes, "id", "n").groupBy(F.spark_partition_id()).agg(F.count("n"))
+    assert max(size for _, size in sizes.collect()) < 3_000
+
+
 def test_numbering_an_empty_table(spark):
     assert number_rows(frame(spark, "id bigint", []), "id", "key").isEmpty()
 
@@ -118,6 +127,13 @@ def test_top_per_group_limits_before_the_shuffle(spark, capsys):
     assert_same_rows(chart, [("g", "b", 5, 1), ("g", None, 5, 2), ("h", "d", 1, 1)])
 
 
+def test_a_small_delivery_is_compared_without_shuffling_the_stored_keys(spark, capsys):
+    incoming = stage(frame(spark, "id bigint", [(5,), (-1,)]))
+    absent = absent_rows(spark.range(5_000_000), incoming, "id")
+    assert re.search("BroadcastHashJoin .* LeftSemi", physical_plan(absent, capsys))
+    assert_same_rows(absent, [(-1,)])
+
+
 def test_upsert_keeps_keys_and_touches_only_real_changes(spark):
     stored = frame(
         spark,

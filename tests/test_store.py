@@ -42,6 +42,24 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, output):
     assert len(table.unused_folders()) == 1
 
 
+def test_loads_published_together_appear_all_at_once_or_never(spark, output):
+    def seen_by_others() -> dict[str, int]:
+        return {table.name: table.read().count() for table in Store(spark, output).tables()}
+
+    store = Store(spark, output)
+    with store.publishing_together():
+        store.table("a").replace(spark.range(1))
+        store.table("a").append(spark.range(1))
+        store.table("b").replace(store.table("a").read())
+        assert seen_by_others() == {}
+    assert seen_by_others() == {"a": 2, "b": 2}
+
+    with pytest.raises(InterruptedError), store.publishing_together():
+        store.table("a").replace(spark.range(9))
+        stop()
+    assert seen_by_others() == {"a": 2, "b": 2} and store.table("a").read().count() == 2
+
+
 def test_only_its_own_replaced_loads_are_ever_removed(spark, output):
     earlier_run, this_run = Store(spark, output).table("t"), Store(spark, output).table("t")
     earlier_run.replace(spark.range(1))
