@@ -70,6 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data", default=".", help="folder of the input tables")
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
+        command.add_argument("--conf", action="append", default=[], metavar="SPARK_SETTING=VALUE")
         command.add_argument("--save", help="new folder for the result, instead of showing it")
         command.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
         for option in list(inspect.signature(job).parameters.values())[2:]:
@@ -86,9 +87,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, master, save, file_format = map(options.pop, ["job", "master", "save", "format"])
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cleanmart").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
+    result = job(build_session(master, settings), **options)
     if save:
         result.write.save(save, file_format, **FORMAT_OPTIONS[file_format])
     else:

@@ -32,6 +32,12 @@ def small_frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tu
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
+def has_columns(rows: DataFrame, schema: StructType | str) -> bool:
+    """Whether `rows` has every column of `schema`, with its type."""
+    declared = {(field.name, field.dataType.simpleString()) for field in as_struct_type(schema)}
+    return declared <= set(rows.dtypes)
+
+
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Keep exactly the columns of `schema`, in its order and with its types."""
     declared = as_struct_type(schema)

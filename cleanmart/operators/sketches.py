@@ -1,17 +1,21 @@
 """Estimates for the largest tables. Each reads its input once and shuffles only small sketches."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import month_key, month_label
-from cleanmart.operators.frames import aggregate_to_rows
+from cleanmart.operators.frames import small_frame
 
 # 2^14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
+# A large scan leaves a million sketches, too many for one task to merge. They are first merged in
+# this many groups.
+MERGE_GROUPS = 1_000
+
 
 def distinct_sketch(value: Column) -> Column:
     """Aggregate non-null values of any type into a mergeable HyperLogLog sketch.
@@ -23,15 +27,10 @@ def distinct_sketch(value: Column) -> Column:
 
 def estimate_distinct(rows: DataFrame) -> DataFrame:
     """One row per column: its exact `n_filled` and its `approx_distinct`."""
-    per_column = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_filled"),
-            F.hll_sketch_estimate(distinct_sketch(F.col(name))).alias("approx_distinct"),
-        )
-        for name in rows.columns
-    )
-    return aggregate_to_rows(rows, per_column)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct")
+    estimates = _sketch_columns(rows, rows.columns, distinct_sketch, estimate)
+    names = small_frame(rows.sparkSession, "column_name string", zip(rows.columns))
+    return names.join(estimates, "column_name", "left").fillna(0)
 
 
 def estimate_users_by_period(rows: DataFrame, time: Column, user: str) -> DataFrame:
@@ -81,17 +80,37 @@ def estimate_frequent_values(rows: DataFrame, columns: Sequence[str], share: flo
     """
     # A sketch that tracks k values miscounts by at most 3.5 / k of the rows: under share / 4.
     tracked, listed = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
+
+    def sketch(value: Column) -> Column:
+        return F.call_function("approx_top_k_accumulate", value, tracked)
+
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, listed).alias("top")
+    return (
+        _sketch_columns(rows, columns, sketch, top)
+        .select("column_name", "n_filled", F.inline("top").alias("value", "approx_rows"))
+        .where(F.isnotnull("value") & (F.col("approx_rows") >= 0.75 * share * F.col("n_filled")))
+        .select("column_name", "value", "n_filled", "approx_rows")
+    )
+
+
+def _sketch_columns(
+    rows: DataFrame, columns: Sequence[str], sketch: Callable[[Column], Column], merge: Column
+) -> DataFrame:
+    """`(column_name, n_filled, merge)` in one scan, where `merge` aggregates a column `sketch`."""
     per_column = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("n_filled"),
-            F.call_function("approx_top_k", F.col(name), listed, tracked).alias("top"),
+            sketch(F.col(name)).alias("sketch"),
         )
         for name in columns
     )
     return (
-        aggregate_to_rows(rows, per_column)
-        .select("column_name", "n_filled", F.inline("top").alias("value", "approx_rows"))
-        .where(F.isnotnull("value") & (F.col("approx_rows") >= 0.75 * share * F.col("n_filled")))
-        .select("column_name", "value", "n_filled", "approx_rows")
+        rows.select(*columns)
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.array(*per_column).alias("sketches"))
+        .select(F.inline("sketches"))
+        .groupBy("column_name")
+        .agg(F.sum("n_filled").alias("n_filled"), merge)
     )

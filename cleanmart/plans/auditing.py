@@ -38,7 +38,11 @@ def quality_summary(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Count delivered, distinct, accepted and rejected rows per source, and store the counts."""
+    """Count delivered, distinct, accepted and rejected rows per source, and store the counts.
+
+    One row per source, the first place to look after a delivery. A row counts once however many
+    rules it breaks, and `is_valid` says that nothing was rejected.
+    """
     summary = _for_all_sources(Shop(spark, data, run_time), Verdicts.summary)
     return write_metrics(Store(spark, output), "quality_summary", summary, run_time)
 
@@ -46,14 +50,22 @@ def quality_summary(
 def failure_cases(
     spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """List every rule that every rejected row breaks, with the delivered value."""
+    """List every rule that every rejected row breaks, with the delivered value.
+
+    This is what a source's owner needs to fix single records. `check_name` is type, not_null,
+    unique, range, allowed, length or pattern. A null or unreadable value fails nothing further.
+    """
     return _for_all_sources(Shop(spark, data, run_time), Verdicts.failure_cases)
 
 
 def distinct_failures(
     spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Condense the failures to the distinct bad values per column and rule, with their counts."""
+    """Condense the failures to the distinct bad values per column and rule, with their counts.
+
+    A value with many rows, such as a new status code, points to a changed export or an outdated
+    rule rather than to typing errors.
+    """
     return _for_all_sources(Shop(spark, data, run_time), Verdicts.distinct_failures)
 
 
@@ -70,12 +82,20 @@ def rule_scorecard(
 def before_after_report(
     spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Compare each column's type and null count before and after validation."""
+    """Compare each column's type and null count before and after validation.
+
+    It shows which columns lose their values to normalisation and which gaps are left in the clean
+    rows. "Before" counts distinct rows, with contacts normalised and times parsed.
+    """
     return _for_all_sources(Shop(spark, data, run_time), Verdicts.column_report)
 
 
 def repeated_keys(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Find the ids that were delivered more than once, and the columns in which they conflict."""
+    """Find the ids that were delivered more than once, and the columns in which they conflict.
+
+    With one version, the repeats are harmless copies. With more, validation rejects all of them,
+    and `differing` names the columns to settle.
+    """
     shop = Shop(spark, data)
 
     def describe(source: str) -> DataFrame:
@@ -87,7 +107,11 @@ def repeated_keys(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def fk_violations(spark: SparkSession, data: Inputs) -> DataFrame:
-    """List the ids that delivered rows refer to but no parent row has, before any cleaning."""
+    """List the ids that delivered rows refer to but no parent row has, before any cleaning.
+
+    It covers the shop and the music tables, with one row per link and `missing_id`. These parents
+    never came at all; `fk_cascade` also counts those that were rejected.
+    """
     names = {name for child, _, parent, _ in DELIVERED_FOREIGN_KEYS for name in (child, parent)}
     tables = dict(zip(names, read_inputs(spark, data, *names)))
     return union_all(

@@ -41,7 +41,11 @@ def clean_customers(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Normalise and validate customers. A bad email or phone is nulled; a bad name rejects."""
+    """Normalise and validate customers. A bad email or phone is nulled; a bad name rejects.
+
+    A foreign phone number or a city of under two letters rejects as well. Repeats are dropped
+    before normalising, so two spellings of one customer count as conflicting versions.
+    """
     return _clean(Shop(spark, data, run_time), "customers", Store(spark, output))
 
 
@@ -51,7 +55,11 @@ def clean_products(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Type and validate the product catalogue."""
+    """Type and validate the product catalogue.
+
+    A product needs a positive price, a known category and currency, and a name that is not a single
+    letter or all capitals. Names stay as delivered.
+    """
     return _clean(Shop(spark, data, run_time), "products", Store(spark, output))
 
 
@@ -61,7 +69,11 @@ def clean_orders(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Type and validate orders, without asking whether their customer and product exist."""
+    """Type and validate orders, without asking whether their customer and product exist.
+
+    An order needs every value, a known currency and status, and a time between the start of 2020
+    and a day after `run_time`.
+    """
     return _clean(Shop(spark, data, run_time), "orders", Store(spark, output))
 
 
@@ -71,7 +83,11 @@ def clean_payments(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Type and validate payments, without asking whether their order exists."""
+    """Type and validate payments, without asking whether their order exists.
+
+    A payment needs a known method and currency, a positive amount, and a time between the start of
+    2010 and a year after `run_time`.
+    """
     return _clean(Shop(spark, data, run_time), "payments", Store(spark, output))
 
 
@@ -81,7 +97,11 @@ def clean_events(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Type and validate site events. Two spellings of one event id reject each other."""
+    """Type and validate site events. Two spellings of one event id reject each other.
+
+    An event needs a customer, a known type and a time at most a day after `run_time`. Its product
+    is optional, since logins and searches have none.
+    """
     return _clean(Shop(spark, data, run_time), "events", Store(spark, output))
 
 

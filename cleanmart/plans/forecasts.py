@@ -40,7 +40,11 @@ def series_gaps(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def future_frame(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Shape the usage rows into dated series, and extend each by the months to forecast."""
+    """Shape the usage rows into dated series, and extend each by the months to forecast.
+
+    This is the calendar that the forecasts fill. `y` is the month's mean target, and null in the
+    future. Rows without a series, a target or a real month are ignored.
+    """
     return extend(_usage_history(spark, data))
 
 
@@ -72,7 +76,11 @@ def forecast_monthly_users(
 
 
 def forecast_fit(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
-    """Fit and store one model per service as `forecast_models`, and summarise each."""
+    """Fit and store one model per service as `forecast_models`, and summarise each.
+
+    The summary gives next month's forecast, a year's trend growth and the seasonal swing. A series
+    that is too short is listed with `fitted` false. `forecast_predict` uses the stored models.
+    """
     models = _usage_models(spark, data).drop("history")
     return PER_SERVICE.summarize(Store(spark, output).table("forecast_models").replace(models))
 
@@ -91,12 +99,20 @@ def forecast_predict(
 
 
 def forecast_components(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Split each service's fitted and forecast users into trend and yearly seasonality."""
+    """Split each service's fitted and forecast users into trend and yearly seasonality.
+
+    There is a row per history and future month, in which `trend` and `yearly` add up to `yhat`. It
+    tells real growth from a seasonal peak.
+    """
     return PER_SERVICE.explain(_usage_models(spark, data)).drop("yhat_lower", "yhat_upper")
 
 
 def forecast_intervals(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Give an 80% band around each service's fitted and forecast users."""
+    """Give an 80% band around each service's fitted and forecast users.
+
+    The band comes from the series' own errors and widens with the distance from its last month, so
+    capacity can be planned for `yhat_upper`.
+    """
     return PER_SERVICE.explain(_usage_models(spark, data)).drop("trend", "yearly")
 
 
@@ -106,12 +122,20 @@ def forecast_changepoints(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def forecast_mape(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Score how closely each service's model fits its own history, in percent."""
+    """Score how closely each service's model fits its own history, in percent.
+
+    Months with no users are left out, as their percentage error is undefined. A close fit does not
+    prove a good forecast; `forecast_backtest` measures that.
+    """
     return PER_SERVICE.score(_usage_models(spark, data))
 
 
 def forecast_backtest(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Forecast each service's last year from the years before, beside last year's values."""
+    """Forecast each service's last year from the years before, beside last year's values.
+
+    The model never sees the held-out year. It is worth using for a series where `yhat` is nearer to
+    the actual `y` than `naive` is.
+    """
     return PER_SERVICE.backtest(_usage_history(spark, data))
 
 
@@ -125,7 +149,11 @@ def usage_outliers(spark: SparkSession, data: Inputs, bands: float = 4.0) -> Dat
 
 
 def forecast_straight_trend(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Give each service a baseline forecast from one straight trend and twelve month effects."""
+    """Give each service a baseline forecast from one straight trend and twelve month effects.
+
+    It is an ordinary least-squares fit with nothing to tune, so anyone can reproduce it and judge
+    the main model against it.
+    """
     return straight_trend_forecast(_usage_history(spark, data))
 
 
@@ -145,7 +173,10 @@ def forecast_genre_listens(spark: SparkSession, data: Inputs) -> DataFrame:
 def forecast_category_demand(
     spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME, years: int = 4
 ) -> DataFrame:
-    """Forecast the units ordered per product category from the last `years` of complete months."""
+    """Forecast the units ordered per product category from the last `years` of complete months.
+
+    Only surviving orders count, and a month without any counts as zero.
+    """
     this_month = run_time.date().replace(day=1)
     first_ds = this_month.replace(year=this_month.year - years)
     last_ds = (this_month - timedelta(days=1)).replace(day=1)

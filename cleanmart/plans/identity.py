@@ -34,13 +34,21 @@ from cleanmart.sources.store import Store
 
 
 def resolve_ids(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Map every customer id, retired ones too, to the smallest id in its chain of id changes."""
+    """Map every customer id, retired ones too, to the smallest id in its chain of id changes.
+
+    Links count in both directions and may form chains of any length, cycles and hubs. An id without
+    links maps to itself. The job fails rather than return an unfinished mapping.
+    """
     customers, links = read_inputs(spark, data, "shop_customers", "id_links")
     return resolve(links, customers.select("customer_id"))
 
 
 def id_chain_hops(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Trace the id chains recursively: each id's final id, and the fewest links that lead there."""
+    """Trace the id chains recursively: each id's final id, and the fewest links that lead there.
+
+    `hops` is 0 for a final id. The larger it is, the more links have to be right for the merge to
+    be right.
+    """
     customers, links = read_inputs(spark, data, "shop_customers", "id_links")
     ids = linked_ids(links).union(customers.select("customer_id")).dropna().distinct()
     return ids.join(hops_to_smallest(links), "id", "left").withColumns(
@@ -49,7 +57,11 @@ def id_chain_hops(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def id_chain_audit(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Measure each group of linked ids, to expose oversized merges, hubs and cycles."""
+    """Measure each group of linked ids, to expose oversized merges, hubs and cycles.
+
+    Run it before deduplicating, since one wrong link merges two users. Repeated, reversed and
+    self-links don't count, and `max_links` is the most links that one id of the group has.
+    """
     links = stage(undirected_links(read_input(spark, data, "id_links")))
     degrees = linked_ids(links).groupBy("id").agg(F.count("*").alias("degree"))
     return (
@@ -86,7 +98,11 @@ def resolve_ids_incremental(
 
 
 def dedupe_by_resolved_id(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Keep one delivered customer record per user: that of the user's smallest customer id."""
+    """Keep one delivered customer record per user: that of the user's smallest customer id.
+
+    Nothing is cleaned or mixed: all values come from one row, and `n_records` says how many it
+    stands for. See `merge_customer_records` for the best value of each column.
+    """
     customers, links = read_inputs(spark, data, "shop_customers", "id_links")
     records = customers.dropna(subset="customer_id").withColumn("new_id", F.col("customer_id"))
     return (
@@ -140,7 +156,11 @@ def relink_orphan_orders(
 def resolved_customer_spend(
     spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Total each user's clean orders per currency across all the ids they have had."""
+    """Total each user's clean orders per currency across all the ids they have had.
+
+    Orders under a retired id count too, although the warehouse drops them as orphans. So this is
+    the full value of a user, where `top_customers` gives that of an id.
+    """
     orders = Shop(spark, data, run_time).clean("orders")
     per_id = orders.groupBy(F.col("customer_id").alias("id"), "currency").agg(
         F.count("*").alias("total_orders"),
@@ -174,7 +194,11 @@ def match_customers_by_contact(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def homoglyph_groups(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Fold Cyrillic look-alike letters in product names, and number the groups of equal names."""
+    """Fold Cyrillic look-alike letters in product names, and number the groups of equal names.
+
+    Names that look the same on screen then share a `new_id`, counted from 0 in name order. Every
+    row is kept, sorted by folded name, and a null name has no number.
+    """
     products = read_input(spark, data, "shop_products")
     folded = products.select(
         F.col("product_id").alias("id"), fold_homoglyphs(F.col("product_name")).alias("name")
@@ -194,7 +218,11 @@ def duplicate_groups(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def duplicate_pairs(spark: SparkSession, data: Inputs) -> DataFrame:
-    """List each pair of different products with the same name and category, once."""
+    """List each pair of different products with the same name and category, once.
+
+    Text is compared exactly, null equals null, and `id1` is the smaller id. A group of k products
+    gives k(k - 1)/2 rows, so prefer `duplicate_groups` where groups can be large.
+    """
     products = read_input(spark, data, "shop_products")
     return matching_pairs(products, "product_id", ["product_name", "category"], report=["category"])
 
@@ -202,7 +230,11 @@ def duplicate_pairs(spark: SparkSession, data: Inputs) -> DataFrame:
 def merged_product_sales(
     spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Count units ordered per article, merging products that differ only in look-alike letters."""
+    """Count units ordered per article, merging products that differ only in look-alike letters.
+
+    An article that is listed under several ids would otherwise have its sales split. It goes by its
+    smallest `product_id`, and is listed even if it never sold.
+    """
     shop = shop_for_reports(spark, data, run_time)
     orders = shop.orders_with_known("customers")
     units = orders.groupBy("product_id").agg(F.sum("quantity").alias("units"))

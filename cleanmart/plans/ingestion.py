@@ -14,36 +14,59 @@ from cleanmart.sources.inputs import Inputs
 
 
 def read_customer_csv(spark: SparkSession, data: Inputs, landing: str | None = None) -> DataFrame:
-    """Read comma-separated customer files, matching columns by each file's own header."""
+    """Read comma-separated customer files, matching columns by each file's own header.
+
+    Files are UTF-8. Quoted fields may hold commas and line breaks. Extra columns are dropped, and
+    absent columns and empty fields are null.
+    """
     return _read_feed(spark, data, landing, "customers")
 
 
 def read_payment_delimited(
     spark: SparkSession, data: Inputs, landing: str | None = None
 ) -> DataFrame:
-    """Read payment files whose fields are separated by `^`."""
+    """Read payment files whose fields are separated by `^`.
+
+    They follow the rules of the customer files, except that a comma is an ordinary character.
+    """
     return _read_feed(spark, data, landing, "payments")
 
 
 def read_order_json(spark: SparkSession, data: Inputs, landing: str | None = None) -> DataFrame:
-    """Read order files, each one JSON array of objects."""
+    """Read order files, each one JSON array of objects.
+
+    A field may be text in one record and a number in the next, and numbers keep their digits as
+    written. A file that is cut off gives no rows, not even those before the cut.
+    """
     return _read_feed(spark, data, landing, "orders")
 
 
 def read_event_xml(spark: SparkSession, data: Inputs, landing: str | None = None) -> DataFrame:
-    """Read event files, each one XML document of `event` elements."""
+    """Read event files, each one XML document of `event` elements.
+
+    Only the elements directly under the root count. `event_id` stays text, because validation has
+    to see its spelling. A document that is not well-formed as a whole gives no rows.
+    """
     return _read_feed(spark, data, landing, "events")
 
 
 def read_product_workbooks(
     spark: SparkSession, data: Inputs, landing: str | None = None
 ) -> DataFrame:
-    """Read the first sheet of every product workbook."""
+    """Read the first sheet of every product workbook.
+
+    The first row is the header, and empty rows are skipped. Numbers keep their stored digits, and
+    truth values become `true` or `false`.
+    """
     return _read_feed(spark, data, landing, "products")
 
 
 def check_source_files(spark: SparkSession, data: Inputs, landing: str | None = None) -> DataFrame:
-    """Say of every delivered file whether it is ok, empty, broken or lacks columns."""
+    """Say of every delivered file whether it is ok, empty, broken or lacks columns.
+
+    Loads take only the files that are ok, so this shows beforehand what they will set aside.
+    `missing` lists the columns that a file lacks.
+    """
     return check_files(delivered_files(spark, data, landing), list(FEEDS.values()))
 
 

@@ -12,25 +12,39 @@ from cleanmart.sources.inputs import Inputs, read_input, read_inputs
 
 
 def monthly_listens(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Count plays per calendar month. Plays without a time form a month of their own."""
+    """Count plays per calendar month. Plays without a time form a month of their own.
+
+    Log rows without a song don't count, but songs that the catalogue lacks do.
+    """
     return plays.listens_per_month(read_input(spark, data, "listening_logs"))
 
 
 def genre_region_listens(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Count plays per genre and region. A song with several genres counts in each."""
+    """Count plays per genre and region. A song with several genres counts in each.
+
+    So the totals add up to more than the plays. Songs without a genre count nowhere, and plays
+    without a region form a region of their own.
+    """
     log, songs = read_inputs(spark, data, "listening_logs", "songs")
     return plays.listens_per_genre(log, songs, F.col("region"))
 
 
 def hit_songs(spark: SparkSession, data: Inputs, fraction: float = 0.2) -> DataFrame:
-    """List the songs in the top `fraction` by plays, keeping ties together."""
+    """List the songs in the top `fraction` by plays, keeping ties together.
+
+    `pct_rank` is the share of the other logged songs that have more plays. Songs that never occur
+    in the log are not ranked.
+    """
     return plays.top_songs(read_input(spark, data, "listening_logs"), fraction)
 
 
 def top_album_in_genre(
     spark: SparkSession, data: Inputs, genre: str = "Rock", limit: int = 1
 ) -> DataFrame:
-    """Find the album whose songs of one genre have the most plays, with its main artist."""
+    """Find the album whose songs of one genre have the most plays, with its main artist.
+
+    Albums with the same title and artist name are one album. Ties go to the first title.
+    """
     log, songs, artists = read_inputs(spark, data, "listening_logs", "songs", "artists")
     return (
         plays.album_listens(log, songs.where(F.array_contains("genres", genre)), artists)
@@ -42,7 +56,11 @@ def top_album_in_genre(
 
 
 def top_albums_per_genre(spark: SparkSession, data: Inputs, limit: int = 5) -> DataFrame:
-    """Chart the most played albums of every genre, with their main artists."""
+    """Chart the most played albums of every genre, with their main artists.
+
+    An album counts in a genre with the plays of its songs of that genre. `place` runs from 1 to
+    `limit`, and ties go to the first title.
+    """
     albums = plays.album_listens(*read_inputs(spark, data, "listening_logs", "songs", "artists"))
     played = albums.where(F.col("listens") > 0)
     chart = top_per_group(played, ["genre"], highest_first("listens", "album", "artist"), limit)
@@ -75,7 +93,10 @@ def top_artist_by_hits(
 
 
 def top_collab_album(spark: SparkSession, data: Inputs, limit: int = 1) -> DataFrame:
-    """Find the album with the most songs that credit several artists, with its main artist."""
+    """Find the album with the most songs that credit several artists, with its main artist.
+
+    Repeated credits count once, and albums whose main artist is unknown are left out.
+    """
     songs, credits, artists = read_inputs(spark, data, "songs", "song_artists", "artists")
     several_artists = (F.min("artist_id") < F.max("artist_id")).alias("several_artists")
     collaborations = credits.groupBy("song_id").agg(several_artists).where("several_artists")

@@ -29,7 +29,11 @@ def coerce_types(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def parse_timestamps(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Parse each distinct event time as ISO, dotted or slashed text; the rest become null."""
+    """Parse each distinct event time as ISO, dotted or slashed text; the rest become null.
+
+    Validation accepts only ISO times, so the other notations show how many rows a repair would win
+    back. Dotted dates start with the day and slashed ones with the month.
+    """
     raw = F.col("raw_text")
     texts = _distinct_values(read_input(spark, data, "shop_events"), "event_timestamp", "raw_text")
     parsed = texts.withColumn("parsed", to_time_in_any_notation(raw))
@@ -38,12 +42,18 @@ def parse_timestamps(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def normalize_names(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Each distinct customer name, without honorific and with even spacing and capitals."""
+    """Each distinct customer name, without honorific and with even spacing and capitals.
+
+    Placeholders such as `UNKNOWN` become null. `n_rows` counts the rows with that spelling.
+    """
     return _normalize(spark, data, "full_name", "raw_name", contacts.normalize_name)
 
 
 def normalize_cities(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Each distinct customer city, without prefix or remarks and with nicknames resolved."""
+    """Each distinct customer city, without prefix or remarks and with nicknames resolved.
+
+    So `г. мск (центр)` becomes `Москва`, while a name that only begins like a prefix stays whole.
+    """
     return _normalize(spark, data, "city", "raw_city", contacts.normalize_city)
 
 
@@ -53,7 +63,11 @@ def normalize_emails(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def normalize_phones(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Each distinct customer phone number in international form, or null if it is invalid."""
+    """Each distinct customer phone number in international form, or null if it is invalid.
+
+    A number without a country code is taken as Russian. Foreign numbers are kept here, although
+    validation rejects them.
+    """
     return _normalize(spark, data, "phone", "raw_phone", contacts.normalize_phone)
 
 

@@ -15,7 +15,11 @@ LARGEST_TABLES = ("shop_orders", "shop_payments", "shop_events", "listening_logs
 
 
 def profile_sources(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Profile every column of the five sources, once placeholders are null and repeats dropped."""
+    """Profile every column of the five sources, once placeholders are null and repeats dropped.
+
+    One row per column gives its type and its exact numbers of nulls and distinct values, from which
+    to decide what rules a source can meet.
+    """
 
     def profile(source: str) -> DataFrame:
         rows = null_placeholders(read_input(spark, data, f"shop_{source}")).distinct()
@@ -25,31 +29,50 @@ def profile_sources(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Build complete, ranked frequency tables of the events' type, customer and time."""
+    """Build complete, ranked frequency tables of the events' type, customer and time.
+
+    Values are taken as delivered, so odd spellings and filler values show up. Ties share their
+    `frequency_rank`.
+    """
     events = read_input(spark, data, "shop_events")
     return profiling.count_values(events, ["event_type", "customer_id", "event_timestamp"])
 
 
 def describe_numeric(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Summarise the usage table's numbers: count, mean, deviation, extremes and exact quartiles."""
+    """Summarise the usage table's numbers: count, mean, deviation, extremes and exact quartiles.
+
+    Null, NaN and infinite values are left out column by column, and quartiles are interpolated.
+    """
     usage = read_input(spark, data, "monthly_usage")
     return profiling.describe_columns(usage, ["year", "month", "c1", "cat1", "target"])
 
 
 def correlation_matrix(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Measure per series how the indicator and the season code correlate with monthly users."""
+    """Measure per series how the indicator and the season code correlate with monthly users.
+
+    It shows whether either would be worth adding to a forecast. The correlation is null where a
+    series has too few values or a constant side.
+    """
     usage = read_input(spark, data, "monthly_usage").dropna(subset="series_id")
     return profiling.correlate(usage, ["c1", "cat1"], "target", by=["series_id"])
 
 
 def impute_mean(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Fill the gaps in each series' indicator with that series' mean."""
+    """Fill the gaps in each series' indicator with that series' mean.
+
+    Every row is kept, and `was_missing` marks the filled ones. A series without any indicator value
+    stays empty.
+    """
     usage = read_input(spark, data, "monthly_usage")
     return profiling.fill_with_mean(usage, "c1", by=["series_id"])
 
 
 def profile_distinct_approx(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Count the values in each column of the largest tables, and estimate the distinct ones."""
+    """Count the values in each column of the largest tables, and estimate the distinct ones.
+
+    It takes one scan and shuffles no rows, where `profile_sources` shuffles every distinct value.
+    Estimates are typically within 2%.
+    """
 
     def profile(table: str) -> DataFrame:
         estimates = sketches.estimate_distinct(read_input(spark, data, table))
@@ -59,7 +82,11 @@ def profile_distinct_approx(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def amount_quartiles_approx(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Estimate quantiles of all readable payment amounts per currency, to review the limits."""
+    """Estimate quantiles of all readable payment amounts per currency, to review the limits.
+
+    Negative and huge amounts count too. Each estimate is a real amount whose rank is off by at most
+    0.1% of the currency's payments.
+    """
     payments = read_input(spark, data, "shop_payments")
     amounts = payments.select("currency", to_double(F.col("amount")).alias("amount"))
     quantiles = {**profiling.QUARTILES, "p99": 0.99}
@@ -68,7 +95,11 @@ def amount_quartiles_approx(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def frequent_values_approx(spark: SparkSession, data: Inputs, share: float = 0.001) -> DataFrame:
-    """Find the songs, customers and products that fill at least `share` of their log."""
+    """Find the songs, customers and products that fill at least `share` of their log.
+
+    These are the hits, and also the bots and filler ids. No such value is missed, and none below
+    half that share is listed.
+    """
     columns = {"listening_logs": ["song_id"], "shop_events": ["customer_id", "product_id"]}
     return union_all(
         sketches.estimate_frequent_values(read_input(spark, data, table), names, share)
@@ -77,7 +108,10 @@ def frequent_values_approx(spark: SparkSession, data: Inputs, share: float = 0.0
 
 
 def monthly_users_approx(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Estimate the distinct active customers per month, per year and overall."""
+    """Estimate the distinct active customers per month, per year and overall.
+
+    A customer who is active in several months counts once in the year. `n_events` is exact.
+    """
     events = read_input(spark, data, "shop_events")
     time = to_time(F.col("event_timestamp"))
     return sketches.estimate_users_by_period(events, time, "customer_id")

@@ -39,7 +39,10 @@ def top_customers(
 def top_buyers_last_order(
     spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME, limit: int = 5
 ) -> DataFrame:
-    """Report the customers with the most orders, and when each last ordered."""
+    """Report the customers with the most orders, and when each last ordered.
+
+    It shows whether the most loyal customers are still active. Ties go to the smaller id.
+    """
     totals = _per_customer(
         shop_for_reports(spark, data, run_time),
         F.count("*").alias("total_orders"),
@@ -51,7 +54,10 @@ def top_buyers_last_order(
 def customers_without_orders(
     spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """List, by their warehouse key, the customers who have no surviving order."""
+    """List, by their warehouse key, the customers who have no surviving order.
+
+    A customer whose orders were all rejected is listed; one with only a cancelled order is not.
+    """
     shop = shop_for_reports(spark, data, run_time)
     buyers = shop.orders_with_known("products").select("customer_id").distinct()
     idle = shop.customer_keys().join(buyers, "customer_id", "anti")
@@ -86,7 +92,10 @@ def monthly_revenue(
 def revenue_breakdown(
     spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Break orders, buyers, units and value down by month, category, status and currency."""
+    """Break orders, buyers, units and value down by month, category, status and currency.
+
+    Unlike `monthly_revenue`, it lets a reader leave out cancelled orders and keep currencies apart.
+    """
     year_month = month_key(F.col("order_timestamp")).alias("year_month")
     return (
         shop_for_reports(spark, data, run_time)
@@ -105,7 +114,11 @@ def revenue_breakdown(
 def event_activity(
     spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Count events, customers and products by weekday, hour and event type."""
+    """Count events, customers and products by weekday, hour and event type.
+
+    It shows when the site is busy and with what. Times are taken as written, and the distinct
+    counts are exact.
+    """
     time = F.col("event_timestamp")
     events = shop_for_reports(spark, data, run_time).surviving("events")
     slots = weekday_name(time).alias("day_of_week"), F.hour(time).alias("hour"), "event_type"

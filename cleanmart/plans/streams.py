@@ -1,8 +1,8 @@
 """Run the streaming loads over the stored tables, batch by batch, and return their final result.
 
-Each job backfills: it turns its input table into a stream that `output` keeps, so calling the job
-again on the same `output` resumes where it stopped. For live input, give a stream of your own to
-the `start` method of the loads in `cleanmart.streaming`.
+Each job backfills: it reads its input table as a stream whose progress `output` keeps, so calling
+the job again on the same `output` resumes where it stopped. For live input, give a stream of your
+own to the `start` method of the loads in `cleanmart.streaming`.
 """
 
 from datetime import datetime
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.retail.feeds import FEEDS
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, shop_rules
-from cleanmart.sources.inputs import Inputs, read_input, read_inputs
+from cleanmart.sources.inputs import Inputs, read_input
 from cleanmart.sources.landing import LandingFolder
 from cleanmart.sources.store import Store
 from cleanmart.streaming.backfill import backfill, backfill_files
@@ -31,9 +31,13 @@ def stream_clean_events(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Validate events as they arrive, keeping a clean table that ends equal to the batch job's."""
+    """Validate events as they arrive, keeping a clean table that ends equal to the batch job's.
+
+    A repeat counts once however late it comes. A second version of an event id withdraws the first,
+    and both end in the quarantine.
+    """
     load = CleanRows(Store(spark, output), shop_rules(run_time)["events"], FEEDS["events"].schema)
-    return backfill(load, read_input(spark, data, "shop_events"))
+    return backfill(load, data, "shop_events")
 
 
 def stream_payment_files(
@@ -59,9 +63,13 @@ def stream_order_quality(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Monitor the share of invalid orders per order date while orders arrive."""
+    """Monitor the share of invalid orders per order date while orders arrive.
+
+    Every arriving row counts and is judged alone, so shared ids are no failure here. Orders without
+    a readable time form a date of their own.
+    """
     load = OrderQuality(Store(spark, output), run_time)
-    return backfill(load, read_input(spark, data, "shop_orders"))
+    return backfill(load, data, "shop_orders")
 
 
 def stream_customer_keys(
@@ -70,30 +78,36 @@ def stream_customer_keys(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Give each arriving customer a stable surrogate key."""
+    """Give each arriving customer a stable surrogate key.
+
+    An id's first valid row is inserted into `dim_customer` with the next free key, and later rows
+    never change it. `n_rows` counts all valid rows of the id.
+    """
     load = CustomerKeys(Store(spark, output), run_time)
-    return backfill(load, read_input(spark, data, "shop_customers"))
+    return backfill(load, data, "shop_customers")
 
 
 def stream_match_payments(
     spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
-    """Check arriving payments against arriving orders, holding each until its order shows up."""
-    payments, orders = read_inputs(spark, data, "shop_payments", "shop_orders")
-    load = PaymentMatching(Store(spark, output))
-    return backfill(load, payments, orders)
+    """Check arriving payments against arriving orders, holding each until its order shows up.
+
+    Unmatched payments lie in `waiting_payments` and move to `matched_payments` however late their
+    order comes. Neither stream is validated.
+    """
+    return backfill(PaymentMatching(Store(spark, output)), data, "shop_payments", "shop_orders")
 
 
 def stream_monthly_listens(
     spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
     """Keep monthly play totals current. A late play counts in its own month."""
-    return backfill(MonthlyListens(Store(spark, output)), read_input(spark, data, "listening_logs"))
+    return backfill(MonthlyListens(Store(spark, output)), data, "listening_logs")
 
 
 def stream_genre_region_listens(
     spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
     """Keep plays per genre and region current, taking genres from the song catalogue."""
-    log, songs = read_inputs(spark, data, "listening_logs", "songs")
-    return backfill(GenreRegionListens(Store(spark, output), songs), log)
+    load = GenreRegionListens(Store(spark, output), read_input(spark, data, "songs"))
+    return backfill(load, data, "listening_logs")

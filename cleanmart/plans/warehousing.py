@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cleanmart.operators.frames import union_all
 from cleanmart.quality import validate
 from cleanmart.retail.feeds import FEEDS, delivered_files, open_landing
-from cleanmart.retail.load import IncrementalLoad, RetailLoad, quarantine_for, write_metrics
+from cleanmart.retail.increment import IncrementalLoad, delivery_quarantine, has_full_load
+from cleanmart.retail.load import RetailLoad, write_metrics
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, SOURCES, shop_rules
 from cleanmart.retail.shop import Shop
 from cleanmart.retail.warehouse import (
@@ -87,13 +88,14 @@ def retail_etl_increment(
 
     A record may refer to a stored parent or to one in the same delivery. If its own id is stored
     already, the stored row wins, so loading a delivery twice changes nothing. Rejects and orphans
-    replace `new_<source>_quarantine`, and unusable files are listed in `new_files_set_aside`.
+    gather in `new_<source>_quarantine`, where orphans get another try with every later delivery.
+    Unusable files are listed in `new_files_set_aside`.
 
     The files come from `landing`, or else from `source_files`. `retail_etl` runs first if `output`
     has no load. Returns each table's `row_count` afterwards and its `n_added`.
     """
     store = Store(spark, output)
-    if not IncrementalLoad.can_extend(store):
+    if not has_full_load(store):
         retail_etl(spark, data, store.path)
     sources, set_aside = _read_delivery(spark, delivered_files(spark, data, landing))
     write_metrics(store, "new_files_set_aside", set_aside, run_time)
@@ -107,7 +109,11 @@ def rebuild_warehouse(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Replace all five dimensions and three facts, and report each one's size and key range."""
+    """Replace all five dimensions and three facts, and report each one's size and key range.
+
+    The eight tables are published together and become SQL views. Facts are stored by month, so that
+    a date range is read without the rest.
+    """
     warehouse = Warehouse(Store(spark, output))
     warehouse.rebuild(Shop(spark, data, run_time).staged, run_time)
     return warehouse.key_ranges()
@@ -166,7 +172,10 @@ def dim_date(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Build the dimension of the dates seen in surviving events, orders and payments."""
+    """Build the dimension of the dates seen in surviving events, orders and payments.
+
+    It is not a full calendar. `date_key` is the integer yyyyMMdd, which the facts carry.
+    """
     dates = date_dimension(_surviving_times(Shop(spark, data, run_time)))
     return Warehouse(Store(spark, output)).replace("dim_date", dates)
 
@@ -178,7 +187,10 @@ def dim_time(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Build the dimension of the seconds of the day that the three facts use."""
+    """Build the dimension of the seconds of the day that the three facts use.
+
+    `time_key` is the integer HHmmss, so 00:05:09 is 509.
+    """
     seconds = time_dimension(_surviving_times(Shop(spark, data, run_time)))
     return Warehouse(Store(spark, output)).replace("dim_time", seconds)
 
@@ -204,7 +216,10 @@ def fact_events(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Build the event facts, and the two dimensions whose keys they carry."""
+    """Build the event facts, and the two dimensions whose keys they carry.
+
+    `product_key` is null for an event without a product.
+    """
     shop, warehouse = Shop(spark, data, run_time), Warehouse(Store(spark, output))
     with warehouse.store.publishing_together():
         dimension_keys = warehouse.load_dimensions(shop.staged, run_time)
@@ -218,7 +233,10 @@ def fact_payments(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Build the payment facts for the surviving orders."""
+    """Build the payment facts for the surviving orders.
+
+    A payment keeps its natural `order_id`, and an order may have several.
+    """
     payments = Shop(spark, data, run_time).staged("payments")
     return Warehouse(Store(spark, output)).load_payments(payments)
 
@@ -321,7 +339,7 @@ def _prepare_update(
     def validate_delivery() -> DataFrame:
         records, _ = FEEDS[source].load(delivered_files(store.spark, data, landing))
         verdicts = validate(records, shop_rules(run_time)[source]).staged()
-        quarantine_for(store, verdicts, prefix="new_").replace(verdicts)
+        delivery_quarantine(store, source, records).accumulate(verdicts)
         return dimension_rows(verdicts.accepted(), run_time)
 
     _, incoming = run_together(store.spark, ensure_dimension, validate_delivery)

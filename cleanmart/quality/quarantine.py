@@ -13,6 +13,7 @@ from cleanmart.quality.integrity import ORPHANED_BY
 from cleanmart.quality.rules import TableRules
 from cleanmart.quality.validation import FAILED_CHECKS, Verdicts, has_failed, validate_each
 from cleanmart.runtime.files import exists
+from cleanmart.runtime.scratch import stage
 from cleanmart.sources.store import Table
 
 ORPHAN_REASON = "fk_violation_reason"
@@ -40,12 +41,29 @@ class Quarantine:
 
     def replace(self, verdicts: Verdicts) -> None:
         """Store the rejects and the orphans of `verdicts` in place of the earlier contents."""
-        orphans = [_orphans_with_reason(verdicts)] if verdicts.foreign_keys else []
-        self.write(verdicts.rejected(), *orphans)
+        self.write(verdicts.rejected(), *_orphans_with_reason(verdicts))
 
     def add_orphans(self, verdicts: Verdicts) -> None:
         """Keep the stored rejects and add the orphans of `verdicts`."""
-        self.write(self.read(), _orphans_with_reason(verdicts))
+        self.write(self.read(), *_orphans_with_reason(verdicts))
+
+    def with_waiting_orphans(self, delivered: DataFrame, rules: TableRules) -> DataFrame:
+        """A new delivery together with the stored orphans, whose parents may have come by now.
+
+        An orphan whose key is delivered again gives way to the new row.
+        """
+        if not self.table.exists():
+            return delivered
+        key = rules.read_key(delivered).alias("_key")
+        orphans = self.read().where(F.isnotnull(ORPHAN_REASON)).select(*delivered.columns, key)
+        waiting = orphans.join(delivered.select(key).distinct(), "_key", "anti").drop("_key")
+        return delivered.unionByName(stage(waiting))
+
+    def accumulate(self, verdicts: Verdicts) -> None:
+        """Add the rejects of `verdicts` that are not stored yet, and keep only its orphans."""
+        stored_rejects = self.read().where(F.isnull(ORPHAN_REASON)).drop(ORPHAN_REASON)
+        rejects = stored_rejects.unionByName(verdicts.rejected()).distinct()
+        self.write(rejects, *_orphans_with_reason(verdicts))
 
     def write(self, *parts: DataFrame) -> None:
         """Replace the contents by these rows. A reason column that a part lacks stays empty."""
@@ -77,8 +95,11 @@ class Quarantine:
         return released
 
 
-def _orphans_with_reason(verdicts: Verdicts) -> DataFrame:
+def _orphans_with_reason(verdicts: Verdicts) -> list[DataFrame]:
+    """The orphans as delivered; no frame at all if no foreign key was checked."""
+    if not verdicts.foreign_keys:
+        return []
     parents = {key.column: key.parent_name for key in verdicts.foreign_keys}
     parent = map_aliases(F.col(ORPHANED_BY), parents)
     reason = F.format_string(ORPHAN_REASON_FORMAT, ORPHANED_BY, parent, "n_records")
-    return verdicts.orphans().select(*verdicts.delivered_columns(), reason.alias(ORPHAN_REASON))
+    return [verdicts.orphans().select(*verdicts.delivered_columns(), reason.alias(ORPHAN_REASON))]

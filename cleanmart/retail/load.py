@@ -1,6 +1,6 @@
-"""The stored side of cleaning: raw tables, quarantines and the quality log."""
+"""The full load: raw tables, quarantines, the quality log and the star schema."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import time_literal
 from cleanmart.operators.frames import small_frame, union_all
-from cleanmart.operators.merging import absent_rows
 from cleanmart.quality import Quarantine, Verdicts
 from cleanmart.retail.rules import SOURCES
 from cleanmart.retail.shop import Parents, Shop, admit_children
 from cleanmart.retail.warehouse import DIMENSION_OF, SCHEMAS, Warehouse
-from cleanmart.runtime.parallel import Submit, in_background, map_together, run_together
+from cleanmart.runtime.parallel import Submit, in_background, map_together
 from cleanmart.sources.store import Store
 
 RAW_TABLES = [f"raw_{source}" for source in SOURCES]
@@ -28,9 +27,9 @@ QUALITY_LOG = {
 }
 
 
-def quarantine_for(store: Store, verdicts: Verdicts, prefix: str = "") -> Quarantine:
-    """The table `<prefix><source>_quarantine` for the source that `verdicts` judge."""
-    table = store.table(f"{prefix}{verdicts.rules.source}_quarantine")
+def quarantine_for(store: Store, verdicts: Verdicts) -> Quarantine:
+    """The table `<source>_quarantine` for the source that `verdicts` judge."""
+    table = store.table(f"{verdicts.rules.source}_quarantine")
     return Quarantine(table, verdicts.rows.select(*verdicts.delivered_columns()).schema)
 
 
@@ -40,6 +39,16 @@ def write_metrics(store: Store, name: str, metrics: DataFrame, run_time: datetim
     return store.table(name).replace(stamped).drop("run_time")
 
 
+def count_rows(store: Store, names: Sequence[str]) -> DataFrame:
+    """`(table_name, row_count)` of stored tables as they are now, even if they change later."""
+    ones = (
+        store.table(name).read().select(F.lit(name).alias("table_name"), F.lit(1).alias("n"))
+        for name in names
+    )
+    zeros = small_frame(store.spark, "table_name string, n int", ((name, 0) for name in names))
+    return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("n").alias("row_count"))
+
+
 class RetailLoad:
     """One run of the full load. Each source is validated once, and every output derives from that.
 
@@ -64,7 +73,7 @@ class RetailLoad:
             for name in QUALITY_LOG:
                 submit(partial(self._write_quality_log, name))
             warehouse.load_facts(surviving)
-        return _count_rows(_snapshot(self.store, [*RAW_TABLES, *QUARANTINES, *SCHEMAS]))
+        return count_rows(self.store, [*RAW_TABLES, *QUARANTINES, *SCHEMAS])
 
     def cascade(self) -> None:
         """Write the raw tables and quarantines, parents first, without building the warehouse."""
@@ -96,73 +105,3 @@ class RetailLoad:
     def _write_quality_log(self, name: str) -> None:
         metrics = union_all(map(QUALITY_LOG[name], self.verdicts.values()))
         write_metrics(self.store, name, metrics, self.shop.run_time)
-
-
-class IncrementalLoad:
-    """Add a further delivery to the tables of a full load. Stored rows and keys never change.
-
-    Of the stored tables only ids and keys are read, and no stored file is rewritten apart from the
-    two small calendar dimensions. Each table takes only the ids that it lacks, so after a stop
-    the same delivery can be loaded again.
-    """
-
-    TABLES = (*RAW_TABLES, *SCHEMAS)
-
-    def __init__(self, delivery: Shop, store: Store):
-        self.delivery = delivery
-        self.store = store
-
-    @classmethod
-    def can_extend(cls, store: Store) -> bool:
-        return all(store.table(name).exists() for name in cls.TABLES)
-
-    def run(self) -> DataFrame:
-        """Load the delivery, and give each table's `row_count` afterwards and its `n_added`."""
-        spark, warehouse = self.store.spark, Warehouse(self.store)
-        before = _count_rows(_snapshot(self.store, self.TABLES)).toDF("table_name", "n_before")
-        with self.store.publishing_together():
-            keys = warehouse.load_dimensions(self._admit, self.delivery.run_time, extend=True)
-            admit_with_keys = partial(self._admit, parents=keys)
-            orders, events = map_together(spark, admit_with_keys, ["orders", "events"])
-            all_orders = self.store.table("raw_orders").read().select("order_id")
-            payments = self._admit("payments", {"orders": all_orders})
-            warehouse.extend_facts({"orders": orders, "events": events, "payments": payments})
-
-        after = _count_rows(_snapshot(self.store, self.TABLES))
-        n_added = (F.col("row_count") - F.col("n_before")).alias("n_added")
-        return after.join(before, "table_name").select("table_name", "row_count", n_added)
-
-    def _admit(self, source: str, parents: Parents) -> DataFrame:
-        """Judge a source, extend its raw table and return its surviving rows, new or not."""
-        mentioned = {name: self._mentioned(source, name, rows) for name, rows in parents.items()}
-        verdicts = self.delivery.final_verdicts(source, mentioned).staged()
-        raw = self.store.table(f"raw_{source}")
-        offered = verdicts.accepted().select(*verdicts.rules.names)
-        new_rows = absent_rows(raw.read(), offered, verdicts.rules.key)
-        with_stored_columns = union_all([raw.read().limit(0), new_rows])
-        run_together(
-            self.store.spark,
-            lambda: raw.append(with_stored_columns),
-            lambda: quarantine_for(self.store, verdicts, prefix="new_").replace(verdicts),
-        )
-        return verdicts.accepted()
-
-    def _mentioned(self, source: str, parent: str, stored: DataFrame) -> DataFrame:
-        """Only the parents that the delivery names, so that a small one shuffles no large table."""
-        key = self.delivery.rules[parent].key
-        return stored.join(self.delivery.delivered(source).select(key).distinct(), key, "semi")
-
-
-def _snapshot(store: Store, names: Iterable[str]) -> dict[str, DataFrame]:
-    """The tables as they are now. Later loads don't change these frames."""
-    return {name: store.table(name).read() for name in names}
-
-
-def _count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """`(table_name, row_count)` of all tables, empty ones too, in a single aggregation."""
-    ones = [
-        rows.select(F.lit(name).alias("table_name"), F.lit(1).alias("n"))
-        for name, rows in tables.items()
-    ]
-    zeros = small_frame(ones[0].sparkSession, ones[0].schema, ((name, 0) for name in tables))
-    return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("n").alias("row_count"))

@@ -12,26 +12,30 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# A value in quotes. Groups repeat possessively, which needs no stack however long the value is,
+# and character classes greedily, which Java runs five times as fast.
+QUOTED = '"(?:[^"]+|"")*+"'
+
 
 def delimited_rows(content: Column, names: Sequence[str], separator: str = ",") -> Column:
-    """The non-empty lines of a file as arrays of fields, header first; null if it isn't UTF-8.
+    """The records of a file as arrays of fields, header first; null if it isn't UTF-8.
 
-    Fields in double quotes may hold separators, line breaks and doubled quotes. All columns are
-    returned, whichever `names` the feed wants.
+    Fields in double quotes may hold separators, line breaks and doubled quotes. Empty lines are
+    skipped. All columns are returned, whichever `names` the feed wants.
     """
     between = re.escape(separator)
-    field = rf'(?:"(?:[^"]++|"")*+")?(?:[^{between}\r\n]++|\r(?!\n|\z))*+'
+    # A quote opens a quoted value only at the start of a field, and a lone CR ends no line.
+    record = rf'(?:[^"\r\n]+|(?<![^{between}\n]){QUOTED}|"|\r(?!\n|\z))++'
+    field_after_separator = f"{between}((?:{QUOTED})?[^{between}]*)"
 
     def unquote(value: Column) -> Column:
         inside = F.replace(F.substring(value, 2, F.length(value) - 2), F.lit('""'), F.lit('"'))
         return F.when(value.like('"%"'), inside).otherwise(value)
 
     def split(line: Column) -> Column:
-        each_after_a_separator = F.concat(F.lit(separator), line)
-        fields = F.regexp_extract_all(each_after_a_separator, F.lit(f"{between}({field})"))
-        plain = F.split(line, between)
-        return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(plain)
+        padded = F.concat(F.lit(separator), line)
+        fields = F.transform(F.regexp_extract_all(padded, F.lit(field_after_separator)), unquote)
+        return F.when(line.contains('"'), fields).otherwise(F.split(line, between))
 
     text = F.ltrim(F.try_validate_utf8(content.cast("string")), F.lit(BYTE_ORDER_MARK))
-    lines = F.regexp_extract_all(text, F.lit(f"{field}(?:{between}{field})*+"), 0)
-    return F.transform(F.array_remove(lines, ""), split)
+    return F.transform(F.regexp_extract_all(text, F.lit(record), 0), split)

@@ -11,10 +11,14 @@ from cleanmart.runtime.parallel import map_together
 Inputs = str | Mapping[str, DataFrame]
 
 
+def input_path(data: Inputs, name: str) -> str | None:
+    """Where a table is stored; None if it is given as a DataFrame."""
+    return None if isinstance(data, Mapping) else f"{data}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
-    if isinstance(data, Mapping):
-        return data[name]
-    return spark.read.parquet(f"{data}/{name}.parquet")
+    path = input_path(data, name)
+    return spark.read.parquet(path) if path else data[name]
 
 
 def read_inputs(spark: SparkSession, data: Inputs, *names: str) -> list[DataFrame]:

@@ -22,6 +22,9 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 # A file of delimited text beyond this size is not left to one task.
 LARGE_FILE_BYTES = 32 << 20
 
+# By default a stream ignores a file whose modification time is a week behind the newest one's.
+ANY_FILE_AGE = "36500d"
+
 # The feed of files that lie directly in the landing folder.
 NO_FEED = ""
 
@@ -84,9 +87,8 @@ class LandingFolder:
         """A stream of the feed's files as they land. The feed's folder is made if it is missing."""
         make_folder(self.spark, self._folder(feed))
         reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        # By default a file is ignored if its modification time is a week behind the newest one's.
-        return self._name(reader.option("maxFileAge", "36500d").load(self._folder(feed)), feed)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        return self._name(reader.load(self._folder(feed), recursiveFileLookup=True), feed)
 
     def _scan(self, feed: str, file_format: str, **options) -> DataFrame:
         reader = self.spark.read.options(recursiveFileLookup=feed != NO_FEED, **options)

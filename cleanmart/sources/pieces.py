@@ -6,9 +6,10 @@ an odd number of them is a toggle: it begins or ends a record of several lines.
 the toggles, first over the blocks and then within each, tells which lines belong together.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cleanmart.operators.frames import union_all
 from cleanmart.runtime.scratch import stage
 
 RECORDS_PER_PIECE = 10_000
@@ -25,47 +26,64 @@ def cut_into_pieces(text: DataFrame) -> DataFrame:
     lines = stage(_numbered_lines(text))
     blocks = stage(_describe_blocks(lines))
 
-    toggle, place = F.col("toggle"), F.struct("block", "number")
+    toggle, is_header = F.col("toggle"), F.col("number").eqNullSafe(F.col("header.number"))
     in_block = Window.partitionBy(*_BLOCK).orderBy("number")
-    toggles_before = F.col("earlier_toggles") + F.sum(toggle).over(in_block) - toggle
-    counted = lines.join(blocks.where("sound"), _BLOCK).select(
-        *_BLOCK,
-        "number",
-        F.col("header.line").alias("header"),
-        F.when(place != F.col("header.place"), F.col("line")).alias("line"),
-        F.floor(toggles_before / 2).alias("long_record"),
-        (toggles_before % 2 + toggle > 0).alias("in_long_record"),
+    toggles_before = F.col("earlier_toggles") + F.col("toggles_so_far") - toggle
+    counted = (
+        lines.withColumn("toggles_so_far", F.sum(toggle).over(in_block))
+        .join(blocks.where("sound"), _BLOCK)
+        .select(
+            *_BLOCK,
+            "number",
+            F.col("header.line").alias("header"),
+            F.when(~is_header, F.col("line")).alias("line"),
+            F.floor(toggles_before / 2).alias("long_record"),
+            (toggles_before % 2 + toggle > 0).alias("in_long_record"),
+        )
     )
 
     # Records of one line stay with their block, and only the others are shuffled again.
-    short, long = counted.where(~F.col("in_long_record")), counted.where("in_long_record")
-    pieces = _join_lines(short, F.col("block"), F.floor(F.col("number") / RECORDS_PER_PIECE))
-    rejoined = _join_lines(long, F.col("long_record"))
+    bunches = (
+        counted.where(~F.col("in_long_record"))
+        .groupBy(*_BLOCK, "header", F.floor(F.col("number") / RECORDS_PER_PIECE))
+        .agg(F.collect_list("line").alias("lines"))
+    )
+    long_records = (
+        counted.where("in_long_record")
+        .groupBy("path", "header", "long_record")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "number", "line"))).line.alias("lines"))
+    )
+    content = F.concat_ws("\n", "header", "lines").cast("binary").alias("content")
     broken = blocks.where(~F.col("sound")).select("path").distinct()
-    return pieces.unionByName(rejoined).unionByName(broken, allowMissingColumns=True)
+    pieces = (part.select("path", content) for part in (bunches, long_records))
+    plain_path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    return union_all([*pieces, broken]).withColumn("path", plain_path)
 
 
 def _numbered_lines(text: DataFrame) -> DataFrame:
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return text.select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("number"),
         F.col("value").alias("line"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("toggle"),
+        F.is_valid_utf8("value").alias("is_text"),
+        (n_quotes % 2).alias("toggle"),
     )
 
 
 def _describe_blocks(lines: DataFrame) -> DataFrame:
     """Each block's `earlier_toggles`, with its file's `header` and whether the file is `sound`."""
-    line = F.struct(F.struct("block", "number").alias("place"), "line", "toggle")
     blocks = lines.groupBy(*_BLOCK).agg(
-        F.sum("toggle").alias("toggles"),
-        F.bool_and(F.is_valid_utf8("line")).alias("is_text"),
-        F.min(F.when(~F.col("line").isin("", "\r"), line)).alias("first_line"),
+        F.sum("toggle").alias("toggles"), F.bool_and("is_text").alias("is_text")
+    )
+    headers = (
+        lines.where((F.col("block") == 0) & ~F.col("line").isin("", "\r"))
+        .groupBy("path")
+        .agg(F.min(F.struct("number", "line", "toggle")).alias("header"))
     )
     in_file = Window.partitionBy("path")
     earlier = F.sum("toggles").over(in_file.orderBy("block")) - F.col("toggles")
-    header = F.min("first_line").over(in_file)
 
     # No real field outlasts a block. Refusing one also keeps every record small enough for a task.
     runaway = (F.col("earlier_toggles") % 2 == 1) & (F.col("toggles") == 0)
@@ -74,12 +92,5 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
         & (F.sum("toggles").over(in_file) % 2 == 0)
         & ~F.col("header.toggle").eqNullSafe(1)
     )
-    described = blocks.withColumns({"earlier_toggles": earlier, "header": header})
+    described = blocks.join(headers, "path", "left").withColumn("earlier_toggles", earlier)
     return described.select(*_BLOCK, "earlier_toggles", "header", sound.alias("sound"))
-
-
-def _join_lines(lines: DataFrame, *piece: Column) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("block", "number", "line")))
-    content = F.concat_ws("\n", "header", in_order["line"]).cast("binary")
-    pieces = lines.groupBy("path", "header", *piece).agg(content.alias("content"))
-    return pieces.select("path", "content")

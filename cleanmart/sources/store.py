@@ -21,7 +21,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cleanmart.operators.frames import empty_frame
+from cleanmart.operators.frames import empty_frame, has_columns
 from cleanmart.runtime import files
 from cleanmart.runtime.scratch import scratch_folder
 
@@ -122,8 +122,7 @@ class Table:
         manifest = self._manifest()
         if manifest:
             stored = StructType.fromJson(manifest.schema)
-            columns = {(field.name, field.dataType.simpleString()) for field in stored}
-            if manifest.file_format != "parquet" or not columns <= set(rows.dtypes):
+            if manifest.file_format != "parquet" or not has_columns(rows, stored):
                 raise ValueError(f"Can't append {rows.dtypes} to {self.path}: {manifest}")
             rows = rows.select(*dict.fromkeys([*stored.names, *rows.columns]))
         kept = manifest.folders if manifest else []

@@ -1,7 +1,7 @@
 """Feed stored history to a streaming load in batches.
 
-The history is copied once into the load's store, so that a backfill that stops finds the same
-files when it resumes.
+A table of many files is streamed where it lies. Spark can't make several batches of one file or of
+a DataFrame, so those are first copied, once, into slices that a resumed backfill finds again.
 """
 
 import math
@@ -9,45 +9,54 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.operators.frames import conform
+from cleanmart.operators.frames import conform, has_columns
+from cleanmart.runtime.parallel import map_together
 from cleanmart.runtime.session import task_slots
+from cleanmart.sources.inputs import Inputs, input_path, read_input
 from cleanmart.sources.landing import LandingFolder
 from cleanmart.sources.store import Table
 from cleanmart.streaming.base import StreamingLoad
 
+# A backfill takes this many batches, or more if each would have too many files.
 BACKFILL_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 MIN_ROWS_PER_FILE = 20_000
 
 
-def backfill(
-    load: StreamingLoad, *tables: DataFrame, n_batches: int = BACKFILL_BATCHES
-) -> DataFrame:
-    """Stream all rows of `tables` through the load in about `n_batches`, and return its result."""
-    streams = []
-    for index, (rows, schema) in enumerate(zip(tables, load.input_schemas, strict=True)):
+def backfill(load: StreamingLoad, data: Inputs, *names: str) -> DataFrame:
+    """Stream all rows of the named input tables through the load, and return its result."""
+
+    def as_stream(index: int) -> DataFrame:
+        rows, schema = read_input(load.store.spark, data, names[index]), load.input_schemas[index]
+        folder, n_files = input_path(data, names[index]), len(rows.inputFiles())
         copy = load.store.table(f"{load.name}_backfill_{index}")
-        if not copy.exists():
-            _copy_in_slices(conform(rows, schema), copy, n_batches)
-        files_per_batch = _share(len(copy.read().inputFiles()), n_batches)
-        streams.append(load.watch(copy.folders()[0], files_per_batch, index))
-    return load.catch_up(*streams)
+        streams_in_place = folder and n_files >= BACKFILL_BATCHES and has_columns(rows, schema)
+        if not (streams_in_place or copy.exists()):
+            _copy_in_slices(conform(rows, schema), copy)
+        if copy.exists():
+            folder, n_files = copy.folders()[0], len(copy.read().inputFiles())
+        return load.watch(folder, _files_per_batch(n_files), index)
+
+    return load.catch_up(*map_together(load.store.spark, as_stream, range(len(names))))
 
 
-def backfill_files(
-    load: StreamingLoad, archive: DataFrame, feed: str, n_batches: int = BACKFILL_BATCHES
-) -> DataFrame:
+def backfill_files(load: StreamingLoad, archive: DataFrame, feed: str) -> DataFrame:
     """Like `backfill`, for a feed's files among archived `(file_path, feed, content)` rows."""
     files = archive.where(F.col("feed") == feed)
     landing = LandingFolder.restore(files, f"{load.store.path}/{load.name}_backfill")
-    return load.catch_up(landing.watch(feed, _share(files.count(), n_batches)))
+    return load.catch_up(landing.watch(feed, _files_per_batch(files.count())))
 
 
-def _copy_in_slices(rows: DataFrame, copy: Table, n_batches: int) -> None:
+def _copy_in_slices(rows: DataFrame, copy: Table) -> None:
     """Write enough files for each batch to keep the cluster busy, without a shuffle."""
-    rows_per_batch = _share(rows.count(), n_batches)
+    rows_per_batch = _share(rows.count(), BACKFILL_BATCHES)
     files_per_batch = min(task_slots(rows.sparkSession), _share(rows_per_batch, MIN_ROWS_PER_FILE))
     copy.replace(rows, rows_per_file=_share(rows_per_batch, files_per_batch))
 
 
+def _files_per_batch(n_files: int) -> int:
+    return min(_share(n_files, BACKFILL_BATCHES), MAX_FILES_PER_BATCH)
+
+
 def _share(total: int, parts: int) -> int:
     return max(math.ceil(total / parts), 1)

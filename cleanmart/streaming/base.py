@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cleanmart.runtime.scratch import stage, temporary_stages
 from cleanmart.runtime.session import task_slots
+from cleanmart.sources.landing import ANY_FILE_AGE
 from cleanmart.sources.store import Store
 
 # For state with an entry per id, which must not have to fit in the executors' memory.
@@ -57,7 +58,8 @@ class StreamingLoad(ABC):
     def watch(self, folder: str, files_per_batch: int = 1_000, input_index: int = 0) -> DataFrame:
         """One of the load's input streams, from a folder in which Parquet files arrive."""
         reader = self.store.spark.readStream.schema(self.input_schemas[input_index])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        return reader.parquet(folder)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as `"1 minute"`, or, without one, until caught up."""

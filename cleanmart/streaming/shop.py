@@ -27,8 +27,10 @@ class CleanRows(StreamingLoad):
 
     Uniqueness looks across batches, so the query's state remembers a row of each key, and a batch
     is validated together with the remembered rows of its keys. One earlier row is enough: either
-    it was the key's only version, or the key has been withdrawn for good. A second version thus
-    withdraws the first from the clean table and sends both to the quarantine.
+    it was the key's only version, or the key has been withdrawn for good.
+
+    A row is appended to `accepted` when it first comes, and never rewritten. A second version
+    sends both to the quarantine, and `result` leaves out the keys that were withdrawn that way.
     """
 
     default_settings = STATE_ON_DISK
@@ -38,14 +40,12 @@ class CleanRows(StreamingLoad):
         self.name = f"live_clean_{rules.source}"
         self.input_schemas = (delivered_schema,)
         self.rules = rules
-        typed = ", ".join(f"{field.name} {field.data_type}" for field in rules.fields)
-        self.clean = RunningTable(
-            store.table(self.name), f"{typed}, withdrawn boolean", [rules.key], F.max
-        )
+        self.accepted = store.table(f"live_accepted_{rules.source}")
         self.quarantine = RunningTable(
             store.table(f"live_{rules.source}_quarantine"),
             f"{delivered_schema}, {FAILED_CHECKS} string",
             rules.names,
+            # A row's failures only grow, when its key turns out to be shared.
             lambda failed_checks: F.max_by(failed_checks, F.length(failed_checks)),
         )
 
@@ -53,28 +53,33 @@ class CleanRows(StreamingLoad):
         arriving = delivered.select(*self.rules.names)
         row, time = F.struct(*arriving.columns), F.col("_batch_time")
         # One of these two is from an earlier batch, even if the clock was set back.
-        remembered = F.array(F.min_by(row, time), F.max_by(row, time))
+        first_and_last = F.array(F.min_by(row, time), F.max_by(row, time))
         state = (
             arriving.withColumn("_batch_time", F.current_timestamp())
             .groupBy(self.rules.read_key(arriving))
-            .agg(F.when(F.min(time) < F.max(time), remembered).alias("seen_before"))
+            .agg(F.when(F.min(time) < F.max(time), first_and_last).alias("seen_before"))
         )
-        return arriving.unionByName(state.select(F.inline("seen_before")))
+        remembered = state.select(F.inline("seen_before"), F.lit(True).alias("_remembered"))
+        return union_all([arriving, remembered])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        verdicts = validate(batch, self.rules).staged()
-        concerns_clean_table = F.isnull(FAILED_CHECKS) | has_failed(self.rules.key, "unique")
-        clean_changes = verdicts.rows.where(concerns_clean_table).select(
-            *self.rules.names, F.isnotnull(FAILED_CHECKS).alias("withdrawn")
-        )
+        verdicts = validate(batch.drop("_remembered"), self.rules).staged()
+        first_seen = self._without_keys_of(verdicts.accepted(), batch.where("_remembered"))
         run_together(
             self.store.spark,
             lambda: self.quarantine.add(verdicts.rejected(), batch_id),
-            lambda: self.clean.add(clean_changes, batch_id),
+            lambda: append_once(self.accepted, first_seen, batch_id),
         )
 
     def result(self) -> DataFrame:
-        return self.clean.read().where(~F.col("withdrawn")).drop("withdrawn")
+        """The clean table: the accepted rows whose key has had no other version since."""
+        schema = ", ".join(f"{field.name} {field.data_type}" for field in self.rules.fields)
+        withdrawn = self.quarantine.stored_changes().where(has_failed(self.rules.key, "unique"))
+        return self._without_keys_of(self.accepted.read_or_empty(schema), withdrawn)
+
+    def _without_keys_of(self, clean: DataFrame, delivered: DataFrame) -> DataFrame:
+        keys = delivered.select(self.rules.read_key(delivered).alias(self.rules.key)).distinct()
+        return clean.join(keys, self.rules.key, "anti").select(*clean.columns)
 
 
 class FileIntake(StreamingLoad):
@@ -101,8 +106,11 @@ class FileIntake(StreamingLoad):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         verdicts = Verdicts(self.rules, batch, extra=["file_path"])
-        append_once(self.accepted, verdicts.accepted(), batch_id)
-        append_once(self.quarantine, verdicts.rejected(), batch_id)
+        run_together(
+            self.store.spark,
+            lambda: append_once(self.accepted, verdicts.accepted(), batch_id),
+            lambda: append_once(self.quarantine, verdicts.rejected(), batch_id),
+        )
 
     def result(self) -> DataFrame:
         """One row per file that had records: `n_records`, `n_passed` and `n_rejected`."""

@@ -71,8 +71,11 @@ class RunningTable:
             append_once(self.table, changes, batch_id, self._combined)
 
     def read(self) -> DataFrame:
-        stored = self.table.read_or_empty(self.schema)
-        return stored if self.small else self._combined(stored)
+        return self.stored_changes() if self.small else self._combined(self.stored_changes())
+
+    def stored_changes(self) -> DataFrame:
+        """The rows as stored, where a key may still come several times."""
+        return self.table.read_or_empty(self.schema)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.keys]

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import random
 from functools import partial
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -144,6 +145,26 @@ def test_records_and_status_of_awkward_files(spark, name):
     assert_same_rows(report, check_files(files, [feed]))
 
 
+@pytest.mark.parametrize("separator", [",", "^"])
+def test_random_text_survives_a_delimited_file(spark, separator):
+    draw, files, expected = random.Random(7), [], []
+    for path in map(str, range(300)):
+        names = ["".join(draw.choices('aя🎁 ,^""\\\r\n', k=draw.randrange(6))) for _ in range(8)]
+        text = io.StringIO()
+        writer = csv.writer(
+            text,
+            delimiter=separator,
+            lineterminator=draw.choice(["\n", "\r\n"]),
+            quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+        )
+        order = draw.choice([1, -1])
+        writer.writerows(row[::order] for row in [("id", "name"), *enumerate(names)])
+        files.append((path, "text", text.getvalue().encode()))
+        expected += [(path, number, name or None) for number, name in enumerate(names)]
+    feed = Feed("text", COLUMNS, partial(delimited_rows, separator=separator))
+    assert_same_rows(feed.read(frame(spark, FILE_SCHEMA, files)), expected)
+
+
 def test_lacking_columns_and_unknown_feeds_are_reported(spark):
     files = [("a", "text", b"x\n1"), ("b", "fax", b"?"), ("c", "fax", b"")]
     assert_same_rows(
@@ -161,7 +182,7 @@ def test_each_file_is_decoded_once_and_text_stays_in_the_jvm(spark, capsys):
     files = frame(spark, FILE_SCHEMA, rows).repartition(2)
     assert physical_plan(FEEDS["orders"].read(files), capsys).count("decode_files") == 1
     text_plan = physical_plan(FEEDS["customers"].read(files), capsys)
-    assert text_plan.count("array_remove") == 1 and "Python" not in text_plan
+    assert text_plan.count("ltrim(") == 1 and "Python" not in text_plan
 
 
 def test_a_landing_folder_shows_every_finished_file(spark, tmp_path):

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cleanmart.forecasting.baseline import straight_trend_forecast
-from cleanmart.forecasting.model import DAYS_PER_MONTH
+from cleanmart.forecasting.model import DAYS_PER_MONTH, Forecaster
+from cleanmart.forecasting.series import monthly_history
 from cleanmart.forecasting.solver import ModelSettings, fit_batch
 from cleanmart.plans import forecasts
 from cleanmart.plans.sql import sql_for
@@ -56,6 +57,14 @@ def test_a_bent_line_is_continued(spark):
         assert predicted == pytest.approx(truth[60:], abs=0.01 * max(truth))
 
 
+def test_a_lone_series_needs_no_key(spark):
+    truth = bent_line(40, -25, 72)
+    rows = usage(spark, {1: truth[:60]})["monthly_usage"].drop("series_id")
+    forecaster = Forecaster(keys=[])
+    forecast = forecaster.predict(forecaster.fit(monthly_history(rows, [], "target")))
+    assert [yhat for _, yhat in sorted(forecast.collect())] == pytest.approx(truth[60:], rel=0.01)
+
+
 def test_a_bend_is_reported_with_its_date_and_slopes(spark):
     # Slopes are per month of average length, so these lines are straight in days.
     starts = (np.datetime64("2018-01") + np.arange(60)).astype("datetime64[D]")

@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -27,10 +28,9 @@ DELIVERED_ORDERS = [
     (51, 11, 1, 2, 5, "EUR", "2026-02-02 10:00:00", "shipped"),
     (None, None, None, None, None, None, None, None),
 ]
+CUSTOMER_HEADER = "customer_id,full_name,email,phone,city,created_at\n"
 DELIVERY = {
-    "customers/a.csv": (
-        "customer_id,full_name,email,phone,city,created_at\n10,anna\n11,x\n20,Renamed\n5,Dina\n"
-    ),
+    "customers/a.csv": f"{CUSTOMER_HEADER}10,anna\n11,x\n20,Renamed\n5,Dina\n",
     "orders/a.json": json.dumps([dict(zip(FEEDS["orders"].columns, o)) for o in DELIVERED_ORDERS]),
     "payments/a.csv": (
         "payment_id^order_id^payment_method^amount^currency^payment_timestamp\n"
@@ -61,17 +61,21 @@ def loaded(full_load, output) -> str:
     return shutil.copytree(full_load, output)
 
 
-@pytest.fixture
-def landing(tmp_path) -> str:
-    for name, text in DELIVERY.items():
-        (tmp_path / "landing" / name).parent.mkdir(parents=True)
-        (tmp_path / "landing" / name).write_text(text)
-    return str(tmp_path / "landing")
+def deliver(folder: Path, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True)
+        (folder / name).write_text(text)
+    return str(folder)
+
+
+def added_rows(counts: list) -> dict[str, int]:
+    return {row.table_name: row.n_added for row in counts if row.n_added}
 
 
-def test_a_delivery_extends_every_table_once(spark, loaded, landing):
+def test_deliveries_extend_every_table_once_and_release_orphans(spark, loaded, tmp_path):
+    landing = deliver(tmp_path / "monday", DELIVERY)
     counts = warehousing.retail_etl_increment(spark, {}, loaded, landing=landing).collect()
-    assert {row.table_name: row.n_added for row in counts if row.n_added} == {
+    assert added_rows(counts) == {
         "raw_customers": 2, "raw_orders": 1, "raw_payments": 2, "dim_customer": 2,
         "dim_order_status": 1, "dim_date": 1, "dim_time": 1, "fact_orders": 1, "fact_payments": 2,
     }
@@ -99,6 +103,16 @@ def test_a_delivery_extends_every_table_once(spark, loaded, landing):
     assert first_column("new_payments_quarantine") == {3}
     assert first_column("new_files_set_aside") == {"cut_off.xml"}
 
+    landing = deliver(tmp_path / "tuesday", {"customers/b.csv": f"{CUSTOMER_HEADER}11,Xenia\n"})
+    counts = warehousing.retail_etl_increment(spark, {}, loaded, landing=landing).collect()
+    assert added_rows(counts) == {
+        "raw_customers": 1, "raw_orders": 1, "raw_payments": 1, "dim_customer": 1,
+        "dim_date": 2, "fact_orders": 1, "fact_payments": 1,
+    }
+    assert first_column("new_orders_quarantine") == {None}
+    assert first_column("new_payments_quarantine") == set()
+    assert store.table("new_customers_quarantine").read().count() == 1
+
 
 def test_readers_keep_the_earlier_load_if_the_next_one_stops(spark, loaded, monkeypatch):
     before = published_folders(spark, loaded)

@@ -15,7 +15,8 @@ from cleanmart.operators.profiling import (
 from cleanmart.operators.sketches import estimate_distinct, estimate_frequent_values
 from cleanmart.plans import profiling
 from cleanmart.plans.sql import EXPRESSIONS
-from tests.support import assert_same_rows, frame, query
+from cleanmart.runtime.scratch import stage
+from tests.support import assert_same_rows, frame, physical_plan, query
 
 
 def close_enough(estimate: int, exact: int) -> bool:
@@ -68,6 +69,7 @@ def test_gaps_take_the_mean_of_their_group(spark, any_scale):
 def test_empty_text_is_a_distinct_value_but_null_is_not(spark):
     rows = frame(spark, "a string, b int", [("", None), ("x", None), (None, None)])
     assert_same_rows(estimate_distinct(rows), [("a", 2, 2), ("b", 0, 0)])
+    assert_same_rows(estimate_distinct(rows.limit(0)), [("a", 0, 0), ("b", 0, 0)])
 
 
 def test_frequent_values_survive_a_flood_of_rare_ones(spark):
@@ -78,6 +80,13 @@ def test_frequent_values_survive_a_flood_of_rare_ones(spark):
     assert approx_rows == pytest.approx(2_000, abs=0.005 * n_filled)
 
 
+def test_frequent_values_read_only_their_columns_and_never_list_null(spark, capsys):
+    rows = stage(frame(spark, "a int, b int, unread int", [(None, 7, 0)] * 5 + [(None, None, 0)]))
+    found = estimate_frequent_values(rows, ["a", "b"], 0.1)
+    assert "unread" not in physical_plan(found, capsys)
+    assert_same_rows(found, [("b", 7, 5, 5)])
+
+
 def test_distinct_estimates_of_the_largest_tables(spark, sample_data):
     estimates = profiling.profile_distinct_approx(spark, sample_data).collect()
     assert len(estimates) == 22

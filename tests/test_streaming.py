@@ -148,6 +148,21 @@ def test_a_stopped_backfill_resumes_without_counting_twice(spark, tiny_data, out
     assert_same_rows(resumed, query(tiny_data, sql_for("genre_region_listens")))
 
 
+def test_a_table_of_many_files_is_streamed_in_place_as_it_grows(spark, tmp_path, output):
+    schema = "song_id bigint, listen_time timestamp_ntz, region string"
+    log = Inbox(spark, tmp_path / "listening_logs.parquet", schema)
+    for month in (1, 2, 1):
+        log.deliver((1, datetime(2026, month, 9), None))
+
+    def backfill():
+        return streams.stream_monthly_listens(spark, str(tmp_path), output)
+
+    assert_same_rows(backfill(), [("2026-01", 2), ("2026-02", 1)])
+    log.deliver((1, datetime(2026, 2, 1), None))
+    assert_same_rows(backfill(), [("2026-01", 2), ("2026-02", 2)])
+    assert [table.name for table in Store(spark, output).tables()] == ["monthly_listens"]
+
+
 def test_landing_files_are_loaded_once(spark, tmp_path, output):
     def restart():
         return streams.stream_payment_files(spark, {}, output, landing=str(tmp_path / "landing"))
