@@ -39,6 +39,14 @@ OPTION_TYPES = {
     datetime: datetime.fromisoformat,
 }
 
+# What the parameters that many jobs share mean. A job's description explains its others.
+OPTION_HELP = {
+    "output": "folder for the tables that the job stores; without it they are not kept",
+    "landing": "folder of delivered files, with a sub-folder per feed",
+    "run_time": "the time that the run takes for now (default: %(default)s)",
+    "limit": "how many places to report (default: %(default)s)",
+}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules that return a DataFrame."""
@@ -67,6 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.set_defaults(job=job)
         command.add_argument("--data", default=".", help="folder of the input tables")
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
@@ -79,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
                     f"--{option.name.replace('_', '-')}",
                     type=OPTION_TYPES[option.annotation],
                     default=option.default,
-                    help="default: %(default)s",
+                    help=OPTION_HELP.get(option.name, "default: %(default)s"),
                 )
     return parser
 

@@ -21,8 +21,8 @@ from cleanmart.runtime.scratch import stage
 
 log = logging.getLogger(__name__)
 
-# Contraction stops at this many links, about 16 MB, which one task finishes faster than a pass.
-REMAINDER_LINKS = 1_000_000
+# Contraction stops at this many links, about 4 MB, which one task finishes faster than a pass.
+REMAINDER_LINKS = 250_000
 MAX_PASSES = 100
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cleanmart.operators.frames import small_frame
-from cleanmart.runtime.files import total_bytes
+from cleanmart.runtime.files import count_input_files, input_files, total_bytes
 from cleanmart.runtime.session import task_slots
 
 log = logging.getLogger(__name__)
@@ -115,7 +115,6 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: Hot
 
 
 def _is_small(rows: DataFrame) -> bool:
-    files = rows.inputFiles()
-    if not 0 < len(files) <= SMALL_INPUT_FILES:
+    if not 0 < count_input_files(rows) <= SMALL_INPUT_FILES:
         return False
-    return total_bytes(rows.sparkSession, files) <= SMALL_INPUT_BYTES
+    return total_bytes(rows.sparkSession, input_files(rows)) <= SMALL_INPUT_BYTES

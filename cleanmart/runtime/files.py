@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -37,8 +37,20 @@ def list_names(spark: SparkSession, folder: str, only_folders: bool = False) ->
     return sorted(entry.getPath().getName() for entry in wanted)
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """How many files `rows` reads. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """Like `DataFrame.inputFiles`, which fetches each name by a call of its own to the JVM."""
+    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    listing = strings.join("\n", rows._jdf.inputFiles())
+    return listing.split("\n") if listing else []
+
+
 def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
-    """The combined size of files named as `DataFrame.inputFiles` names them."""
+    """The combined size of files named as `input_files` names them."""
     as_path, as_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
     conf = spark._jsc.hadoopConfiguration()
     locations = (as_path(as_uri(uri)) for uri in uris)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.operators.frames import empty_frame, small_frame, union_all
-from cleanmart.runtime.files import exists, list_names, make_folder, qualified
+from cleanmart.runtime.files import exists, input_files, list_names, make_folder, qualified
 from cleanmart.runtime.scratch import scratch_folder
 from cleanmart.sources.pieces import cut_into_pieces
 
@@ -105,7 +105,7 @@ class LandingFolder:
     def _with_empty_files(self, feed: str) -> DataFrame:
         """Spark lists files without bytes but never scans them, so they come from its listing."""
         whole = self._scan(feed, "binaryFile")
-        paths = ((_plain_path(uri),) for uri in whole.inputFiles())
+        paths = ((_plain_path(uri),) for uri in input_files(whole))
         scanned = whole.select(_without_scheme("path").alias("path"))
         empty = small_frame(self.spark, "path string", paths).join(scanned, "path", "anti")
         filled = self._with_large_files_cut(whole, feed)

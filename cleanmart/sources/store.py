@@ -195,6 +195,8 @@ class Store:
         self.path = str(path).rstrip("/") if path else scratch_folder(spark, "output").path
         self._tables: dict[str, Table] = {}
         self._held_back: list[Callable[[], None]] | None = None
+        if not path:
+            log.info("No output folder was given, so tables are removed when the application ends")
 
     def table(self, name: str) -> Table:
         return self._tables.setdefault(name, Table(self, name))

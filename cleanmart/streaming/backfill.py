@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.operators.frames import conform, has_columns
+from cleanmart.runtime.files import count_input_files
 from cleanmart.runtime.parallel import map_together
 from cleanmart.runtime.session import task_slots
 from cleanmart.sources.inputs import Inputs, input_path, read_input
@@ -17,7 +18,7 @@ from cleanmart.sources.landing import LandingFolder
 from cleanmart.sources.store import Table
 from cleanmart.streaming.base import StreamingLoad
 
-# A backfill takes this many batches, or more if each would have too many files.
+# A backfill takes about this many batches, or more if each would have too many files.
 BACKFILL_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 MIN_ROWS_PER_FILE = 20_000
@@ -28,13 +29,13 @@ def backfill(load: StreamingLoad, data: Inputs, *names: str) -> DataFrame:
 
     def as_stream(index: int) -> DataFrame:
         rows, schema = read_input(load.store.spark, data, names[index]), load.input_schemas[index]
-        folder, n_files = input_path(data, names[index]), len(rows.inputFiles())
+        folder, n_files = input_path(data, names[index]), count_input_files(rows)
         copy = load.store.table(f"{load.name}_backfill_{index}")
         streams_in_place = folder and n_files >= BACKFILL_BATCHES and has_columns(rows, schema)
         if not (streams_in_place or copy.exists()):
             _copy_in_slices(conform(rows, schema), copy)
         if copy.exists():
-            folder, n_files = copy.folders()[0], len(copy.read().inputFiles())
+            folder, n_files = copy.folders()[0], count_input_files(copy.read())
         return load.watch(folder, _files_per_batch(n_files), index)
 
     return load.catch_up(*map_together(load.store.spark, as_stream, range(len(names))))
@@ -55,7 +56,7 @@ def _copy_in_slices(rows: DataFrame, copy: Table) -> None:
 
 
 def _files_per_batch(n_files: int) -> int:
-    return min(_share(n_files, BACKFILL_BATCHES), MAX_FILES_PER_BATCH)
+    return min(max(round(n_files / BACKFILL_BATCHES), 1), MAX_FILES_PER_BATCH)
 
 
 def _share(total: int, parts: int) -> int:

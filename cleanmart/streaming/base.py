@@ -12,6 +12,11 @@ from cleanmart.runtime.session import task_slots
 from cleanmart.sources.landing import ANY_FILE_AGE
 from cleanmart.sources.store import Store
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
+# For state with an entry per day or month. Every partition costs a file in every batch.
+FEW_PARTITIONS = 4
+
 # For state with an entry per id, which must not have to fit in the executors' memory.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,6 +41,10 @@ class StreamingLoad(ABC):
     # Spark settings that apply unless the session makes its own choice.
     default_settings: Mapping[str, str] = {}
 
+    # State keeps its partitions for good, and adaptive execution can't resize them. By default
+    # their number is the session's if it names one, or else that of the task slots.
+    state_partitions: int | None = None
+
     # Staging a batch commits the query's state even when a repeated batch writes nothing, and lets
     # `apply` read it several times. A stateless load that reads each batch once can do without.
     stages_batches = True
@@ -72,26 +81,33 @@ class StreamingLoad(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes(*streams).writeStream.outputMode("update").trigger(**trigger)
         checkpoint = f"{self.store.path}/_checkpoints/{self.name}"
-        # State keeps its partitions for good, and adaptive execution can't resize them.
-        partitions = {"spark.sql.shuffle.partitions": str(task_slots(spark))}
-        with _default_settings(spark, {**partitions, **self.default_settings}):
+        partitions = self.state_partitions or spark.conf.get(PARTITIONS, None) or task_slots(spark)
+        with _settings(spark, {**self._open_settings(), PARTITIONS: str(partitions)}):
             return writer.foreachBatch(store_batch).start(checkpointLocation=checkpoint)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, then return the result."""
-        with _default_settings(self.store.spark, self.default_settings):
+        with _settings(self.store.spark, self._open_settings()):
             self.start(*streams).awaitTermination()
         return self.result()
 
+    def _open_settings(self) -> dict[str, str]:
+        """Those of the `default_settings` on which the session has made no choice."""
+        conf, defaults = self.store.spark.conf, self.default_settings
+        return {key: value for key, value in defaults.items() if conf.get(key, None) is None}
+
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the `with` block, those of the settings that the session leaves open."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, settings[key])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the `with` block. A stream that starts in it keeps its own copy."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cleanmart.music.plays import listens_per_genre, listens_per_month
 from cleanmart.sources.store import Store
-from cleanmart.streaming.base import StreamingLoad
+from cleanmart.streaming.base import FEW_PARTITIONS, StreamingLoad
 from cleanmart.streaming.sinks import RunningTable
 
 
@@ -14,6 +14,7 @@ class MonthlyListens(StreamingLoad):
 
     name = "monthly_listens"
     input_schemas = ("song_id bigint, listen_time timestamp_ntz",)
+    state_partitions = FEW_PARTITIONS
 
     def __init__(self, store: Store):
         super().__init__(store)

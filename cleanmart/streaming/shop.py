@@ -18,7 +18,7 @@ from cleanmart.runtime.scratch import stage
 from cleanmart.sources.feeds import Feed
 from cleanmart.sources.landing import FILE_SCHEMA
 from cleanmart.sources.store import Store
-from cleanmart.streaming.base import STATE_ON_DISK, StreamingLoad
+from cleanmart.streaming.base import FEW_PARTITIONS, STATE_ON_DISK, StreamingLoad
 from cleanmart.streaming.sinks import RunningTable, append_once, merge_small_loads, replace_once
 
 
@@ -130,6 +130,7 @@ class OrderQuality(StreamingLoad):
 
     name = "order_quality"
     input_schemas = (FEEDS["orders"].schema,)
+    state_partitions = FEW_PARTITIONS
 
     def __init__(self, store: Store, run_time: datetime = DEFAULT_RUN_TIME):
         super().__init__(store)

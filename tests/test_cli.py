@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pytest
+
 from cleanmart.cli import all_jobs, build_parser, main
 from cleanmart.sources.store import Store
 
@@ -11,6 +13,14 @@ def test_help_describes_every_job():
     assert all(name in text and job.__doc__ for name, job in all_jobs().items())
 
 
+def test_each_job_has_help_of_its_own(capsys):
+    parser = build_parser()
+    for name, job in all_jobs().items():
+        with pytest.raises(SystemExit):
+            parser.parse_args([name, "--help"])
+        assert job.__doc__.splitlines()[0] in capsys.readouterr().out
+
+
 def test_options_follow_the_parameters_of_the_job():
     options = build_parser().parse_args(["retail_etl", "--run-time", "2026-05-01T06:00"])
     assert (options.run_time, options.output) == (datetime(2026, 5, 1, 6), None)

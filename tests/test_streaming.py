@@ -59,6 +59,7 @@ def test_a_live_load_counts_a_late_play_in_its_own_month(spark, tmp_path, output
     inbox = Inbox(spark, tmp_path / "log", "song_id bigint, listen_time timestamp_ntz")
     load = MonthlyListens(Store(spark, output))
     inbox.deliver((1, datetime(2020, 1, 31)), (1, datetime(2026, 5, 1)))
+    session_partitions = spark.conf.get("spark.sql.shuffle.partitions")
     running = load.start(load.watch(inbox.folder), every="100 milliseconds")
     try:
         running.processAllAvailable()
@@ -67,6 +68,8 @@ def test_a_live_load_counts_a_late_play_in_its_own_month(spark, tmp_path, output
     finally:
         running.stop()
     assert_same_rows(load.result(), [("2020-01", 2), ("2026-05", 1), (None, 0)])
+    assert running.lastProgress.stateOperators[0].numShufflePartitions == load.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == session_partitions
 
 
 def test_a_late_conflict_withdraws_an_accepted_event(spark, tmp_path, output, monkeypatch):
