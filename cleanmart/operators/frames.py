@@ -1,5 +1,6 @@
 """Small helpers for shaping DataFrames."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,6 +33,11 @@ def small_frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tu
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
+def constant(values: Sequence, array_type: DataType | str) -> Column:
+    """One constant for a long list; `lit` would build an expression for each element."""
+    return F.from_json(F.lit(json.dumps(values)), array_type)
+
+
 def has_columns(rows: DataFrame, schema: StructType | str) -> bool:
     """Whether `rows` has every column of `schema`, with its type."""
     declared = {(field.name, field.dataType.simpleString()) for field in as_struct_type(schema)}
@@ -67,3 +73,16 @@ def stack_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """One `(column_name, value)` row per non-null value of the named expressions."""
     values = rows.select(*(value.alias(name) for name, value in columns.items()))
     return values.unpivot([], list(columns), "column_name", "value").dropna(subset="value")
+
+
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names in a form that `select` takes literally, whatever characters they hold."""
+    return [f"`{name.replace('`', '``')}`" for name in names]
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that no column of `rows` has, in any case."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

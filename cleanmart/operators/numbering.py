@@ -5,14 +5,13 @@ starting after the rows of all earlier ranges. The cuts are constants in the pla
 gives the same numbers when it runs again.
 """
 
-import json
-from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType
+from pyspark.sql.types import ArrayType
 
+from cleanmart.operators.frames import constant
 from cleanmart.operators.skew import lookup
 from cleanmart.runtime.scratch import stage
 from cleanmart.runtime.session import task_slots
@@ -39,7 +38,7 @@ def with_ranges(rows: DataFrame, key: str) -> DataFrame:
     # A binary search among the cuts, unrolled into one projection per step so that it is compiled.
     ranged = rows.withColumn(RANGE, F.lit(0))
     for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
-        midpoints = _array_literal(cuts[step - 1 :: 2 * step], key_type)
+        midpoints = constant(cuts[step - 1 :: 2 * step], ArrayType(key_type))
         upper_half = F.when(F.get(midpoints, F.col(RANGE)) <= F.col(key), 1).otherwise(0)
         ranged = ranged.withColumn(RANGE, 2 * F.col(RANGE) + upper_half)
     return ranged
@@ -55,7 +54,7 @@ def number_rows(rows: DataFrame, order_by: str, name: str, start: int = 1) -> Da
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     offsets = list(accumulate(in_order, initial=start - 1))
     position = F.row_number().over(Window.partitionBy(RANGE).orderBy(order_by))
-    number = F.get(_array_literal(offsets, LongType()), F.col(RANGE)) + position
+    number = F.get(constant(offsets, "array<bigint>"), F.col(RANGE)) + position
     return ranged.repartitionById(len(offsets), RANGE).select(number.alias(name), *rows.columns)
 
 
@@ -73,8 +72,3 @@ def _range_cuts(rows: DataFrame, key: str) -> list:
     fraction = min(n_ranges * SAMPLES_PER_RANGE, MAX_SAMPLES, n_rows) / max(n_rows, 1)
     sample = sorted(row[0] for row in rows.select(key).dropna().sample(fraction, seed=0).collect())
     return [sample[len(sample) * index // n_ranges] for index in range(1, n_ranges) if sample]
-
-
-def _array_literal(values: Sequence, element_type: DataType) -> Column:
-    """One constant for a long list; `lit` would build an expression for each element."""
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cleanmart.operators.frames import small_frame
+from cleanmart.operators.frames import quoted, small_frame, unused_name
 from cleanmart.runtime.files import count_input_files, input_files, total_bytes
 from cleanmart.runtime.session import task_slots
 
@@ -34,7 +34,7 @@ MAX_PIECES = 50_000
 SMALL_INPUT_BYTES = 4 << 20
 SMALL_INPUT_FILES = 64
 
-_SALT, _PIECES, _HOT_KEY = "_salt", "_pieces", "_hot_key"
+_HOT_KEY = "_hot_key"
 
 
 def hot_keys(rows: DataFrame, key: Column | str) -> HotKeys:
@@ -85,7 +85,7 @@ def lookup(
     """
     hot = hot_keys(rows, key) if hot is None else hot
     joined = _salted_join(rows, table, key, how, hot) if hot else rows.join(table, key, how)
-    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+    return joined.select(*quoted(dict.fromkeys([*rows.columns, *joined.columns])))
 
 
 def substitute(
@@ -97,21 +97,22 @@ def substitute(
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: HotKeys) -> DataFrame:
-    schema = StructType().add(_HOT_KEY, rows.schema[key].dataType).add(_PIECES, "integer")
+    salt_name, count, hot_key = (unused_name(rows, name) for name in ("_salt", "_pieces", _HOT_KEY))
+    schema = StructType().add(hot_key, rows.schema[key].dataType).add(count, "integer")
     # At most `MAX_HOT_KEYS` rows, whatever the size of the data.
     pieces = F.broadcast(small_frame(rows.sparkSession, schema, hot.items()))
-    n_pieces = F.coalesce(_PIECES, F.lit(1))
+    n_pieces = F.coalesce(count, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(pieces, F.col(key).eqNullSafe(F.col(_HOT_KEY)), "left")
-        return marked.select(*side.columns, salt.alias(_SALT))
+        marked = side.join(pieces, F.col(key).eqNullSafe(F.col(hot_key)), "left")
+        return marked.select(*quoted(side.columns), salt.alias(salt_name))
 
     # The first other column, usually an id, spreads different rows, and their partition spreads
     # exact copies. Unlike a random number, both are the same when a lost task runs again.
-    other_column = [name for name in rows.columns if name != key][:1]
+    other_column = quoted(name for name in rows.columns if name != key)[:1]
     spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *other_column), n_pieces))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-    return spread.join(copied, [key, _SALT], how).drop(_SALT)
+    return spread.join(copied, [key, salt_name], how).drop(salt_name)
 
 
 def _is_small(rows: DataFrame) -> bool:

@@ -5,15 +5,17 @@ real sizes and column pruning for everything that reads it.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.runtime.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _temporary: ContextVar[list[OwnFolder]] = ContextVar("temporary_stages")
 
@@ -63,3 +65,30 @@ def temporary_stages() -> Iterator[None]:
         _temporary.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def staged_result[**Options](compute: Callable[Options, DataFrame]) -> Callable[Options, DataFrame]:
+    """Stage what the decorated function returns, and remove the tables it staged on the way."""
+
+    @wraps(compute)
+    def run(*arguments: Options.args, **options: Options.kwargs) -> DataFrame:
+        caller = copy_context()
+        with temporary_stages():
+            return caller.run(stage, compute(*arguments, **options))
+
+    return run
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each action in this block as soon as it has ended.
+
+    They would otherwise stay until the next garbage collection, although a staged table never needs
+    them again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
