@@ -5,9 +5,11 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cleanmart.operators.frames import small_frame
 from cleanmart.plans import (
     auditing,
     cleaning,
@@ -21,9 +23,13 @@ from cleanmart.plans import (
     streams,
     warehousing,
 )
+from cleanmart.retail.warehouse import MONTH_KEY
 from cleanmart.runtime.session import build_session
+from cleanmart.sources.publishing import Publication
 from cleanmart.sources.store import FORMAT_OPTIONS, Store
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 JOB_MODULES = (
     ingestion, normalizing, cleaning, auditing, profiling, warehousing, sales, listening, identity,
     forecasts, streams,
@@ -42,17 +48,18 @@ OPTION_TYPES = {
 # What the parameters that many jobs share mean. A job's description explains its others.
 OPTION_HELP = {
     "output": "folder for the tables that the job stores; without it they are not kept",
-    "landing": "folder of delivered files, with a sub-folder per feed",
-    "run_time": "the time that the run takes for now (default: %(default)s)",
+    "landing": "folder of delivered files, whose sub-folders or names tell their feeds",
+    "publish_to": "folder in which each table gets a fixed path",
+    "run_time": "the time that the run takes for now (default: this machine's clock)",
     "limit": "how many places to report (default: %(default)s)",
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> Jobs:
     """Every job by name: the public functions of the job modules that return a DataFrame."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -68,10 +75,22 @@ def sql(spark: SparkSession, data: str, query: str = "SHOW VIEWS") -> DataFrame:
     return spark.sql(query)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def publish(spark: SparkSession, data: str, publish_to: str = "published") -> DataFrame:
+    """Copy the tables stored in the folder `data` to fixed paths that any tool can read.
+
+    Returns the superseded folders that earlier runs have left, for you to remove.
+    """
+    store = Store(spark, data)
+    publication = Publication(store, publish_to)
+    publication.publish([table.name for table in store.tables()], without=[MONTH_KEY])
+    return small_frame(spark, "unused_folder string", zip(publication.leftovers()))
+
+
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cleanmart", description="Run one job on Spark.")
+    now = datetime.now().replace(microsecond=0)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in {**all_jobs(), "sql": sql}.items():
+    for name, job in (jobs or {**all_jobs(), "sql": sql, "publish": publish}).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -87,14 +106,14 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
                     type=OPTION_TYPES[option.annotation],
-                    default=option.default,
+                    default=now if option.name == "run_time" else option.default,
                     help=OPTION_HELP.get(option.name, "default: %(default)s"),
                 )
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, save, file_format = map(options.pop, ["job", "master", "save", "format"])
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

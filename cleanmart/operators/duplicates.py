@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cleanmart.operators.frames import null_safe_key
-from cleanmart.operators.skew import hot_keys, is_hot, lookup
+from cleanmart.operators.skew import HotKeys, hot_keys, is_hot, lookup
 from cleanmart.runtime.scratch import stage
 from cleanmart.runtime.session import task_slots
 
@@ -15,14 +15,14 @@ PAIRS_PER_TASK = 20_000_000
 MAX_PAIR_TASKS = 200_000
 
 
-def distinct_versions(rows: DataFrame, key: Column) -> DataFrame:
+def distinct_versions(rows: DataFrame, key: Column, hot: HotKeys | None = None) -> DataFrame:
     """Drop repeated rows and find the keys with several versions, shuffling every row only once.
 
     Adds `record_id` (the key), `n_copies` (how often the row came) and `key_is_shared` (whether a
     different row has its key). Nulls are equal to each other throughout.
     """
     keyed = rows.withColumn("record_id", key)
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return _versions_of_ordinary_keys(keyed)
     crowded = is_hot(F.col("record_id"), hot)

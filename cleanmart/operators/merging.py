@@ -9,25 +9,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.operators.numbering import number_rows
+from cleanmart.runtime.parallel import run_together
 from cleanmart.runtime.scratch import stage
 
 
 def absent_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The incoming rows whose `key` is not stored. `incoming` is read twice.
+    """The incoming rows whose `key` is not stored. `incoming` is read several times.
 
-    An anti join alone would shuffle every stored key. The semi join before it lets Spark filter
-    the stored keys where they lie, whenever it finds the incoming ones few enough to broadcast.
+    An anti join alone would shuffle every stored key. Here Parquet's statistics skip the stored
+    rows outside the incoming keys' range, and a semi join lets Spark filter the rest where they
+    lie, whenever it finds the incoming keys few enough to broadcast.
     """
-    known = stored.select(key).join(incoming.select(key), key, "semi")
-    return incoming.join(known, key, "anti")
+    lowest, highest = incoming.agg(F.min(key), F.max(key)).first()
+    in_range = stored.select(key).where(F.col(key).between(lowest, highest))
+    return incoming.join(in_range.join(incoming.select(key), key, "semi"), key, "anti")
+
+
+def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows for which SQL's `key NOT IN (SELECT key FROM others)` holds.
+
+    A null might equal anything, so one among the `others` leaves no row, and a row's own passes only
+    if there are no others. Spark's plan for `NOT IN` would broadcast `others` whatever their size.
+    """
+    n_others, n_known = others.agg(F.count("*"), F.count(key)).first()
+    if not n_others:
+        return rows
+    comparable = rows.where(F.isnotnull(key) & F.lit(n_known == n_others))
+    return comparable.join(others.select(key), key, "anti").select(*rows.columns)
 
 
 def keyed_absent_rows(
     stored: DataFrame, incoming: DataFrame, natural_key: str, surrogate_key: str
 ) -> DataFrame:
     """The incoming rows that `stored` lacks, with keys that continue from its highest."""
-    highest = stored.agg(F.max(surrogate_key)).first()[0] or 0
-    absent = stage(absent_rows(stored, incoming, natural_key))
+
+    def highest_key() -> int:
+        # Keys are unique and start at 1, so this filter only lets Parquet skip the earlier rows.
+        latest = stored.where(F.col(surrogate_key) >= stored.count())
+        return latest.agg(F.max(surrogate_key)).first()[0] or 0
+
+    highest, absent = run_together(
+        stored.sparkSession, highest_key, lambda: stage(absent_rows(stored, incoming, natural_key))
+    )
     return number_rows(absent, natural_key, surrogate_key, highest + 1)
 
 

@@ -6,7 +6,7 @@ a freshly aggregated or deduplicated lookup table does not. So hot keys are salt
 
 import logging
 import math
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,23 +43,28 @@ def hot_keys(rows: DataFrame, key: Column | str) -> HotKeys:
     The answer only decides where rows are processed. A key that is missed, or that is not among
     the `MAX_HOT_KEYS` largest, takes the ordinary path and gives the same result.
     """
-    if _is_small(rows):
-        return {}
+    return hot_keys_of(rows, [key])[0]
+
+
+def hot_keys_of(rows: DataFrame, keys: Sequence[Column | str]) -> list[HotKeys]:
+    """The `hot_keys` of several columns, from one scan."""
+    hot, names = [{} for _ in keys], [f"key{place}" for place in range(len(keys))]
+    if not keys or _is_small(rows):
+        return hot
     fraction = min(1.0, SAMPLES_PER_PIECE / ROWS_PER_PIECE)
-    sample = rows.sample(fraction, seed=0).select(key).toDF(_HOT_KEY)
-    sizes = sample.rollup(_HOT_KEY).agg((F.count("*") / fraction).alias("size"))
-    large = sizes.where(F.col("size") > ROWS_PER_PIECE)
-    total_then_keys = large.orderBy(F.desc("size"), F.grouping_id().desc()).take(1 + MAX_HOT_KEYS)
-    if not total_then_keys:
-        return {}
-    (_, total), *largest = total_then_keys
-    limit = min(total / (TASKS_PER_SLOT * task_slots(rows.sparkSession)), ALWAYS_HOT_ROWS)
-    hot = {
-        value: min(math.ceil(size / ROWS_PER_PIECE) * TASKS_PER_SLOT, MAX_PIECES)
-        for value, size in largest
-        if size > limit
-    }
-    log.info("Found %d hot keys among about %d rows", len(hot), total)
+    sample = rows.sample(fraction, seed=0).select(*keys).toDF(*names)
+    places = (F.when(F.grouping(name) == 0, place) for place, name in enumerate(names))
+    sizes = sample.groupingSets([[], *([name] for name in names)], *names).agg(
+        F.coalesce(*places).alias("place"), (F.count("*") / fraction).alias("size")
+    )
+    large = sizes.where(F.col("size") > ROWS_PER_PIECE).orderBy(F.desc("size"), "place")
+    total_then_keys = large.take(1 + MAX_HOT_KEYS)
+    for key in total_then_keys[1:]:
+        fair_share = total_then_keys[0].size / (TASKS_PER_SLOT * task_slots(rows.sparkSession))
+        if key.size > min(fair_share, ALWAYS_HOT_ROWS):
+            n_pieces = math.ceil(key.size / ROWS_PER_PIECE) * TASKS_PER_SLOT
+            hot[key.place][key[key.place]] = min(n_pieces, MAX_PIECES)
+    log.info("Found %d hot keys", sum(map(len, hot)))
     return hot
 
 

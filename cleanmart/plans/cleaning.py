@@ -3,6 +3,9 @@
 Each `clean_<source>` job replaces three tables: `clean_<source>`, the CSV `<source>_quarantine`
 with delivered values and failed checks, and the counts in `<source>_quality`. It returns the clean
 table. The rules are in `cleanmart.retail.rules`.
+
+In the output of a load, `<source>_quarantine` is the other half of `raw_<source>`. Jobs that don't
+replace both leave it alone there, and write their rejects to `checked_<source>_quarantine`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,12 +14,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.operators.frames import aggregate_to_rows, union_all
+from cleanmart.operators.frames import aggregate_to_rows, empty_frame, union_all
+from cleanmart.operators.merging import absent_rows
 from cleanmart.operators.profiling import profile_columns
-from cleanmart.quality import Check, validate
+from cleanmart.quality import Check, Quarantine, Verdicts, validate
 from cleanmart.quality.integrity import ORPHANED_BY
 from cleanmart.quality.rules import failure_label
 from cleanmart.quality.validation import FAILED_CHECKS, failure_list, has_failed
+from cleanmart.retail.feeds import FEEDS
+from cleanmart.retail.increment import IncrementalLoad
 from cleanmart.retail.load import RetailLoad, quarantine_for, write_metrics
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, ORDER_REPAIRS, PARENTS
 from cleanmart.retail.shop import Shop
@@ -148,7 +154,7 @@ def append_quarantine(
     shop.prepare("orders", *PARENTS["orders"])
     parents = {name: shop.surviving_ids(name) for name in PARENTS["orders"]}
     verdicts = shop.final_verdicts("orders", parents).refused().staged()
-    quarantine = quarantine_for(Store(spark, output), verdicts)
+    quarantine = _own_quarantine(Store(spark, output), verdicts)
     quarantine.write(verdicts.rejected())
     quarantine.add_orphans(verdicts)
     return quarantine.read().drop(FAILED_CHECKS)
@@ -163,13 +169,27 @@ def replay_quarantine(
     """Release the quarantined orders that were wrong only in notation, and return them.
 
     Local date formats, decimal commas, and the case and padding of codes are repaired. It works
-    on the tables that `clean_orders` left in `output`, and runs that job first if there are none.
+    on the `orders_quarantine` in `output`, and runs `clean_orders` first only if there is none.
+
+    In the output of a load, released orders go on to `raw_orders` and `fact_orders` and take their
+    waiting payments along. Those that lack a parent stay in the quarantine, now as orphans.
     """
     shop, store = Shop(spark, data, run_time), Store(spark, output)
-    clean, quarantine = store.table("clean_orders"), quarantine_for(store, shop.verdicts("orders"))
-    if not (clean.exists() and quarantine.table.exists()):
-        _clean(shop, "orders", store)
-    return quarantine.replay(shop.rules["orders"], ORDER_REPAIRS, clean)
+    clean, rejects, raw = map(store.table, ["clean_orders", "orders_quarantine", "raw_orders"])
+    if not raw.exists():
+        if not rejects.exists():
+            _clean(shop, "orders", store)
+        if not clean.exists():
+            clean.replace(shop.clean("orders"))
+        return Quarantine.stored(rejects).replay(shop.rules["orders"], ORDER_REPAIRS, clean)
+
+    released = Quarantine.stored(rejects).judge_repairs(shop.rules["orders"], ORDER_REPAIRS).accepted()
+    if clean.exists():
+        clean.append(absent_rows(clean.read(), released, "order_id"))
+    nothing_new = {f"shop_{name}": empty_frame(spark, feed.schema) for name, feed in FEEDS.items()}
+    with temporary_stages():
+        IncrementalLoad(Shop(spark, nothing_new, run_time), store, {"orders": ORDER_REPAIRS}).run()
+    return released
 
 
 def triage_quarantine(
@@ -205,7 +225,7 @@ def custom_checks(
     shop = Shop(spark, data, run_time)
     rules = shop.rules["orders"].with_checks(checks)
     verdicts = validate(shop.delivered("orders"), rules)
-    quarantine = quarantine_for(Store(spark, output), verdicts)
+    quarantine = _own_quarantine(Store(spark, output), verdicts)
     quarantine.replace(verdicts)
 
     added = [(column, check.name) for column in checks for check in checks[column]]
@@ -223,13 +243,18 @@ def custom_checks(
     return aggregate_to_rows(quarantine.read(), per_check)
 
 
+def _own_quarantine(store: Store, verdicts: Verdicts) -> Quarantine:
+    is_loaded = store.table(f"raw_{verdicts.rules.source}").exists()
+    return quarantine_for(store, verdicts, "checked_" if is_loaded else "")
+
+
 @temporary_stages()
 def _clean(shop: Shop, source: str, store: Store) -> DataFrame:
     verdicts = shop.verdicts(source).staged()
     clean, *_ = run_together(
         shop.spark,
         lambda: store.table(f"clean_{source}").replace(verdicts.accepted()),
-        lambda: quarantine_for(store, verdicts).replace(verdicts),
+        lambda: _own_quarantine(store, verdicts).replace(verdicts),
         lambda: write_metrics(store, f"{source}_quality", verdicts.summary(), shop.run_time),
     )
     return clean

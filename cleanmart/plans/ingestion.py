@@ -1,9 +1,9 @@
 """Read and check delivered files.
 
-The readers take a `landing` folder with one sub-folder per feed. Without one, they first restore
-that folder from `source_files`, the archive table with one delivered file per row. They return
-one row per record, with its `file_path`; ids are typed and all else is text as delivered. A file
-that can't be read gives no rows and does not stop the job.
+The readers take a `landing` folder, in which a file's sub-folder or name tells its feed. Without
+one, they first restore that folder from `source_files`, the archive table with one delivered file
+per row. They return one row per record, with its `file_path`; ids are typed and all else is text as
+delivered. A file that is not valid in its format gives no rows and does not stop the job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,4 +71,4 @@ def check_source_files(spark: SparkSession, data: Inputs, landing: str | None =
 
 
 def _read_feed(spark: SparkSession, data: Inputs, landing: str | None, feed: str) -> DataFrame:
-    return FEEDS[feed].read(open_landing(spark, data, landing, [feed]).files(feed))
+    return FEEDS[feed].read(open_landing(spark, data, landing, [feed]).files())

@@ -1,8 +1,8 @@
 """Run the streaming loads over the stored tables, batch by batch, and return their final result.
 
 Each job backfills: it reads its input table as a stream whose progress `output` keeps, so calling
-the job again on the same `output` resumes where it stopped. For live input, give a stream of your
-own to the `start` method of the loads in `cleanmart.streaming`.
+the job again on the same `output` resumes where it stopped and takes up new input. For live input,
+give a stream of your own to the `start` method of the loads in `cleanmart.streaming`.
 """
 
 from datetime import datetime
@@ -53,7 +53,7 @@ def stream_payment_files(
     """
     load = FileIntake(Store(spark, output), FEEDS["payments"], shop_rules(run_time)["payments"])
     if landing:
-        return load.catch_up(LandingFolder(spark, landing).watch("payments"))
+        return load.catch_up(LandingFolder(spark, landing).watch())
     return backfill_files(load, read_input(spark, data, "source_files"), "payments")
 
 
@@ -92,8 +92,8 @@ def stream_match_payments(
 ) -> DataFrame:
     """Check arriving payments against arriving orders, holding each until its order shows up.
 
-    Unmatched payments lie in `waiting_payments` and move to `matched_payments` however late their
-    order comes. Neither stream is validated.
+    A payment that comes first is stored in `held_payments`, and is released however late its order
+    comes. Neither stream is validated.
     """
     return backfill(PaymentMatching(Store(spark, output)), data, "shop_payments", "shop_orders")
 

@@ -5,19 +5,24 @@ rows are loaded: clean ones whose customer, product or order is loaded too.
 """
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.operators.frames import union_all
+from cleanmart.operators.components import connected_components
+from cleanmart.operators.frames import small_frame
+from cleanmart.operators.skew import lookup, substitute
 from cleanmart.quality import validate
-from cleanmart.retail.feeds import FEEDS, delivered_files, open_landing
+from cleanmart.retail.feeds import FEEDS, Delivery, delivered_files, open_landing
 from cleanmart.retail.increment import IncrementalLoad, delivery_quarantine, has_full_load
-from cleanmart.retail.load import RetailLoad, write_metrics
+from cleanmart.retail.load import LOADED_TABLES, RetailLoad, row_counts, write_metrics
+from cleanmart.retail.reports import period_reports
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, SOURCES, shop_rules
 from cleanmart.retail.shop import Shop
 from cleanmart.retail.warehouse import (
     DIMENSION_OF,
+    MONTH_KEY,
     Warehouse,
     date_dimension,
     dimension_rows,
@@ -26,13 +31,15 @@ from cleanmart.retail.warehouse import (
     unkeyed_facts,
 )
 from cleanmart.runtime.parallel import map_together, run_together
-from cleanmart.runtime.scratch import stage, temporary_stages
-from cleanmart.sources.feeds import check_files
-from cleanmart.sources.inputs import Inputs
+from cleanmart.runtime.scratch import scratch_folder, stage, temporary_stages
+from cleanmart.sources.inputs import Inputs, read_input
+from cleanmart.sources.landing import LandingFolder
+from cleanmart.sources.publishing import Publication
 from cleanmart.sources.store import Store
 
 # Updates are taken to come a day after the full load, unless the caller says when.
-DEFAULT_UPDATE_TIME = DEFAULT_RUN_TIME + timedelta(days=1)
+UPDATE_DELAY = timedelta(days=1)
+DEFAULT_UPDATE_TIME = DEFAULT_RUN_TIME + UPDATE_DELAY
 
 
 @temporary_stages()
@@ -50,8 +57,8 @@ def retail_etl(
     each raw, quarantine and warehouse table.
 
     Readers see the earlier load until this one is complete. It fails if less than `min_clean_pct`
-    of a source is clean, so that a botched export can't empty the warehouse. After a stop, run it
-    again.
+    of a source is clean or, with that above 0, if a source is missing, so that a botched export
+    can't empty the warehouse. After a stop, run it again.
     """
     return RetailLoad(Shop(spark, data, run_time), Store(spark, output), min_clean_pct).run()
 
@@ -70,10 +77,61 @@ def retail_etl_from_files(
     Files that are empty, broken or lack a column are left out whole and listed in the table
     `files_set_aside`. Without `landing`, the folder is restored from `source_files`.
     """
+    store, delivery = Store(spark, output), Delivery(open_landing(spark, data, landing).files())
+    write_metrics(store, "files_set_aside", delivery.set_aside(), run_time)
+    return RetailLoad(Shop(spark, delivery.shop_tables(), run_time), store, min_clean_pct).run()
+
+
+@temporary_stages()
+def load_flat_folder(
+    spark: SparkSession,
+    data: Inputs,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    landing: str | None = None,
+    min_clean_pct: float = 0.0,
+) -> DataFrame:
+    """Run the whole load from files that lie side by side, and account for each file's records.
+
+    A file's name up to its first underscore or dot is its feed, as in `orders.json` and
+    `orders_12.json`; `feed` is null for other names. The table `file_counts`, which is returned,
+    gives each file's status and how many of its records were loaded, rejected and orphaned. A
+    repeated record counts each time. Without `landing`, the folder is restored from `inbox_files`.
+    """
+    if landing:
+        folder = LandingFolder(spark, landing)
+    else:
+        folder = LandingFolder.restore(read_input(spark, data, "inbox_files"))
+    store, delivery = Store(spark, output), Delivery(folder.files())
+    load = RetailLoad(Shop(spark, delivery.shop_tables(), run_time), store, min_clean_pct)
+    load.run()
+    return write_metrics(store, "file_counts", delivery.fates(load.verdicts), run_time)
+
+
+def publish_warehouse(
+    spark: SparkSession,
+    data: Inputs,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    landing: str | None = None,
+    publish_to: str | None = None,
+) -> DataFrame:
+    """Load and publish the shop tables, then replace them by the delivered files and publish again.
+
+    This is the switch from table exports to files as other tools see it: the 18 tables stay at
+    `<publish_to>/<table>` throughout, quarantines as CSV and the others as Parquet, and the first
+    load is cleared away. Returns each table's published `row_count` after `run_number` 1 and 2.
+    The command `publish` publishes any stored output without loading.
+    """
     store = Store(spark, output)
-    sources, set_aside = _read_delivery(spark, open_landing(spark, data, landing).all_files())
-    write_metrics(store, "files_set_aside", set_aside, run_time)
-    return RetailLoad(Shop(spark, sources, run_time), store, min_clean_pct).run()
+    publication = Publication(store, publish_to or scratch_folder(spark, "published").path)
+    counts = []
+    for number, load in enumerate([retail_etl, partial(retail_etl_from_files, landing=landing)], 1):
+        load(spark, data, store.path, run_time)
+        publication.publish(LOADED_TABLES, without=[MONTH_KEY])
+        published = dict(zip(LOADED_TABLES, map_together(spark, publication.read, LOADED_TABLES)))
+        counts += [(number, *row) for row in row_counts(spark, published).collect()]
+    return small_frame(spark, "run_number int, table_name string, row_count bigint", counts)
 
 
 @temporary_stages()
@@ -88,18 +146,18 @@ def retail_etl_increment(
 
     A record may refer to a stored parent or to one in the same delivery. If its own id is stored
     already, the stored row wins, so loading a delivery twice changes nothing. Rejects and orphans
-    gather in `new_<source>_quarantine`, where orphans get another try with every later delivery.
-    Unusable files are listed in `new_files_set_aside`.
+    gather in `new_<source>_quarantine`. Those orphans, and the full load's, get another try with
+    every delivery. Unusable files are listed in `new_files_set_aside`.
 
     The files come from `landing`, or else from `source_files`. `retail_etl` runs first if `output`
     has no load. Returns each table's `row_count` afterwards and its `n_added`.
     """
     store = Store(spark, output)
     if not has_full_load(store):
-        retail_etl(spark, data, store.path)
-    sources, set_aside = _read_delivery(spark, delivered_files(spark, data, landing))
-    write_metrics(store, "new_files_set_aside", set_aside, run_time)
-    return IncrementalLoad(Shop(spark, sources, run_time), store).run()
+        retail_etl(spark, data, store.path, run_time - UPDATE_DELAY)
+    delivery = Delivery(delivered_files(spark, data, landing))
+    write_metrics(store, "new_files_set_aside", delivery.set_aside(), run_time)
+    return IncrementalLoad(Shop(spark, delivery.shop_tables(), run_time), store).run()
 
 
 @temporary_stages()
@@ -119,17 +177,69 @@ def rebuild_warehouse(
     return warehouse.key_ranges()
 
 
-@temporary_stages()
-def audit_warehouse(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
+def audit_warehouse(
+    spark: SparkSession,
+    data: Inputs,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
     """Count the violations of each unique and foreign key of the warehouse in `output`.
 
     Tables that were updated one by one can drift apart; a fresh load has no violations. The
     warehouse is built first if there is none.
     """
-    warehouse = Warehouse(Store(spark, output))
-    if not warehouse.exists():
-        warehouse.rebuild(Shop(spark, data).staged, DEFAULT_RUN_TIME)
-    return warehouse.audit()
+    return _stored_warehouse(spark, data, output, run_time).audit()
+
+
+def warehouse_period_reports(
+    spark: SparkSession,
+    data: Inputs,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    first_day: date = date(2026, 1, 1),
+    last_day: date = date(2026, 12, 31),
+) -> DataFrame:
+    """Give five sales reports for a period, from the star schema in `output` alone.
+
+    `report` is top_customers, monthly_revenue, popular_products, top_buyers_last_order or
+    customers_without_orders, and `item_key` a customer's or product's key or a month as yyyyMM. Only
+    the period's months are read. If one of its orders has no customer, nobody is listed as being
+    without orders, since it could be anyone's. The warehouse is built first if there is none.
+    """
+    return period_reports(_stored_warehouse(spark, data, output, run_time), first_day, last_day)
+
+
+def merge_warehouse_customers(
+    spark: SparkSession,
+    data: Inputs,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Keep one customer per chain of `id_links` in the star schema, with all their facts.
+
+    The row with the smallest customer id stays, under its own key. Returns the remaining customers
+    with the chain's smallest id as `new_id`, the `n_merged` rows that each stands for, and their
+    `n_orders` and `n_events`. Merging again changes nothing, and the raw tables stay as loaded. The
+    warehouse is built first if `output` has none.
+    """
+    warehouse, chains = run_together(
+        spark,
+        lambda: _stored_warehouse(spark, data, output, run_time),
+        lambda: connected_components(read_input(spark, data, "id_links")),
+    )
+    customers = warehouse.read("dim_customer").select("customer_key", "customer_id")
+    members = stage(substitute(customers.withColumn("new_id", F.col("customer_id")), "new_id", chains))
+    kept_key = F.min_by("customer_key", "customer_id").alias("kept_key")
+    users = stage(members.groupBy("new_id").agg(kept_key, F.count("*").alias("n_merged")))
+    moves = lookup(members, users, "new_id").where(F.col("customer_key") != F.col("kept_key"))
+    warehouse.merge_customers(stage(moves.select("customer_key", "kept_key")))
+
+    result = warehouse.read("dim_customer").select(*customers.columns)
+    result = result.join(users.withColumnRenamed("kept_key", "customer_key"), "customer_key")
+    for facts in ("orders", "events"):
+        counts = warehouse.read(f"fact_{facts}").groupBy("customer_key").count()
+        result = result.join(counts.withColumnRenamed("count", f"n_{facts}"), "customer_key", "left")
+    return result.fillna(0, ["n_orders", "n_events"])
 
 
 @temporary_stages()
@@ -292,7 +402,7 @@ def append_fact_orders(
     with its `load_number`. Repeating a load changes nothing.
     """
     shop, warehouse = Shop(spark, data, run_time), Warehouse(Store(spark, output))
-    dimension_keys = warehouse.load_dimensions(shop.surviving, run_time, extend=True)
+    dimension_keys = warehouse.load_dimensions(shop.staged, run_time, extend=True)
     facts = warehouse.key_orders(shop.staged("orders", dimension_keys))
     day = F.to_date("order_timestamp")
     for number, offered in enumerate([day < first_load_before, day >= second_load_from], start=1):
@@ -301,6 +411,16 @@ def append_fact_orders(
     return warehouse.read("fact_orders")
 
 
+@temporary_stages()
+def _stored_warehouse(
+    spark: SparkSession, data: Inputs, output: str | None, run_time: datetime
+) -> Warehouse:
+    warehouse = Warehouse(Store(spark, output))
+    if not warehouse.exists():
+        warehouse.rebuild(Shop(spark, data, run_time).staged, run_time)
+    return warehouse
+
+
 def _build_dimension(shop: Shop, source: str, store: Store) -> DataFrame:
     rows = dimension_rows(shop.staged(source), shop.run_time)
     return Warehouse(store).replace(DIMENSION_OF[source], rows)
@@ -317,16 +437,6 @@ def _surviving_times(shop: Shop) -> dict[str, DataFrame]:
     return unkeyed_facts({"orders": orders, "events": events, "payments": payments})
 
 
-def _read_delivery(spark: SparkSession, files: DataFrame) -> tuple[Inputs, DataFrame]:
-    """The records of the sound files as shop tables, and the report on the other files."""
-    feeds = list(FEEDS.values())
-    loaded = map_together(spark, lambda feed: feed.load(files), feeds)
-    strays = check_files(files.where(~F.col("feed").isin(*FEEDS)), feeds)
-    reports = union_all([*(report for _, report in loaded), strays])
-    sources = {f"shop_{feed.name}": records for feed, (records, _) in zip(feeds, loaded)}
-    return sources, reports.where(F.col("status") != "ok")
-
-
 def _prepare_update(
     store: Store, data: Inputs, landing: str | None, source: str, run_time: datetime
 ) -> DataFrame:
@@ -334,10 +444,10 @@ def _prepare_update(
 
     def ensure_dimension() -> None:
         if not store.table(DIMENSION_OF[source]).exists():
-            _build_dimension(Shop(store.spark, data), source, store)
+            _build_dimension(Shop(store.spark, data, run_time - UPDATE_DELAY), source, store)
 
     def validate_delivery() -> DataFrame:
-        records, _ = FEEDS[source].load(delivered_files(store.spark, data, landing))
+        records = FEEDS[source].load(delivered_files(store.spark, data, landing))[0].drop("file_path")
         verdicts = validate(records, shop_rules(run_time)[source]).staged()
         delivery_quarantine(store, source, records).accumulate(verdicts)
         return dimension_rows(verdicts.accepted(), run_time)

@@ -28,7 +28,7 @@ class ForeignKey:
 def mark_orphans(rows: DataFrame, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     """Add `orphaned_by`: the first of the foreign-key columns that has no parent, or null."""
     rows = rows.withColumn(ORPHANED_BY, F.lit(None).cast("string"))
-    for key in foreign_keys:
+    for key in (key for key in foreign_keys if key.column in rows.columns):
         found = lookup(rows, key.parents.withColumn("_found", F.lit(True)), key.column, hot=key.hot)
         broken = F.when(F.isnotnull(key.column) & F.isnull("_found"), key.column)
         rows = found.withColumn(ORPHANED_BY, F.coalesce(ORPHANED_BY, broken)).drop("_found")
@@ -46,8 +46,10 @@ def missing_parents(rows: DataFrame, column: str, parent_ids: DataFrame) -> Data
     """The values of `column` that the one-column `parent_ids` lacks: `(missing_id, n_rows)`.
 
     It is one aggregation over both sides, so neither needs to be clean and no id can be hot.
+    Rows without such a column refer to nothing.
     """
-    uses = rows.select(F.col(column).alias("missing_id"), F.lit(False).alias("is_parent"))
+    reference = F.col(column) if column in rows.columns else F.lit(None)
+    uses = rows.select(reference.alias("missing_id"), F.lit(False).alias("is_parent"))
     return (
         uses.union(parent_ids.withColumn("is_parent", F.lit(True)))
         .dropna()

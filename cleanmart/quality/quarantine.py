@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 from cleanmart.functions.text import map_aliases
 from cleanmart.operators.frames import empty_frame, union_all
 from cleanmart.operators.merging import absent_rows
+from cleanmart.operators.skew import lookup
 from cleanmart.quality.integrity import ORPHANED_BY
 from cleanmart.quality.rules import TableRules
 from cleanmart.quality.validation import FAILED_CHECKS, Verdicts, has_failed, validate_each
 from cleanmart.runtime.files import exists
-from cleanmart.runtime.scratch import stage
 from cleanmart.sources.store import Table
 
 ORPHAN_REASON = "fk_violation_reason"
@@ -32,6 +32,11 @@ class Quarantine:
         self.schema = StructType(list(delivered_schema))
         self.schema.add(FAILED_CHECKS, "string").add(ORPHAN_REASON, "string")
 
+    @classmethod
+    def stored(cls, table: Table) -> "Quarantine":
+        """The quarantine that has been written to `table`."""
+        return cls(table, table.read().drop(FAILED_CHECKS, ORPHAN_REASON).schema)
+
     def read(self) -> DataFrame:
         """The stored rejects. A missing, emptied or header-only quarantine has none."""
         spark = self.table.spark
@@ -47,17 +52,25 @@ class Quarantine:
         """Keep the stored rejects and add the orphans of `verdicts`."""
         self.write(self.read(), *_orphans_with_reason(verdicts))
 
-    def with_waiting_orphans(self, delivered: DataFrame, rules: TableRules) -> DataFrame:
-        """A new delivery together with the stored orphans, whose parents may have come by now.
+    def waiting(self, rules: TableRules, newer: DataFrame, repairs: Repairs | None = None) -> DataFrame:
+        """The orphans, whose parents may have come by now, and any rejects that `repairs` may help.
 
-        An orphan whose key is delivered again gives way to the new row.
+        They come as delivered, or as repaired. Those whose key is among the `newer` rows are left.
         """
-        if not self.table.exists():
-            return delivered
-        key = rules.read_key(delivered).alias("_key")
-        orphans = self.read().where(F.isnotnull(ORPHAN_REASON)).select(*delivered.columns, key)
-        waiting = orphans.join(delivered.select(key).distinct(), "_key", "anti").drop("_key")
-        return delivered.unionByName(stage(waiting))
+        rows = self.read().where(F.isnotnull(ORPHAN_REASON))
+        if repairs:
+            rows = rows.unionByName(self._repaired(rules, repairs))
+        return _without_keys_of(rows, newer, rules).drop(FAILED_CHECKS, ORPHAN_REASON)
+
+    def settle(self, verdicts: Verdicts, were_repaired: bool = False) -> None:
+        """Drop the `waiting` rows that `verdicts` accept, and store their orphans as such.
+
+        Rows that still break a rule stay as delivered. Without a change, nothing is written.
+        """
+        if were_repaired or not verdicts.accepted().isEmpty():
+            valid = verdicts.rows.where(F.isnull(FAILED_CHECKS))
+            others = _without_keys_of(self.read(), valid, verdicts.rules)
+            self.write(others, *_orphans_with_reason(verdicts))
 
     def accumulate(self, verdicts: Verdicts) -> None:
         """Add the rejects of `verdicts` that are not stored yet, and keep only its orphans."""
@@ -70,29 +83,35 @@ class Quarantine:
         rows = union_all([empty_frame(self.table.spark, self.schema), *parts])
         self.table.replace(rows, "csv")
 
+    def judge_repairs(self, rules: TableRules, repairs: Repairs) -> Verdicts:
+        """The verdicts on the rejects as repaired.
+
+        Orphans and rows with a shared key are left out, as no repair of their values helps them.
+        """
+        repaired = self._repaired(rules, repairs).drop(FAILED_CHECKS, ORPHAN_REASON)
+        return validate_each(repaired, rules).staged()
+
     def replay(self, rules: TableRules, repairs: Repairs, clean: Table) -> DataFrame:
         """Repair rejects, move those that now meet the rules to `clean`, and return them.
 
-        Orphans and rows with a shared key stay, as no repair of their own values helps them. The
-        clean table is extended first and only by keys that it lacks, so a replay that stops
+        The clean table is extended first and only by keys that it lacks, so a replay that stops
         halfway can simply run again.
         """
+        verdicts = self.judge_repairs(rules, repairs)
+        clean.append(absent_rows(clean.read(), verdicts.accepted(), rules.key))
+        self.settle(verdicts)
+        return verdicts.accepted()
+
+    def _repaired(self, rules: TableRules, repairs: Repairs) -> DataFrame:
         if rules.key in repairs:
             raise ValueError("A repaired key could clash with another row's; reload the source")
-        stored = self.read()
-        repaired = stored.select(
-            *(repairs[name](F.col(name)).alias(name) for name in repairs),
-            *(name for name in clean.read().columns if name not in repairs),
-            F.struct(*stored.columns).alias("_stored"),
-            has_failed(rules.key, "unique").eqNullSafe(False).alias("_eligible"),
-        )
-        judged = validate_each(repaired, rules).staged().rows
-        passes = F.col("_eligible") & F.isnull(FAILED_CHECKS)
-        released = judged.where(passes).select(*clean.read().columns)
-
-        clean.append(absent_rows(clean.read(), released, rules.key))
-        self.write(judged.where(~passes).select("_stored.*"))
-        return released
+        rejects = self.read().where(~has_failed(rules.key, "unique"))
+        return rejects.withColumns({name: repair(F.col(name)) for name, repair in repairs.items()})
+
+
+def _without_keys_of(rows: DataFrame, others: DataFrame, rules: TableRules) -> DataFrame:
+    keys = others.select(rules.read_key(others).alias("_key")).distinct()
+    return lookup(rows.withColumn("_key", rules.read_key(rows)), keys, "_key", "anti").drop("_key")
 
 
 def _orphans_with_reason(verdicts: Verdicts) -> list[DataFrame]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cleanmart.functions.text import null_sentinels
 from cleanmart.operators.duplicates import distinct_versions
 from cleanmart.operators.frames import aggregate_to_rows, evaluate_once, small_frame
+from cleanmart.operators.skew import HotKeys
 from cleanmart.quality.integrity import ORPHANED_BY, ForeignKey, mark_orphans
 from cleanmart.quality.rules import (
     FAILURE_SEPARATOR,
@@ -175,15 +176,15 @@ class Verdicts:
         return F.lit(self.rules.source).alias("source")
 
 
-def validate(delivered: DataFrame, rules: TableRules) -> Verdicts:
+def validate(delivered: DataFrame, rules: TableRules, hot: HotKeys | None = None) -> Verdicts:
     """Judge a whole table: null placeholder words, drop repeated rows, convert and check.
 
     Different rows that share a key all fail, valid or not, since nothing says which is right. If a
-    declared column is absent, every row fails with `<column>:missing`.
+    declared column is absent, every row fails with `<column>:missing`. `hot` may name the hot keys.
     """
     rows = _with_declared_columns(delivered, rules)
     shared = F.isnotnull(rules.key) & F.col("key_is_shared")
-    versions = distinct_versions(rows, rules.read_key(rows))
+    versions = distinct_versions(rows, rules.read_key(rows), hot)
     return _judge(versions, rules, delivered.columns, shared, {rules.key: F.col("record_id")})
 
 

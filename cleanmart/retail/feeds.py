@@ -1,21 +1,23 @@
 """The file formats in which the shop's sources are delivered, and where to find the files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanmart.operators.frames import union_all
+from cleanmart.operators.skew import hot_keys, lookup
+from cleanmart.quality import Verdicts
+from cleanmart.quality.integrity import ORPHANED_BY
+from cleanmart.quality.validation import FAILED_CHECKS
 from cleanmart.retail.rules import shop_rules
-from cleanmart.sources.delimited import delimited_rows
-from cleanmart.sources.documents import json_rows, workbook_rows, xml_rows
-from cleanmart.sources.feeds import Decoder, Feed
+from cleanmart.runtime.parallel import map_together
+from cleanmart.sources.feeds import Decoder, Feed, check_files
+from cleanmart.sources.formats import delimited_records, json_records, workbook_records, xml_records
 from cleanmart.sources.inputs import Inputs, read_input
 from cleanmart.sources.landing import LandingFolder
 
-# The feeds of delimited text, whose large files can be read by many tasks.
-DELIMITED_FEEDS = ("customers", "payments")
-
 # These ids are typed on reading. All else stays text, so that a bad value reaches the quarantine.
 NUMERIC_IDS = ("customer_id", "product_id", "order_id", "payment_id")
 
@@ -28,21 +30,59 @@ def _feed(source: str, decode: Decoder) -> Feed:
 FEEDS = {
     feed.name: feed
     for feed in (
-        _feed("customers", delimited_rows),
-        _feed("products", workbook_rows),
-        _feed("orders", json_rows),
-        _feed("payments", partial(delimited_rows, separator="^")),
-        _feed("events", partial(xml_rows, row_tag="event")),
+        _feed("customers", delimited_records),
+        _feed("products", workbook_records),
+        _feed("orders", json_records),
+        _feed("payments", partial(delimited_records, separator="^")),
+        _feed("events", partial(xml_records, row_tag="event")),
     )
 }
 
 
+class Delivery:
+    """Delivered files, decoded once: the records of those that are ok, and a `report` on all."""
+
+    def __init__(self, files: DataFrame):
+        loaded = map_together(files.sparkSession, lambda feed: feed.load(files), FEEDS.values())
+        strays = check_files(files.where(~F.col("feed").isin(*FEEDS)), [])
+        self.report = union_all([*(report for _, report in loaded), strays])
+        self._records = {source: records for source, (records, _) in zip(FEEDS, loaded)}
+
+    def shop_tables(self) -> Inputs:
+        return {f"shop_{source}": rows.drop("file_path") for source, rows in self._records.items()}
+
+    def set_aside(self) -> DataFrame:
+        return self.report.where(F.col("status") != "ok")
+
+    def fates(self, verdicts: Mapping[str, Verdicts]) -> DataFrame:
+        """Per file, how many of its records were loaded, rejected and orphaned.
+
+        A valid row has its key to itself, so a record's key is enough to find its verdict.
+        """
+
+        def judged_records(source: str) -> DataFrame:
+            records, rules = self._records[source], verdicts[source].rules
+            key = rules.read_key(records)
+            counted = records.groupBy("file_path", key.alias(rules.key)).count()
+            valid = verdicts[source].rows.where(F.isnull(FAILED_CHECKS))
+            fate = F.when(F.isnull(ORPHANED_BY), "n_loaded").otherwise("n_orphaned").alias("fate")
+            found = lookup(counted, valid.select(rules.key, fate), rules.key, hot=hot_keys(records, key))
+            return found.drop(rules.key).fillna({"fate": "n_rejected"})
+
+        names = ["n_loaded", "n_rejected", "n_orphaned"]
+        judged = union_all(map_together(self.report.sparkSession, judged_records, FEEDS))
+        counts = judged.groupBy("file_path").pivot("fate", names).sum("count")
+        feed = F.when(F.col("feed").isin(*FEEDS), F.col("feed")).alias("feed")
+        files = self.report.select("file_path", feed, "status", "n_records")
+        return files.join(counts, "file_path", "left").fillna(0, names)
+
+
 def open_landing(
     spark: SparkSession, data: Inputs, landing: str | None, feeds: Sequence[str] = ()
 ) -> LandingFolder:
     """The given landing folder, or a new one with the archived files of `feeds`, or of all."""
     if landing:
-        return LandingFolder(spark, landing, delimited_feeds=DELIMITED_FEEDS)
+        return LandingFolder(spark, landing)
     archive = read_input(spark, data, "source_files")
     return LandingFolder.restore(archive.where(F.col("feed").isin(*feeds)) if feeds else archive)
 
@@ -50,5 +90,5 @@ def open_landing(
 def delivered_files(spark: SparkSession, data: Inputs, landing: str | None) -> DataFrame:
     """The files of the given landing folder, or else the archived ones."""
     if landing:
-        return open_landing(spark, data, landing).all_files()
+        return LandingFolder(spark, landing).files()
     return read_input(spark, data, "source_files")

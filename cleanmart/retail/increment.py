@@ -1,5 +1,7 @@
-"""Further deliveries on top of a full load."""
+"""Further deliveries, and released rejects and orphans, on top of a full load."""
 
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,15 +10,20 @@ from pyspark.sql import functions as F
 from cleanmart.operators.frames import union_all
 from cleanmart.operators.merging import absent_rows
 from cleanmart.quality import Quarantine, Verdicts
+from cleanmart.quality.quarantine import Repairs
 from cleanmart.retail.load import RAW_TABLES, count_rows
 from cleanmart.retail.rules import SOURCES
 from cleanmart.retail.shop import Parents, Shop
-from cleanmart.retail.warehouse import SCHEMAS, Warehouse
+from cleanmart.retail.warehouse import DIMENSION_OF, SCHEMAS, Warehouse
 from cleanmart.runtime.parallel import map_together
+from cleanmart.runtime.scratch import stage
 from cleanmart.sources.store import Store
 
 EXTENDED_TABLES = [*RAW_TABLES, *SCHEMAS]
 
+# Marks the offered rows that come from the full load's quarantine.
+_RETRIED = "_retried"
+
 
 def has_full_load(store: Store) -> bool:
     return all(store.table(name).exists() for name in EXTENDED_TABLES)
@@ -28,57 +35,87 @@ def delivery_quarantine(store: Store, source: str, delivered: DataFrame) -> Quar
 
 
 class IncrementalLoad:
-    """Add one delivery, and the orphans of earlier ones, to the tables of a full load.
+    """Add one delivery to the tables of a full load, and give every waiting orphan another try.
+
+    With `repairs` for a source, its rejects from the full load are repaired and tried as well. A
+    row stays in the quarantine that it came to first, until it is released.
 
-    Stored rows and keys never change. Of the stored tables only ids and keys are read, and only
-    the two small calendar dimensions are rewritten. Each table takes just the ids that it lacks,
-    so after a stop the same delivery can be loaded again.
+    Stored rows and keys never change, and of the stored tables only ids and keys are read. Each
+    table takes just the ids that it lacks, so after a stop the same delivery can be loaded again.
     """
 
-    def __init__(self, delivery: Shop, store: Store):
-        self.store = store
+    def __init__(self, delivery: Shop, store: Store, repairs: Mapping[str, Repairs] | None = None):
+        self.store, self.delivery, self.repairs = store, delivery, repairs or {}
         self.verdicts: dict[str, Verdicts] = {}
-        self.quarantines: dict[str, Quarantine] = {}
-        offered = {}
-        for source, rules in delivery.rules.items():
-            rows = delivery.delivered(source)
-            self.quarantines[source] = delivery_quarantine(store, source, rows)
-            offered[f"shop_{source}"] = self.quarantines[source].with_waiting_orphans(rows, rules)
-        self.shop = Shop(store.spark, offered, delivery.run_time)
+        offered = map_together(store.spark, self._offered, SOURCES)
+        tables = {f"shop_{source}": rows for source, rows in zip(SOURCES, offered)}
+        self.shop = Shop(store.spark, tables, delivery.run_time)
 
     def run(self) -> DataFrame:
-        """Load the delivery, and give each table's `row_count` afterwards and its `n_added`."""
+        """Load the delivery, and give each table's `row_count` afterwards and its `n_added`.
+
+        A store that has raw tables but no star schema gets none.
+        """
         spark, warehouse = self.store.spark, Warehouse(self.store)
-        before = count_rows(self.store, EXTENDED_TABLES).toDF("table_name", "n_before")
+        tables = EXTENDED_TABLES if warehouse.exists() else RAW_TABLES
+        before = count_rows(self.store, tables).toDF("table_name", "n_before")
         with self.store.publishing_together():
-            keys = warehouse.load_dimensions(self._admit, self.shop.run_time, extend=True)
+            if warehouse.exists():
+                keys = warehouse.load_dimensions(self._admit, self.shop.run_time, extend=True)
+            else:
+                map_together(spark, partial(self._admit, parents={}), DIMENSION_OF)
+                keys = {source: self._stored_ids(source) for source in DIMENSION_OF}
             admit_with_keys = partial(self._admit, parents=keys)
             orders, events = map_together(spark, admit_with_keys, ["orders", "events"])
-            all_orders = self.store.table("raw_orders").read().select("order_id")
-            payments = self._admit("payments", {"orders": all_orders})
-            warehouse.extend_facts({"orders": orders, "events": events, "payments": payments})
+            payments = self._admit("payments", {"orders": self._stored_ids("orders")})
+            if warehouse.exists():
+                warehouse.extend_facts({"orders": orders, "events": events, "payments": payments})
             # Last, so that no orphan leaves its quarantine before it has reached its tables.
-            map_together(spark, self._update_quarantine, SOURCES)
+            map_together(spark, self._update_quarantines, SOURCES)
 
-        after = count_rows(self.store, EXTENDED_TABLES)
+        after = count_rows(self.store, tables)
         n_added = (F.col("row_count") - F.col("n_before")).alias("n_added")
         return after.join(before, "table_name").select("table_name", "row_count", n_added)
 
+    def _quarantines(self, source: str) -> tuple[Quarantine, Quarantine]:
+        """The quarantine of the further deliveries, and that of the full load."""
+        recent = delivery_quarantine(self.store, source, self.delivery.delivered(source))
+        return recent, Quarantine.stored(self.store.table(f"{source}_quarantine"))
+
+    def _offered(self, source: str) -> DataFrame:
+        """The delivered and the waiting rows. A waiting row gives way to a newer one of its key."""
+        rules, rows = self.delivery.rules[source], self.delivery.delivered(source)
+        recent, original = self._quarantines(source)
+        rows = rows.unionByName(recent.waiting(rules, rows))
+        retried = original.waiting(rules, rows, self.repairs.get(source))
+        marked = rows.withColumn(_RETRIED, F.lit(False)), retried.withColumn(_RETRIED, F.lit(True))
+        return stage(union_all(marked))
+
     def _admit(self, source: str, parents: Parents) -> DataFrame:
         """Judge a source, extend its raw table and return its surviving rows, new or not."""
         mentioned = {name: self._mentioned(source, name, rows) for name, rows in parents.items()}
         verdicts = self.verdicts[source] = self.shop.final_verdicts(source, mentioned).staged()
-        rules, raw = verdicts.rules, self.store.table(f"raw_{source}")
-        new_rows = absent_rows(raw.read(), verdicts.accepted().select(*rules.names), rules.key)
-        # The stored table may have further columns, which files don't deliver.
-        raw.append(union_all([raw.read().limit(0), new_rows]))
+        raw = self.store.table(f"raw_{source}")
+        new_rows = absent_rows(raw.read(), verdicts.accepted(), verdicts.rules.key)
+        raw.append(new_rows.select(*raw.read().columns))
         raw.register_view()
         return verdicts.accepted()
 
+    def _stored_ids(self, source: str) -> DataFrame:
+        return self.store.table(f"raw_{source}").read().select(self.shop.rules[source].key)
+
     def _mentioned(self, source: str, parent: str, stored: DataFrame) -> DataFrame:
         """Only the parents that the delivery names, so that a small one shuffles no large table."""
         key = self.shop.rules[parent].key
         return stored.join(self.shop.delivered(source).select(key).distinct(), key, "semi")
 
-    def _update_quarantine(self, source: str) -> None:
-        self.quarantines[source].accumulate(self.verdicts[source])
+    def _update_quarantines(self, source: str) -> None:
+        verdicts = self.verdicts[source]
+
+        def verdicts_for(quarantine: Quarantine, retried: bool) -> Verdicts:
+            extra = [name for name in verdicts.extra if name in quarantine.schema.names]
+            return replace(verdicts, rows=verdicts.rows.where(F.col(_RETRIED) == retried), extra=extra)
+
+        recent, original = self._quarantines(source)
+        recent.accumulate(verdicts_for(recent, retried=False))
+        original.settle(verdicts_for(original, retried=True), source in self.repairs)

@@ -1,15 +1,15 @@
 """The full load: raw tables, quarantines, the quality log and the star schema."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import time_literal
 from cleanmart.operators.frames import small_frame, union_all
-from cleanmart.quality import Quarantine, Verdicts
+from cleanmart.quality import Quarantine, TooManyRejects, Verdicts
 from cleanmart.retail.rules import SOURCES
 from cleanmart.retail.shop import Parents, Shop, admit_children
 from cleanmart.retail.warehouse import DIMENSION_OF, SCHEMAS, Warehouse
@@ -18,6 +18,7 @@ from cleanmart.sources.store import Store
 
 RAW_TABLES = [f"raw_{source}" for source in SOURCES]
 QUARANTINES = [f"{source}_quarantine" for source in SOURCES]
+LOADED_TABLES = [*RAW_TABLES, *QUARANTINES, *SCHEMAS]
 
 # The tables of the quality log, each with the report that fills it.
 QUALITY_LOG = {
@@ -27,9 +28,9 @@ QUALITY_LOG = {
 }
 
 
-def quarantine_for(store: Store, verdicts: Verdicts) -> Quarantine:
-    """The table `<source>_quarantine` for the source that `verdicts` judge."""
-    table = store.table(f"{verdicts.rules.source}_quarantine")
+def quarantine_for(store: Store, verdicts: Verdicts, prefix: str = "") -> Quarantine:
+    """The table `<prefix><source>_quarantine` for the source that `verdicts` judge."""
+    table = store.table(f"{prefix}{verdicts.rules.source}_quarantine")
     return Quarantine(table, verdicts.rows.select(*verdicts.delivered_columns()).schema)
 
 
@@ -41,11 +42,15 @@ def write_metrics(store: Store, name: str, metrics: DataFrame, run_time: datetim
 
 def count_rows(store: Store, names: Sequence[str]) -> DataFrame:
     """`(table_name, row_count)` of stored tables as they are now, even if they change later."""
+    return row_counts(store.spark, {name: store.table(name).read() for name in names})
+
+
+def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     ones = (
-        store.table(name).read().select(F.lit(name).alias("table_name"), F.lit(1).alias("n"))
-        for name in names
+        rows.select(F.lit(name).alias("table_name"), F.lit(1).alias("n"))
+        for name, rows in tables.items()
     )
-    zeros = small_frame(store.spark, "table_name string, n int", ((name, 0) for name in names))
+    zeros = small_frame(spark, "table_name string, n int", ((name, 0) for name in tables))
     return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("n").alias("row_count"))
 
 
@@ -53,7 +58,8 @@ class RetailLoad:
     """One run of the full load. Each source is validated once, and every output derives from that.
 
     Every table is replaced from the input alone, so the way to recover from a stop is to run
-    again. The load fails if less than `min_clean_pct` of a source's rows are clean.
+    again. The load fails if less than `min_clean_pct` of a source's rows are clean. If that is
+    above 0, it also fails where a source that has stored rows comes without any.
     """
 
     def __init__(self, shop: Shop, store: Store, min_clean_pct: float = 0.0):
@@ -73,7 +79,7 @@ class RetailLoad:
             for name in QUALITY_LOG:
                 submit(partial(self._write_quality_log, name))
             warehouse.load_facts(surviving)
-        return count_rows(self.store, [*RAW_TABLES, *QUARANTINES, *SCHEMAS])
+        return count_rows(self.store, LOADED_TABLES)
 
     def cascade(self) -> None:
         """Write the raw tables and quarantines, parents first, without building the warehouse."""
@@ -92,9 +98,11 @@ class RetailLoad:
         """Judge a source and return its surviving rows, while its two tables are being written."""
         verdicts = self.verdicts[source] = self.shop.final_verdicts(source, parents).staged()
         verdicts.require(self.min_clean_pct)
+        raw = self.store.table(f"raw_{source}")
+        if self.min_clean_pct > 0 and verdicts.rows.isEmpty() and raw.exists() and raw.read().take(1):
+            raise TooManyRejects(f"No {source} were delivered to replace the stored ones")
 
         def write_raw_table() -> None:
-            raw = self.store.table(f"raw_{source}")
             raw.replace(verdicts.accepted().select(*verdicts.rules.names, *verdicts.extra))
             raw.register_view()
 

@@ -34,7 +34,8 @@ PARENTS = {
 }
 
 # Jobs never read the clock. One run time bounds how far in the future a record may lie and stamps
-# what is loaded, so that a run can be repeated. This one applies when the caller names none.
+# what is loaded, so that a run can be repeated. This one applies when a Python caller names none;
+# the command line passes the present time.
 DEFAULT_RUN_TIME = datetime(2027, 1, 1)
 
 # The values that coded columns may take.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.operators.numbering import number_rows
-from cleanmart.operators.skew import HotKeys, hot_keys
+from cleanmart.operators.skew import HotKeys, hot_keys_of
 from cleanmart.quality import ForeignKey, Verdicts, drop_orphans, validate
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, PARENTS, shop_rules
 from cleanmart.runtime.parallel import map_together, run_together
@@ -50,6 +50,7 @@ class Shop:
         self._data = data
         self._delivered: dict[str, DataFrame] = {}
         self._verdicts: dict[str, Verdicts] = {}
+        self._hot: dict[str, dict[str, HotKeys]] = {}
 
     def delivered(self, source: str) -> DataFrame:
         """The source before any cleaning."""
@@ -60,7 +61,8 @@ class Shop:
     def verdicts(self, source: str) -> Verdicts:
         """The source's distinct rows, judged by its own rules."""
         if source not in self._verdicts:
-            self._verdicts[source] = validate(self.delivered(source), self.rules[source])
+            hot = self._hot_keys(source).get(self.rules[source].key)
+            self._verdicts[source] = validate(self.delivered(source), self.rules[source], hot)
         return self._verdicts[source]
 
     def final_verdicts(self, source: str, parents: Parents) -> Verdicts:
@@ -110,19 +112,21 @@ class Shop:
 
     def foreign_keys(self, source: str, parents: Parents) -> list[ForeignKey]:
         """The source's keys to `parents`; each is named like its parent's own key."""
-
-        def key_to(parent: str) -> ForeignKey:
-            column = self.rules[parent].key
-            return ForeignKey(column, parent, parents[parent], self._hot_keys(source, column))
-
-        return map_together(self.spark, key_to, parents)
-
-    def _hot_keys(self, source: str, column: str) -> HotKeys:
-        """Sought in the delivered table, where it costs one column's scan, not a validation."""
-        delivered = self.delivered(source)
-        if column not in delivered.columns:
-            return {}
-        return hot_keys(delivered, self.rules[source].field(column).read(delivered))
+        columns = {parent: self.rules[parent].key for parent in parents}
+        return [
+            ForeignKey(column, parent, parents[parent], self._hot_keys(source).get(column, {}))
+            for parent, column in columns.items()
+        ]
+
+    def _hot_keys(self, source: str) -> dict[str, HotKeys]:
+        """Those of the source's own and foreign keys, from one scan of the delivered table."""
+        if source not in self._hot:
+            delivered, rules = self.delivered(source), self.rules[source]
+            keys = (self.rules[name].key for name in (source, *PARENTS[source]))
+            present = [name for name in keys if name in delivered.columns]
+            values = [rules.field(name).read(delivered) for name in present]
+            self._hot[source] = dict(zip(present, hot_keys_of(delivered, values)))
+        return self._hot[source]
 
 
 class LoadedShop(Shop):

@@ -14,6 +14,7 @@ from cleanmart.functions.dates import date_key, is_weekend, time_key, time_liter
 from cleanmart.operators.frames import as_struct_type, conform, union_all
 from cleanmart.operators.merging import keyed_absent_rows, upsert
 from cleanmart.operators.numbering import number_rows
+from cleanmart.operators.skew import substitute
 from cleanmart.quality import missing_parents
 from cleanmart.retail.shop import Admit, Parents, admit_children, order_value
 from cleanmart.runtime.parallel import map_together, run_together
@@ -173,14 +174,25 @@ class Warehouse:
         Stored rows keep their keys and values, so offering the same rows again changes nothing.
         `extra_columns` declares columns to keep beyond the table's own.
         """
-        table = self.store.table(name)
-        schema = ", ".join(filter(None, [SCHEMAS[name], extra_columns]))
-        key, natural_key, *values = as_struct_type(schema).names
-        offered = rows.select(natural_key, *values)
         with temporary_stages():
-            added = keyed_absent_rows(table.read_or_empty(schema), offered, natural_key, key)
-            table.append(*_arrange(name, conform(added, schema)))
-        return self._register(name)
+            return self._append(name, self._absent(name, rows, extra_columns))
+
+    def merge_customers(self, moves: DataFrame) -> None:
+        """Move all facts by `(old, new)` customer keys, and drop the customers with the old ones.
+
+        The facts are published first, so none is ever without its customer.
+        """
+
+        def move(fact: str) -> None:
+            moved = substitute(self.read(fact), "customer_key", moves)
+            arranged, partition_by = _arrange(fact, moved)
+            self.store.table(fact).replace(arranged, partition_by=partition_by)
+            self._register(fact)
+
+        if not moves.isEmpty():
+            map_together(self.store.spark, move, ["fact_orders", "fact_events"])
+            merged = moves.toDF("customer_key", "kept_key")
+            self.replace("dim_customer", self.read("dim_customer").join(merged, "customer_key", "anti"))
 
     def upsert(self, dimension: str, rows: DataFrame) -> DataFrame:
         """Update changed rows and add new ones. Returns the table with each row's `outcome`."""
@@ -227,10 +239,18 @@ class Warehouse:
     def extend_facts(self, surviving: Mapping[str, DataFrame]) -> None:
         """Add the orders, events and payments whose id is new, and the dimension rows for them."""
         offered = {**unkeyed_facts(surviving), "fact_orders": self.key_orders(surviving["orders"])}
-        stored = map_together(
-            self.store.spark, lambda fact: self.insert_absent(fact, offered[fact]), FACTS
-        )
-        self._load_calendar(dict(zip(FACTS, stored)))
+        spark = self.store.spark
+        absent = map_together(spark, lambda fact: self._absent(fact, offered[fact]), FACTS)
+        added = dict(zip(FACTS, absent))
+        calendar = {"dim_date": date_dimension(added), "dim_time": time_dimension(added)}
+
+        def extend_calendar(name: str) -> None:
+            new_rows = calendar[name].join(self.read(name), COLUMNS[name][0], "anti")
+            self._append(name, conform(new_rows, SCHEMAS[name]))
+
+        # The calendar goes first. A fact that is stored would not be offered again after a stop.
+        map_together(spark, extend_calendar, calendar)
+        map_together(spark, lambda fact: self._append(fact, added[fact]), FACTS)
 
     def key_orders(self, orders: DataFrame) -> DataFrame:
         """The `order_fact_rows` of surviving orders, after adding any statuses that are new."""
@@ -282,6 +302,18 @@ class Warehouse:
             reports.append(report(name, column, f"exists in {parent}", offenders))
         return union_all(reports)
 
+    def _absent(self, name: str, rows: DataFrame, extra_columns: str = "") -> DataFrame:
+        """The new rows with their keys. A stored column that they lack is null."""
+        schema = ", ".join(filter(None, [SCHEMAS[name], extra_columns]))
+        key, natural_key, *values = as_struct_type(schema).names
+        stored = self.store.table(name).read_or_empty(schema).drop(MONTH_KEY)
+        added = keyed_absent_rows(stored, rows.select(natural_key, *values), natural_key, key)
+        return union_all([stored.limit(0), conform(added, schema)])
+
+    def _append(self, name: str, rows: DataFrame) -> DataFrame:
+        self.store.table(name).append(*_arrange(name, rows))
+        return self._register(name)
+
     def _load_calendar(self, facts: Mapping[str, DataFrame]) -> None:
         run_together(
             self.store.spark,

@@ -1,11 +1,22 @@
 """Small file operations on any file system that the session's Hadoop configuration knows."""
 
+import io
+import posixpath
+import re
 from collections.abc import Iterable
+from functools import lru_cache
+from typing import BinaryIO
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from cleanmart.runtime.session import task_slots
+
+FILE_BYTES_PER_TASK = 128 << 20
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
@@ -24,6 +35,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = hadoop_path(spark, path)
+    return file_system.isDirectory(location)
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a path that doesn't exist yet."""
+    (file_system, old), (_, new) = hadoop_path(spark, path), hadoop_path(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise FileExistsError(target)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)
@@ -37,6 +61,19 @@ def list_names(spark: SparkSession, folder: str, only_folders: bool = False) ->
     return sorted(entry.getPath().getName() for entry in wanted)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `uri` of every visible file below `folder`, dealt to enough tasks for their bytes.
+
+    This is Spark's own listing, which unlike a scan includes empty files. It stays in the JVM.
+    """
+    scan, jvm = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)._jdf, spark._jvm
+    uris = jvm.scala.Predef.genericWrapArray(scan.inputFiles()).toVector()
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    n_bytes = int(str(scan.queryExecution().analyzed().stats().sizeInBytes()))
+    rows, n_tasks = DataFrame(listed.toDF(), spark).toDF("uri"), n_bytes // FILE_BYTES_PER_TASK
+    return rows.repartition(max(n_tasks, task_slots(spark)))
+
+
 def count_input_files(rows: DataFrame) -> int:
     """How many files `rows` reads. Their names stay in the JVM."""
     return len(rows._jdf.inputFiles())
@@ -69,32 +106,76 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that readers see either whole or not at all. It must not exist yet."""
     folder, _, name = path.rpartition("/")
-    file_system, target = hadoop_path(spark, path)
-    _, draft = hadoop_path(spark, f"{folder}/.{name}.{uuid4().hex}")
-    stream = file_system.create(draft, False)
+    draft = f"{folder}/.{name}.{uuid4().hex}"
+    file_system, location = hadoop_path(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(path)
+    rename(spark, draft, path)
 
 
 class OwnFolder:
     """A new, uniquely named folder. These are the only folders that the library ever removes."""
 
+    _by_path: dict[str, "OwnFolder"] = {}
+
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.name = f"{prefix}-{uuid4().hex[:16]}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._spark = spark
         self._file_system, self._location = hadoop_path(spark, self.path)
         if self._file_system.exists(self._location):
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._location)
+        self._by_path[self.path] = self
+
+    @classmethod
+    def at(cls, path: str) -> "OwnFolder | None":
+        """The folder at `path`, if this application made it and no other has taken its place."""
+        folder = cls._by_path.get(path)
+        if folder and (path.endswith(folder.name) or exists(folder._spark, folder._name_tag())):
+            return folder
+        return None
+
+    def move(self, target: str) -> None:
+        """Rename the folder. An empty hidden file in it keeps its unique name."""
+        self._file_system.createNewFile(hadoop_path(self._spark, self._name_tag())[1])
+        rename(self._spark, self.path, target)
+        self._by_path[target] = self._by_path.pop(self.path)
+        self.path, self._location = target, hadoop_path(self._spark, target)[1]
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
+        self._by_path.pop(self.path, None)
 
     def remove_on_exit(self) -> None:
         """Remove the folder when the Spark application ends."""
         self._file_system.deleteOnExit(self._location)
+
+    def _name_tag(self) -> str:
+        return f"{self.path}/.{self.name}"
+
+
+class TaskFiles:
+    """Files by their URI for a Python task, which has Arrow's file systems instead of Hadoop's."""
+
+    def __init__(self):
+        self._connect = lru_cache(FileSystem.from_uri)
+
+    def open(self, uri: str) -> BinaryIO:
+        file_system, path = self._locate(uri)
+        return io.BufferedReader(file_system.open_input_file(path), 1 << 20)
+
+    def write(self, uri: str, content: bytes) -> None:
+        file_system, path = self._locate(uri)
+        file_system.create_dir(posixpath.dirname(path))
+        with file_system.open_output_stream(path, compression=None) as stream:
+            stream.write(content)
+
+    def _locate(self, uri: str) -> tuple[FileSystem, str]:
+        folder, _, name = re.sub(r"\As3[an]:", "s3:", uri).rpartition("/")
+        file_system, path = self._connect(quote(folder, safe="%/:@"))
+        return file_system, f"{path}/{unquote(name)}"

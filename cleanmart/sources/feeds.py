@@ -1,24 +1,43 @@
 """Turn delivered files into records, and judge each file before it is loaded.
 
-Files come as `(file_path, feed, content)` rows, and work is spread by row. A large file may come
-as several rows with the same path, each of which is valid on its own.
+Files come as rows with a `file_path`, a `feed`, and either their `content` or the `uri` where they
+lie. Each is streamed by one task, in the same way whatever its size or origin.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import io
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cleanmart.functions.parsing import convert
+from cleanmart.runtime.files import TaskFiles
 from cleanmart.runtime.scratch import stage
+from cleanmart.sources.formats import DAMAGE, Record
 
-# Takes a file's bytes and the wanted columns. Gives its rows as arrays of text, header first,
-# or null if the bytes are null or not valid.
-Decoder = Callable[[Column, Sequence[str]], Column]
+# One of the functions in `formats`.
+Decoder = Callable[[BinaryIO, Sequence[str], set[str]], Iterator[Record]]
 
 FILE_REPORT = ("file_path", "feed", "status", "n_records", "missing")
 
+RECORDS_PER_BATCH = 2_000
+
+# A file's records may only be handed on once all of it has proved valid. A task holds this many
+# bytes of them meanwhile, and reads a file with more a second time.
+HELD_BYTES = 64 << 20
+
+# A file gives one row with its report, and one more for each record.
+_DECODED = pa.schema(
+    {name: pa.int64() if name == "n_records" else pa.string() for name in FILE_REPORT}
+    | {"record": pa.list_(pa.string())}
+)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -35,76 +54,79 @@ class Feed:
 
     def read(self, files: DataFrame) -> DataFrame:
         """Every record of every readable file, after its `file_path`. Absent columns are null."""
-        rows = self._records(files, F.lit(True))
-        return rows.where(F.isnotnull("position")).select("file.file_path", *self.columns)
+        return self._records(self._decoded(files, ("ok", "missing_columns")))
 
     def load(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The records of the files that are ok, and the report on all, from one decoding."""
-        rows = stage(self._records(files, F.col("status") == "ok"))
-        records = rows.where(F.isnotnull("position")).select(*self.columns)
-        reports = rows.where(F.isnull("position") | (F.col("position") == 0)).select("file.*")
-        return records, _per_file(reports)
-
-    def _records(self, files: DataFrame, wanted: Column) -> DataFrame:
-        """The wanted files' records by `position`, and one row without a position for other files.
+        """Like `read` for the files that are ok, and the report on all, from one decoding."""
+        rows = stage(self._decoded(files, ("ok",)))
+        return self._records(rows), rows.where(F.isnotnull("status")).select(*FILE_REPORT)
 
-        An inner explode would make the optimizer add a filter that decodes each file again.
-        """
+    def _decoded(self, files: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        return _decode(files.where(F.col("feed") == self.name), [self], wanted)
 
-        def value(index: int, data_type: str) -> Column:
-            text = F.nullif(F.get("record", F.col("places")[index]), F.lit(""))
-            return convert(text, "string", data_type)
+    def _records(self, decoded: DataFrame) -> DataFrame:
+        def value(place: int, name: str) -> Column:
+            text = F.nullif(F.get("record", place), F.lit(""))
+            return convert(text, "string", self.columns[name]).alias(name)
 
-        places = (F.array_position(F.get("rows", 0), name).cast("int") - 1 for name in self.columns)
-        body = F.when(wanted, F.slice("rows", 2, F.col("n_records").cast("int")))
-        values = (value(i, kind).alias(name) for i, (name, kind) in enumerate(self.columns.items()))
-        return (
-            _inspect(files.where(F.col("feed") == self.name), [self])
-            .withColumns({"file": F.struct(*FILE_REPORT), "places": F.array(*places)})
-            .select("file", "places", F.posexplode_outer(body).alias("position", "record"))
-            .select("file", "position", *values)
-        )
+        values = (value(place, name) for place, name in enumerate(self.columns))
+        return decoded.where(F.isnull("status")).select("file_path", *values)
 
 
 def check_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per file, with its number of records and the required columns that are `missing`.
 
-    Its `status` is ok, empty, missing_columns or broken, as is any file of an unknown feed.
+    Its `status` is ok, empty, missing_columns or broken, as is any file of an unknown feed. A
+    failure of the storage is no verdict on a file, and fails the task so that Spark tries again.
     """
-    return _per_file(_inspect(files, feeds))
-
-
-def _per_file(reports: DataFrame) -> DataFrame:
-    """Merge the reports on the pieces of a file. Those that have any records agree."""
-    return reports.groupBy("file_path", "feed").agg(
-        F.max_by("status", "n_records").alias("status"),
-        F.sum("n_records").alias("n_records"),
-        F.max("missing").alias("missing"),
-    )
-
-
-def _inspect(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The report on each file, with its decoded `rows`."""
-    rows, required = [], []
-    for feed in feeds:
-        belongs = F.col("feed") == feed.name
-        rows.append(feed.decode(F.when(belongs, F.col("content")), list(feed.columns)))
-        required.append(F.when(belongs, F.lit(sorted(feed.columns))))
-
-    n_records = F.greatest(F.array_size("rows") - 1, F.lit(0))
-    missing = F.array_except(F.coalesce(*required), F.get("rows", 0))
-    status = (
-        F.when(F.col("n_bytes") == 0, "empty")
-        .when(F.isnull("rows"), "broken")
-        .when(n_records == 0, "empty")
-        .when(F.array_size(missing) > 0, "missing_columns")
-        .otherwise("ok")
-    )
-    decoded = files.withColumns({"n_bytes": F.length("content"), "rows": F.coalesce(*rows)})
-    return decoded.withColumns(
-        {
-            "status": status,
-            "n_records": n_records.cast("bigint"),
-            "missing": F.when(status == "missing_columns", F.array_join(missing, ",")),
-        }
-    )
+    return _decode(files, feeds, wanted=()).select(*FILE_REPORT)
+
+
+def _decode(files: DataFrame, feeds: Sequence[Feed], wanted: Sequence[str]) -> DataFrame:
+    """The report on each file, and the records of those whose status is `wanted`."""
+    formats = {feed.name: (feed.decode, list(feed.columns)) for feed in feeds}
+
+    def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = TaskFiles()
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            opener = (storage.open, file["uri"]) if "uri" in file else (io.BytesIO, file["content"])
+            report, parts = _inspect(partial(*opener), *formats.get(file["feed"], (None, [])))
+            yield pa.RecordBatch.from_pylist([file | report], _DECODED)
+            for records in parts if report["status"] in wanted else ():
+                blanks = (pa.nulls(len(records), _DECODED.field(n).type) for n in FILE_REPORT[1:])
+                path = pa.repeat(file["file_path"], len(records))
+                yield pa.record_batch([path, *blanks, records], schema=_DECODED)
+
+    located = files.select("file_path", "feed", "uri" if "uri" in files.columns else "content")
+    return located.mapInArrow(decode_files, from_arrow_schema(_DECODED))
+
+
+def _inspect(
+    open_file: Callable[[], BinaryIO], decode: Decoder | None, names: Sequence[str]
+) -> tuple[dict, Iterable[pa.Array]]:
+    """The report on a file, and its records in batches."""
+    found: set[str] = set()
+
+    def read() -> Iterator[pa.Array]:
+        with open_file() as file:
+            if not file.read(1):
+                return
+            if decode is None:
+                raise ValueError("unknown feed")
+            file.seek(0)
+            for records in batched(decode(file, names, found), RECORDS_PER_BATCH):
+                yield pa.array(records, _DECODED.field("record").type)
+
+    held, n_records, n_bytes = [], 0, 0
+    try:
+        for records in read():
+            n_records, n_bytes = n_records + len(records), n_bytes + records.nbytes
+            if n_bytes <= HELD_BYTES:
+                held.append(records)
+    except DAMAGE:
+        return {"status": "broken", "n_records": 0}, []
+    if not n_records:
+        return {"status": "empty", "n_records": 0}, []
+    missing = ",".join(sorted(set(names) - found)) or None
+    report = {"status": "missing_columns" if missing else "ok", "n_records": n_records}
+    return report | {"missing": missing}, held if n_bytes <= HELD_BYTES else read()

@@ -1,135 +1,89 @@
-"""The folder in which delivered files land, with one sub-folder per feed."""
+"""The folder in which delivered files land."""
 
-import posixpath
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.operators.frames import empty_frame, small_frame, union_all
-from cleanmart.runtime.files import exists, input_files, list_names, make_folder, qualified
+from cleanmart.operators.frames import empty_frame
+from cleanmart.runtime.files import TaskFiles, exists, list_files, make_folder, qualified
 from cleanmart.runtime.scratch import scratch_folder
-from cleanmart.sources.pieces import cut_into_pieces
 
 FILE_SCHEMA = "file_path string, feed string, content binary"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# A file of delimited text beyond this size is not left to one task.
-LARGE_FILE_BYTES = 32 << 20
-
 # By default a stream ignores a file whose modification time is a week behind the newest one's.
 ANY_FILE_AGE = "36500d"
 
-# The feed of files that lie directly in the landing folder.
-NO_FEED = ""
-
 # Characters that Hadoop paths can't hold, and those that would hide a file or leave the folder.
 _UNSAFE = re.compile(r"[%+:*?\[\]{}\\\x00-\x1f]|(?<![^/])[._/]|/\Z")
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Reads `<path>/<feed>/<file_path>` as `(file_path, feed, content)` rows.
+    """Lists delivered files as `(file_path, feed, uri)` rows, without reading them.
+
+    A file in a sub-folder belongs to the feed of that name, and its `file_path` starts below it. For
+    a file directly in the folder, the feed is its name up to the first underscore or dot.
 
     As always in Spark, names that start with a dot or an underscore are skipped, so a sender can
     upload under such a name and rename when done. `escaped` says that names are percent-encoded.
-
-    A large file of one of the `delimited_feeds` comes as many rows, each with the file's header
-    and some of its records.
     """
 
     spark: SparkSession
     path: str
     escaped: bool = False
-    delimited_feeds: Sequence[str] = ()
 
     @classmethod
     def restore(cls, archive: DataFrame, path: str | None = None) -> "LandingFolder":
-        """Unpack archived `(file_path, feed, content)` rows, by default into a scratch folder."""
+        """Unpack archived `(file_path, content)` rows, by default into a scratch folder.
+
+        If the archive has a column `feed`, each feed gets a sub-folder.
+        """
         spark = archive.sparkSession
         path = path or scratch_folder(spark, "landing").path
-        uri = re.sub(r"\As3[an]:", "s3:", qualified(spark, path))
+        root = qualified(spark, path)
+        levels = [name for name in ("feed", "file_path") if name in archive.columns]
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, root = FileSystem.from_uri(uri)
+            storage = TaskFiles()
             for batch in batches:
                 for file in batch.to_pylist():
-                    target = f"{root}/{_escape(file['feed'])}/{_escape(file['file_path'])}"
-                    file_system.create_dir(posixpath.dirname(target))
-                    with file_system.open_output_stream(target, compression=None) as stream:
-                        stream.write(file["content"])
+                    relative = "/".join(_escape(file[level]) for level in levels)
+                    storage.write(f"{root}/{quote(relative)}", file["content"])
                 yield batch.select(["file_path"])
 
         archive.mapInArrow(unpack, "file_path string").write.format("noop").mode("append").save()
         return cls(spark, path, escaped=True)
 
-    def files(self, feed: str) -> DataFrame:
-        """The feed's files that have any bytes. A missing folder has none."""
-        if not exists(self.spark, self._folder(feed)):
-            return empty_frame(self.spark, FILE_SCHEMA)
-        return self._name(self._with_large_files_cut(self._scan(feed, "binaryFile"), feed), feed)
-
-    def all_files(self) -> DataFrame:
-        """Every file, with or without bytes. A filter on `feed` skips the other feeds' folders."""
-        folders = list_names(self.spark, self.path, only_folders=True)
-        feeds = [unquote(name) if self.escaped else name for name in folders if name[0] not in "._"]
-        if folders != list_names(self.spark, self.path):
-            feeds.append(NO_FEED)
-        parts = [self._with_empty_files(feed) for feed in feeds]
-        return union_all(parts) if parts else empty_frame(self.spark, FILE_SCHEMA)
-
-    def watch(self, feed: str, files_per_batch: int = 10_000) -> DataFrame:
-        """A stream of the feed's files as they land. The feed's folder is made if it is missing."""
-        make_folder(self.spark, self._folder(feed))
+    def files(self) -> DataFrame:
+        """Every file, with or without bytes. A missing folder has none."""
+        if not exists(self.spark, self.path):
+            return self._name(empty_frame(self.spark, "uri string"))
+        return self._name(list_files(self.spark, self.path))
+
+    def watch(self, files_per_batch: int = 10_000) -> DataFrame:
+        """A stream of the files that have any bytes, as they land. A missing folder is made."""
+        make_folder(self.spark, self.path)
         reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
         reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        return self._name(reader.load(self._folder(feed), recursiveFileLookup=True), feed)
-
-    def _scan(self, feed: str, file_format: str, **options) -> DataFrame:
-        reader = self.spark.read.options(recursiveFileLookup=feed != NO_FEED, **options)
-        return reader.load(self._folder(feed), file_format)
-
-    def _with_large_files_cut(self, whole: DataFrame, feed: str) -> DataFrame:
-        """`(path, content)`. Spark applies the size filter to its listing, without any reading."""
-        is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
-        if feed not in self.delimited_feeds or whole.where(is_large).isEmpty():
-            return whole.select("path", "content")
-        pieces = cut_into_pieces(self._scan(feed, "text", lineSep="\n").where(is_large))
-        return whole.where(~is_large).select("path", "content").unionByName(pieces)
-
-    def _with_empty_files(self, feed: str) -> DataFrame:
-        """Spark lists files without bytes but never scans them, so they come from its listing."""
-        whole = self._scan(feed, "binaryFile")
-        paths = ((_plain_path(uri),) for uri in input_files(whole))
-        scanned = whole.select(_without_scheme("path").alias("path"))
-        empty = small_frame(self.spark, "path string", paths).join(scanned, "path", "anti")
-        filled = self._with_large_files_cut(whole, feed)
-        return self._name(filled.unionByName(empty.withColumn("content", F.lit(b""))), feed)
-
-    def _folder(self, feed: str) -> str:
-        return f"{self.path}/{_escape(feed) if self.escaped else feed}"
-
-    def _name(self, binary_files: DataFrame, feed: str) -> DataFrame:
-        folder = _plain_path(qualified(self.spark, self._folder(feed))).rstrip("/")
-        relative = F.substr(_without_scheme("path"), F.lit(len(folder) + 2))
-        file_path = F.url_decode(relative) if self.escaped else relative
-        return binary_files.select(
-            file_path.alias("file_path"), F.lit(feed).alias("feed"), "content"
-        )
+        landed = reader.load(self.path, recursiveFileLookup=True)
+        return self._name(landed.select(F.col("_metadata.file_path").alias("uri")))
+
+    def _name(self, listed: DataFrame) -> DataFrame:
+        folder = unquote(urlsplit(qualified(self.spark, self.path)).path).rstrip("/")
+        encoded = F.regexp_replace("uri", r"\A[^/]*:(//[^/]*)?", "")
+        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        relative = F.substr(path, F.lit(len(folder) + 2))
+        levels = F.split(F.url_decode(relative) if self.escaped else relative, "/", 2)
+        by_name = F.regexp_extract(levels[0], r"\A[^_.]*", 0)
+        feed = F.when(F.size(levels) > 1, levels[0]).otherwise(by_name)
+        return listed.select(F.element_at(levels, -1).alias("file_path"), feed.alias("feed"), "uri")
 
 
 def _escape(name: str) -> str:
     return _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name)
-
-
-def _without_scheme(column: str) -> Column:
-    return F.regexp_replace(column, r"\A[^/]*:(//[^/]*)?", "")
-
-
-def _plain_path(uri: str) -> str:
-    return unquote(urlsplit(uri).path)

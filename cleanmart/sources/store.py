@@ -66,11 +66,13 @@ class Table:
         self.path = f"{store.path}/{name}"
         self._last_seen: Manifest | None = None
         self._opened: dict[int, DataFrame] = {}
-        self._written: list[files.OwnFolder] = []
 
     def exists(self) -> bool:
         return self._manifest() is not None
 
+    def file_format(self) -> str:
+        return self._manifest().file_format
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
         manifest = self._manifest()
@@ -141,12 +143,9 @@ class Table:
         return sorted(loads - set(self.folders()))
 
     def discard_replaced_loads(self) -> None:
-        """Remove the folders that this object wrote and has since replaced."""
-        current = set(self.folders())
-        for folder in self._written:
-            if folder.path not in current:
-                folder.remove()
-        self._written = [folder for folder in self._written if folder.path in current]
+        """Remove those of the `unused_folders` that this application wrote."""
+        for folder in filter(None, map(files.OwnFolder.at, self.unused_folders())):
+            folder.remove()
 
     def _open(self, manifest: Manifest, names: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
@@ -164,7 +163,6 @@ class Table:
         if batch_id is None and previous:
             batch_id = previous.batch_id
         folder = files.OwnFolder(self.spark, self.path, f"{LOAD_PREFIX}{version:08d}")
-        self._written.append(folder)
         rows.write.save(folder.path, file_format, "append", **layout, **FORMAT_OPTIONS[file_format])
         log.info("Wrote %s", folder.path)
         schema = rows.schema.jsonValue()
@@ -203,8 +201,11 @@ class Store:
 
     def tables(self) -> list[Table]:
         """All tables that have been stored in the folder."""
-        names = files.list_names(self.spark, self.path, only_folders=True)
-        return [table for table in map(self.table, names) if table.exists()]
+        return [table for table in self.all_tables() if table.exists()]
+
+    def all_tables(self) -> list[Table]:
+        """Like `tables`, with those whose first load never finished."""
+        return list(map(self.table, files.list_names(self.spark, self.path, only_folders=True)))
 
     @contextmanager
     def publishing_together(self) -> Iterator[None]:

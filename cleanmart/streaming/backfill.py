@@ -1,7 +1,8 @@
-"""Feed stored history to a streaming load in batches.
+"""Feed stored history to a streaming load in batches, and whatever is added to it later.
 
-A table of many files is streamed where it lies. Spark can't make several batches of one file or of
-a DataFrame, so those are first copied, once, into slices that a resumed backfill finds again.
+A folder is always watched where it lies. Spark can't make several batches of one file, so if the
+folder starts with very few, those are streamed from a copy in slices instead. A single file or a
+DataFrame can't be watched at all; each run copies the rows that earlier runs have not.
 """
 
 import math
@@ -9,14 +10,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.operators.frames import conform, has_columns
-from cleanmart.runtime.files import count_input_files
+from cleanmart.operators.frames import conform
+from cleanmart.runtime import files
 from cleanmart.runtime.parallel import map_together
 from cleanmart.runtime.session import task_slots
 from cleanmart.sources.inputs import Inputs, input_path, read_input
 from cleanmart.sources.landing import LandingFolder
-from cleanmart.sources.store import Table
-from cleanmart.streaming.base import StreamingLoad
+from cleanmart.streaming.base import StreamingLoad, watch_folder
 
 # A backfill takes about this many batches, or more if each would have too many files.
 BACKFILL_BATCHES = 3
@@ -25,34 +25,61 @@ MIN_ROWS_PER_FILE = 20_000
 
 
 def backfill(load: StreamingLoad, data: Inputs, *names: str) -> DataFrame:
-    """Stream all rows of the named input tables through the load, and return its result."""
+    """Stream the rows of the named input tables that the load has not had, and return its result."""
+    spark = load.store.spark
 
     def as_stream(index: int) -> DataFrame:
-        rows, schema = read_input(load.store.spark, data, names[index]), load.input_schemas[index]
-        folder, n_files = input_path(data, names[index]), count_input_files(rows)
-        copy = load.store.table(f"{load.name}_backfill_{index}")
-        streams_in_place = folder and n_files >= BACKFILL_BATCHES and has_columns(rows, schema)
-        if not (streams_in_place or copy.exists()):
-            _copy_in_slices(conform(rows, schema), copy)
-        if copy.exists():
-            folder, n_files = copy.folders()[0], count_input_files(copy.read())
-        return load.watch(folder, _files_per_batch(n_files), index)
+        rows, schema = read_input(spark, data, names[index]), load.input_schemas[index]
+        source, slices = input_path(data, names[index]), f"{load.checkpoint}-input-{index}"
+        if files.exists(spark, f"{slices}/copy") or not (source and files.is_folder(spark, source)):
+            return _from_copy(conform(rows, schema), f"{slices}/copy")
+        is_first_run = not files.exists(spark, load.checkpoint)
+        return conform(_from_folder(rows, source, f"{slices}/head", is_first_run), schema)
 
-    return load.catch_up(*map_together(load.store.spark, as_stream, range(len(names))))
+    return load.catch_up(*map_together(spark, as_stream, range(len(names))))
 
 
 def backfill_files(load: StreamingLoad, archive: DataFrame, feed: str) -> DataFrame:
     """Like `backfill`, for a feed's files among archived `(file_path, feed, content)` rows."""
-    files = archive.where(F.col("feed") == feed)
-    landing = LandingFolder.restore(files, f"{load.store.path}/{load.name}_backfill")
-    return load.catch_up(landing.watch(feed, _files_per_batch(files.count())))
-
-
-def _copy_in_slices(rows: DataFrame, copy: Table) -> None:
-    """Write enough files for each batch to keep the cluster busy, without a shuffle."""
-    rows_per_batch = _share(rows.count(), BACKFILL_BATCHES)
-    files_per_batch = min(task_slots(rows.sparkSession), _share(rows_per_batch, MIN_ROWS_PER_FILE))
-    copy.replace(rows, rows_per_file=_share(rows_per_batch, files_per_batch))
+    delivered = archive.where(F.col("feed") == feed)
+    landing = LandingFolder.restore(delivered, f"{load.store.path}/{load.name}_backfill")
+    return load.catch_up(landing.watch(_files_per_batch(delivered.count())))
+
+
+def _from_folder(rows: DataFrame, source: str, head: str, is_first_run: bool) -> DataFrame:
+    spark, n_files, file = rows.sparkSession, files.count_input_files(rows), "_metadata.file_path"
+    live = watch_folder(spark, source, rows.schema, _files_per_batch(n_files))
+    if is_first_run and n_files < BACKFILL_BATCHES and not files.exists(spark, head):
+        _add_slices(rows.withColumn("_source_file", F.col(file)), head)
+    if not files.exists(spark, head):
+        return live
+    sliced = spark.read.parquet(head).select("_source_file").distinct().take(BACKFILL_BATCHES)
+    others = live.where(~F.col(file).isin([row[0] for row in sliced]))
+    return _watch_slices(rows, head).unionByName(others)
+
+
+def _from_copy(rows: DataFrame, copy: str) -> DataFrame:
+    if files.exists(rows.sparkSession, copy):
+        rows = rows.exceptAll(rows.sparkSession.read.parquet(copy, recursiveFileLookup=True))
+    _add_slices(rows, copy)
+    return _watch_slices(rows, copy)
+
+
+def _add_slices(rows: DataFrame, folder: str) -> None:
+    """Write enough files for each batch to keep the cluster busy. They appear all at once."""
+    spark, rows_per_batch = rows.sparkSession, _share(rows.count(), BACKFILL_BATCHES)
+    files_per_batch = min(task_slots(spark), _share(rows_per_batch, MIN_ROWS_PER_FILE))
+    draft = files.OwnFolder(spark, folder.rpartition("/")[0], "slices")
+    writer = rows.write.option("maxRecordsPerFile", _share(rows_per_batch, files_per_batch))
+    writer.parquet(draft.path, "append")
+    draft.move(f"{folder}/{draft.name}" if files.exists(spark, folder) else folder)
+
+
+def _watch_slices(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    listed = spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+    per_batch = _files_per_batch(files.count_input_files(listed))
+    return watch_folder(spark, folder, rows.schema, per_batch, recursiveFileLookup=True)
 
 
 def _files_per_batch(n_files: int) -> int:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cleanmart.runtime.scratch import stage, temporary_stages
 from cleanmart.runtime.session import task_slots
@@ -52,6 +53,10 @@ class StreamingLoad(ABC):
     def __init__(self, store: Store):
         self.store = store
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.store.path}/_checkpoints/{self.name}"
+
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
         """The streaming query. It runs in update mode."""
@@ -66,9 +71,8 @@ class StreamingLoad(ABC):
 
     def watch(self, folder: str, files_per_batch: int = 1_000, input_index: int = 0) -> DataFrame:
         """One of the load's input streams, from a folder in which Parquet files arrive."""
-        reader = self.store.spark.readStream.schema(self.input_schemas[input_index])
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        return reader.parquet(folder)
+        schema = self.input_schemas[input_index]
+        return watch_folder(self.store.spark, folder, schema, files_per_batch)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as `"1 minute"`, or, without one, until caught up."""
@@ -80,10 +84,9 @@ class StreamingLoad(ABC):
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes(*streams).writeStream.outputMode("update").trigger(**trigger)
-        checkpoint = f"{self.store.path}/_checkpoints/{self.name}"
         partitions = self.state_partitions or spark.conf.get(PARTITIONS, None) or task_slots(spark)
         with _settings(spark, {**self._open_settings(), PARTITIONS: str(partitions)}):
-            return writer.foreachBatch(store_batch).start(checkpointLocation=checkpoint)
+            return writer.foreachBatch(store_batch).start(checkpointLocation=self.checkpoint)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, then return the result."""
@@ -97,6 +100,14 @@ class StreamingLoad(ABC):
         return {key: value for key, value in defaults.items() if conf.get(key, None) is None}
 
 
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int, **options
+) -> DataFrame:
+    """A stream of the Parquet files that are in a folder or arrive there, whatever their age."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+    return reader.options(maxFilesPerTrigger=files_per_batch, **options).parquet(folder)
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the `with` block. A stream that starts in it keeps its own copy."""

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.operators.duplicates import smallest_record
@@ -13,13 +13,13 @@ from cleanmart.quality.validation import FAILED_CHECKS, Verdicts, has_failed
 from cleanmart.retail.feeds import FEEDS
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, shop_rules
 from cleanmart.retail.warehouse import SCHEMAS, Warehouse, dimension_rows
-from cleanmart.runtime.parallel import run_together
+from cleanmart.runtime.parallel import map_together, run_together
 from cleanmart.runtime.scratch import stage
 from cleanmart.sources.feeds import Feed
 from cleanmart.sources.landing import FILE_SCHEMA
 from cleanmart.sources.store import Store
 from cleanmart.streaming.base import FEW_PARTITIONS, STATE_ON_DISK, StreamingLoad
-from cleanmart.streaming.sinks import RunningTable, append_once, merge_small_loads, replace_once
+from cleanmart.streaming.sinks import RunningTable, append_once, merge_small_loads
 
 
 class CleanRows(StreamingLoad):
@@ -154,10 +154,15 @@ class OrderQuality(StreamingLoad):
 
 
 class CustomerKeys(StreamingLoad):
-    """Insert arriving customers into `dim_customer`. An id's first valid row wins for good."""
+    """Insert arriving customers into `dim_customer`. An id's first valid row wins for good.
+
+    The query's state counts the rows of each id, which tells a batch the ids that are new to the
+    stream. Only those are offered to the dimension, where another job may have put them already.
+    """
 
     name = "customer_keys"
     input_schemas = (FEEDS["customers"].schema,)
+    default_settings = STATE_ON_DISK
 
     def __init__(self, store: Store, run_time: datetime = DEFAULT_RUN_TIME):
         super().__init__(store)
@@ -170,16 +175,22 @@ class CustomerKeys(StreamingLoad):
         )
 
     def changes(self, customers: DataFrame) -> DataFrame:
-        return validate_each(customers, shop_rules(self.run_time)["customers"]).accepted()
+        valid = validate_each(customers, shop_rules(self.run_time)["customers"]).accepted()
+        totals = valid.groupBy("customer_id").agg(F.count("*").alias("_total"))
+        return union_all([valid, totals])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        per_id = batch.groupBy("customer_id")
-        chosen = per_id.agg(smallest_record(batch.columns).alias("record")).select("record.*")
-        offered = dimension_rows(chosen, self.run_time)
+        arriving = batch.where(F.isnull("_total")).drop("_total")
+        per_id = arriving.groupBy("customer_id").agg(
+            smallest_record(arriving.columns).alias("record"), F.count("*").alias("n_rows")
+        )
+        totals = batch.select("customer_id", F.col("_total").alias("n_rows"))
+        first_seen = per_id.join(totals, totals.columns, "semi").select("record.*")
+        offered = dimension_rows(stage(first_seen), self.run_time)
         run_together(
             self.store.spark,
             lambda: Warehouse(self.store).insert_absent("dim_customer", offered),
-            lambda: self.sightings.add(per_id.agg(F.count("*").alias("n_rows")), batch_id),
+            lambda: self.sightings.add(per_id.drop("record"), batch_id),
         )
         merge_small_loads(self.store.table("dim_customer"), batch_id)
 
@@ -193,9 +204,11 @@ class CustomerKeys(StreamingLoad):
 class PaymentMatching(StreamingLoad):
     """Hold each payment until its order has arrived, however far apart the two come.
 
-    The query's state is one flag per order id. A batch carries its own payments and the flags of
-    the order ids that it mentions, so its cost does not grow with the matched history. A join of
-    the two streams would instead keep all payments of one order in one task's state.
+    The query's state is two flags per order id: whether it was ordered and whether it was paid. A
+    batch carries its own payments and the flags of the ids that it mentions, and only appends: a
+    payment goes to `matched_payments` or, if its order is still unknown, to `held_payments`, and an
+    id with both flags to `paid_orders`, which releases the held payments. So a batch costs what it
+    brings. A join of the two streams would keep all payments of one order in one task's state.
     """
 
     name = "payment_matching"
@@ -206,39 +219,35 @@ class PaymentMatching(StreamingLoad):
     def __init__(self, store: Store):
         super().__init__(store)
         self.matched = store.table("matched_payments")
-        self.waiting = store.table("waiting_payments")
+        self.held = store.table("held_payments")
+        self.paid_orders = store.table("paid_orders")
 
     def changes(self, payments: DataFrame, orders: DataFrame) -> DataFrame:
         arriving = payments.select("payment_id", "order_id").dropna()
-        mentions = arriving.select("order_id", F.lit(False).alias("order_seen")).unionByName(
-            orders.select("order_id", F.lit(True).alias("order_seen")).dropna()
+        mentions = arriving.select("order_id", F.lit(False).alias("is_order")).unionByName(
+            orders.select("order_id", F.lit(True).alias("is_order")).dropna()
         )
-        flags = mentions.groupBy("order_id").agg(F.max("order_seen").alias("order_seen"))
-        return union_all([arriving, flags.where("order_seen")])
+        has_both = (F.max("is_order") & ~F.min("is_order")).alias("matched")
+        return union_all([arriving, mentions.groupBy("order_id").agg(has_both).where("matched")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.waiting.has_batch(batch_id):
-            return
         arriving = batch.where(F.isnotnull("payment_id")).withColumn("n_rows", F.lit(1))
-        pending = union_all([self.waiting.read_or_empty(self.schema), arriving])
-        known_orders = batch.where("order_seen").select("order_id", "order_seen")
-        hot = hot_keys(pending, "order_id")
-        checked = stage(lookup(_total_rows(pending), known_orders, "order_id", hot=hot))
-
-        # Released payments are stored first. If the job stops in between, the repeated batch still
-        # finds the old waiting table, and skips only the step that is done.
-        append_once(self.matched, checked.where("order_seen").drop("order_seen"), batch_id)
-        held = checked.where(F.isnull("order_seen")).drop("order_seen")
-        replace_once(self.waiting, held, batch_id)
+        paid, hot = batch.where("matched").select("order_id"), hot_keys(arriving, "order_id")
+        added = {
+            self.matched: lookup(_total_rows(arriving), paid, "order_id", "semi", hot),
+            self.held: lookup(_total_rows(arriving), paid, "order_id", "anti", hot),
+            self.paid_orders: paid,
+        }
+        map_together(self.store.spark, lambda table: append_once(table, added[table], batch_id), added)
 
     def result(self) -> DataFrame:
         """One row per payment and order id, with its `n_rows` and whether it is `matched`."""
-        matched = _total_rows(self.matched.read_or_empty(self.schema))
-        waiting = self.waiting.read_or_empty(self.schema)
-        return matched.withColumn("matched", F.lit(True)).unionByName(
-            waiting.withColumn("matched", F.lit(False))
-        )
+        paid = self.paid_orders.read_or_empty("order_id bigint").distinct()
+        matched, held = (table.read_or_empty(self.schema) for table in (self.matched, self.held))
+        checked = lookup(held, paid.withColumn("matched", F.lit(True)), "order_id").fillna(False)
+        payments = checked.unionByName(matched.withColumn("matched", F.lit(True)))
+        return _total_rows(payments, F.max("matched").alias("matched"))
 
 
-def _total_rows(payments: DataFrame) -> DataFrame:
-    return payments.groupBy("payment_id", "order_id").agg(F.sum("n_rows").alias("n_rows"))
+def _total_rows(payments: DataFrame, *further: Column) -> DataFrame:
+    return payments.groupBy("payment_id", "order_id").agg(F.sum("n_rows").alias("n_rows"), *further)

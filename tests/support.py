@@ -8,6 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from cleanmart.operators.frames import small_frame
+from cleanmart.runtime.files import OwnFolder
 
 frame = small_frame
 
@@ -58,3 +59,8 @@ def physical_plan(result: DataFrame, capsys) -> str:
 def stop(*_arguments, **_options):
     """Stands in for a step at which a job dies."""
     raise InterruptedError("stopped by the test")
+
+
+def start_new_run(monkeypatch) -> None:
+    """Forget which folders this application has made, as if it had just been started."""
+    monkeypatch.setattr(OwnFolder, "_by_path", {})

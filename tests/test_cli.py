@@ -26,6 +26,10 @@ def test_options_follow_the_parameters_of_the_job():
     assert (options.run_time, options.output) == (datetime(2026, 5, 1, 6), None)
 
 
+def test_the_run_time_defaults_to_the_present():
+    assert abs(build_parser().parse_args(["retail_etl"]).run_time - datetime.now()).total_seconds() < 60
+
+
 def test_a_result_is_shown_or_saved(spark, tiny_data, output, capsys):
     main(["top_album_in_genre", "--data", tiny_data, "--limit", "3", "--save", output])
     assert spark.read.parquet(output).count() == 3
@@ -38,3 +42,9 @@ def test_own_sql_runs_on_stored_tables(spark, output, tmp_path):
     saved, query = str(tmp_path / "saved"), "SELECT sum(id) AS total FROM numbers"
     main(["sql", "--data", output, "--query", query, "--save", saved, "--format", "csv"])
     assert spark.read.csv(saved, header=True).first().total == "6"
+
+
+def test_any_stored_output_can_be_published(spark, output, tmp_path):
+    Store(spark, output).table("numbers").replace(spark.range(4))
+    main(["publish", "--data", output, "--publish-to", str(tmp_path / "public")])
+    assert spark.read.parquet(str(tmp_path / "public" / "numbers")).count() == 4

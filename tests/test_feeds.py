@@ -13,14 +13,19 @@ import pytest
 
 from cleanmart.plans import ingestion
 from cleanmart.retail.feeds import FEEDS
-from cleanmart.sources.delimited import delimited_rows
-from cleanmart.sources.documents import json_rows, workbook_rows, xml_rows
+from cleanmart.runtime.files import TaskFiles
+from cleanmart.sources import feeds, formats
 from cleanmart.sources.feeds import Feed, check_files
+from cleanmart.sources.formats import delimited_records, json_records, workbook_records, xml_records
 from cleanmart.sources.landing import FILE_SCHEMA, LandingFolder
 from tests.support import assert_same_rows, frame, physical_plan, query
 
 COLUMNS = {"id": "bigint", "name": "string"}
-TEXT_FEED = Feed("text", COLUMNS, delimited_rows)
+TEXT_FEED = Feed("text", COLUMNS, delimited_records)
+
+
+def contents_of(landing: LandingFolder) -> list[tuple]:
+    return [(*row[:2], TaskFiles().open(row.uri).read()) for row in landing.files().collect()]
 
 
 def workbook(first_sheet_rows: str, shared: str = "") -> bytes:
@@ -60,7 +65,7 @@ CATALOGUE = workbook(
 # Per format: each file's bytes, its status and its records.
 FORMATS = {
     "delimited": (
-        delimited_rows,
+        delimited_records,
         [
             (
                 b'\xef\xbb\xbf\r\n"name",x,id\r\n" a,""b""\r\nc",,7.0,surplus\r\n\r\nN/A\n"",,x',
@@ -69,6 +74,8 @@ FORMATS = {
             ),
             (b'id,name\n1,5" disk\n2, b\rc \n', "ok", [(1, '5" disk'), (2, " b\rc ")]),
             (b'id,name\n1,"' + b'a""\n' * 50_000 + b'"', "ok", [(1, 'a"\n' * 50_000)]),
+            (b'"two\nlines",id,name\nx,1,a\r', "ok", [(1, "a")]),
+            (b'id,name\n1,a\n2,"never closed\n3,b\n', "broken", []),
             (b"id,Name\n1,a\n1,a\n", "missing_columns", [(1, None), (1, None)]),
             (b"id,name\n1,\xd0", "broken", []),
             (b"other\n\n", "empty", []),
@@ -76,11 +83,11 @@ FORMATS = {
         ],
     ),
     "caret": (
-        partial(delimited_rows, separator="^"),
+        partial(delimited_records, separator="^"),
         [(b'id^name\n1^a,b\n2^"^"', "ok", [(1, "a,b"), (2, "^")])],
     ),
     "json": (
-        json_rows,
+        json_records,
         [
             (
                 b'[{"name": 2.50, "id": " 7"}, {"id": 8.0, "name": "\\u044f "}, {"name": ""}, {}]',
@@ -97,12 +104,15 @@ FORMATS = {
             (b'[{"id": 1, "name": "a"}] trailing', "broken", []),
             (b'[{"id": 1, "name": "\\ud800"}]', "broken", []),
             (b'[{"id": 1}, 2]', "broken", []),
+            (b'[{"id": 1},]', "broken", []),
+            (b'[{"id": 1} {"id": 2}]', "broken", []),
+            (b'[{"id": 1}', "broken", []),
             (b'{"id": 1, "name": "a"}', "broken", []),
             (b"[]", "empty", []),
         ],
     ),
     "xml": (
-        partial(xml_rows, row_tag="row"),
+        partial(xml_records, row_tag="row"),
         [
             (
                 b"<r><row><name> a&amp;<![CDATA[<b>]]></name><x/><id>1</id></row>"
@@ -110,16 +120,19 @@ FORMATS = {
                 "ok",
                 [(1, " a&<b>"), (None, None)],
             ),
+            (b'<r xmlns="urn:x"><row><id>1</id><name>a</name></row></r>', "ok", [(1, "a")]),
             (b"<r><row><id>1</id></row></r>", "missing_columns", [(1, None)]),
             (b"<r><row><id>1</id><name>a</name></row><row>", "broken", []),
             (b"<r/>", "empty", []),
         ],
     ),
     "workbook": (
-        workbook_rows,
+        workbook_records,
         [
             (CATALOGUE, "ok", [(1, " N/A"), (None, "false"), (None, None)]),
             (CATALOGUE[:-40], "broken", []),
+            (CATALOGUE[40:], "broken", []),
+            (b"id", "broken", []),
             (workbook('<row><c t="s"><v>5</v></c></row>'), "broken", []),
             (workbook(""), "empty", []),
         ],
@@ -128,11 +141,18 @@ FORMATS = {
 
 
 @pytest.mark.parametrize("name", FORMATS)
-def test_records_and_status_of_awkward_files(spark, name):
+@pytest.mark.parametrize("origin", ["archive", "folder", "folder in tiny chunks"])
+def test_records_and_status_of_awkward_files(spark, name, origin, monkeypatch):
+    if origin.endswith("tiny chunks"):
+        monkeypatch.setattr(formats, "CHUNK_SIZE", 3)
+        monkeypatch.setattr(feeds, "RECORDS_PER_BATCH", 2)
+        monkeypatch.setattr(feeds, "HELD_BYTES", 0)
     decode, cases = FORMATS[name]
     cases = dict(enumerate([*cases, (b"", "empty", [])]))
     feed = Feed(name, COLUMNS, decode)
     files = frame(spark, FILE_SCHEMA, [(str(i), name, case[0]) for i, case in cases.items()])
+    if origin != "archive":
+        files = LandingFolder.restore(files).files()
 
     records = [(str(i), *record) for i, case in cases.items() for record in case[2]]
     statuses = [(str(i), case[1], len(case[2])) for i, case in cases.items()]
@@ -141,7 +161,7 @@ def test_records_and_status_of_awkward_files(spark, name):
 
     loaded, report = feed.load(files)
     sound = [row for _, status, rows in cases.values() if status == "ok" for row in rows]
-    assert_same_rows(loaded, sound)
+    assert_same_rows(loaded.drop("file_path"), sound)
     assert_same_rows(report, check_files(files, [feed]))
 
 
@@ -161,7 +181,7 @@ def test_random_text_survives_a_delimited_file(spark, separator):
         writer.writerows(row[::order] for row in [("id", "name"), *enumerate(names)])
         files.append((path, "text", text.getvalue().encode()))
         expected += [(path, number, name or None) for number, name in enumerate(names)]
-    feed = Feed("text", COLUMNS, partial(delimited_rows, separator=separator))
+    feed = Feed("text", COLUMNS, partial(delimited_records, separator=separator))
     assert_same_rows(feed.read(frame(spark, FILE_SCHEMA, files)), expected)
 
 
@@ -177,23 +197,21 @@ def test_lacking_columns_and_unknown_feeds_are_reported(spark):
     )
 
 
-def test_each_file_is_decoded_once_and_text_stays_in_the_jvm(spark, capsys):
-    rows = [("a", "orders", b""), ("b", "customers", b"")]
-    files = frame(spark, FILE_SCHEMA, rows).repartition(2)
-    assert physical_plan(FEEDS["orders"].read(files), capsys).count("decode_files") == 1
-    text_plan = physical_plan(FEEDS["customers"].read(files), capsys)
-    assert text_plan.count("ltrim(") == 1 and "Python" not in text_plan
+def test_files_are_decoded_in_one_step_and_never_become_a_cell(spark, tmp_path, capsys):
+    (tmp_path / "orders.json").write_text("[]")
+    plan = physical_plan(ingestion.read_order_json(spark, {}, str(tmp_path)), capsys)
+    assert plan.count("decode_files") == 1 and "content" not in plan
 
 
 def test_a_landing_folder_shows_every_finished_file(spark, tmp_path):
     root = tmp_path / "приём 1"
-    contents = {"text/a+b%.csv": b"1", "text/2026/empty": b"", "loose": b"2", "text/.part": b"3"}
+    contents = {"text/a+b%.csv": b"1", "text/2026/empty": b"", "fax_1.x": b"2", "text/.part": b"3"}
     for name, content in contents.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content)
     assert_same_rows(
-        LandingFolder(spark, str(root)).all_files(),
-        [("a+b%.csv", "text", b"1"), ("2026/empty", "text", b""), ("loose", "", b"2")],
+        contents_of(LandingFolder(spark, str(root))),
+        [("a+b%.csv", "text", b"1"), ("2026/empty", "text", b""), ("fax_1.x", "fax", b"2")],
     )
 
 
@@ -208,7 +226,7 @@ def test_an_archive_is_restored_under_any_names_and_stays_in_its_folder(spark, t
     names = ["x/_hidden", "../../escape", "/a:b [1]*+%41.gz", "файл,1", "key=value/a"]
     archive = [(name, "text", name.encode()) for name in names] + [("empty", "_odd", b"")]
     landing = LandingFolder.restore(frame(spark, FILE_SCHEMA, archive), str(tmp_path / "landing"))
-    assert_same_rows(landing.all_files(), archive)
+    assert_same_rows(contents_of(landing), archive)
     assert [path.name for path in tmp_path.iterdir()] == ["landing"]
 
 

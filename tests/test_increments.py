@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from cleanmart.plans import sales, warehousing
+from cleanmart.plans import cleaning, sales, warehousing
 from cleanmart.quality import TooManyRejects
 from cleanmart.retail.feeds import FEEDS
 from cleanmart.retail.warehouse import Warehouse
@@ -130,3 +130,85 @@ def test_a_botched_export_does_not_replace_the_warehouse(spark, loaded):
             spark, shop_tables(spark, customers=nameless), loaded, min_clean_pct=50
         )
     assert published_folders(spark, loaded) == before
+
+
+def test_a_missing_delivery_does_not_replace_the_warehouse(spark, loaded, tmp_path):
+    before, mistyped = published_folders(spark, loaded), str(tmp_path / "lnading")
+    with pytest.raises(TooManyRejects, match="No customers"):
+        warehousing.retail_etl_from_files(spark, {}, loaded, landing=mistyped, min_clean_pct=60)
+    assert published_folders(spark, loaded).items() >= before.items()
+
+
+def test_every_job_on_one_output_keeps_each_row_loaded_or_quarantined(spark, output, tmp_path):
+    def order(order_id, customer_id=20, price="5"):
+        return order_id, customer_id, 1, "1", price, "EUR", "2026-01-05 10:00:00", "shipped"
+
+    orders = [order(100), order(101, 21), order(102, 20, "5,5"), order(103, 20, "?")]
+    orders.append(order(104, 21, "7,5"))
+    payments = [(1 + n, 100 + n, "card", "5", "EUR", "2026-01-06") for n in range(5)]
+    data = shop_tables(spark, orders=orders, payments=payments)
+
+    def assert_loaded(*numbers: int) -> None:
+        def ids(table: str) -> list[int]:
+            rows = Store(spark, output).table(table).read()
+            return sorted(row.order_id - 100 for row in rows.collect())
+
+        for source in ("orders", "payments"):
+            assert ids(f"raw_{source}") == ids(f"fact_{source}") == list(numbers)
+            assert ids(f"{source}_quarantine") == [n for n in range(5) if n not in numbers]
+
+    warehousing.retail_etl(spark, data, output)
+    for job in (cleaning.clean_orders, cleaning.custom_checks, cleaning.append_quarantine):
+        job(spark, data, output)
+    assert_loaded(0)
+    released = cleaning.replay_quarantine(spark, data, output)
+    assert_same_rows(released.select("order_id", "unit_price"), [(102, 5.5), (104, 7.5)])
+    assert_loaded(0, 2)
+    warehousing.append_fact_orders(spark, data, output)
+    assert_loaded(0, 2)
+    landing = deliver(tmp_path / "monday", {"customers.csv": f"{CUSTOMER_HEADER}21,Xenia\n"})
+    warehousing.retail_etl_increment(spark, {}, output, landing=landing)
+    assert_loaded(0, 1, 2, 4)
+    assert warehousing.audit_warehouse(spark, {}, output).where("n_violations > 0").isEmpty()
+
+
+def test_the_calendar_grows_by_the_added_facts_alone(spark, loaded, tmp_path):
+    warehouse = Warehouse(Store(spark, loaded))
+    warehouse.replace("dim_date", warehouse.read("dim_date").limit(0))
+    warehousing.retail_etl_increment(spark, {}, loaded, landing=deliver(tmp_path / "in", DELIVERY))
+    assert_same_rows(warehouse.read("dim_date").select("date_key"), [(20260201,)])
+
+
+def test_a_flat_folder_is_loaded_and_every_record_accounted_for(spark, tiny_data, output, tmp_path):
+    archive = spark.read.parquet(f"{tiny_data}/inbox_files.parquet")
+    (workbook,) = archive.where("file_path = 'products.xlsx'").select("content").first()
+    event = "<event_id>{}</event_id><customer_id>{}</customer_id><event_type>login</event_type>"
+    event = f"<event>{event}<event_timestamp>2026-01-05</event_timestamp><product_id/></event>"
+    texts = {
+        "customers.csv": f"{CUSTOMER_HEADER}10,anna\n10,anna\n11,x\n12,Vera\n",
+        "customers_2 (1).csv": f"{CUSTOMER_HEADER}12,Other\n,Nobody\n",
+        "orders.json": "[",
+        "payments.csv": DELIVERY["payments/a.csv"],
+        "events.xml": f'<events xmlns="urn:x">{event.format("07", 10)}{event.format(8, 11)}</events>',
+        "Events.xml": "<events/>",
+        "ordersheet.json": "",
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in {"products.xlsx": workbook, **texts}.items():
+        (tmp_path / "in" / name).write_bytes(content if name not in texts else content.encode())
+
+    result = warehousing.load_flat_folder(spark, {}, output, landing=str(tmp_path / "in")).collect()
+    assert_same_rows(
+        [row for row in result if row.feed != "products"],
+        [
+            ("customers.csv", "customers", "ok", 4, 2, 2, 0),
+            ("customers_2 (1).csv", "customers", "ok", 2, 0, 2, 0),
+            ("orders.json", "orders", "broken", 0, 0, 0, 0),
+            ("payments.csv", "payments", "ok", 3, 0, 0, 3),
+            ("events.xml", "events", "ok", 2, 1, 0, 1),
+            ("Events.xml", None, "broken", 0, 0, 0, 0),
+            ("ordersheet.json", None, "empty", 0, 0, 0, 0),
+        ],
+    )
+    (products,) = (row for row in result if row.feed == "products")
+    assert 0 < products.n_loaded == products.n_records - products.n_rejected

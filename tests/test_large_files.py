@@ -1,28 +1,28 @@
-"""Delimited files that are too large for one task. All files are made up for the tests."""
+"""Files of any size give the same records. All files are made up for the tests."""
 
 import csv
 import io
 import random
+import tracemalloc
+from functools import partial
 
 import pytest
 
-from cleanmart.plans import ingestion
-from cleanmart.retail.feeds import FEEDS, open_landing
-from cleanmart.sources import landing, pieces
+from cleanmart.plans import ingestion, streams
+from cleanmart.retail.feeds import FEEDS, delivered_files
+from cleanmart.sources import feeds, formats
 from tests.support import assert_same_rows
 
 HEADER = ["city", "remark", "customer_id", "full_name", "email", "phone", "created_at"]
 TEXTS = ["Анна", " a,b ", 'say "hi"', "two\nlines", "\r\n\r\n", '",\n"', "N/A", "", "🎁"]
 
 
-@pytest.fixture(autouse=True)
-def tiny_blocks(spark, monkeypatch):
-    """Make a few kilobytes count as large, and have Spark read them in many blocks."""
-    monkeypatch.setattr(landing, "LARGE_FILE_BYTES", 1_000)
-    monkeypatch.setattr(pieces, "RECORDS_PER_PIECE", 7)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+@pytest.fixture
+def tiny_chunks(monkeypatch):
+    """Make a few kilobytes too large for a task to hold."""
+    monkeypatch.setattr(formats, "CHUNK_SIZE", 700)
+    monkeypatch.setattr(feeds, "RECORDS_PER_BATCH", 7)
+    monkeypatch.setattr(feeds, "HELD_BYTES", 1_000)
 
 
 def customers(n_records: int) -> list[dict]:
@@ -49,7 +49,7 @@ def deliver(tmp_path, files: dict[str, bytes]) -> str:
     return str(folder.parent)
 
 
-def test_records_survive_cuts_inside_quoted_line_breaks(spark, tmp_path):
+def test_records_survive_cuts_inside_quoted_line_breaks(spark, tmp_path, tiny_chunks):
     written = {"a+b %41.csv": customers(150), "crlf.csv": customers(90), "small.csv": customers(2)}
     files = {name: as_csv(records) for name, records in written.items()}
     files["crlf.csv"] = b"\xef\xbb\xbf\r\n" + as_csv(written["crlf.csv"], line_end="\r\n")[:-2]
@@ -62,11 +62,9 @@ def test_records_survive_cuts_inside_quoted_line_breaks(spark, tmp_path):
         for record in records
     ]
     assert_same_rows(ingestion.read_customer_csv(spark, {}, folder), expected)
-    contents = [row.content for row in open_landing(spark, {}, folder).files("customers").collect()]
-    assert max(map(len, contents)) < landing.LARGE_FILE_BYTES
 
 
-def test_a_large_file_is_judged_as_a_whole(spark, tmp_path):
+def test_a_large_file_is_judged_as_a_whole(spark, tmp_path, tiny_chunks):
     records, plain_lines = customers(40), b"x,,1,name,,,\n" * 150
     folder = deliver(
         tmp_path,
@@ -75,7 +73,7 @@ def test_a_large_file_is_judged_as_a_whole(spark, tmp_path):
             "narrow": as_csv(records, HEADER[1:]),
             "bad_last_byte": as_csv(records) + b"\xd0",
             "cut_inside_quotes": as_csv(records) + b'x,"cut',
-            "endless_field": as_csv([]) + b'"\n' + plain_lines + b'"\n',
+            "long_field": as_csv([]) + b'"\n' + plain_lines + b'"\n',
             "blank": b"\n" * 1_500,
             "no_bytes": b"",
         },
@@ -88,11 +86,43 @@ def test_a_large_file_is_judged_as_a_whole(spark, tmp_path):
             ("narrow", "missing_columns", 40, "city"),
             ("bad_last_byte", "broken", 0, None),
             ("cut_inside_quotes", "broken", 0, None),
-            ("endless_field", "broken", 0, None),
+            ("long_field", "ok", 1, None),
             ("blank", "empty", 0, None),
             ("no_bytes", "empty", 0, None),
         ],
     )
-    loaded, load_report = FEEDS["customers"].load(open_landing(spark, {}, folder).all_files())
-    assert_same_rows(loaded.select("customer_id"), [(number,) for number in range(40)])
+    loaded, load_report = FEEDS["customers"].load(delivered_files(spark, {}, folder))
+    assert_same_rows(loaded.select("customer_id"), zip([*range(40), None]))
     assert_same_rows(load_report, report)
+
+
+def test_a_file_of_forty_megabytes_is_judged_like_a_small_one(spark, tmp_path, output):
+    header = "^".join(['"two\nlines"', *FEEDS["payments"].columns])
+    record = '27" screen' + "." * 1_000 + "^1^1^card^5^EUR^2026-01-01"
+    sizes, folder = {"payments_small.csv": 4, "payments_large.csv": 40_000}, tmp_path / "landing"
+    folder.mkdir()
+    for name, size in sizes.items():
+        (folder / name).write_text("\n".join([header, *[record] * size]))
+
+    report = ingestion.check_source_files(spark, {}, str(folder))
+    assert_same_rows(report, [(name, "payments", "ok", size, None) for name, size in sizes.items()])
+    streamed = streams.stream_payment_files(spark, {}, output, landing=str(folder))
+    assert_same_rows(streamed, [(name, size, size, 0) for name, size in sizes.items()])
+
+
+@pytest.mark.parametrize(
+    "decode, start, record, end",
+    [
+        (formats.delimited_records, b"id\n", b'"%s"\n', b"1"),
+        (formats.json_records, b"[", b'{"id": "%s"},', b'{"id": true}]'),
+        (partial(formats.xml_records, row_tag="r"), b"<a>", b"<r><id>%s</id></r>", b"<r/></a>"),
+    ],
+    ids=["delimited", "json", "xml"],
+)
+def test_memory_does_not_grow_with_the_file(decode, start, record, end):
+    file = io.BytesIO(start + record % (b"x" * 500) * 40_000 + end)
+    tracemalloc.start()
+    n_records = sum(1 for _ in decode(file, ["id"], set()))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_records == 40_001 and peak < 2 << 20

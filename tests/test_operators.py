@@ -15,7 +15,7 @@ from cleanmart.operators.duplicates import (
     matching_pairs,
     smallest_record,
 )
-from cleanmart.operators.merging import absent_rows, upsert
+from cleanmart.operators.merging import absent_rows, not_in, upsert
 from cleanmart.operators.numbering import number_groups, number_rows
 from cleanmart.operators.ranking import highest_first, rank_by_count, top_per_group
 from cleanmart.runtime.scratch import stage
@@ -156,3 +156,17 @@ def test_upsert_keeps_keys_and_touches_only_real_changes(spark):
             (7, 7, "b", 1, "inserted"),
         ],
     )
+
+
+@pytest.mark.parametrize("others", [[], [1, 1], [1, None]])
+def test_not_in_treats_nulls_as_sql_does(spark, others):
+    rows, listed = (frame(spark, "key int", zip(keys)) for keys in ([1, 2, None], others))
+    expected = spark.sql("SELECT * FROM {a} WHERE key NOT IN (TABLE {b})", a=rows, b=listed)
+    assert_same_rows(not_in(rows, listed, "key"), expected)
+
+
+def test_several_keys_are_sampled_in_one_scan(spark, as_if_huge):
+    rows = frame(spark, "a int, b string", [(7, str(n)) for n in range(300)] + [(n, None) for n in range(300)])
+    assert [set(hot) for hot in skew.hot_keys_of(rows, ["a", "b", F.length("b") > 9])] == [
+        {7}, {None}, {False, None},
+    ]

@@ -199,3 +199,7 @@ def test_a_replay_that_stops_halfway_releases_each_row_once(
     assert_same_rows(clean.read(), [(1, 10.0, "red"), (2, 1.0, None), (4, 1.5, "red")])
     still_failing = [(*row, None) for row in verdicts.rejected().collect() if row.id != "4"]
     assert_same_rows(quarantine.read(), still_failing)
+
+
+def test_an_absent_foreign_key_column_has_no_violations(spark):
+    assert missing_parents(spark.range(3), "parent_id", spark.range(1)).isEmpty()

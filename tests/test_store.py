@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cleanmart.runtime.parallel import run_together
 from cleanmart.runtime.scratch import shared_folder, stage, temporary_stages
 from cleanmart.sources.store import Store
-from tests.support import assert_same_rows, frame, stop
+from tests.support import assert_same_rows, frame, start_new_run, stop
 
 
 def test_loads_replace_or_extend_a_table_for_every_reader(spark, output):
@@ -60,9 +60,10 @@ def test_loads_published_together_appear_all_at_once_or_never(spark, output):
     assert seen_by_others() == {"a": 2, "b": 2} and store.table("a").read().count() == 2
 
 
-def test_only_its_own_replaced_loads_are_ever_removed(spark, output):
+def test_only_its_own_replaced_loads_are_ever_removed(spark, output, monkeypatch):
     earlier_run, this_run = Store(spark, output).table("t"), Store(spark, output).table("t")
     earlier_run.replace(spark.range(1))
+    start_new_run(monkeypatch)
     inherited = earlier_run.folders()
     this_run.replace(spark.range(2))
     this_run.replace(spark.range(3))

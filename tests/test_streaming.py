@@ -1,7 +1,9 @@
 """Streaming loads across batch boundaries, restarts and stops. The rows are made up."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -45,6 +47,15 @@ def die_after_storing(monkeypatch, load_class, batch_number: int) -> None:
     monkeypatch.setattr(load_class, "apply", apply_and_die)
 
 
+def die_before_appending(monkeypatch, name: str) -> None:
+    append = Table.append
+
+    def append_or_die(self, *arguments, **options):
+        (stop if self.name == name else append)(self, *arguments, **options)
+
+    monkeypatch.setattr(Table, "append", append_or_die)
+
+
 def test_a_long_stream_leaves_few_loads_and_counts_each_batch_once(spark, output, monkeypatch):
     monkeypatch.setattr(sinks, "LOADS_PER_MERGE", 3)
     table, schema = Store(spark, output).table("totals"), "key int, n bigint"
@@ -109,14 +120,19 @@ def test_payments_wait_for_their_order_across_a_stop(spark, tmp_path, output, mo
 
     first = payments.deliver((1, 10), (2, 20), (3, 30), (None, 10)), orders.deliver((10,), (10,))
     assert_same_rows(restart(*first), [(1, 10, 1, True), (2, 20, 1, False), (3, 30, 1, False)])
+    held_first = Store(spark, output).table("held_payments").folders()
 
     second = payments.deliver((1, 10), (3, 30), (4, 10), (5, None)), orders.deliver((20,), (None,))
     with monkeypatch.context() as patch, expect_stop():
-        patch.setattr(Table, "replace", stop)
+        die_before_appending(patch, "held_payments")
         restart(*second)
     expected = [(1, 10, 2, True), (2, 20, 1, True), (3, 30, 2, False), (4, 10, 1, True)]
     assert_same_rows(restart(*second), expected)
 
+    *untouched, added = Store(spark, output).table("held_payments").folders()
+    assert untouched == held_first
+    assert_same_rows(spark.read.parquet(added), [(3, 30, 1)])
+
 
 def test_customer_keys_and_names_never_change(spark, tmp_path, output, monkeypatch):
     schema = """customer_id bigint, full_name string, email string, phone string, city string,
@@ -166,12 +182,53 @@ def test_a_table_of_many_files_is_streamed_in_place_as_it_grows(spark, tmp_path,
     assert [table.name for table in Store(spark, output).tables()] == ["monthly_listens"]
 
 
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        (streams.stream_monthly_listens, ["listening_logs"]),
+        (streams.stream_genre_region_listens, ["listening_logs"]),
+        (streams.stream_clean_events, ["shop_events"]),
+        (streams.stream_order_quality, ["shop_orders"]),
+        (streams.stream_match_payments, ["shop_payments", "shop_orders"]),
+        (streams.stream_customer_keys, ["shop_customers"]),
+    ],
+)
+def test_a_folder_that_starts_with_one_file_is_still_watched(
+    spark, tiny_data, tmp_path, output, job, tables
+):
+    data = tmp_path / "приём +1"
+    data.mkdir()
+    (data / "songs.parquet").symlink_to(f"{tiny_data}/songs.parquet")
+    for half in (0, 1):
+        for name in tables:
+            rows = pq.read_table(f"{tiny_data}/{name}.parquet")
+            (data / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(rows[half::2], data / f"{name}.parquet" / f"part {half}.parquet")
+        result = job(spark, str(data), output)
+        assert len(list(Path(output).glob("_checkpoints/*/commits/[0-9]"))) == 3 + half
+
+    if job is streams.stream_customer_keys:
+        customers = spark.read.parquet(f"{tiny_data}/shop_customers.parquet")
+        valid = validate_each(customers, shop_rules()["customers"]).accepted()
+        assert_same_rows(result.select("customer_id", "n_rows"), valid.groupBy("customer_id").count())
+    else:
+        assert_same_rows(result, query(tiny_data, sql_for(job.__name__)))
+
+
+def test_a_frame_that_has_grown_adds_only_its_new_rows(spark, output):
+    schema, play = "song_id bigint, listen_time timestamp_ntz", (1, datetime(2026, 1, 9))
+    for n_plays in (2, 6, 6):
+        log = {"listening_logs": frame(spark, schema, [play] * n_plays)}
+        assert_same_rows(streams.stream_monthly_listens(spark, log, output), [("2026-01", n_plays)])
+
+
 def test_landing_files_are_loaded_once(spark, tmp_path, output):
     def restart():
         return streams.stream_payment_files(spark, {}, output, landing=str(tmp_path / "landing"))
 
     assert restart().isEmpty()
     folder = tmp_path / "landing" / "payments"
+    folder.mkdir()
     header = "payment_id^order_id^payment_method^amount^currency^payment_timestamp\n"
     (folder / "a.csv").write_text(header + "1^1^card^5^EUR^2026-01-01\n" * 2 + "2^1^card^?\n")
     (folder / "unreadable.csv").write_bytes(b"\xff")
