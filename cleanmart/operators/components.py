@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.operators.skew import hot_keys, substitute
-from cleanmart.runtime.scratch import stage
+from cleanmart.runtime.scratch import stage, staged_result
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +48,16 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     `pairs` has columns `id1` and `id2`, and is read more than once. Direction, repeats, self-links
     and pairs with a null end don't matter.
     """
-    links = pairs.select("id1", "id2").where(F.col("id1") != F.col("id2"))
+    labels = _any_labels(pairs.select("id1", "id2").where(F.col("id1") != F.col("id2")))
+    return substitute(labels, "new_id", labels.groupBy("new_id").agg(F.min("id")))
+
+
+@staged_result
+def _any_labels(links: DataFrame) -> DataFrame:
+    """`(id, new_id)`, where `new_id` is the same, but arbitrary, id throughout a component."""
     levels = []
     for seed in range(MAX_PASSES):
-        levels.append(stage(_choose_leaders(links, seed)))
+        levels.append(stage(choose_leaders(links, seed)))
         links = stage(undirected_links(rename_ends(links, levels[-1])))
         n_links = links.count()
         log.info("Pass %d leaves %d links", len(levels), n_links)
@@ -61,12 +67,13 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         raise NotConverged(f"Ids are still being merged after {MAX_PASSES} passes")
 
     labels = links.coalesce(1).mapInArrow(_label_remainder, levels[-1].schema)
-    for leaders in reversed(levels):
+    for leaders in reversed(levels[1:]):
         labels = stage(substitute(leaders, "new_id", labels))
-    return substitute(labels, "new_id", labels.groupBy("new_id").agg(F.min("id")))
+    return substitute(levels[0], "new_id", labels)
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+def choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """`(id, new_id)`: the first of each id and its neighbours, in an order drawn by `seed`."""
     rank1, rank2, rank = (F.xxhash64(F.lit(seed), end) for end in ("id1", "id2", "leader"))
     offers = links.select(
         F.explode(F.array("id1", "id2")).alias("id"),

@@ -3,31 +3,45 @@
 A level-by-level search would need as many Spark jobs as the longest chain has links. Instead:
 
 * Components of a checked size are searched whole, many to a task.
-* Larger ones are shrunk recursively. Ids with one or two links are taken out, a link of the
-  combined length replaces each, and their distances follow from their neighbours' afterwards
-  (Miller and Reif, "Parallel Tree Contraction and Its Application", 1985). Chains, cycles and the
-  spokes of hubs lose a constant share of their ids at each level.
-* What stays large is densely linked and therefore shallow. Only that is searched level by level.
+* Larger ones are shrunk recursively. Ids with few links are taken out, their neighbours are linked
+  directly with the combined lengths, and their distances follow from those neighbours' afterwards
+  (Miller and Reif, "Parallel Tree Contraction and Its Application", 1985). Chains, ladders, cycles
+  and the spokes of hubs lose a constant share of their links at each level.
+* What doesn't shrink is cut into connected blocks of a checked size. A pass carries the distances
+  through whole blocks, so a path takes a pass per block that it crosses, not per link.
 
 Links here are `(new_id, id1, id2, length)` with `id1 < id2`, where `new_id` names the component.
 """
 
-import heapq
-from collections import defaultdict
+import logging
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.operators.components import connected_components, undirected_links
+from cleanmart.operators.components import (
+    choose_leaders,
+    connected_components,
+    rename_ends,
+    undirected_links,
+)
 from cleanmart.operators.frames import union_all
-from cleanmart.operators.skew import hot_keys, lookup
-from cleanmart.runtime.scratch import stage
+from cleanmart.operators.skew import hot_keys, lookup, substitute
+from cleanmart.runtime.scratch import stage, staged_result
 from cleanmart.runtime.session import task_slots
 
+log = logging.getLogger(__name__)
+
 LINKS_PER_TASK = 250_000
-MAX_SHRINK_LEVELS = 60
-MAX_SEPARATE_LEVELS = 16
+
+# Ids with up to this many links are taken out, as long as a level saves this share of the links.
+MAX_REMOVED_DEGREE = 8
+MIN_SAVING = 0.05
+
+MAX_SEPARATE_PASSES = 16
 
 
 def hops_to_smallest(pairs: DataFrame) -> DataFrame:
@@ -39,50 +53,46 @@ def hops_to_smallest(pairs: DataFrame) -> DataFrame:
 
 
 def _distances(links: DataFrame, level: int) -> DataFrame:
-    sizes = links.groupBy("new_id").count()
+    n_links, sizes = links.count(), links.groupBy("new_id").count()
     oversized = sizes.where(F.col("count") > LINKS_PER_TASK).select("new_id")
-    n_tasks = max(task_slots(links.sparkSession), links.count() // LINKS_PER_TASK)
-    if oversized.isEmpty():
-        return _search_in_tasks(links, n_tasks)
+    n_tasks = max(task_slots(links.sparkSession), n_links // LINKS_PER_TASK)
+    log.info("Level %d has %d links", level, n_links)
+    if n_links <= LINKS_PER_TASK or oversized.isEmpty():
+        return _search_components(links, n_tasks)
 
     oversized, hot = stage(oversized), hot_keys(links, "new_id")
     small = lookup(links, oversized, "new_id", "anti", hot)
     large = stage(lookup(links, oversized, "new_id", "semi", hot))
     origins = oversized.select(F.col("new_id").alias("id"), "new_id", F.lit(0).alias("hops"))
-    return _search_in_tasks(small, n_tasks).unionByName(_shrink_and_search(large, origins, level))
+    return _search_components(small, n_tasks).unionByName(_shrink_and_search(large, origins, level))
 
 
+@staged_result
 def _shrink_and_search(links: DataFrame, origins: DataFrame, level: int) -> DataFrame:
     removed = stage(_removable_ids(links, level))
-    if level >= MAX_SHRINK_LEVELS or removed.isEmpty():
-        return _search_by_levels(links, origins)
+    smaller = stage(_bypass(links, removed))
+    if smaller.count() > (1 - MIN_SAVING) * links.count():
+        return _search_blocks(_in_blocks(links), origins)
 
     # An origin may lose all its links, so origins are not taken from the smaller graph.
-    inner = _distances(stage(_bypass(links, removed)), level + 1)
-    known = stage(inner.where(F.col("hops") > 0).unionByName(origins))
+    known = stage(_distances(smaller, level + 1).where(F.col("hops") > 0).unionByName(origins))
     ways_in = removed.select("id", "new_id", F.inline("arcs"))
-    return known.unionByName(_step(ways_in, known))
+    reached = lookup(ways_in, known.select(F.col("id").alias("neighbour"), "hops"), "neighbour")
+    hops = F.min(F.col("hops") + F.col("length")).alias("hops")
+    return known.unionByName(reached.groupBy("id", "new_id").agg(hops))
 
 
-def _arcs(links: DataFrame) -> DataFrame:
-    """Each link from both its ends: `(new_id, length, id, neighbour)`."""
+def _removable_ids(links: DataFrame, seed: int) -> DataFrame:
+    """Ids with few `arcs`, no two of them neighbours. Those with the fewest go first."""
     forward = F.struct(F.col("id1").alias("id"), F.col("id2").alias("neighbour"))
     backward = F.struct(F.col("id2").alias("id"), F.col("id1").alias("neighbour"))
-    return links.select("new_id", "length", F.inline(F.array(forward, backward)))
+    arcs = links.select("new_id", "length", F.inline(F.array(forward, backward)))
+    degrees = arcs.where(F.col("id") != F.col("new_id")).groupBy("id").count()
+    few = degrees.where(F.col("count") <= MAX_REMOVED_DEGREE).select("id")
+    listed = F.sort_array(F.collect_list(F.struct("neighbour", "length"))).alias("arcs")
+    candidates = stage(lookup(arcs, few, "id", "semi").groupBy("id", "new_id").agg(listed))
 
-
-def _removable_ids(links: DataFrame, seed: int) -> DataFrame:
-    """Ids with at most two `arcs`, no two of them neighbours. Dead ends go first."""
-    arc = F.struct("neighbour", "length")
     priority = F.struct(F.size("arcs").alias("degree"), F.xxhash64(F.lit(seed), "id").alias("lot"))
-    candidates = stage(
-        _arcs(links)
-        .where(F.col("id") != F.col("new_id"))
-        .groupBy("id", "new_id")
-        .agg(F.count("*").alias("degree"), F.array(F.min(arc), F.max(arc)).alias("arcs"))
-        .where(F.col("degree") <= 2)
-        .select("id", "new_id", F.array_distinct("arcs").alias("arcs"))
-    )
     rivals = (
         candidates.select(F.explode("arcs.neighbour").alias("id"), priority.alias("rival"))
         .groupBy("id")
@@ -98,68 +108,104 @@ def _bypass(links: DataFrame, removed: DataFrame) -> DataFrame:
     for end in ("id1", "id2"):
         gone = removed.select(F.col("id").alias(end))
         kept = lookup(kept, gone, end, "anti", hot_keys(links, end))
-    lower, higher = F.col("arcs")[0], F.col("arcs")[1]
-    shortcuts = removed.where(F.size("arcs") == 2).select(
-        "new_id",
-        lower["neighbour"].alias("id1"),
-        higher["neighbour"].alias("id2"),
-        (lower["length"] + higher["length"]).alias("length"),
+    later_arcs = F.slice("arcs", F.col("place") + 2, MAX_REMOVED_DEGREE)
+    shortcuts = (
+        removed.select("*", F.posexplode("arcs").alias("place", "lower"))
+        .withColumn("higher", F.explode(later_arcs))
+        .select(
+            "new_id",
+            F.col("lower.neighbour").alias("id1"),
+            F.col("higher.neighbour").alias("id2"),
+            (F.col("lower.length") + F.col("higher.length")).alias("length"),
+        )
     )
     shortest = F.min("length").alias("length")
     return kept.unionByName(shortcuts).groupBy("new_id", "id1", "id2").agg(shortest)
 
 
-def _step(arcs: DataFrame, known: DataFrame) -> DataFrame:
-    """The shortest distance of each id by way of a neighbour whose distance is known."""
-    neighbours = known.select(F.col("id").alias("neighbour"), "hops")
-    reached = lookup(arcs, neighbours, "neighbour", "inner")
-    return reached.groupBy("id", "new_id").agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
-
-
-def _search_by_levels(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """Pass improved distances on to neighbours until none improves. Only those are written."""
+@staged_result
+def _in_blocks(links: DataFrame) -> DataFrame:
+    """Add each link's `block`: the largest cluster around it that still fits a task.
+
+    Clusters grow by the contraction that finds components. The links of a hub, which fit no
+    cluster, stay in the blocks that they were dealt to at the start.
+    """
+    dealt = F.pmod(F.xxhash64("id1", "id2"), F.lit(2 * links.count() // LINKS_PER_TASK + 1))
+    blocked = links.withColumns({"cluster": F.col("id1"), "block": dealt})
+    between = links.select("id1", "id2")
+    for seed in count():
+        leaders = stage(choose_leaders(between, seed))
+        grown = stage(substitute(blocked, "cluster", leaders))
+        fitting = grown.groupBy("cluster").count().where(F.col("count") <= LINKS_PER_TASK)
+        named = stage(fitting.select("cluster", F.xxhash64(F.lit(seed), "cluster").alias("larger")))
+        if named.isEmpty():
+            return blocked.drop("cluster")
+        block = F.coalesce("larger", "block")
+        blocked = lookup(grown, named, "cluster").withColumn("block", block).drop("larger")
+        between = stage(undirected_links(rename_ends(between, leaders)))
+
+
+def _search_blocks(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """Search the blocks of the ids whose distance has improved, until none improves."""
+    members = stage(links.select("block", F.explode(F.array("id1", "id2")).alias("id")).distinct())
     improvements = [origins]
-    while True:
-        known = union_all(improvements).groupBy("id", "new_id").agg(F.min("hops").alias("best"))
-        offers = _step(_arcs(links), improvements[-1]).join(known, ["id", "new_id"], "left")
+    for n_passes in count(1):
+        log.info("Pass %d over the blocks", n_passes)
+        # A known distance enters a block as a direct link to the origin.
+        entries = members.join(improvements[-1], "id").select(
+            "block",
+            "new_id",
+            F.col("new_id").alias("id1"),
+            F.col("id").alias("id2"),
+            F.col("hops").alias("length"),
+        )
+        reached = links.join(entries.select("block").distinct(), "block", "semi")
+        offers = _best(_search(reached.unionByName(entries), F.col("block")), "hops")
+        known = _best(union_all(improvements), "best")
         improves = F.isnull("best") | (F.col("hops") < F.col("best"))
-        better = stage(offers.where(improves).drop("best"))
+        better = stage(offers.join(known, ["id", "new_id"], "left").where(improves).drop("best"))
         if better.isEmpty():
             return known.withColumnRenamed("best", "hops")
-        if len(improvements) == MAX_SEPARATE_LEVELS:
+        if len(improvements) == MAX_SEPARATE_PASSES:
             improvements = [stage(known.withColumnRenamed("best", "hops"))]
         improvements.append(better)
 
 
-def _search_in_tasks(links: DataFrame, n_tasks: int) -> DataFrame:
-    id_type = links.schema["new_id"].dataType.simpleString()
+def _best(distances: DataFrame, name: str) -> DataFrame:
+    return distances.groupBy("id", "new_id").agg(F.min("hops").alias(name))
+
+
+def _search_components(links: DataFrame, n_tasks: int) -> DataFrame:
     bundled = links.withColumn("bundle", F.pmod(F.xxhash64("new_id"), F.lit(4 * n_tasks)))
-    return (
-        bundled.repartition(n_tasks, "bundle")
-        .groupBy("bundle")
-        .applyInArrow(_shortest_paths, f"id {id_type}, new_id {id_type}, hops int")
-    )
+    return _search(bundled.repartition(n_tasks, "bundle"), F.col("bundle"))
+
+
+def _search(links: DataFrame, group: Column) -> DataFrame:
+    id_type = links.schema["new_id"].dataType.simpleString()
+    schema = f"id {id_type}, new_id {id_type}, hops int"
+    return links.groupBy(group).applyInArrow(_shortest_paths, schema)
 
 
 def _shortest_paths(links: pa.Table) -> pa.Table:
-    """Dijkstra's search from the origin of every component in the bundle."""
-    neighbours = defaultdict(list)
-    for left, right, length in zip(*links.select(["id1", "id2", "length"]).to_pydict().values()):
-        neighbours[left].append((right, length))
-        neighbours[right].append((left, length))
-
-    hops, origins = {}, []
-    for origin in links["new_id"].unique().to_pylist():
-        queue = [(0, origin)]
-        while queue:
-            distance, node = heapq.heappop(queue)
-            if node not in hops:
-                hops[node] = distance
-                origins.append(origin)
-                for neighbour, length in neighbours[node]:
-                    if neighbour not in hops:
-                        heapq.heappush(queue, (distance + length, neighbour))
-
-    id_type = links["new_id"].type
-    schema = pa.schema({"id": id_type, "new_id": id_type, "hops": pa.int32()})
-    return pa.table([list(hops), origins, list(hops.values())], schema=schema)
+    """Search from all origins at once. Each step follows the arcs of the ids that came nearer."""
+    ends = pa.chunked_array([*links["id1"].chunks, *links["id2"].chunks])
+    ids = ends.unique()
+    tails = pc.index_in(ends, ids).to_numpy()
+    order = tails.argsort()
+    heads, lengths = np.roll(tails, len(links))[order], np.tile(links["length"], 2)[order]
+    degrees = np.bincount(tails)
+    first_arcs = degrees.cumsum() - degrees
+
+    hops = np.full(len(ids), np.iinfo(np.int64).max)
+    nearer = pc.index_in(links["new_id"].unique(), ids).to_numpy()
+    hops[nearer] = 0
+    while len(nearer):
+        sizes = degrees[nearer]
+        arcs = np.repeat(first_arcs[nearer] - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
+        offers, targets = np.repeat(hops[nearer], sizes) + lengths[arcs], heads[arcs]
+        nearer = np.unique(targets[offers < hops[targets]])
+        np.minimum.at(hops, targets, offers)
+
+    found = np.flatnonzero(hops < np.iinfo(np.int64).max)
+    origins = links["new_id"].take(order[first_arcs[found]] % len(links))
+    return pa.table({"id": ids.take(found), "new_id": origins, "hops": hops[found].astype(np.int32)})

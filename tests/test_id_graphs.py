@@ -68,11 +68,25 @@ def test_hops_within_oversized_components(spark, monkeypatch):
     assert_same_rows(hops_to_smallest(frame(spark, LINKS, links)), search(links))
 
 
-def test_hops_within_a_deep_component_that_cannot_be_shrunk(spark, monkeypatch):
-    monkeypatch.setattr(distances, "LINKS_PER_TASK", 8)
-    monkeypatch.setattr(distances, "MAX_SEPARATE_LEVELS", 2)
-    links = [(i, (i + step) % 16) for i in range(16) for step in (1, 2)]
+def passes(caplog) -> int:
+    return sum(record.name == distances.__name__ for record in caplog.records)
+
+
+def test_hops_within_a_deep_component_that_cannot_be_shrunk(spark, monkeypatch, caplog):
+    caplog.set_level("INFO", distances.__name__)
+    monkeypatch.setattr(distances, "LINKS_PER_TASK", 12_000)
+    monkeypatch.setattr(distances, "MAX_SEPARATE_PASSES", 2)
+    links = [(i, (i + step) % 3_000) for i in range(3_000) for step in range(1, 7)]
+    assert_same_rows(hops_to_smallest(frame(spark, LINKS, links)), search(links))
+    assert passes(caplog) <= 12
+
+
+def test_a_ladder_of_a_thousand_hops_is_shrunk_in_a_few_passes(spark, monkeypatch, caplog):
+    caplog.set_level("INFO", distances.__name__)
+    monkeypatch.setattr(distances, "LINKS_PER_TASK", 2_500)
+    links = [(i, i + step) for i in range(2_000) for step in (1, 2)]
     assert_same_rows(hops_to_smallest(frame(spark, LINKS, links)), search(links))
+    assert passes(caplog) <= 12
 
 
 def test_unlinked_ids_map_to_themselves(spark):
