@@ -20,10 +20,11 @@ from cleanmart.forecasting.series import HORIZON, MIN_MONTHS, extended_history,
 from cleanmart.forecasting.solver import N_SMOOTH, ModelSettings, fit_batch
 
 # The trend starts at `intercept` on a series' first date, and slopes are per day. `yearly` has a
-# term for each month from January. `noise_band` and `drift` give the uncertainty band.
+# term for each month from January. `noise_band` and `drift` give the uncertainty band. A model is
+# not `settled` if the fit reached its limit of steps first.
 MODEL_SCHEMA = """intercept double, slope double,
     changepoints array<struct<ds: date, slope_change: double>>, yearly array<double>,
-    noise_band double, drift double"""
+    noise_band double, drift double, settled boolean"""
 
 BAND = ("yhat_lower", "yhat_upper")
 SERIES_PER_SOLVE = 500

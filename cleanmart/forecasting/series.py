@@ -45,9 +45,13 @@ def describe_gaps(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 
 def fill_gaps_with_zero(history: DataFrame, first: date | None, last: date | None) -> DataFrame:
-    """Give every series exactly the months of a span, for counts where no row means none."""
+    """Give every series exactly the months of a span, for counts where no row means none.
+
+    Without a `first` month, each series starts with its own.
+    """
     keys = series_keys(history)
-    span = _months(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    start = F.lit(first) if first else F.array_min(F.map_keys("known"))
+    span = _months(start, F.lit(last).cast("date"))
     known = pack(history).select(*keys, F.map_from_entries("history").alias("known"))
     y = F.coalesce(F.try_element_at("known", F.col("ds")), F.lit(0.0))
     return known.withColumn("ds", F.explode(span)).select(*keys, "ds", y.alias("y"))

@@ -85,12 +85,14 @@ def fit_batch(batch: list[tuple[np.ndarray, np.ndarray]], settings: ModelSetting
     series = [_Series(dates, values, settings) for dates, values in batch]
     moments = np.stack([one.moments for one in series])
     lengths = np.array([len(values) for _, values in batch])
-    changes = _slope_changes(moments, lengths, settings.change_prior_scale)
-    return [one.model(row) for one, row in zip(series, changes)]
+    changes, unsettled = _slope_changes(moments, lengths, settings.change_prior_scale)
+    return [one.model(changes[i]) | {"settled": i not in unsettled} for i, one in enumerate(series)]
 
 
-def _slope_changes(moments: np.ndarray, lengths: np.ndarray, prior_scale: float) -> np.ndarray:
-    """Solve all lassos of a batch together by an active-set method.
+def _slope_changes(
+    moments: np.ndarray, lengths: np.ndarray, prior_scale: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Solve all lassos of a batch together by an active-set method, and list the unsettled ones.
 
     The search starts from each series' best single bend. From a straight line, a sharp bend could
     pass for noise, which would raise the penalty until no bend is worth making.
@@ -108,7 +110,7 @@ def _slope_changes(moments: np.ndarray, lengths: np.ndarray, prior_scale: float)
         unsettled = unsettled[moved.any(axis=1)]
         if not len(unsettled):
             break
-    return changes
+    return changes, unsettled
 
 
 def _improve(

@@ -4,7 +4,7 @@ A series needs 24 months of history to be forecast. `ds` is always the first day
 """
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +55,8 @@ def forecast_monthly_users(
     """Forecast each service's users for the twelve months after its last.
 
     Stores `usage_forecast`, a profile of the input as `usage_profile`, and `forecast_quality`,
-    which gives each series' in-sample error and flags those too short to be `fitted`.
+    which gives each series' in-sample error and flags those too short to be `fitted`, and any
+    whose fit has not `settled` within its limit of steps.
     """
     store = Store(spark, output)
     profile = profile_columns(read_input(spark, data, "monthly_usage"))
@@ -64,7 +65,7 @@ def forecast_monthly_users(
         lambda: stage(_usage_models(spark, data)),
         lambda: store.table("usage_profile").replace(profile),
     )
-    quality = models.select("series_id", "n_months", "fitted").join(
+    quality = models.select("series_id", "n_months", "fitted", "model.settled").join(
         PER_SERVICE.score(models), "series_id", "left"
     )
     forecast, _ = run_together(
@@ -171,20 +172,20 @@ def forecast_genre_listens(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def forecast_category_demand(
-    spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME, years: int = 4
+    spark: SparkSession, data: Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Forecast the units ordered per product category from the last `years` of complete months.
+    """Forecast the units ordered per product category from its whole history.
 
-    Only surviving orders count, and a month without any counts as zero.
+    That runs from the category's first surviving order to the last complete month in which the shop
+    had any. A month in between without orders counts as zero.
     """
-    this_month = run_time.date().replace(day=1)
-    first_ds = this_month.replace(year=this_month.year - years)
-    last_ds = (this_month - timedelta(days=1)).replace(day=1)
     orders = shop_for_reports(spark, data, run_time).orders_with_category()
-    month = month_of(F.col("order_timestamp")).alias("ds")
-    units = orders.groupBy("category", month).agg(F.sum("quantity").alias("y"))
+    month = month_of(F.col("order_timestamp"))
+    complete = orders.where(month < run_time.date().replace(day=1))
+    units = stage(complete.groupBy("category", month.alias("ds")).agg(F.sum("quantity").alias("y")))
+    (last_ds,) = units.agg(F.max("ds")).first()
     per_category = Forecaster(keys=["category"])
-    return per_category.predict(per_category.fit(fill_gaps_with_zero(units, first_ds, last_ds)))
+    return per_category.predict(per_category.fit(fill_gaps_with_zero(units, None, last_ds)))
 
 
 def _usage_history(spark: SparkSession, data: Inputs) -> DataFrame:

@@ -7,12 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cleanmart.forecasting import solver
 from cleanmart.forecasting.baseline import straight_trend_forecast
 from cleanmart.forecasting.model import DAYS_PER_MONTH, Forecaster
 from cleanmart.forecasting.series import monthly_history
 from cleanmart.forecasting.solver import ModelSettings, fit_batch
 from cleanmart.plans import forecasts
 from cleanmart.plans.sql import sql_for
+from cleanmart.retail.feeds import FEEDS
 from cleanmart.sources.store import Store
 from tests.support import assert_same_rows, frame, query
 
@@ -200,10 +202,41 @@ def test_the_baseline_is_the_least_squares_fit(spark):
 
 
 def test_category_demand_predicts_a_held_out_year(spark, sample_data):
-    forecast = forecasts.forecast_category_demand(spark, sample_data, datetime(2026, 1, 1), years=3)
+    forecast = forecasts.forecast_category_demand(spark, sample_data, datetime(2026, 1, 1))
     sql = f"""SELECT category, sum(units) FROM ({sql_for("revenue_breakdown")})
         WHERE year_month LIKE '2026%' GROUP BY category"""
     predicted = dict(forecast.groupBy("category").agg(F.sum("yhat")).collect())
     actual = dict(query(sample_data, sql))
     assert set(predicted) == set(actual)
     assert sum(predicted.values()) == pytest.approx(sum(actual.values()), rel=0.25)
+
+
+def test_category_demand_uses_each_category_s_own_whole_history(spark, monkeypatch):
+    n_months = {"Home": 24, "Toys": 6, "Food": 84}
+    orders = [
+        (100 * product + t, 1, product, "100", "1", "EUR", str(date(2026 - t // 12, 12 - t % 12, 9)))
+        for product, size in enumerate(n_months.values(), start=1)
+        for t in range(size)
+    ]
+    tables = {
+        "customers": [(1, "Anna", None, None, None, None)],
+        "products": [(n, "Item", name, "1", "EUR", "1") for n, name in enumerate(n_months, start=1)],
+        "orders": [(*order, "shipped") for order in orders],
+    }
+    data = {f"shop_{name}": frame(spark, FEEDS[name].schema, rows) for name, rows in tables.items()}
+    forecast = forecasts.forecast_category_demand(spark, data).collect()
+    assert sorted(row.category for row in forecast) == ["Food"] * 12 + ["Home"] * 12
+    assert [row.yhat for row in forecast] == pytest.approx([100] * 24, rel=0.01)
+
+    monkeypatch.setattr(Forecaster, "predict", lambda _, models: models.select("category", "n_months"))
+    assert dict(forecasts.forecast_category_demand(spark, data).collect()) == n_months
+
+
+def test_a_fit_that_runs_out_of_steps_is_flagged(spark, output, monkeypatch):
+    def settled() -> bool:
+        forecasts.forecast_monthly_users(spark, usage(spark, {1: bent_line(40, -25, 60)}), output)
+        return Store(spark, output).table("forecast_quality").read().first().settled
+
+    assert settled()
+    monkeypatch.setattr(solver, "MAX_STEPS", 0)
+    assert not settled()
