@@ -201,11 +201,12 @@ def _shortest_paths(links: pa.Table) -> pa.Table:
     hops[nearer] = 0
     while len(nearer):
         sizes = degrees[nearer]
-        arcs = np.repeat(first_arcs[nearer] - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
+        shifts = first_arcs[nearer] - (sizes.cumsum() - sizes)
+        arcs = np.repeat(shifts, sizes) + np.arange(sizes.sum())
         offers, targets = np.repeat(hops[nearer], sizes) + lengths[arcs], heads[arcs]
         nearer = np.unique(targets[offers < hops[targets]])
         np.minimum.at(hops, targets, offers)
 
     found = np.flatnonzero(hops < np.iinfo(np.int64).max)
     origins = links["new_id"].take(order[first_arcs[found]] % len(links))
-    return pa.table({"id": ids.take(found), "new_id": origins, "hops": hops[found].astype(np.int32)})
+    return pa.table({"id": ids.take(found), "new_id": origins, "hops": np.int32(hops[found])})

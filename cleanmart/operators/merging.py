@@ -28,8 +28,8 @@ def absent_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows for which SQL's `key NOT IN (SELECT key FROM others)` holds.
 
-    A null might equal anything, so one among the `others` leaves no row, and a row's own passes only
-    if there are no others. Spark's plan for `NOT IN` would broadcast `others` whatever their size.
+    A null might equal anything, so one among the `others` leaves no row, and a row's own passes
+    only if there are none. Spark's plan for `NOT IN` would broadcast `others` whatever their size.
     """
     n_others, n_known = others.agg(F.count("*"), F.count(key)).first()
     if not n_others:

@@ -183,7 +183,8 @@ def replay_quarantine(
             clean.replace(shop.clean("orders"))
         return Quarantine.stored(rejects).replay(shop.rules["orders"], ORDER_REPAIRS, clean)
 
-    released = Quarantine.stored(rejects).judge_repairs(shop.rules["orders"], ORDER_REPAIRS).accepted()
+    repaired = Quarantine.stored(rejects).judge_repairs(shop.rules["orders"], ORDER_REPAIRS)
+    released = repaired.accepted()
     if clean.exists():
         clean.append(absent_rows(clean.read(), released, "order_id"))
     nothing_new = {f"shop_{name}": empty_frame(spark, feed.schema) for name, feed in FEEDS.items()}

@@ -202,8 +202,8 @@ def warehouse_period_reports(
     """Give five sales reports for a period, from the star schema in `output` alone.
 
     `report` is top_customers, monthly_revenue, popular_products, top_buyers_last_order or
-    customers_without_orders, and `item_key` a customer's or product's key or a month as yyyyMM. Only
-    the period's months are read. If one of its orders has no customer, nobody is listed as being
+    customers_without_orders, and `item_key` a customer's or product's key or a month as yyyyMM.
+    Only the period's months are read. If one of its orders has no customer, nobody is listed as
     without orders, since it could be anyone's. The warehouse is built first if there is none.
     """
     return period_reports(_stored_warehouse(spark, data, output, run_time), first_day, last_day)
@@ -228,7 +228,8 @@ def merge_warehouse_customers(
         lambda: connected_components(read_input(spark, data, "id_links")),
     )
     customers = warehouse.read("dim_customer").select("customer_key", "customer_id")
-    members = stage(substitute(customers.withColumn("new_id", F.col("customer_id")), "new_id", chains))
+    unresolved = customers.withColumn("new_id", F.col("customer_id"))
+    members = stage(substitute(unresolved, "new_id", chains))
     kept_key = F.min_by("customer_key", "customer_id").alias("kept_key")
     users = stage(members.groupBy("new_id").agg(kept_key, F.count("*").alias("n_merged")))
     moves = lookup(members, users, "new_id").where(F.col("customer_key") != F.col("kept_key"))
@@ -238,7 +239,7 @@ def merge_warehouse_customers(
     result = result.join(users.withColumnRenamed("kept_key", "customer_key"), "customer_key")
     for facts in ("orders", "events"):
         counts = warehouse.read(f"fact_{facts}").groupBy("customer_key").count()
-        result = result.join(counts.withColumnRenamed("count", f"n_{facts}"), "customer_key", "left")
+        result = result.join(counts.toDF("customer_key", f"n_{facts}"), "customer_key", "left")
     return result.fillna(0, ["n_orders", "n_events"])
 
 
@@ -447,7 +448,8 @@ def _prepare_update(
             _build_dimension(Shop(store.spark, data, run_time - UPDATE_DELAY), source, store)
 
     def validate_delivery() -> DataFrame:
-        records = FEEDS[source].load(delivered_files(store.spark, data, landing))[0].drop("file_path")
+        loaded, _ = FEEDS[source].load(delivered_files(store.spark, data, landing))
+        records = loaded.drop("file_path")
         verdicts = validate(records, shop_rules(run_time)[source]).staged()
         delivery_quarantine(store, source, records).accumulate(verdicts)
         return dimension_rows(verdicts.accepted(), run_time)

@@ -52,7 +52,9 @@ class Quarantine:
         """Keep the stored rejects and add the orphans of `verdicts`."""
         self.write(self.read(), *_orphans_with_reason(verdicts))
 
-    def waiting(self, rules: TableRules, newer: DataFrame, repairs: Repairs | None = None) -> DataFrame:
+    def waiting(
+        self, rules: TableRules, newer: DataFrame, repairs: Repairs | None = None
+    ) -> DataFrame:
         """The orphans, whose parents may have come by now, and any rejects that `repairs` may help.
 
         They come as delivered, or as repaired. Those whose key is among the `newer` rows are left.

@@ -66,7 +66,8 @@ class Delivery:
             counted = records.groupBy("file_path", key.alias(rules.key)).count()
             valid = verdicts[source].rows.where(F.isnull(FAILED_CHECKS))
             fate = F.when(F.isnull(ORPHANED_BY), "n_loaded").otherwise("n_orphaned").alias("fate")
-            found = lookup(counted, valid.select(rules.key, fate), rules.key, hot=hot_keys(records, key))
+            fates, hot = valid.select(rules.key, fate), hot_keys(records, key)
+            found = lookup(counted, fates, rules.key, hot=hot)
             return found.drop(rules.key).fillna({"fate": "n_rejected"})
 
         names = ["n_loaded", "n_rejected", "n_orphaned"]

@@ -114,7 +114,8 @@ class IncrementalLoad:
 
         def verdicts_for(quarantine: Quarantine, retried: bool) -> Verdicts:
             extra = [name for name in verdicts.extra if name in quarantine.schema.names]
-            return replace(verdicts, rows=verdicts.rows.where(F.col(_RETRIED) == retried), extra=extra)
+            rows = verdicts.rows.where(F.col(_RETRIED) == retried)
+            return replace(verdicts, rows=rows, extra=extra)
 
         recent, original = self._quarantines(source)
         recent.accumulate(verdicts_for(recent, retried=False))

@@ -99,7 +99,8 @@ class RetailLoad:
         verdicts = self.verdicts[source] = self.shop.final_verdicts(source, parents).staged()
         verdicts.require(self.min_clean_pct)
         raw = self.store.table(f"raw_{source}")
-        if self.min_clean_pct > 0 and verdicts.rows.isEmpty() and raw.exists() and raw.read().take(1):
+        is_missing = self.min_clean_pct > 0 and verdicts.rows.isEmpty()
+        if is_missing and raw.exists() and not raw.read().isEmpty():
             raise TooManyRejects(f"No {source} were delivered to replace the stored ones")
 
         def write_raw_table() -> None:

@@ -192,7 +192,8 @@ class Warehouse:
         if not moves.isEmpty():
             map_together(self.store.spark, move, ["fact_orders", "fact_events"])
             merged = moves.toDF("customer_key", "kept_key")
-            self.replace("dim_customer", self.read("dim_customer").join(merged, "customer_key", "anti"))
+            remaining = self.read("dim_customer").join(merged, "customer_key", "anti")
+            self.replace("dim_customer", remaining)
 
     def upsert(self, dimension: str, rows: DataFrame) -> DataFrame:
         """Update changed rows and add new ones. Returns the table with each row's `outcome`."""

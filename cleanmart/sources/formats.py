@@ -37,6 +37,7 @@ MAX_FIELD_LENGTH = 1 << 27
 _LONE_CR, _HIDDEN_CR, _END_MARK = re.compile(r"\r(?!\n|\Z)"), "\ud800", "\ud801"
 
 _JSON_SPACE = re.compile(r"[ \t\r\n]*")
+_WORKBOOK_LINKS = "_rels/workbook.xml.rels"
 
 
 def delimited_records(
@@ -108,7 +109,7 @@ def workbook_records(file: BinaryIO, names: Sequence[str], found: set[str]) -> I
     def part(target: str) -> BinaryIO:
         return archive.open(posixpath.normpath(posixpath.join("/xl", target)).lstrip("/"))
 
-    links = {link.get("Id"): link.attrib for link in _children(part("_rels/workbook.xml.rels"), "*")}
+    links = {link.get("Id"): link.attrib for link in _children(part(_WORKBOOK_LINKS), "*")}
     first_sheet = list(_children(part("workbook.xml"), "*/{*}sheets"))[0]
     (link_id,) = (value for key, value in first_sheet.items() if key.endswith("}id"))
     tables = (link["Target"] for link in links.values() if link["Type"].endswith("/sharedStrings"))

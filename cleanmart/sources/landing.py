@@ -27,8 +27,8 @@ _UNSAFE = re.compile(r"[%+:*?\[\]{}\\\x00-\x1f]|(?<![^/])[._/]|/\Z")
 class LandingFolder:
     """Lists delivered files as `(file_path, feed, uri)` rows, without reading them.
 
-    A file in a sub-folder belongs to the feed of that name, and its `file_path` starts below it. For
-    a file directly in the folder, the feed is its name up to the first underscore or dot.
+    A file in a sub-folder belongs to the feed of that name, and its `file_path` starts below it.
+    For a file directly in the folder, the feed is its name up to the first underscore or dot.
 
     As always in Spark, names that start with a dot or an underscore are skipped, so a sender can
     upload under such a name and rename when done. `escaped` says that names are percent-encoded.

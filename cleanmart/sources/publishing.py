@@ -33,7 +33,8 @@ class Publication:
         All are written first and then renamed into place, so a failed write leaves the earlier
         publication whole. After a stop, publish again.
         """
-        drafts = {name: files.OwnFolder(self.spark, f"{self.path}/{DRAFTS}", name) for name in names}
+        parent = f"{self.path}/{DRAFTS}"
+        drafts = {name: files.OwnFolder(self.spark, parent, name) for name in names}
 
         def write(name: str) -> None:
             table = self.store.table(name)
@@ -61,9 +62,10 @@ class Publication:
 
     def leftovers(self) -> list[str]:
         """Superseded and half-written folders in the store and the publishing folder."""
-        loads = [folder for table in self.store.all_tables() for folder in table.unused_folders()]
-        aside = [f"{self.path}/{name}" for name in (DRAFTS, RETIRED)]
-        return loads + [f"{top}/{name}" for top in aside for name in files.list_names(self.spark, top)]
+        unused = [folder for table in self.store.all_tables() for folder in table.unused_folders()]
+        for aside in (f"{self.path}/{DRAFTS}", f"{self.path}/{RETIRED}"):
+            unused += [f"{aside}/{name}" for name in files.list_names(self.spark, aside)]
+        return unused
 
     def _swap_in(self, draft: files.OwnFolder, target: str) -> None:
         earlier, retired = files.OwnFolder.at(target), f"{self.path}/{RETIRED}/{draft.name}"

@@ -25,7 +25,7 @@ MIN_ROWS_PER_FILE = 20_000
 
 
 def backfill(load: StreamingLoad, data: Inputs, *names: str) -> DataFrame:
-    """Stream the rows of the named input tables that the load has not had, and return its result."""
+    """Stream what is new in the named input tables through the load, and return its result."""
     spark = load.store.spark
 
     def as_stream(index: int) -> DataFrame:

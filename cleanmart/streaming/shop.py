@@ -1,6 +1,7 @@
 """Streaming loads for the shop's events, orders, customers and payments."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from cleanmart.quality.validation import FAILED_CHECKS, Verdicts, has_failed
 from cleanmart.retail.feeds import FEEDS
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, shop_rules
 from cleanmart.retail.warehouse import SCHEMAS, Warehouse, dimension_rows
-from cleanmart.runtime.parallel import map_together, run_together
+from cleanmart.runtime.parallel import run_together
 from cleanmart.runtime.scratch import stage
 from cleanmart.sources.feeds import Feed
 from cleanmart.sources.landing import FILE_SCHEMA
@@ -238,7 +239,8 @@ class PaymentMatching(StreamingLoad):
             self.held: lookup(_total_rows(arriving), paid, "order_id", "anti", hot),
             self.paid_orders: paid,
         }
-        map_together(self.store.spark, lambda table: append_once(table, added[table], batch_id), added)
+        appends = (partial(append_once, table, rows, batch_id) for table, rows in added.items())
+        run_together(self.store.spark, *appends)
 
     def result(self) -> DataFrame:
         """One row per payment and order id, with its `n_rows` and whether it is `matched`."""

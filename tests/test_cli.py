@@ -27,7 +27,8 @@ def test_options_follow_the_parameters_of_the_job():
 
 
 def test_the_run_time_defaults_to_the_present():
-    assert abs(build_parser().parse_args(["retail_etl"]).run_time - datetime.now()).total_seconds() < 60
+    run_time = build_parser().parse_args(["retail_etl"]).run_time
+    assert abs(run_time - datetime.now()).total_seconds() < 60
 
 
 def test_a_result_is_shown_or_saved(spark, tiny_data, output, capsys):

@@ -214,13 +214,13 @@ def test_category_demand_predicts_a_held_out_year(spark, sample_data):
 def test_category_demand_uses_each_category_s_own_whole_history(spark, monkeypatch):
     n_months = {"Home": 24, "Toys": 6, "Food": 84}
     orders = [
-        (100 * product + t, 1, product, "100", "1", "EUR", str(date(2026 - t // 12, 12 - t % 12, 9)))
+        (100 * product + t, 1, product, "100", "1", "EUR", f"{2026 - t // 12}-{12 - t % 12:02}-09")
         for product, size in enumerate(n_months.values(), start=1)
         for t in range(size)
     ]
     tables = {
         "customers": [(1, "Anna", None, None, None, None)],
-        "products": [(n, "Item", name, "1", "EUR", "1") for n, name in enumerate(n_months, start=1)],
+        "products": [(n, "Item", name, "1", "EUR", "1") for n, name in enumerate(n_months, 1)],
         "orders": [(*order, "shipped") for order in orders],
     }
     data = {f"shop_{name}": frame(spark, FEEDS[name].schema, rows) for name, rows in tables.items()}
@@ -228,7 +228,7 @@ def test_category_demand_uses_each_category_s_own_whole_history(spark, monkeypat
     assert sorted(row.category for row in forecast) == ["Food"] * 12 + ["Home"] * 12
     assert [row.yhat for row in forecast] == pytest.approx([100] * 24, rel=0.01)
 
-    monkeypatch.setattr(Forecaster, "predict", lambda _, models: models.select("category", "n_months"))
+    monkeypatch.setattr(Forecaster, "predict", lambda _, models: models["category", "n_months"])
     assert dict(forecasts.forecast_category_demand(spark, data).collect()) == n_months
 
 

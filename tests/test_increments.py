@@ -189,7 +189,7 @@ def test_a_flat_folder_is_loaded_and_every_record_accounted_for(spark, tiny_data
         "customers_2 (1).csv": f"{CUSTOMER_HEADER}12,Other\n,Nobody\n",
         "orders.json": "[",
         "payments.csv": DELIVERY["payments/a.csv"],
-        "events.xml": f'<events xmlns="urn:x">{event.format("07", 10)}{event.format(8, 11)}</events>',
+        "events.xml": f'<all xmlns="urn:x">{event.format("07", 10)}{event.format(8, 11)}</all>',
         "Events.xml": "<events/>",
         "ordersheet.json": "",
     }

@@ -166,7 +166,8 @@ def test_not_in_treats_nulls_as_sql_does(spark, others):
 
 
 def test_several_keys_are_sampled_in_one_scan(spark, as_if_huge):
-    rows = frame(spark, "a int, b string", [(7, str(n)) for n in range(300)] + [(n, None) for n in range(300)])
+    records = [(7, str(n)) for n in range(300)] + [(n, None) for n in range(300)]
+    rows = frame(spark, "a int, b string", records)
     assert [set(hot) for hot in skew.hot_keys_of(rows, ["a", "b", F.length("b") > 9])] == [
         {7}, {None}, {False, None},
     ]

@@ -210,7 +210,8 @@ def test_a_folder_that_starts_with_one_file_is_still_watched(
     if job is streams.stream_customer_keys:
         customers = spark.read.parquet(f"{tiny_data}/shop_customers.parquet")
         valid = validate_each(customers, shop_rules()["customers"]).accepted()
-        assert_same_rows(result.select("customer_id", "n_rows"), valid.groupBy("customer_id").count())
+        expected = valid.groupBy("customer_id").count()
+        assert_same_rows(result.select("customer_id", "n_rows"), expected)
     else:
         assert_same_rows(result, query(tiny_data, sql_for(job.__name__)))
 

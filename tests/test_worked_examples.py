@@ -43,8 +43,8 @@ MUSIC = {
     ),
 }
 
-# Customers 1 and 2 are namesakes who tie at 30. Customer 4 and product 8 are rejected, and customers
-# 5 and 9 never came.
+# Customers 1 and 2 are namesakes who tie at 30. Customer 4 and product 8 are rejected, and
+# customers 5 and 9 never came.
 SHOP = {
     "customers": [
         (1, "anna", "old@example.com", None, "Тверь", "2024-01-01"),
@@ -111,7 +111,10 @@ RESULTS = {
     listening.top_artist_by_hits: [("Ada", 2)],
     listening.top_collab_album: [("Zinc", "Ada", 2)],
     sales.top_customers: [(1, "Anna", 30.0), (2, "Anna", 30.0)],
-    sales.top_buyers_last_order: [(2, "Anna", 2, date(2026, 2, 1)), (1, "Anna", 1, date(2026, 1, 5))],
+    sales.top_buyers_last_order: [
+        (2, "Anna", 2, date(2026, 2, 1)),
+        (1, "Anna", 1, date(2026, 1, 5)),
+    ],
     sales.customers_without_orders: [(3, "Vera")],
     sales.popular_products: [("Lamp", 3), ("Lamp", 3)],
     sales.monthly_revenue: [(2026, 1, 40.0), (2026, 2, 20.0)],
@@ -122,7 +125,9 @@ RESULTS = {
     ],
     sales.event_activity: [("Sunday", 23, "view", 2, 1, 2), ("Monday", 10, "login", 1, 1, 0)],
     sales.reconcile_payments: [
-        (1, 10.0, 2, 10.004, "paid"), (2, 20.0, 0, 0.0, "unpaid"), (3, 30.0, 1, 0.0, "other_currency"),
+        (1, 10.0, 2, 10.004, "paid"),
+        (2, 20.0, 0, 0.0, "unpaid"),
+        (3, 30.0, 1, 0.0, "other_currency"),
     ],
     cleaning.fk_cascade: [
         ("orders", 4, "customer_id", 4, 2),
@@ -192,20 +197,22 @@ def test_ties_go_to_the_smaller_id_or_name_and_never_to_null(spark, data):
 def test_limits_of_the_rules(spark, source, column):
     (inside, beyond), feed = LIMITS[source, column], FEEDS[source]
     valid = dict(zip(feed.columns, SHOP[source][0]))
-    rows = frame(spark, feed.schema, [(valid | {column: text}).values() for text in inside + beyond])
+    records = [(valid | {column: text}).values() for text in inside + beyond]
+    rows = frame(spark, feed.schema, records)
     rejected = validate_each(rows, shop_rules()[source]).rejected()
     assert_same_rows(rejected.select(column), zip(beyond))
 
 
 def test_jobs_store_their_counts_and_profiles(spark, data, output):
     cleaning.clean_orders(spark, data, output)
-    assert_same_rows(stored(spark, output, "orders_quality"), [("orders", 8, 7, 6, 1, 600 / 7, False)])
+    counts = stored(spark, output, "orders_quality")
+    assert_same_rows(counts, [("orders", 8, 7, 6, 1, 600 / 7, False)])
 
     def profile(table: str) -> dict:
         rows = stored(spark, output, table).collect()
         return {row.column_name: (row.n_null, row.n_distinct) for row in rows}
 
-    assert [row.payment_id for row in cleaning.triage_quarantine(spark, data, output).collect()] == [6]
+    assert_same_rows(cleaning.triage_quarantine(spark, data, output).select("payment_id"), [(6,)])
     expected = {"payment_method": (1, 1), "amount": (0, 2), "order_id": (0, 1)}
     assert profile("payments_quarantine_profile").items() >= expected.items()
     forecasts.forecast_monthly_users(spark, data, output)
@@ -213,7 +220,7 @@ def test_jobs_store_their_counts_and_profiles(spark, data, output):
     assert profile("usage_profile") == expected
 
 
-def test_a_stopped_merge_of_links_leaves_the_mapping_and_can_run_again(spark, data, output, monkeypatch):
+def test_a_stopped_merge_of_links_can_run_again(spark, data, output, monkeypatch):
     identity.resolve_ids_incremental(spark, {"id_links": data["id_links"].where("id2 > 0")}, output)
     before = stored(spark, output, "id_mapping").collect()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -234,10 +241,17 @@ def test_period_reports_need_only_the_star_schema(spark, data, output):
 
     warehousing.rebuild_warehouse(spark, data, output)
     sunday = date(2026, 2, 1)
-    totals = [("monthly_revenue", 202602, None, 20.0, None), ("popular_products", 1, "Lamp", 2.0, None)]
-    buyers = [("top_customers", 2, "Anna", 20.0, None), ("top_buyers_last_order", 2, "Anna", 1.0, sunday)]
+    totals = [
+        ("monthly_revenue", 202602, None, 20.0, None),
+        ("popular_products", 1, "Lamp", 2.0, None),
+    ]
+    buyers = [
+        ("top_customers", 2, "Anna", 20.0, None),
+        ("top_buyers_last_order", 2, "Anna", 1.0, sunday),
+    ]
     assert_same_rows(reports(sunday, sunday), totals + buyers + idle((1, "Anna"), (3, "Vera")))
-    assert_same_rows(reports(date.min, date(2026, 1, 4)), idle((1, "Anna"), (2, "Anna"), (3, "Vera")))
+    everyone = idle((1, "Anna"), (2, "Anna"), (3, "Vera"))
+    assert_same_rows(reports(date.min, date(2026, 1, 4)), everyone)
 
     warehouse = Warehouse(Store(spark, output))
     anonymous = warehouse.read("fact_orders").withColumn("customer_key", F.lit(None).cast("bigint"))
