@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 # What the markup around a block says about it. A form may wrap a whole page, so unlike other
 # furniture it can hold the article.
-UNMARKED, ARTICLE, FORM, FURNITURE, HIDDEN = range(5)
+UNMARKED, MAIN, ARTICLE, FORM, FURNITURE, HIDDEN = range(6)
 
 # HTML's elements by how they show text. All others start a new block.
 INLINE = frozenset(
@@ -35,15 +35,16 @@ CLOSES = {
 # Elements, and words in a class, id or role, that mark page furniture.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer footer "
+    "gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
 )
-# Whole classes, ids or roles that mark the article, and those that only describe a layout.
-ARTICLE_NAME = re.compile(r"(article|entry|main|post|story)([-_]*(body|content|text))?")
-LAYOUT_NAME = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with|without)[-_]")
+# Whole classes, ids or roles that mark the article or the main area, or only describe a layout.
+ARTICLE_NAME = re.compile(r"(article|entry|post|story)([-_]*(body|content|text))?")
+MAIN_NAME = re.compile(r"main|(main[-_]*)?content")
+LAYOUT_NAME = re.compile(r"(^|[-_])(category|has|no|tag|with|without)[-_]|[-_](closed|open)$")
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -87,9 +88,8 @@ def text_blocks(page: str) -> list[Block]:
         if first:
             words, (start, element) = "".join(pieces).split(), first
             density = min(len(" ".join(linked).split()) / len(words), 1.0)
-            blocks.append(
-                Block(start, " ".join(words), len(words), density, element.block_tag, element.region)
-            )
+            place = element.block_tag, element.region
+            blocks.append(Block(start, " ".join(words), len(words), density, *place))
         pieces, linked, first = [], [], None
     return blocks
 
@@ -130,7 +130,7 @@ def _pieces(page: str) -> Iterator[tuple[int, str | None, _Element]]:
 
 def _tags(page: str) -> Iterator[tuple[int, str, bool, str, str]]:
     """`(position, text, is_end, tag, attributes)`: each text and the tag after it, if any."""
-    position = int(page.startswith("﻿"))
+    position = int(page.startswith("\ufeff"))
     while found := _MARKUP.search(page, position):
         slash, tag, attributes = found.groups("")
         tag, end = tag.lower(), found.end()
@@ -157,7 +157,7 @@ def _region(tag: str, attributes: str, inherited: int) -> int:
     if tag in INLINE:
         return inherited
     if tag == "main" or values.get("role") == "main":
-        return ARTICLE
+        return ARTICLE if inherited == ARTICLE else MAIN
 
     named = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     names = [name for name in named.split() if not LAYOUT_NAME.search(name)]
@@ -167,4 +167,6 @@ def _region(tag: str, attributes: str, inherited: int) -> int:
         return FURNITURE
     if tag == "form":
         return FORM
-    return ARTICLE if tag == "article" or any(map(ARTICLE_NAME.fullmatch, names)) else inherited
+    if tag == "article" or inherited == ARTICLE or any(map(ARTICLE_NAME.fullmatch, names)):
+        return ARTICLE
+    return MAIN if any(map(MAIN_NAME.fullmatch, names)) else inherited

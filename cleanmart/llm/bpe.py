@@ -45,7 +45,8 @@ WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+
 Branch = tuple[int, bytes]
 
 # The bytes that some white-space character ends with in UTF-8.
-_MAY_END_SPACE = np.isin(range(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()])
+_SPACES = [chr(point).encode() for point in range(0x3001) if chr(point).isspace()]
+_MAY_END_SPACE = np.isin(range(256), [space[-1] for space in _SPACES])
 
 
 class Vocabulary(NamedTuple):
@@ -77,11 +78,12 @@ class Vocabulary(NamedTuple):
             merges.append((rank[left], rank[right]))
             spellings.append(spellings[rank[left]] + spellings[rank[right]])
         added = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        return cls(spellings, [model["vocab"][token] for token in rank], merges, added, _word_pattern())
+        ids = [model["vocab"][token] for token in rank]
+        return cls(spellings, ids, merges, added, _word_pattern())
 
 
 def build_trie(words: Iterable[bytes]) -> Iterator[Branch]:
-    """Insert sorted, distinct words into a trie, which is kept as its branches in depth-first order.
+    """Insert sorted, distinct words into a trie, kept as its branches in depth-first order.
 
     Each word adds one branch, and that always leaves the path of the word before it.
     """
@@ -110,8 +112,9 @@ class TrieEncoder:
         # A token whose own spelling BPE would split otherwise can never be a last token.
         reachable = [True] * 256
         for rank, (left, right) in enumerate(vocabulary.merges, 256):
-            reachable.append(reachable[left] and reachable[right] and self._stay_apart(left, right, rank))
-        self._rank = {text: rank for rank, text in enumerate(vocabulary.spellings) if reachable[rank]}
+            has_parts = reachable[left] and reachable[right]
+            reachable.append(has_parts and self._stay_apart(left, right, rank))
+        self._rank = {text: n for n, text in enumerate(vocabulary.spellings) if reachable[n]}
         self._beginnings = {text[:end] for text in self._rank for end in range(1, len(text) + 1)}
         self._known_endings = lru_cache(MEMO_ENTRIES)(self._endings)
         self._known_apart = lru_cache(MEMO_ENTRIES)(self._stay_apart)
@@ -300,7 +303,8 @@ def _word_pattern() -> str:
     def ranges(name: str) -> str:
         members = normalizers.Replace(Regex(f"[^{name}]+"), "").normalize_str(alphabet)
         is_member = np.bincount(np.frombuffer(members.encode("utf-32-le"), "<u4")) > 0
-        return "".join(rf"\U{first:08x}-\U{end - 1:08x}" for first, end in zip(*true_runs(is_member)))
+        runs = zip(*true_runs(is_member))
+        return "".join(rf"\U{first:08x}-\U{end - 1:08x}" for first, end in runs)
 
     return WORD_PATTERN.format(L=ranges(r"\p{L}"), N=ranges(r"\p{N}"), S=ranges(r"\s"))
 

@@ -82,10 +82,13 @@ class SeedIndex:
 
         firsts, hashes = words.windows(size)
         item = np.searchsorted(words.offsets, firsts, "right") - 1
+
+        # An n-gram that an item repeats counts only where it first stands.
+        _, gram = np.unique(hashes, return_inverse=True)
+        (gram, item), once = np.unique([gram, item], axis=1, return_index=True)
+        firsts, hashes, n_items = firsts[once], hashes[once], np.bincount(gram)[gram]
         word_rate = frequency[words.hashes >> 64 - COUNT_BITS]
         rate = np.prod([word_rate[firsts + place] for place in range(size)], axis=0)
-        _, gram = np.unique(hashes, return_inverse=True)
-        n_items = np.bincount(np.unique(np.stack([gram, item]), axis=1)[0])[gram]
         is_seed = (n_items <= sensitivity.max_seed_items) & (rate <= sensitivity.max_seed_rate)
         rarest_first = np.lexsort((rate, n_items, item))
         is_seed[rarest_first[places(np.bincount(item)) < sensitivity.min_seeds]] = True
@@ -104,7 +107,8 @@ class SeedIndex:
             found, wanted = words.hashes[passage], self.words[part]
             score, end, item_end = align(found, wanted)
             share = round(score / (MATCH * n_words), 4)
-            if score >= self.sensitivity.leak_score(n_words) and share > best[text].get(item, [-1])[0]:
+            is_best = item not in best[text] or share > best[text][item][0]
+            if is_best and score >= self.sensitivity.leak_score(n_words):
                 _, length, _ = align(found[:end][::-1], wanted[:item_end][::-1])
                 end += passage.start - words.offsets[text]
                 best[text][item] = (share, self.item_ids[item], end - length, end)
@@ -116,7 +120,7 @@ class SeedIndex:
         firsts, hashes = words.windows(size)
         cell = (hashes >> 64 - FILTER_BITS).view(np.int64)
         likely = np.flatnonzero(self.filter[cell >> 3] >> (cell & 7) & 1)
-        low, high = (np.searchsorted(self.seeds, hashes[likely], side) for side in ("left", "right"))
+        low, high = (self.seeds.searchsorted(hashes[likely], side) for side in ("left", "right"))
         in_text = np.repeat(firsts[likely], high - low)
         in_item = self.seed_firsts[np.repeat(low, high - low) + places(high - low)]
         item = np.searchsorted(self.offsets, in_item, "right") - 1
@@ -125,7 +129,7 @@ class SeedIndex:
         text = np.searchsorted(words.offsets, in_text, "right") - 1
 
         def around(hits: np.ndarray, bounds: np.ndarray) -> slice:
-            return slice(max(hits.min() - reach, bounds[0]), min(hits.max() + size + reach, bounds[1]))
+            return slice(*np.clip([hits.min() - reach, hits.max() + size + reach], *bounds[:2]))
 
         is_far = np.diff(in_text, prepend=0) > 2 * reach
         chains = np.flatnonzero(opens_run(item) | opens_run(text) | is_far).tolist()
@@ -153,10 +157,12 @@ def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, items: DataFrame, sensitivity: Sensitivity = Sensitivity()
+) -> DataFrame:
     """Add `leaks`: the test `items` (`item_id`, `text`) found in `text`, by descending score.
 
-    Each is `(score, item_id, first_word, end_word)`, with score 1 for a whole verbatim copy. An item
+    Each is `(score, item_id, first_word, end_word)`, with score 1 for a verbatim copy. An item
     is listed once per document, at the first of its best passages, and items with equal texts go by
     their smallest id. Null texts, and items shorter than a seed, match nothing. Without items all
     documents are clean. A repeated row gets the same result each time.
@@ -169,18 +175,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, sensitivity: Sensitivity = Sen
     (n_bytes,) = distinct.agg(F.sum(F.octet_length("text") + 8)).first()
     n_blocks = math.ceil((n_bytes or 1) / BLOCK_BYTES)
     id_type = distinct.schema["item_id"].dataType.simpleString()
-    schema = f"leaks array<struct<score: double, item_id: {id_type}, first_word: int, end_word: int>>"
+    leak = f"struct<score: double, item_id: {id_type}, first_word: int, end_word: int>"
 
     def leaks_of(block: int) -> Column:
         own = distinct.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block)
         index = SeedIndex(own.toArrow(), frequency, sensitivity)
-        return text_function(index.leaks, schema)("text")["leaks"]
+        return text_function(index.leaks, f"leaks array<{leak}>")("text")["leaks"]
 
     if n_blocks == 1:
         return docs.withColumn("leaks", F.sort_array(leaks_of(0), asc=False))
 
     digest, leaks = unused_name(docs, "digest"), unused_name(docs, "found")
-    per_block = (docs.select(text_digest(), F.explode(leaks_of(block))) for block in range(n_blocks))
+    per_block = (docs.select(text_digest(), F.explode(leaks_of(n))) for n in range(n_blocks))
     found = union_all(stage(rows.toDF(digest, "leak")) for rows in per_block)
     merged = found.groupBy(digest).agg(F.sort_array(F.collect_set("leak"), asc=False).alias(leaks))
     joined = lookup(docs.withColumn(digest, text_digest()), stage(merged), digest)
@@ -212,7 +218,8 @@ def _word_frequency(docs: DataFrame) -> np.ndarray:
                 np.add.at(counts, cells.view(np.int64), 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n_words": counts[counts > 0]})
 
-    per_task = docs.select(F.col("text").cast("string")).mapInArrow(count, "cell long, n_words long")
+    texts = docs.select(F.col("text").cast("string"))
+    per_task = texts.mapInArrow(count, "cell long, n_words long")
     cells, n_words = per_task.groupBy("cell").sum("n_words").toArrow().columns
     counts = np.ones(1 << COUNT_BITS)
     counts[cells.to_numpy()] += n_words.to_numpy()

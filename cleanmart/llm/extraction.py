@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cleanmart.llm.blocks import ARTICLE, FORM, FURNITURE, UNMARKED, Block, text_blocks
+from cleanmart.llm.blocks import ARTICLE, MAIN, UNMARKED, Block, text_blocks
 from cleanmart.llm.labelled import collect_examples
 from cleanmart.llm.texts import text_function, with_fields
 
@@ -41,17 +41,25 @@ class Split(NamedTuple):
 
     feature: int
     threshold: float
-    below: "Split | bool"
-    above: "Split | bool"
+    below: "Tree"
+    above: "Tree"
+
+
+Tree = Split | bool
 
 
 def block_features(blocks: Sequence[Block]) -> Iterator[BlockFeatures]:
-    has_article = any(block.region == ARTICLE for block in blocks)
-    placement = {ARTICLE: 1, UNMARKED: -has_article, FORM: -1, FURNITURE: -1}
+    home = _home_of_content(blocks)
+
+    def placement(block: Block) -> int:
+        if block.region == ARTICLE or (block.region == MAIN and block.tag == "h1"):
+            return 1
+        return int(home == MAIN) if block.region == home else -1
+
     padded = [_NO_BLOCK, *blocks, _NO_BLOCK]
     for before, block, after in zip(padded, blocks, padded[2:]):
         yield BlockFeatures(
-            placement[block.region],
+            placement(block),
             block.n_words,
             block.link_density,
             before.n_words,
@@ -63,7 +71,7 @@ def block_features(blocks: Sequence[Block]) -> Iterator[BlockFeatures]:
         )
 
 
-def fit_block_tree(labelled: DataFrame, max_blocks: int = 10_000, max_depth: int = 8) -> Split | bool:
+def fit_block_tree(labelled: DataFrame, max_blocks: int = 10_000, max_depth: int = 8) -> Tree:
     """Grow a tree on the first `max_blocks` rows of a table such as `labelled.page_blocks`.
 
     An example's pieces make up a page, and a block takes the label of the piece that it starts in.
@@ -77,7 +85,7 @@ def fit_block_tree(labelled: DataFrame, max_blocks: int = 10_000, max_depth: int
     return grow_tree(np.array(features, float), np.array(labels, bool), max_depth)
 
 
-def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int) -> Split | bool:
+def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int) -> Tree:
     """Split where the Gini impurity falls most. Ties go to the earlier feature, and to content."""
     n_rows, n_content, options = len(labels), labels.sum(), []
     for feature in range(features.shape[1]) if max_depth and 0 < n_content < n_rows else ():
@@ -91,23 +99,24 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int) -> Split
         return bool(2 * n_content >= n_rows)
     _, feature, threshold = min(options)
     is_below = features[:, feature] < threshold
-    branches = (grow_tree(features[side], labels[side], max_depth - 1) for side in (is_below, ~is_below))
+    sides = is_below, ~is_below
+    branches = (grow_tree(features[side], labels[side], max_depth - 1) for side in sides)
     return Split(feature, threshold, *branches)
 
 
-def is_content(tree: Split | bool, features: BlockFeatures) -> bool:
+def is_content(tree: Tree, features: BlockFeatures) -> bool:
     while not isinstance(tree, bool):
         tree = tree.below if features[tree.feature] < tree.threshold else tree.above
     return tree
 
 
-def main_text(page: str | None, tree: Split | bool, separator: str = " ") -> str:
+def main_text(page: str | None, tree: Tree, separator: str = " ") -> str:
     blocks = text_blocks(page or "")
     described = zip(blocks, block_features(blocks))
     return separator.join(block.text for block, features in described if is_content(tree, features))
 
 
-def extract_text(pages: DataFrame, tree: Split | bool, separator: str = " ") -> DataFrame:
+def extract_text(pages: DataFrame, tree: Tree, separator: str = " ") -> DataFrame:
     """Add `text`: the content blocks of the whole `html` in page order, joined by `separator`.
 
     Character references are decoded, and white space within a block becomes one space. A page that
@@ -119,3 +128,12 @@ def extract_text(pages: DataFrame, tree: Split | bool, separator: str = " ") ->
         return {"text": [main_text(page, tree, separator) for page in column.to_pylist()]}
 
     return with_fields(pages, text_function(extract, "text string")("html"))
+
+
+def _home_of_content(blocks: Sequence[Block]) -> int:
+    """The narrowest marked region. An article without title or most of the words is a teaser."""
+    article, main = ([block for block in blocks if block.region == own] for own in (ARTICLE, MAIN))
+    if not (article or main):
+        return UNMARKED
+    has_most = sum(block.n_words for block in article) >= sum(block.n_words for block in main)
+    return ARTICLE if has_most or any(block.tag == "h1" for block in article) else MAIN

@@ -101,7 +101,9 @@ def remove_repeated_passages(spark: SparkSession, data: Inputs, min_bytes: int =
     )
 
 
-def tokenize_documents(spark: SparkSession, data: Inputs, tokenizer: str | None = None) -> DataFrame:
+def tokenize_documents(
+    spark: SparkSession, data: Inputs, tokenizer: str | None = None
+) -> DataFrame:
     """Encode every document and decode it again; report token counts and checksums of both.
 
     `tokenizer` is a byte-level BPE file, by default `byte_bpe_50k.json` in `TOKENIZER_DIR`.
@@ -133,7 +135,8 @@ def classify_quality(spark: SparkSession, data: Inputs, min_score: float = 0.7)
     docs, held_out = read_input(spark, data, "documents"), in_fold(2, 4)
     model = fit_quality_model(docs, read_input(spark, data, "labels").where(~held_out))
     predicted = (F.col("score") >= min_score).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def find_benchmark_leaks(spark: SparkSession, data: Inputs) -> DataFrame:

@@ -36,7 +36,7 @@ def collect_examples(labelled: DataFrame, max_rows: int) -> list[list[tuple[str,
 
 
 def _read(spark: SparkSession, name: str) -> DataFrame:
-    """`= name` opens an example, `+` marks content and `-` boilerplate. `{n}` stands for n words."""
+    """`= name` opens an example, `+` marks content and `-` boilerplate. `{n}` is n words."""
     rows, example = [], None
     for line in (files(__package__) / "data" / name).read_text(encoding="utf-8").splitlines():
         mark, _, text = line.partition(" ")

@@ -57,7 +57,8 @@ class LineModel(NamedTuple):
             return []
         outside, inside, came_from = 0.0, margins[0], []
         for margin in margins[1:]:
-            to_out, to_in = (outside + stay_out, inside + leave), (outside + enter, inside + stay_in)
+            to_out = outside + stay_out, inside + leave
+            to_in = outside + enter, inside + stay_in
             came_from.append((to_out[1] >= to_out[0], to_in[1] >= to_in[0]))
             outside, inside = max(to_out), max(to_in) + margin
         backwards = [inside >= outside]
@@ -73,7 +74,8 @@ class LineModel(NamedTuple):
         is_content = np.array([label for text in labels for label in text], bool)
         totals = {name: lines.per_text(lines.counts[count]) for name, count in _TOTALS.items()}
         content = lines.per_text(lines.counts["characters"] * is_content)
-        return totals | {"is_content": labels, "content_share": content / totals["word_chars"].clip(1)}
+        share = content / totals["word_chars"].clip(1)
+        return totals | {"is_content": labels, "content_share": share}
 
 
 def line_features(lines: Lines) -> np.ndarray:
@@ -152,7 +154,8 @@ def judge_lines(
     empty text, whose counts are 0, is one. Each row is judged on its own, without a shuffle.
     """
     counts = ", ".join(f"{name} long" for name in _TOTALS)
-    assess = text_function(model.assess, f"{counts}, is_content array<boolean>, content_share double")
+    schema = f"{counts}, is_content array<boolean>, content_share double"
+    assess = text_function(model.assess, schema)
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * n_words)
     kept = ~failed & (F.col("content_share") >= min_content_share)

@@ -43,7 +43,7 @@ class Lines(NamedTuple):
 
     @classmethod
     def of(cls, column: pa.Array) -> "Lines":
-        """Split at line feeds, and lines into words at ASCII white space. Characters are code points."""
+        """Split at line feeds, then at ASCII white space. Characters are code points."""
         texts = Texts.of(column)
         words, data = Words.of(texts), texts.data
         borders = np.append(0, np.flatnonzero(data == 0x0A) + 1)

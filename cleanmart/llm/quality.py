@@ -116,7 +116,9 @@ def fit_additive_model(
     return model
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> AdditiveModel:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
+) -> AdditiveModel:
     """Learn the `quality`, 0 or 1, that `labels` gives a `doc_id` from that document's `text`.
 
     The fit uses the at most `max_examples` labels that come first by a hash of the id. Other

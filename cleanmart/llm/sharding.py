@@ -60,16 +60,13 @@ def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
         for depth in range(3):
             weights[shard[:depth]][shard[: depth + 1]] += shard.weight
     entry = {path: index for index, path in enumerate(weights)}
-    children = constant(
-        [
-            [
-                {"name": "/".join(map(str, path)), "weight": weight, "next": entry.get(path, path[-1])}
-                for path, weight in below.items()
-            ]
-            for below in weights.values()
-        ],
-        "array<array<struct<name: string, weight: double, next: int>>>",
-    )
+
+    def described(path: tuple, weight: float) -> dict:
+        name = "/".join(map(str, path))
+        return {"name": name, "weight": weight, "next": entry.get(path, path[-1])}
+
+    nodes = [[described(*child) for child in below.items()] for below in weights.values()]
+    children = constant(nodes, "array<array<struct<name: string, weight: double, next: int>>>")
 
     def draw(child: Column) -> Column:
         waiting_time = -F.log(uniform(child["name"], key.cast("string"))) / child["weight"]
@@ -93,16 +90,16 @@ def assign_shards(rows: DataFrame, tree: Sequence[Shard], key: str = "doc_id") -
     rank, stretch, before = (unused_name(rows, name) for name in ("rank", "stretch", "before"))
     bits = max(STRETCH_BITS - (len(tree) - 1).bit_length(), 1)
     hashed = F.xxhash64(F.col(key).cast("string"))
-    placed = rows.withColumns(
-        {"shard": shard_of(F.col(key), tree), rank: hashed, stretch: F.shiftright(hashed, 64 - bits)}
-    )
+    order = {rank: hashed, stretch: F.shiftright(hashed, 64 - bits)}
+    placed = rows.withColumns({"shard": shard_of(F.col(key), tree), **order})
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(stretch))
     counts = placed.groupBy("shard", stretch).count()
     offsets = counts.select("shard", stretch, (so_far - F.col("count")).alias(before))
     position = F.row_number().over(Window.partitionBy("shard", stretch).orderBy(rank, key))
+    in_stretch = placed.withColumn("slot", position - 1)
 
     # There is one offset per stretch, whatever the size of the data.
-    numbered = placed.withColumn("slot", position - 1).join(F.broadcast(offsets), ["shard", stretch])
+    numbered = in_stretch.join(F.broadcast(offsets), ["shard", stretch])
     columns = dict.fromkeys([*placed.drop(rank, stretch, "slot").columns, "slot"])
     return numbered.withColumn("slot", F.col("slot") + F.col(before)).select(*quoted(columns))
 

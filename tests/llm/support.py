@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 DOCS = "doc_id long, text string"
+LETTERS = "abcdefghiklmnoprstuvé"
 
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = (
@@ -20,7 +21,7 @@ CLASHING = (
 def prose(seed: int, n_words: int) -> str:
     """Random words, so that texts of different seeds share no phrase."""
     chance = random.Random(seed)
-    words = (chance.choices("abcdefghiklmnoprstuvé", k=chance.randint(3, 8)) for _ in range(n_words))
+    words = (chance.choices(LETTERS, k=chance.randint(3, 8)) for _ in range(n_words))
     return " ".join(map("".join, words))
 
 

@@ -13,7 +13,8 @@ from tests.llm.support import by_id, documents
 from tests.support import frame
 
 PIECES = [
-    *" \t\n\r\x1c\x85  　'sdtaeé1٣.!😀中", "  ", "'ll", " the", "aaaa", "<|endoftext|>", "<|",
+    *" \t\n\r\x1c\x85\u00a0\u2003\u3000'sdtaeé1٣.!😀中",
+    "  ", "'ll", " the", "aaaa", "<|endoftext|>", "<|",
 ]
 
 
@@ -44,7 +45,7 @@ def test_the_trie_holds_each_prefix_once():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1))
+@given(st.lists(st.text() | st.lists(st.sampled_from(PIECES)).map("".join), min_size=1))
 def test_any_text_is_encoded_like_the_library_does(assert_like_library, texts):
     assert_like_library(texts)
 
@@ -56,7 +57,8 @@ def test_every_character_is_split_like_the_library_does(assert_like_library):
 
 def test_every_token_and_very_long_words(assert_like_library, vocabulary):
     tokens = [spelling.decode(errors="ignore") for spelling in vocabulary.spellings]
-    assert_like_library([*tokens, "".join(tokens).replace(" ", ""), "a" * 50_001, "=" * 9_999, " " * 999])
+    long_words = ["".join(tokens).replace(" ", ""), "a" * 50_001, "=" * 9_999, " " * 999]
+    assert_like_library(tokens + long_words)
 
 
 def test_decoding_inverts_encoding(spark, vocabulary, monkeypatch):
@@ -68,7 +70,8 @@ def test_decoding_inverts_encoding(spark, vocabulary, monkeypatch):
 
 def test_broken_ids_are_decoded_like_the_library_does(spark, vocabulary, library):
     cut_short = library.encode("a😀").ids[:-1]
-    rows = frame(spark, "doc_id long, token_ids array<int>", enumerate([cut_short, [64, None, 99_999, -1], None]))
+    id_lists = [cut_short, [64, None, 99_999, -1], None]
+    rows = frame(spark, "doc_id long, token_ids array<int>", enumerate(id_lists))
     assert by_id(bpe.decode(rows, vocabulary), "decoded") == [library.decode(cut_short), "a", ""]
 
 
@@ -80,7 +83,8 @@ def test_other_kinds_of_tokenizer_are_refused():
 def test_the_job_matches_the_library(spark, sample_data, library):
     def report(text):
         ids = library.encode(text, add_special_tokens=False).ids
-        both = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False).encode()
+        decoded = library.decode(ids, skip_special_tokens=False)
+        both = struct.pack(f"<{len(ids)}I", *ids), decoded.encode()
         return len(ids), *(hashlib.sha256(data).hexdigest() for data in both)
 
     texts = by_id(spark.read.parquet(f"{sample_data}/documents.parquet"), "text")

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 
 from cleanmart.llm import decontamination, jobs
 from cleanmart.llm.decontamination import GAP, MATCH, MISMATCH, align, find_leaks
+from cleanmart.sources.inputs import read_inputs
 from tests.llm.support import by_id, documents, edited, prose
 from tests.support import frame
 
@@ -34,10 +35,10 @@ def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, monkeypatch,
     words = ITEMS[0].split()
     passages = {
         ITEMS[0]: [0],
-        "“" + ITEMS[0].upper().replace(" ", ",\n ") + "”": [0],
+        "“" + ITEMS[0].upper().replace(" ", ",\n\u00a0") + "”": [0],
         edited(ITEMS[0], range(0, 40, 4)): [0],
         " ".join(word for place, word in enumerate(words) if place % 5): [0],
-        " ".join(f"{word} well" if place % 4 == 0 else word for place, word in enumerate(words)): [0],
+        " ".join(word if place % 4 else f"{word} well" for place, word in enumerate(words)): [0],
         " ".join(words[20:] + words[:20]): [0],
         f"{edited(ITEMS[1], [4, 9, 13])} {ITEMS[2]}": [2, 1],
         " ".join(ITEMS[3].split()[200:215]): [3],
@@ -45,8 +46,9 @@ def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, monkeypatch,
         " ".join(reversed(words)): [],
         edited(ITEMS[2], [4]): [],
     }
-    texts = [f"{prose(50 + n, 300)} {passage} {prose(80 + n, 300)}" for n, passage in enumerate(passages)]
-    leaks = by_id(find_leaks(documents(spark, texts), benchmark(spark, [*ITEMS, ITEMS[0]])), "leaks")
+    texts = [f"{prose(50 + n, 300)} {copy} {prose(80 + n, 300)}" for n, copy in enumerate(passages)]
+    items = benchmark(spark, [*ITEMS, ITEMS[0]])
+    leaks = by_id(find_leaks(documents(spark, texts), items), "leaks")
     assert [[leak.item_id for leak in found] for found in leaks] == list(passages.values())
     assert leaks[0] == leaks[1] == [(1.0, 0, 300, 340)]
 
@@ -59,7 +61,8 @@ def test_an_item_is_found_however_often_it_has_leaked(spark):
 def test_an_instruction_that_many_items_share_is_no_leak(spark):
     instruction = prose(99, 15)
     items = [f"{instruction} {prose(seed, 20)}" for seed in range(30)]
-    leaks = by_id(find_leaks(documents(spark, [instruction, items[7]]), benchmark(spark, items)), "leaks")
+    docs = documents(spark, [instruction, items[7]])
+    leaks = by_id(find_leaks(docs, benchmark(spark, items)), "leaks")
     assert leaks == [[], [(1.0, 7, 0, 35)]]
 
 
@@ -70,7 +73,7 @@ def test_without_usable_items_every_document_is_clean(spark, items):
 
 
 def test_the_job_finds_the_documents_that_quote_an_item(spark, sample_data):
-    docs, items = (spark.read.parquet(f"{sample_data}/{name}.parquet") for name in ("documents", "benchmark"))
+    docs, items = read_inputs(spark, sample_data, "documents", "benchmark")
     quotes = [" ".join(row.text.split()) for row in items.collect()]
     texts = [" ".join(text.split()) for text in by_id(docs, "text")]
     expected = [any(quote in text for quote in quotes) for text in texts]

@@ -38,7 +38,7 @@ def tree(spark):
         ('<title>no</title><p hidden>no<p>a<span style="display: none">no</span>', ["a"]),
         ("<p>a <svg><path d='1'/><text>no</text></svg> b<button>no</button></p>", ["a b"]),
         ("</div></p>a<p>b<a href='", ["a", "b"]),
-        ("&#" + "9" * 5000 + ";&#0000000000065;", ["�A"]),
+        ("&#" + "9" * 5000 + ";&#0000000000065;", ["\ufffdA"]),
     ],
 )
 def test_blocks_hold_the_visible_text(page, expected):
@@ -78,11 +78,12 @@ def test_markup_decides_for_plain_text_whatever_its_length_and_neighbours(tree):
         f'<div class="page has-sidebar"><article><h1>Title</h1><p>{LONG}</p><p class="ad">{NOISE}'
         f'<p>Yes.</p><p>{OTHER}</p><div id="comments"><article>{NOISE}</article></div></article>'
         f'<div class="right-sidebar">{NOISE}</div></div>',
+        f"<main><article><h1>Title</h1>{LONG} Yes. {OTHER}</article>{f'<p>{NOISE}' * 5}</main>",
         f"<form><div>{MENU}</div><article><h1>Title</h1>{LONG}<br>Yes.<p>{OTHER}</article></form>",
         f"<div>{MENU}</div><h1>Title</h1><p>{LONG}</p><p>Yes.</p><p>{OTHER}</p><div>{MENU}</div>"
         "<div>Made by us</div>",
     ],
-    ids=["semantic", "class names", "all in a form", "unmarked"],
+    ids=["semantic", "class names", "unmarked comments", "all in a form", "unmarked"],
 )
 def test_layouts_outside_the_labelled_table(tree, page):
     assert main_text(page, tree) == f"Title {LONG} Yes. {OTHER}"

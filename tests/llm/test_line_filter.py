@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from cleanmart.llm import jobs, labelled
 from cleanmart.llm.line_filter import LineModel, fit_line_model, judge_lines, label_marginals
+from cleanmart.sources.inputs import read_inputs
 from tests.llm.support import by_id, documents, prose
 
 COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
@@ -39,7 +40,7 @@ def labelling_scores(margins, transitions):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("ab  \n\n\r\x0b\x1c\x00é 😀#|", max_size=60), min_size=1))
+@given(st.lists(st.none() | st.text("ab  \n\n\r\x0b\x1c\x00é\u00a0😀#|", max_size=60), min_size=1))
 def test_counts_match_a_plain_count(model, texts):
     found = model.assess(pa.array(texts, pa.string()))
     assert list(zip(*(found[name] for name in COUNTS))) == list(map(plain_counts, texts))
@@ -50,7 +51,8 @@ def test_decoding_and_marginals_match_trying_every_labelling(seed):
     chance = np.random.default_rng(seed)
     margins, transitions = chance.normal(size=1 + seed % 7), chance.normal(size=(2, 2))
     scores = labelling_scores(margins, transitions)
-    assert tuple(LineModel(None, transitions).decode(margins.tolist())) == max(scores, key=scores.get)
+    decoded = LineModel(None, transitions).decode(margins.tolist())
+    assert tuple(decoded) == max(scores, key=scores.get)
 
     content, _ = label_marginals(margins, transitions, np.arange(len(margins)))
     assert np.allclose(content, np.average(list(scores), 0, np.exp(list(scores.values()))))
@@ -79,7 +81,7 @@ def test_base_rules_come_first_and_the_content_share_decides_the_rest(spark, mod
 
 
 def test_the_job_counts_exactly_and_agrees_with_labels_it_has_never_seen(spark, sample_data):
-    docs, labels = (spark.read.parquet(f"{sample_data}/{name}.parquet") for name in ("documents", "labels"))
+    docs, labels = read_inputs(spark, sample_data, "documents", "labels")
     result = jobs.apply_quality_rules(spark, sample_data)
     assert by_id(result, *COUNTS) == list(map(plain_counts, by_id(docs, "text")))
     judged = result.where("NOT base_failed").join(labels, "doc_id").collect()

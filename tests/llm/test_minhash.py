@@ -18,8 +18,10 @@ def plain_groups(texts, size):
     """Compare every pair of texts, whose ids are their places."""
 
     def shingles(text):
-        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda one: one[0].lower(), text or ""))
-        return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}
+        lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
+        words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
+        n_starts = max(len(words) - size + 1, bool(words))
+        return {tuple(words[at : at + size]) for at in range(n_starts)}
 
     sets, group = list(map(shingles, texts)), list(range(len(texts)))
     for (left, one), (right, other) in combinations(enumerate(sets), 2):
@@ -34,7 +36,8 @@ def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
     words, others = prose(1, 103).split(), prose(2, 104).split()
     texts = [
         *(" ".join(part) for part in (words, words[:83], others, others[:83])),
-        *("One two", "one\tTWO ", "two one", "É", "é", "a a a a a a", "a a a a", "", "", " ", None, None),
+        *("One two", "one\tTWO ", "two one", "É", "é", "a a a a a a", "a a a a"),
+        *("", "", " ", None, None),
     ]
     found = by_id(group_near_duplicates(documents(spark, texts), Resemblance(4)), *RESULT)
     assert found == plain_groups(texts, 4)
@@ -44,7 +47,7 @@ def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
 def test_chains_crowds_and_near_misses_match_comparing_all_pairs(spark, monkeypatch, any_scale):
     monkeypatch.setattr(minhash, "BLOCK_TEXTS", 8)
     chance, base, shared = random.Random(0), prose(1, 150), prose(2, 100)
-    texts = [edited(base, chance.sample(range(150), chance.randint(1, 4)), mark) for mark in range(90)]
+    texts = [edited(base, chance.sample(range(150), chance.randint(1, 4)), n) for n in range(90)]
     texts += [f"{shared} {prose(seed, chance.randint(8, 30))}" for seed in range(10, 60)]
     texts += [" ".join(prose(3, 400).split()[at : at + 100]) for at in range(0, 300, 9)]
     texts += texts[:1] * 60
@@ -69,7 +72,8 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
 
 def test_pairs_at_the_threshold_collide_as_often_as_the_miss_rate_assumes():
     resemblance = Resemblance(shingle_words=1)
-    texts = [" ".join(f"{pair}-{n}" for n in range(size)) for pair in range(2000) for size in (50, 40)]
+    sets = (range(100 * pair, 100 * pair + size) for pair in range(2000) for size in (50, 40))
+    texts = [" ".join(map(str, words)) for words in sets]
     keys = np.array(resemblance.sketch(pa.array(texts))["keys"])
     collisions = (keys[::2] == keys[1::2]).sum(axis=1)
     assert collisions.mean() == pytest.approx(0.8 * resemblance.n_coordinates, rel=0.01)
@@ -79,8 +83,9 @@ def test_pairs_at_the_threshold_collide_as_often_as_the_miss_rate_assumes():
 
 def test_one_row_of_each_group_stays_even_if_ids_repeat_or_are_missing(spark):
     text, other = prose(1, 100), prose(2, 100)
-    rows = [(7, text), (3, edited(text, [99])), (3, edited(text, [99])), (3, edited(text, [0])), (None, text)]
-    kept = drop_near_duplicates(frame(spark, DOCS, [*rows, (None, other), (8, ""), (9, "")])).collect()
+    near, also_near = edited(text, [99]), edited(text, [0])
+    rows = [(7, text), (3, near), (3, near), (3, also_near), (None, text), (None, other)]
+    kept = drop_near_duplicates(frame(spark, DOCS, [*rows, (8, ""), (9, "")])).collect()
     assert sorted((row.doc_id for row in kept), key=str) == [3, 8, 9, None]
 
 

@@ -1,5 +1,7 @@
 """Every operator on nulls, empty and very long texts, repeats, clashing names and empty tables."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ ROWS = [
     (4, prose(2, 80), "de"),
     (None, prose(3, 80), "de"),
     (None, None, None),
-    (-(2**63), "\x00\U0001f600﻿", "de"),
+    (-(2**63), "\x00\U0001f600\ufeff", "de"),
     (5, prose(4, 150_000), "en"),
     (6, "x" * 300_000, "de"),
     (7, ITEM, "en"),
@@ -42,6 +44,10 @@ def labels(docs):
     return docs.select("doc_id", (F.col("lang") == "en").cast("int").alias("quality"))
 
 
+def with_line_labels(docs):
+    return judge_lines(docs, fit_line_model(labelled.text_lines(docs.sparkSession)))
+
+
 def as_pages(docs):
     tree = fit_block_tree(labelled.page_blocks(docs.sparkSession))
     return extract_text(docs.withColumn("html", F.col("text")), tree)
@@ -51,7 +57,7 @@ def as_pages(docs):
 ANNOTATORS = {
     "lang_pred": lambda docs: identify_languages(docs, fit_languages(docs)),
     "html": as_pages,
-    "base_failed": lambda docs: judge_lines(docs, fit_line_model(labelled.text_lines(docs.sparkSession))),
+    "base_failed": with_line_labels,
     "slot": lambda docs: assign_shards(docs, regular_tree(3)),
     "secrets": find_secrets,
     "remaining": remove_repeats,
@@ -85,7 +91,7 @@ def docs(spark, rows, output):
 def test_every_row_gets_a_result_and_keeps_its_other_columns(docs, rows, added):
     result = ANNOTATORS[added](with_clashing_columns(docs, added)).toArrow()
     assert len(set(result.column_names)) == result.num_columns
-    assert sorted(result["doc_id"].to_pylist(), key=str) == sorted((row[0] for row in rows), key=str)
+    assert Counter(result["doc_id"].to_pylist()) == Counter(row[0] for row in rows)
     assert all(result[name].to_pylist() == ["mine"] * len(rows) for name in CLASHING)
     assert result["text" if added == "html" else added].null_count == 0
     assert "mine" not in result[added].to_pylist()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cleanmart.llm import jobs, quality
 from cleanmart.llm.quality import fit_additive_model, fit_quality_model, score_quality
+from cleanmart.sources.inputs import read_inputs
 from tests.llm.support import by_id, documents, prose
 from tests.support import frame
 
@@ -42,14 +43,15 @@ def test_the_fit_sees_no_more_than_its_bound(spark, monkeypatch):
 
 
 def test_held_out_documents_are_scored_without_their_labels(spark, sample_data):
-    docs, labels = (spark.read.parquet(f"{sample_data}/{name}.parquet") for name in ("documents", "labels"))
+    docs, labels = read_inputs(spark, sample_data, "documents", "labels")
     truth = dict(labels.select("doc_id", "quality").collect())
     result = sorted(jobs.classify_quality(spark, sample_data).collect())
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in result)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in result)
     held_out = [row for row in result if row.held_out and row.doc_id in truth]
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in held_out if truth[row.doc_id] == label]) > 0.9
+        hits = [row.predicted == label for row in held_out if truth[row.doc_id] == label]
+        assert np.mean(hits) > 0.9
 
     is_held_out = F.col("doc_id").isin([row.doc_id for row in held_out]).cast("int")
     flipped = labels.withColumn("quality", F.col("quality").bitwiseXOR(is_held_out))

@@ -78,7 +78,8 @@ def test_rows_count_as_documents_whatever_their_ids(spark):
     twice, one, other = (prose(seed, 50) for seed in range(3))
     rows = [(1, twice), (1, twice), (1, one), (None, other)]
     found = remove_repeats(frame(spark, DOCS, rows)).select("text", "remaining").collect()
-    assert sorted(found) == sorted([(twice, b""), (twice, b""), (one, one.encode()), (other, other.encode())])
+    expected = [(twice, b""), (twice, b""), (one, one.encode()), (other, other.encode())]
+    assert sorted(found) == sorted(expected)
 
 
 def test_the_job_matches_counting_every_window(spark, tiny_data, any_scale):

@@ -17,8 +17,9 @@ from tests.support import physical_plan
 RANDOM_KEY = "q7Zx2LmP9vKd4RtY8bNw3HsG6cJf"
 HEX_KEY = "9f86d081884c7d65"
 
+ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = {
-    "assign": (r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "assign": (ASSIGNMENT, 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -37,8 +38,9 @@ def plain_scan(text):
 
 def test_notations_match_a_plain_scan(spark, capsys):
     pieces = [
-        "token", "PassWord", "api_key", "APIKEY", "ſecret", "=", "=", " : ", '"', "'", " ", "\n", "😀", "é",
-        "AKIA", "QWERTY7", "abcdef12", "abcdef12", "0", "token=", "secret = '", "xyz.", RANDOM_KEY,
+        "token", "PassWord", "api_key", "APIKEY", "ſecret", "=", "=", " : ", '"', "'", " ", "\n",
+        "😀", "é", "AKIA", "QWERTY7", "abcdef12", "abcdef12", "0", "token=", "secret = '", "xyz.",
+        RANDOM_KEY,
     ]
     chance = random.Random(0)
     texts = [None, "", *("".join(chance.choices(pieces, k=size)) for size in range(400))]
@@ -55,8 +57,9 @@ def test_incremental_entropy_matches_counting_each_window(spark, symbols):
         return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
     chance, size = random.Random(1), symbols.window
-    runs = ["".join(chance.choices(symbols.alphabet[: 1 + extra], k=size + extra)) for extra in range(60)]
-    expected = [max(entropy(run[at : at + size]) for at in range(len(run) - size + 1)) for run in runs]
+    runs = ["".join(chance.choices(symbols.alphabet[: 1 + n], k=size + n)) for n in range(60)]
+    windows = [[run[at : at + size] for at in range(len(run) - size + 1)] for run in runs]
+    expected = [max(map(entropy, of_run)) for of_run in windows]
     found = documents(spark, runs).withColumn("peak", peak_entropy(F.col("text"), symbols))
     assert by_id(found, "peak") == pytest.approx(expected, abs=1e-9)
 
@@ -86,7 +89,7 @@ def test_the_allow_list_suppresses_harmless_strings_but_no_notation(spark):
 def test_redaction_masks_overlapping_spans_once(spark):
     texts = {
         f'😀 token = "zz{HEX_KEY}zz{HEX_KEY}" and {RANDOM_KEY}': '😀 token = "[SECRET]" and [SECRET]',
-        f"{HEX_KEY}\n﻿é": "[SECRET]\n﻿é",
+        f"{HEX_KEY}\n\ufeffé": "[SECRET]\n\ufeffé",
         "nothing here": "nothing here",
         "": "",
         None: None,
@@ -96,4 +99,5 @@ def test_redaction_masks_overlapping_spans_once(spark):
 
 def test_a_very_long_text_with_very_many_secrets(spark):
     docs = documents(spark, [f"é {HEX_KEY} " * 30_000, "Ab" * 50_000, "a-" * 50_000])
-    assert by_id(redact_secrets(docs), "text") == ["é [SECRET] " * 30_000, "Ab" * 50_000, "a-" * 50_000]
+    expected = ["é [SECRET] " * 30_000, "Ab" * 50_000, "a-" * 50_000]
+    assert by_id(redact_secrets(docs), "text") == expected

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cleanmart.llm import jobs
 from cleanmart.llm.sharding import Shard, assign_shards, grow, regular_tree, shard_of, write_shards
 from tests.llm.support import DOCS
-from tests.support import frame, physical_plan
+from tests.support import assert_same_rows, frame, physical_plan
 
 N_KEYS = 40_000
 
@@ -19,7 +19,8 @@ def moves(spark, before, after):
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    tree = [Shard(0, 0, 0, 1), Shard(0, 0, 1, 2), Shard(0, 1, 2, 3), Shard(1, 0, 3, 4), Shard(2, 0, 4, 0)]
+    tree = [Shard(0, 0, 0, 1), Shard(0, 0, 1, 2), Shard(0, 1, 2, 3), Shard(1, 0, 3, 4)]
+    tree.append(Shard(2, 0, 4, weight=0))
     sizes = {old: n_keys for (old, _), n_keys in moves(spark, tree, tree).items()}
     assert sizes == pytest.approx({n: N_KEYS * (n + 1) / 10 for n in range(4)}, rel=0.05)
 
@@ -52,16 +53,18 @@ def test_a_bad_tree_is_refused(spark, tree):
 
 def test_slots_are_gapless_and_independent_of_partitioning(spark):
     rows = spark.range(N_KEYS).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"))
-    result, again = (assign_shards(part, regular_tree(5)).collect() for part in (rows, rows.repartition(3)))
+    dealings = rows, rows.repartition(3)
+    result, again = (assign_shards(dealt, regular_tree(5)).collect() for dealt in dealings)
     sizes = Counter(row.shard for row in result)
-    assert {row[1:] for row in result} == {(shard, slot) for shard in sizes for slot in range(sizes[shard])}
+    expected = {(shard, slot) for shard, size in sizes.items() for slot in range(size)}
+    assert {row[1:] for row in result} == expected
     assert Counter(result) == Counter(again)
 
 
 def test_written_shards_hold_consecutive_slots_in_order(spark, output):
     sharded = assign_shards(spark.range(200).toDF("doc_id"), regular_tree(2))
     write_shards(sharded, output, rows_per_file=30)
-    assert sorted(spark.read.parquet(output).select(*sharded.columns).collect()) == sorted(sharded.collect())
+    assert_same_rows(spark.read.parquet(output).select(*sharded.columns), sharded)
     second = spark.read.parquet(f"{output}/shard=1/part=1")
     assert [row.slot for row in second.collect()] == list(range(30, 60))
 
