@@ -19,7 +19,7 @@ Hashes only decide where suffixes meet. Whether two windows are equal is decided
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +33,11 @@ from cleanmart.llm.texts import (
     eight_bytes,
     flat_bytes,
     hash_grams,
+    hash_spans,
     opens_run,
     owners,
     places,
+    scramble,
     slice_bounds,
     true_runs,
     whole_groups,
@@ -59,7 +61,7 @@ _DOCUMENT = ("id_hash", "text_hash")
 
 # A run is `n_suffixes` from `start` on, or `copies` such runs back to back with equal bytes. Its
 # anchor lies `lead` bytes after `start`.
-_RUN = "id_hash long, text_hash long, start int, n_suffixes int, lead int, copies int"
+_RUN = "id_hash long, text_hash long, start int, n_suffixes int, lead int, copies int, digit long"
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _OUTCOME = pa.struct({"repeats": _SPANS, "remaining": pa.binary()})
@@ -107,16 +109,15 @@ def tied_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, dept
 @staged_result
 def _repeated_spans(corpus: DataFrame, depth: int) -> DataFrame:
     """Per document with repeated windows, ranges of bytes that cover them, ordered by start."""
-    runs, widest, outcomes = _contested_runs(corpus, depth), _reach(depth), []
-    for seed in count():
+    runs, outcomes = _contested_runs(corpus, depth), []
+    for widest in chain([math.isqrt(_reach(depth))], repeat(1)):
         by_bucket = runs.repartition("bucket").sortWithinPartitions("bucket")
-        outcome = by_bucket.mapInArrow(partial(_sort_buckets, depth), f"{_RUN}, content binary")
-        outcomes.append(stage(outcome))
+        sort = partial(_sort_buckets, depth, widest)
+        outcomes.append(stage(by_bucket.mapInArrow(sort, f"{_RUN}, content binary")))
         unsettled = outcomes[-1].where(F.col("content").isNotNull())
         if unsettled.isEmpty():
             break
-        widest = math.isqrt(widest) if seed == 0 else 1
-        runs = _shorter_runs(unsettled, depth, widest, seed)
+        runs = stage(_in_buckets(_sharing_digits(unsettled)))
 
     repeated = union_all(outcomes).where(F.col("content").isNull())
     end = F.col("start") + F.col("n_suffixes") * F.col("copies") + (depth - 1)
@@ -128,13 +129,13 @@ def _repeated_spans(corpus: DataFrame, depth: int) -> DataFrame:
 def _contested_runs(corpus: DataFrame, depth: int) -> DataFrame:
     """The runs that share their leading digit, with their bytes and their bucket."""
     with_text = corpus.join(_contested_places(corpus, depth), list(_DOCUMENT))
-    schema = f"{_RUN}, digit long, n_parts long, content binary"
+    schema = f"{_RUN}, n_parts long, content binary"
     return _in_buckets(with_text.mapInArrow(partial(_fetch_bytes, depth), schema))
 
 
 @staged_result
 def _contested_places(corpus: DataFrame, depth: int) -> DataFrame:
-    runs = stage(corpus.mapInArrow(partial(_find_runs, depth), f"{_RUN}, digit long"))
+    runs = stage(corpus.mapInArrow(partial(_find_runs, depth), _RUN))
     run = F.struct("start", "n_suffixes", "lead", "copies", "digit", "n_parts")
     return _sharing_digits(runs).groupBy(*_DOCUMENT).agg(F.collect_set(run).alias("runs"))
 
@@ -152,31 +153,6 @@ def _in_buckets(runs: DataFrame) -> DataFrame:
     return runs.withColumn("bucket", F.xxhash64("digit", part)).drop("digit")
 
 
-@staged_result
-def _shorter_runs(runs: DataFrame, depth: int, widest: int, seed: int) -> DataFrame:
-    """Cut runs wherever the lead passes a multiple of `widest`, and bucket the pieces anew.
-
-    Equal windows have equal leads. So they get the same band of leads, and agree on the bytes that
-    a window with any lead of that band would cover.
-    """
-    lead, band = F.col("lead"), F.col("band")
-    last_lead = lead - F.col("n_suffixes") + 1
-    bands = F.sequence(last_lead - last_lead % widest, lead, F.lit(widest))
-    band_top = F.least(band + widest, F.lit(_reach(depth))) - 1
-    top, bottom = F.least(band_top, lead), F.greatest(band, last_lead)
-    in_common = F.substring("content", lead - band + 1, depth - (band_top - band))
-    pieces = runs.withColumn("band", F.explode(bands)).select(
-        *_DOCUMENT,
-        (F.col("start") + lead - top).alias("start"),
-        (top - bottom + 1).alias("n_suffixes"),
-        top.alias("lead"),
-        F.lit(1).alias("copies"),
-        F.xxhash64(F.lit(seed), band, in_common).alias("digit"),
-        F.substring("content", lead - top + 1, depth + top - bottom).alias("content"),
-    )
-    return _in_buckets(_sharing_digits(pieces))
-
-
 def _reach(depth: int) -> int:
     """How many places the anchor can have in a window."""
     return depth - min(ANCHOR_BYTES, (depth + 1) // 2) + 1
@@ -252,8 +228,7 @@ def _fetch_bytes(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         lengths = all_runs.field("n_suffixes").to_numpy().astype(np.int64) + (depth - 1)
         starts = offsets[documents] + all_runs.field("start").to_numpy()
         for first, end in slice_bounds(lengths, 1 << 21):
-            bounds = zip(starts[first:end].tolist(), lengths[first:end].tolist())
-            content = pa.array([data[at : at + length].tobytes() for at, length in bounds])
+            content = _excerpts(data, starts[first:end], lengths[first:end])
             names = batch.select(_DOCUMENT).take(documents[first:end])
             yield pa.record_batch(
                 [*names.columns, *all_runs[first:end].flatten(), content],
@@ -261,28 +236,35 @@ def _fetch_bytes(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             )
 
 
-def _sort_buckets(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    bounds = zip(starts.tolist(), lengths.tolist())
+    return pa.array([data[start : start + length].tobytes() for start, length in bounds], pa.binary())
+
+
+def _sort_buckets(
+    depth: int, widest: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "bucket"):
         firsts = np.flatnonzero(opens_run(batch["bucket"].to_numpy()))
         sizes = np.add.reduceat(batch["n_suffixes"].to_numpy(), firsts, dtype=np.int64)
         rows = [*firsts.tolist(), len(batch)]
         for first, end in slice_bounds(sizes, SORT_SUFFIXES):
-            yield from _sort_runs(batch[rows[first] : rows[end]], depth)
+            yield from _sort_runs(batch[rows[first] : rows[end]], depth, widest)
 
 
-def _sort_runs(runs: pa.RecordBatch, depth: int) -> Iterator[pa.RecordBatch]:
+def _sort_runs(runs: pa.RecordBatch, depth: int, widest: int) -> Iterator[pa.RecordBatch]:
     """Yield the repeated suffixes as runs without content, and the runs for a further pass.
 
     Of runs with equal bytes only one is sorted. It stands for all of them in further passes too.
     """
-    encoded = runs["content"].dictionary_encode()
-    kind = encoded.indices.to_numpy()
-    _, chosen = np.unique(kind, return_index=True)
+    kind = runs["content"].dictionary_encode().indices.to_numpy()
     is_copied = np.bincount(kind, runs["copies"].to_numpy()) > 1
+    yield _as_outcome(runs.filter(is_copied[kind]))
 
-    data, offsets = flat_bytes(encoded.dictionary)
-    bucket = opens_run(runs["bucket"].to_numpy()[chosen]).cumsum()
-    sizes = runs["n_suffixes"].to_numpy()[chosen] * (np.bincount(bucket)[bucket] > 1)
+    distinct = runs.take(np.unique(kind, return_index=True)[1])
+    data, offsets = flat_bytes(distinct["content"])
+    bucket = opens_run(distinct["bucket"].to_numpy()).cumsum()
+    sizes = distinct["n_suffixes"].to_numpy() * (np.bincount(bucket)[bucket] > 1)
     run = owners(sizes)
     is_tied = np.zeros(len(data), bool)
     is_tied[tied_suffixes(data, offsets[run] + places(sizes), bucket[run], depth)] = True
@@ -291,19 +273,49 @@ def _sort_runs(runs: pa.RecordBatch, depth: int) -> Iterator[pa.RecordBatch]:
     starts, ends = true_runs(np.insert(is_tied, offsets[1:], False))
     spaced = offsets + np.arange(len(offsets))
     run = np.searchsorted(spaced, starts, "right") - 1
-    starts, ends, run = (values[~is_copied[run]] for values in (starts, ends, run))
-
-    def rows(which: np.ndarray, **replaced: np.ndarray | pa.Array) -> pa.RecordBatch:
-        taken = runs.select([*_DOCUMENT, "start", "n_suffixes", "lead", "copies"]).take(which)
-        taken = taken.append_column("content", pa.nulls(len(which), pa.binary()))
-        columns = [replaced.get(name, taken[name]) for name in taken.schema.names]
-        return pa.record_batch(columns, schema=taken.schema)
-
-    moved = runs["start"].to_numpy()[chosen[run]] + starts - spaced[run]
-    yield rows(chosen[run], start=moved, n_suffixes=ends - starts)
-    yield rows(np.flatnonzero(is_copied[kind]))
-    in_parts = chosen[runs["n_parts"].to_numpy()[chosen] > 1]
-    yield rows(in_parts, content=runs["content"].take(in_parts))
+    moved = distinct["start"].to_numpy()[run] + starts - spaced[run]
+    tied = _as_outcome(distinct.take(run), start=moved, n_suffixes=ends - starts)
+    yield tied.filter(~is_copied[run])
+    yield _shorter_runs(distinct.filter(distinct["n_parts"].to_numpy() > 1), depth, widest)
+
+
+def _shorter_runs(runs: pa.RecordBatch, depth: int, widest: int) -> pa.RecordBatch:
+    """Cut sorted runs wherever the lead passes a multiple of `widest`, and give them a new digit.
+
+    Equal windows have equal leads. So they get the same band of leads, and agree on the bytes that
+    a window with any lead of that band would cover. Equal pieces from one bucket have been found
+    tied already, so one of them is enough.
+    """
+    data, offsets = flat_bytes(runs["content"])
+    leads = runs["lead"].to_numpy().astype(np.int64)
+    last_leads = leads - runs["n_suffixes"].to_numpy() + 1
+    n_bands = leads // widest - last_leads // widest + 1
+    run = owners(n_bands)
+    band = (last_leads[run] // widest + places(n_bands)) * widest
+    band_top = np.minimum(band + widest, _reach(depth)) - 1
+    top, bottom = np.minimum(band_top, leads[run]), np.maximum(band, last_leads[run])
+    anchor = offsets[run] + leads[run]
+    digit = hash_spans(data, anchor - band, anchor - band_top + depth) + scramble(band)
+    pieces = _as_outcome(
+        runs.drop_columns("content").take(run),
+        start=runs["start"].to_numpy()[run] + leads[run] - top,
+        n_suffixes=top - bottom + 1,
+        lead=top,
+        copies=np.ones_like(top),
+        digit=digit.view(np.int64),
+        content=_excerpts(data, anchor - top, depth + top - bottom),
+    )
+    kinds = runs["bucket"].to_numpy()[run], pieces["content"].dictionary_encode().indices.to_numpy()
+    return pieces.take(np.unique(kinds, axis=1, return_index=True)[1])
+
+
+def _as_outcome(runs: pa.RecordBatch, **replaced: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """`runs` with some columns replaced, and with a digit and content only if those are given."""
+    kept = runs.select([*_DOCUMENT, "start", "n_suffixes", "lead", "copies"])
+    for name, data_type in {"digit": pa.int64(), "content": pa.binary()}.items():
+        kept = kept.append_column(name, pa.nulls(len(runs), data_type))
+    columns = [replaced.get(name, kept[name]) for name in kept.schema.names]
+    return pa.record_batch(columns, schema=kept.schema)
 
 
 def _cut_out(contents: pa.Array, span_lists: pa.Array) -> pa.Array:
