@@ -198,15 +198,27 @@ def _with_central_text(suspects: DataFrame) -> DataFrame:
 
 @staged_result
 def _across_components(suspects: DataFrame) -> DataFrame:
-    """The lists that span several components. Texts outside the largest one probe the list."""
+    """The lists that span several components. Texts outside the largest one probe the list.
+
+    The lists that each hold most of one component are nearly the same, and are merged into one.
+    """
     postings = _prefix_postings(suspects, "component")
-    lists = postings.groupBy("list", "component").count().groupBy("list").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.count("*").alias("n_components"),
+    shares = postings.groupBy("list", "component").count()
+    lists = shares.groupBy("list").agg(
+        F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n_components")
+    )
+    mixed = stage(lists.where(F.col("n_components") > 1).select("list", "largest.*"))
+    sizes = suspects.groupBy("component").agg(F.count("*").alias("size"))
+    merged = F.when(2 * F.col("count") > F.col("size"), F.xxhash64("component"))
+    targets = lookup(mixed, sizes, "component").select(
+        "list", F.col("component").alias("largest"), F.coalesce(merged, "list").alias("target")
     )
-    members = lookup(postings, stage(lists.where(F.col("n_components") > 1)), "list", "inner")
     probes = (F.col("component") != F.col("largest")).alias("probes")
-    return members.select("node", "n_shingles", probes, "list", "place")
+    return (
+        lookup(postings, stage(targets), "list", "inner")
+        .groupBy("node", "n_shingles", probes, F.col("target").alias("list"))
+        .agg(F.min("place").alias("place"))
+    )
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -277,7 +289,8 @@ def _candidates(batch: pa.RecordBatch, resemblance: Resemblance) -> Iterator[tup
         collides = signatures[rows, None] == signatures[rows]
         enough = (collides * scores[rows]).sum(axis=2, dtype=np.int32) >= needed
         fits = n_shingles[rows, None] + 1 > resemblance.min_similarity * n_shingles[rows]
-        yield rows, enough & fits & fits.T & (component[rows, None] != component[rows])
+        possible = enough & fits
+        yield rows, possible & possible.T & (component[rows, None] != component[rows])
 
 
 def _confirm(tile: pa.RecordBatch, pairs: np.ndarray, resemblance: Resemblance) -> Iterator[tuple]:
