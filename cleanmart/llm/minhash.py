@@ -137,7 +137,9 @@ def _groups(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
 def _connect(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     sketch = text_function(resemblance.sketch, "n_shingles long, keys array<long>")
     distinct = with_fields(docs, sketch("text")).groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("n_shingles", "keys"))
+        F.min("doc_id").alias("doc_id"),
+        F.first("n_shingles").alias("n_shingles"),
+        F.first("keys").alias("keys"),
     )
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
     suspects = _suspects(nodes, resemblance.min_collisions)
@@ -162,15 +164,22 @@ def _connect(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 @staged_result
 def _suspects(nodes: DataFrame, min_collisions: int) -> DataFrame:
-    """The texts that have company in enough lists, with the keys of those lists, shortest first."""
+    """The texts that have company in enough lists, with the keys of those lists, shortest first.
+
+    The more `company` a text has in its prefix, the more central it is among its near copies.
+    """
     postings = nodes.select("node", F.explode("keys").alias("key"))
     shared = stage(postings.groupBy("key").count().where(F.col("count") > 1))
     in_order = F.sort_array(F.collect_list(F.struct("count", "key"))).alias("lists")
     ranked = lookup(postings, shared, "key", "inner").groupBy("node").agg(in_order)
     n_prefix = F.size("lists") - (min_collisions - 1)
-    company = F.aggregate(F.slice("lists.count", 1, n_prefix), F.lit(0.0), lambda a, b: a + F.log(b))
+    prefix_sizes = F.slice("lists.count", 1, n_prefix)
+    company = F.aggregate(prefix_sizes, F.lit(0.0), lambda total, size: total + F.log(size))
     chosen = ranked.where(n_prefix > 0).select(
-        "node", F.col("lists.key").alias("keys"), n_prefix.alias("n_prefix"), company.alias("company")
+        "node",
+        F.col("lists.key").alias("keys"),
+        n_prefix.alias("n_prefix"),
+        company.alias("company"),
     )
     return chosen.join(nodes.drop("keys"), "node").withColumn("component", F.col("node"))
 
@@ -240,7 +249,9 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 
 @staged_result
-def _links(tiles: DataFrame, suspects: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _links(
+    tiles: DataFrame, suspects: DataFrame, texts: DataFrame, resemblance: Resemblance
+) -> DataFrame:
     """Confirmed links between components. Only texts with a candidate in a tile are sent to it."""
 
     def by_tile(rows: DataFrame) -> DataFrame:
@@ -262,12 +273,16 @@ def _links(tiles: DataFrame, suspects: DataFrame, texts: DataFrame, resemblance:
 
     tiles = stage(tiles)
     hot = hot_keys(tiles, "node")
-    signed = lookup(tiles, suspects.select("node", "component", "n_shingles", "keys"), "node", hot=hot)
+    signatures = suspects.select("node", "component", "n_shingles", "keys")
+    signed = lookup(tiles, signatures, "node", hot=hot)
     active = by_tile(signed).mapInArrow(with_candidates, signed.schema)
-    return by_tile(lookup(active, texts, "node", hot=hot)).mapInArrow(confirmed, "id1 long, id2 long")
+    with_text = lookup(active, texts, "node", hot=hot)
+    return by_tile(with_text).mapInArrow(confirmed, "id1 long, id2 long")
 
 
-def _candidates(batch: pa.RecordBatch, resemblance: Resemblance) -> Iterator[tuple[slice, np.ndarray]]:
+def _candidates(
+    batch: pa.RecordBatch, resemblance: Resemblance
+) -> Iterator[tuple[slice, np.ndarray]]:
     """The rows of each tile, and a matrix of the pairs among them that need confirming.
 
     A pair is left to the shortest list that it collides in, so that it is confirmed only once.
@@ -301,7 +316,8 @@ def _confirm(tile: pa.RecordBatch, pairs: np.ndarray, resemblance: Resemblance)
     joined = component.copy()
     for left in range(len(tile) - 1):
         later = slice(left + 1, None)
-        for right in np.flatnonzero(pairs[left, later] & (joined[later] != joined[left])) + left + 1:
+        undecided = pairs[left, later] & (joined[later] != joined[left])
+        for right in np.flatnonzero(undecided) + later.start:
             if joined[left] != joined[right]:
                 one, other = shingles(left), shingles(int(right))
                 n_common = len(one & other)

@@ -1,8 +1,8 @@
 """Remove every passage that occurs twice in a corpus, by a depth-limited radix sort of suffixes.
 
-Suffixes are ordered only through their first `min_bytes` bytes, their window. Most-significant-digit
-passes split groups of suffixes until one stands alone or the window is used up, and the groups that
-are then left are exactly the repeated windows.
+Suffixes are ordered only through their first `min_bytes` bytes, their window. Passes from the most
+significant digit on split groups of suffixes until one stands alone or the window is used up, and
+the groups that are then left are exactly the repeated windows.
 
 Shuffling a row per suffix would cost many times the corpus, so the leading digit is one that
 neighbouring suffixes share: the window's anchor, its 32 consecutive bytes with the least hash.
@@ -89,7 +89,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     return with_fields(marked, cut(content, spans)).drop(spans)
 
 
-def tied_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int) -> np.ndarray:
+def tied_suffixes(
+    data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int
+) -> np.ndarray:
     """Sort suffixes of `data` through `depth` bytes within their groups; return those still tied.
 
     Each pass takes as many bytes for its digit as fit into 64 bits beside the group number.
@@ -207,7 +209,9 @@ def _sliding_argmin(hashes: np.ndarray, width: int, position_bits: int) -> np.nd
     return (least & positions).view(np.int64)
 
 
-def _copies_previous(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, depth: int) -> np.ndarray:
+def _copies_previous(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, depth: int
+) -> np.ndarray:
     """Which runs directly follow one with the same bytes, as all do where a word is repeated."""
     is_copy = np.zeros(len(starts), bool)
     alike = (sizes[1:] == sizes[:-1]) & (np.diff(starts) == sizes[1:]) & (sizes[1:] + depth > 8)
@@ -224,7 +228,8 @@ def _copies_previous(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, de
 def _fetch_bytes(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = flat_bytes(batch["content"])
-        all_runs, documents = batch["runs"].flatten(), batch["runs"].value_parent_indices().to_numpy()
+        all_runs = batch["runs"].flatten()
+        documents = batch["runs"].value_parent_indices().to_numpy()
         lengths = all_runs.field("n_suffixes").to_numpy().astype(np.int64) + (depth - 1)
         starts = offsets[documents] + all_runs.field("start").to_numpy()
         for first, end in slice_bounds(lengths, 1 << 21):
@@ -238,7 +243,7 @@ def _fetch_bytes(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     bounds = zip(starts.tolist(), lengths.tolist())
-    return pa.array([data[start : start + length].tobytes() for start, length in bounds], pa.binary())
+    return pa.array([data[at : at + length].tobytes() for at, length in bounds], pa.binary())
 
 
 def _sort_buckets(
