@@ -93,19 +93,18 @@ def fit_languages(
     """Learn the values of `lang` from `text`.
 
     The fit uses at most `max_examples` whole texts, drawn evenly from the languages by a hash of
-    `doc_id`; the first `n_landmarks` drawn are the landmarks. Rows without a language or a letter
-    are ignored, and if none is left the model calls every text undetermined.
+    `doc_id` and `text`; the first `n_landmarks` drawn are the landmarks. Rows without a language or
+    a letter are ignored, and if none is left the model calls every text undetermined.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = dict(usable.groupBy("lang").count().take(n_landmarks + 1))
+    known = labelled.where(F.col("lang").isNotNull())
+    counts = dict(known.groupBy("lang").count().take(n_landmarks + 1))
     if len(counts) > n_landmarks:
         raise ValueError(f"{n_landmarks} landmarks are too few for the values of lang")
     languages = sorted(counts)
     weights = np.zeros((1 << spectrum.bits, len(languages)), np.float32)
-    if not languages:
-        return LanguageModel(languages, spectrum, weights)
+    if not languages or (examples := stage(_draw_evenly(known, counts, max_examples))).isEmpty():
+        return LanguageModel([], spectrum, weights)
 
-    examples = stage(_draw_evenly(usable, counts, max_examples))
     columns, landmarks = _landmarks(examples, n_landmarks, spectrum)
 
     def kernel_rows(texts: pa.Array) -> dict:
@@ -152,13 +151,11 @@ def _prediction(model: LanguageModel) -> Column:
 
 
 def _draw_evenly(rows: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
-    """About `size` rows with their `turn`; every range of turns holds the languages evenly."""
+    """About `size` distinct texts by `turn`. Any range of turns holds the languages evenly."""
     n_rows = F.create_map(*(F.lit(value) for entry in counts.items() for value in entry))
     turn = uniform("doc_id", "text") * n_rows[F.col("lang")]
-    drawn = rows.select(turn.alias("turn"), "lang", "text")
-    first_turns = drawn.groupBy("lang").agg(F.min("turn")).collect()
-    last_turn = max(size / len(counts), *(turn for _, turn in first_turns))
-    return drawn.where(F.col("turn") <= last_turn).distinct()
+    drawn = rows.where((turn <= size / len(counts)) & F.col("text").rlike(r"\p{L}"))
+    return drawn.groupBy("lang", "text").agg(F.min(turn).alias("turn"))
 
 
 def _landmarks(examples: DataFrame, size: int, spectrum: Spectrum) -> tuple[np.ndarray, np.ndarray]:
