@@ -45,7 +45,7 @@ from cleanmart.operators.skew import hot_keys, lookup, substitute
 from cleanmart.runtime.scratch import short_lived_shuffles, stage, staged_result
 
 # A block holds about this many texts, or fewer if their shingles would exceed the second number.
-BLOCK_TEXTS = 64
+BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 200_000
 
 # A list's key is the least hash, with the number of its coordinate in the lowest byte.
