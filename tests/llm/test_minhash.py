@@ -8,8 +8,9 @@ import pytest
 
 from cleanmart.llm import jobs, minhash
 from cleanmart.llm.minhash import Resemblance, drop_near_duplicates, group_near_duplicates
+from cleanmart.llm.statements import NEAR_DUPLICATES
 from tests.llm.support import DOCS, by_id, documents, edited, prose
-from tests.support import frame
+from tests.support import assert_same_rows, frame, query
 
 RESULT = "n_shingles", "component_id", "kept"
 
@@ -92,3 +93,7 @@ def test_one_row_of_each_group_stays_even_if_ids_repeat_or_are_missing(spark):
 def test_the_job_matches_comparing_all_pairs(spark, sample_data):
     texts = by_id(spark.read.parquet(f"{sample_data}/documents.parquet"), "text")
     assert by_id(jobs.find_near_duplicates(spark, sample_data), *RESULT) == plain_groups(texts, 4)
+
+
+def test_the_job_matches_its_sql(spark, tiny_data):
+    assert_same_rows(jobs.find_near_duplicates(spark, tiny_data), query(tiny_data, NEAR_DUPLICATES))
