@@ -219,8 +219,8 @@ def merge_warehouse_customers(
 
     The row with the smallest customer id stays, under its own key. Returns the remaining customers
     with the chain's smallest id as `new_id`, the `n_merged` rows that each stands for, and their
-    `n_orders` and `n_events`. Merging again changes nothing, and the raw tables stay as loaded. The
-    warehouse is built first if `output` has none.
+    `n_orders` and `n_events`. Merging again changes nothing. The raw tables stay as loaded, and
+    later deliveries must use the remaining ids. The warehouse is built first if `output` has none.
     """
     warehouse, chains = run_together(
         spark,

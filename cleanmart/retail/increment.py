@@ -12,7 +12,7 @@ from cleanmart.operators.merging import absent_rows
 from cleanmart.quality import Quarantine, Verdicts
 from cleanmart.quality.quarantine import Repairs
 from cleanmart.retail.load import RAW_TABLES, count_rows
-from cleanmart.retail.rules import SOURCES
+from cleanmart.retail.rules import PARENTS, SOURCES
 from cleanmart.retail.shop import Parents, Shop
 from cleanmart.retail.warehouse import DIMENSION_OF, SCHEMAS, Warehouse
 from cleanmart.runtime.parallel import map_together
@@ -85,6 +85,8 @@ class IncrementalLoad:
     def _offered(self, source: str) -> DataFrame:
         """The delivered and the waiting rows. A waiting row gives way to a newer one of its key."""
         rules, rows = self.delivery.rules[source], self.delivery.delivered(source)
+        if not PARENTS[source] and source not in self.repairs:
+            return rows.withColumn(_RETRIED, F.lit(False))
         recent, original = self._quarantines(source)
         rows = rows.unionByName(recent.waiting(rules, rows))
         retried = original.waiting(rules, rows, self.repairs.get(source))
@@ -97,7 +99,8 @@ class IncrementalLoad:
         verdicts = self.verdicts[source] = self.shop.final_verdicts(source, mentioned).staged()
         raw = self.store.table(f"raw_{source}")
         new_rows = absent_rows(raw.read(), verdicts.accepted(), verdicts.rules.key)
-        raw.append(new_rows.select(*raw.read().columns))
+        # The stored table may have further columns, which files don't deliver.
+        raw.append(union_all([raw.read().limit(0), new_rows]).select(*raw.read().columns))
         raw.register_view()
         return verdicts.accepted()
 

@@ -28,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cleanmart-"))
+    local = OwnFolder(spark, f"file:{tempfile.gettempdir()}", "cleanmart")
+    local.remove_on_exit()
+    context.setCheckpointDir(local.path)
     return context.getCheckpointDir()
 
 
