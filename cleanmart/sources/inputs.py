@@ -5,11 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cleanmart.runtime.files import count_input_files, input_files, total_bytes
 from cleanmart.runtime.parallel import map_together
+from cleanmart.runtime.session import task_slots
 
 # A folder with one Parquet file or directory `<name>.parquet` per table, or DataFrames by name.
 Inputs = str | Mapping[str, DataFrame]
 
+SMALL_TABLE_BYTES = 128 << 20
+
 
 def input_path(data: Inputs, name: str) -> str | None:
     """Where a table is stored; None if it is given as a DataFrame."""
@@ -24,3 +28,15 @@ def read_input(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
 def read_inputs(spark: SparkSession, data: Inputs, *names: str) -> list[DataFrame]:
     """Several tables, whose folders are listed side by side."""
     return map_together(spark, partial(read_input, spark, data), names)
+
+
+def read_spread(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
+    """Like `read_input`, ahead of costly work on each row.
+
+    A small table may be a single row group, which only one task can read. It is dealt out to all.
+    """
+    rows, n_slots = read_input(spark, data, name), task_slots(spark)
+    has_few_files = 0 < count_input_files(rows) < n_slots
+    if has_few_files and total_bytes(spark, input_files(rows)) <= SMALL_TABLE_BYTES:
+        return rows.repartition(n_slots)
+    return rows
