@@ -19,7 +19,7 @@ from cleanmart.llm.repeats import remove_repeats
 from cleanmart.llm.sampling import in_fold
 from cleanmart.llm.secrets import ENTROPY_KIND, NOTATIONS, find_secrets
 from cleanmart.llm.sharding import assign_shards, grow, regular_tree, shard_of
-from cleanmart.sources.inputs import Inputs, read_input
+from cleanmart.sources.inputs import Inputs, read_input, read_spread
 
 
 def predict_languages(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -28,7 +28,7 @@ def predict_languages(spark: SparkSession, data: Inputs) -> DataFrame:
     The model learns from the documents' own `lang`. A fifth of them is `held_out` of that, so that
     its accuracy can be measured. A text without a letter is `und`.
     """
-    docs = read_input(spark, data, "documents").withColumn("held_out", in_fold(0, 5))
+    docs = read_spread(spark, data, "documents").withColumn("held_out", in_fold(0, 5))
     model = fit_languages(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -36,14 +36,14 @@ def predict_languages(spark: SparkSession, data: Inputs) -> DataFrame:
 def extract_page_texts(spark: SparkSession, data: Inputs) -> DataFrame:
     """Extract the article of every web page, without menus, adverts, comments and markup."""
     tree = fit_block_tree(labelled.page_blocks(spark))
-    pages = extract_text(read_input(spark, data, "pages"), tree)
+    pages = extract_text(read_spread(spark, data, "pages"), tree)
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def apply_quality_rules(spark: SparkSession, data: Inputs) -> DataFrame:
     """Decide which documents to keep: those long enough, not repetitive and mostly content."""
     model = fit_line_model(labelled.text_lines(spark))
-    judged = judge_lines(read_input(spark, data, "documents"), model)
+    judged = judge_lines(read_spread(spark, data, "documents"), model)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "content_share")
 
@@ -80,7 +80,7 @@ def scan_secrets(spark: SparkSession, data: Inputs) -> DataFrame:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long")
 
     by_notation = F.filter("secrets", lambda span: span.kind != ENTROPY_KIND)
-    return find_secrets(read_input(spark, data, "documents")).select(
+    return find_secrets(read_spread(spark, data, "documents")).select(
         "doc_id",
         *(count(notation.kind).alias(f"n_{notation.kind}") for notation in NOTATIONS),
         F.sha2(listed(by_notation), 256).alias("base_sha256"),
@@ -90,7 +90,7 @@ def scan_secrets(spark: SparkSession, data: Inputs) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, data: Inputs, min_bytes: int = 200) -> DataFrame:
     """Cut every passage of `min_bytes` that occurs twice, and report what each document loses."""
-    cut = remove_repeats(read_input(spark, data, "documents"), min_bytes)
+    cut = remove_repeats(read_spread(spark, data, "documents"), min_bytes)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select(
         "doc_id",
@@ -108,7 +108,7 @@ def tokenize_documents(
 
     `tokenizer` is a byte-level BPE file, by default `byte_bpe_50k.json` in `TOKENIZER_DIR`.
     """
-    docs = read_input(spark, data, "documents")
+    docs = read_spread(spark, data, "documents")
     return bpe.round_trip(docs, bpe.Vocabulary.load(tokenizer)).select(
         "doc_id",
         (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
@@ -122,7 +122,7 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Group the documents whose word shingles mostly agree, and keep the first of each group."""
     resemblance = Resemblance(shingle_words, min_similarity)
-    grouped = group_near_duplicates(read_input(spark, data, "documents"), resemblance)
+    grouped = group_near_duplicates(read_spread(spark, data, "documents"), resemblance)
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
@@ -132,7 +132,7 @@ def classify_quality(spark: SparkSession, data: Inputs, min_score: float = 0.7)
     The model learns from `labels`. A quarter of the documents is `held_out` of that, so that its
     accuracy can be measured.
     """
-    docs, held_out = read_input(spark, data, "documents"), in_fold(2, 4)
+    docs, held_out = read_spread(spark, data, "documents"), in_fold(2, 4)
     model = fit_quality_model(docs, read_input(spark, data, "labels").where(~held_out))
     predicted = (F.col("score") >= min_score).cast("int").alias("predicted")
     scored = score_quality(docs, model)
@@ -145,7 +145,7 @@ def find_benchmark_leaks(spark: SparkSession, data: Inputs) -> DataFrame:
     `item_id` is the best aligned of its `n_items`, and `score` 1 for a whole verbatim copy of it.
     A clean document has no item and score 0.
     """
-    docs, items = (read_input(spark, data, name) for name in ("documents", "benchmark"))
+    docs, items = read_spread(spark, data, "documents"), read_input(spark, data, "benchmark")
     n_items, best = F.size("leaks").cast("long"), F.get("leaks", 0)
     return find_leaks(docs, items).select(
         "doc_id",

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cleanmart.cli import all_jobs, main
 from cleanmart.llm import bpe, jobs
 from cleanmart.sources.inputs import read_inputs
 from tests.llm.support import edited
@@ -78,3 +79,9 @@ def test_jobs_that_shuffle_survive_lost_executors(spark, tiny_data, as_if_huge,
     before = result.collect()
     lose_executors(spark)
     assert_same_rows(result, before)
+
+
+def test_a_corpus_job_runs_from_the_command_line(spark, tiny_data, output):
+    arguments = ["shard_documents", "--data", tiny_data, "--n-shards", "3", "--save", output]
+    main(arguments, all_jobs([jobs]))
+    assert_same_rows(spark.read.parquet(output).select("shard").distinct(), zip(range(3)))
