@@ -13,7 +13,7 @@ from cleanmart.llm.language import fit_languages, keep_identified
 from cleanmart.llm.minhash import drop_near_duplicates
 from cleanmart.llm.secrets import redact_secrets
 from cleanmart.runtime.scratch import staged_result
-from cleanmart.sources.inputs import read_input
+from cleanmart.sources.inputs import read_input, read_spread
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     @staged_result
     def result_of(stages: list) -> DataFrame:
         *earlier, (_, last) = stages
-        docs = result_of(earlier) if earlier else read_input(spark, sf_dir, "documents")
+        docs = result_of(earlier) if earlier else read_spread(spark, sf_dir, "documents")
         return last(spark, docs, sf_dir)
 
     return result_of(STAGES)
