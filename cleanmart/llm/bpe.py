@@ -9,8 +9,8 @@ last tokens down its branches, and a prefix that many words share is encoded onc
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -33,7 +33,7 @@ from cleanmart.llm.texts import (
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # The words of this much text share one trie.
-TRIE_BYTES = 1 << 23
+TRIE_BYTES = 1 << 22
 
 # How many answers a task remembers on which tokens end a text and on which may be neighbours.
 MEMO_ENTRIES = 1 << 18
@@ -116,18 +116,18 @@ class TrieEncoder:
             reachable.append(has_parts and self._stay_apart(left, right, rank))
         self._rank = {text: n for n, text in enumerate(vocabulary.spellings) if reachable[n]}
         self._beginnings = {text[:end] for text in self._rank for end in range(1, len(text) + 1)}
-        self._known_endings = lru_cache(MEMO_ENTRIES)(self._endings)
-        self._known_apart = lru_cache(MEMO_ENTRIES)(self._stay_apart)
 
     def encode(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
         """The ids of each text in order, in batches of one trie each."""
+        # The memos live here and not in `self`, where a cycle would keep them beyond the task.
+        walk = partial(self._walk, *map(lru_cache(MEMO_ENTRIES), [self._endings, self._stay_apart]))
         for texts in batches:
             for first, end in slice_bounds(byte_lengths(texts) + 1, TRIE_BYTES):
-                yield self._encode_together(texts[first:end])
+                yield self._encode_together(texts[first:end], walk)
+                pa.default_memory_pool().release_unused()
 
-    def walk(self, trie: Iterable[Branch]) -> Iterator[bytes]:
+    def _walk(self, endings: Callable, apart: Callable, trie: Iterable[Branch]) -> Iterator[bytes]:
         """The packed ids of the word at the end of each branch."""
-        endings, apart = self._known_endings, self._known_apart
         packed_ids, sizes = self._packed_ids, self._sizes
 
         # The state of each node on the current path, by depth: its last token and its tail.
@@ -148,7 +148,7 @@ class TrieEncoder:
                 depth -= sizes[last[depth]]
             yield b"".join(backwards[::-1])
 
-    def _encode_together(self, texts: pa.Array) -> pa.Array:
+    def _encode_together(self, texts: pa.Array, walk: Callable) -> pa.Array:
         data, offsets = flat_bytes(texts.fill_null(""))
         cuts = _phrase_cuts(data, offsets)
         phrases = binary_array(data, cuts).dictionary_encode()
@@ -156,7 +156,7 @@ class TrieEncoder:
         words = split.values.dictionary_encode()
         order = pc.sort_indices(words.dictionary).to_numpy()
         in_order = words.dictionary.take(order).to_pylist()
-        encodings = map(self._added.get, in_order, self.walk(build_trie(in_order)))
+        encodings = map(self._added.get, in_order, walk(build_trie(in_order)))
         per_word = pa.array(encodings, pa.large_binary()).take(order.argsort())
         per_phrase = _joined(per_word.take(words.indices), split.offsets.to_numpy())
         per_text = _joined(per_phrase.take(phrases.indices), np.searchsorted(cuts, offsets))
