@@ -35,7 +35,8 @@ class Quarantine:
     @classmethod
     def stored(cls, table: Table) -> "Quarantine":
         """The quarantine that has been written to `table`."""
-        return cls(table, table.read().drop(FAILED_CHECKS, ORPHAN_REASON).schema)
+        delivered = [f for f in table.schema() if f.name not in (FAILED_CHECKS, ORPHAN_REASON)]
+        return cls(table, StructType(delivered))
 
     def read(self) -> DataFrame:
         """The stored rejects. A missing, emptied or header-only quarantine has none."""
@@ -108,7 +109,9 @@ class Quarantine:
         if rules.key in repairs:
             raise ValueError("A repaired key could clash with another row's; reload the source")
         rejects = self.read().where(~has_failed(rules.key, "unique"))
-        return rejects.withColumns({name: repair(F.col(name)) for name, repair in repairs.items()})
+        for name, repair in repairs.items():
+            rejects = rejects.withColumn(name, repair(F.col(name)).cast(self.schema[name].dataType))
+        return rejects
 
 
 def _without_keys_of(rows: DataFrame, others: DataFrame, rules: TableRules) -> DataFrame:

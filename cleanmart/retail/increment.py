@@ -79,8 +79,9 @@ class IncrementalLoad:
 
     def _quarantines(self, source: str) -> tuple[Quarantine, Quarantine]:
         """The quarantine of the further deliveries, and that of the full load."""
-        recent = delivery_quarantine(self.store, source, self.delivery.delivered(source))
-        return recent, Quarantine.stored(self.store.table(f"{source}_quarantine"))
+        rows, table = self.delivery.delivered(source), self.store.table(f"{source}_quarantine")
+        original = Quarantine.stored(table) if table.exists() else Quarantine(table, rows.schema)
+        return delivery_quarantine(self.store, source, rows), original
 
     def _offered(self, source: str) -> DataFrame:
         """The delivered and the waiting rows. A waiting row gives way to a newer one of its key."""

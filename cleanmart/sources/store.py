@@ -73,6 +73,9 @@ class Table:
     def file_format(self) -> str:
         return self._manifest().file_format
 
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._manifest().schema)
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
         manifest = self._manifest()

@@ -5,6 +5,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cleanmart.plans import cleaning, sales, warehousing
 from cleanmart.quality import TooManyRejects
@@ -140,11 +141,11 @@ def test_a_missing_delivery_does_not_replace_the_warehouse(spark, loaded, tmp_pa
 
 
 def test_every_job_on_one_output_keeps_each_row_loaded_or_quarantined(spark, output, tmp_path):
-    def order(order_id, customer_id=20, price="5"):
-        return order_id, customer_id, 1, "1", price, "EUR", "2026-01-05 10:00:00", "shipped"
+    def order(order_id, customer_id=20, price="5", time="2026-01-05 10:00:00"):
+        return order_id, customer_id, 1, "1", price, "EUR", time, "shipped"
 
-    orders = [order(100), order(101, 21), order(102, 20, "5,5"), order(103, 20, "?")]
-    orders.append(order(104, 21, "7,5"))
+    orders = [order(100), order(101, 21), order(102, 20, "5,5"), order(103, time="never")]
+    orders.append(order(104, 21, "7,5", "05.01.2026"))
     payments = [(1 + n, 100 + n, "card", "5", "EUR", "2026-01-06") for n in range(5)]
     data = shop_tables(spark, orders=orders, payments=payments)
 
@@ -212,3 +213,16 @@ def test_a_flat_folder_is_loaded_and_every_record_accounted_for(spark, tiny_data
     )
     (products,) = (row for row in result if row.feed == "products")
     assert 0 < products.n_loaded == products.n_records - products.n_rejected
+
+
+def test_repaired_orders_reach_raw_tables_that_have_no_star_schema(spark, output):
+    repairable = (101, 20, 1, "1", "5,5", "EUR", "2026-01-05 10:00:00", "shipped")
+    data = shop_tables(spark, orders=[*STORED["orders"], repairable])
+    data = {name: rows.withColumn("origin", F.lit("export")) for name, rows in data.items()}
+    cleaning.fk_cascade(spark, data, output)
+    for _ in range(2):
+        cleaning.replay_quarantine(spark, {}, output)
+    store = Store(spark, output)
+    loaded = store.table("raw_orders").read().select("order_id", "origin")
+    assert_same_rows(loaded, [(100, "export"), (101, "export")])
+    assert store.table("orders_quarantine").read().isEmpty() and not Warehouse(store).exists()
