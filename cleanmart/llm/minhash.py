@@ -7,8 +7,9 @@ on their full shingle sets. Two rules keep that from becoming all pairs of a lis
 - *Prefix.* With `t` collisions needed, a pair must collide outside each text's `t - 1` longest
   lists. Those lists, which boilerplate fills, are only probed for pairs that the others turn up.
 - *Skip.* Texts known to be connected are not compared. A first pass compares each text with the
-  most central one that it shares a list with, which joins a group of any size in linear work. The
-  second skips the largest component of each list and merges the remaining texts against all.
+  most central one that it shares a list with, which joins a group of any size in linear work. Later
+  ones skip the largest component of each list and merge the remaining texts against more and more
+  of the list, in the end against all of it.
 
 Lists are cut into blocks of bounded size, and a task sees two blocks, a *tile*, at a time. It emits
 only the links that connect something new.
@@ -18,13 +19,13 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.llm.texts import (
@@ -48,6 +49,9 @@ from cleanmart.runtime.scratch import short_lived_shuffles, stage, staged_result
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 200_000
 
+# A block first meets this many others, and in each further pass so many times more, up to all.
+FIRST_PARTNERS = 16
+
 # A list's key is the least hash, with the number of its coordinate in the lowest byte.
 _COORDINATE = 0xFF
 
@@ -146,10 +150,21 @@ def _connect(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     numbered = lookup(docs, suspects.select("digest", "node"), "digest", "inner")
     texts = stage(numbered.select("node", "text").dropDuplicates(["node"]))
 
-    for comparisons in (_with_central_text, _across_components):
-        links = _links(_tiles(comparisons(suspects)), suspects, texts, resemblance)
-        if not links.isEmpty():
-            suspects = stage(substitute(suspects, "component", connected_components(links)))
+    def merged(members: DataFrame, n_blocks: DataFrame, stride: Column) -> DataFrame:
+        links = _links(_tiles(members, n_blocks, stride), suspects, texts, resemblance)
+        if links.isEmpty():
+            return suspects
+        return stage(substitute(suspects, "component", connected_components(links)))
+
+    members = _with_central_text(suspects)
+    suspects = merged(members, _count_blocks(members), F.lit(1))
+    for power in count(1):
+        members = _across_components(suspects)
+        n_blocks = _count_blocks(members)
+        stride = F.ceil((F.col("n_probing") + F.col("n_other")) / FIRST_PARTNERS**power)
+        suspects = merged(members, n_blocks, stride)
+        if n_blocks.where(stride > 1).isEmpty():
+            break
 
     first = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "digest")).alias("first")
     firsts = stage(suspects.groupBy("component").agg(first))
@@ -230,20 +245,23 @@ def _across_components(suspects: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """`(node, tile, place)` such that each probing text shares a tile with all of its list."""
+def _count_blocks(members: DataFrame) -> DataFrame:
+    """How many blocks each list needs for its probing texts and for the others."""
     share = F.col("n_shingles") / BLOCK_SHINGLES
     room = F.least(F.greatest(share, F.lit(1 / BLOCK_TEXTS)), F.lit(1.0))
+    n_probing = F.ceil(F.sum(F.when(F.col("probes"), room))).alias("n_probing")
+    n_other = F.ceil(F.sum(F.when(~F.col("probes"), room))).alias("n_other")
+    return stage(members.groupBy("list").agg(n_probing, n_other))
+
+
+def _tiles(members: DataFrame, n_blocks: DataFrame, stride: Column) -> DataFrame:
+    """`(node, tile, place)` such that each probing block meets every `stride`-th of its list."""
     probes, n_probing, n_other = F.col("probes"), F.col("n_probing"), F.col("n_other")
-    n_blocks = members.groupBy("list").agg(
-        F.ceil(F.sum(F.when(probes, room))).alias("n_probing"),
-        F.ceil(F.sum(F.when(~probes, room))).alias("n_other"),
-    )
     draw = F.xxhash64("node")
     block = F.when(probes, F.pmod(draw, n_probing)).otherwise(n_probing + F.pmod(draw, n_other))
-    n_partners = n_probing + F.when(probes, n_other).otherwise(0)
-    partners = F.array_remove(F.sequence(F.lit(0).cast("long"), n_partners - 1), block)
-    paired = lookup(members, stage(n_blocks), "list").withColumn("partner", F.explode(partners))
+    first, last = F.pmod(-block, stride), n_probing + F.when(probes, n_other).otherwise(0) - 1
+    partners = F.array_remove(F.when(first <= last, F.sequence(first, last, stride)), block)
+    paired = lookup(members, n_blocks, "list").withColumn("partner", F.explode(partners))
     tile = F.xxhash64("list", F.least(block, "partner"), F.greatest(block, "partner"))
     return paired.select("node", tile.alias("tile"), "place")
 

@@ -47,6 +47,7 @@ def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
 
 def test_chains_crowds_and_near_misses_match_comparing_all_pairs(spark, monkeypatch, any_scale):
     monkeypatch.setattr(minhash, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(minhash, "FIRST_PARTNERS", 4)
     chance, base, shared = random.Random(0), prose(1, 150), prose(2, 100)
     texts = [edited(base, chance.sample(range(150), chance.randint(1, 4)), n) for n in range(90)]
     texts += [f"{shared} {prose(seed, chance.randint(8, 30))}" for seed in range(10, 60)]
@@ -59,8 +60,8 @@ def test_chains_crowds_and_near_misses_match_comparing_all_pairs(spark, monkeypa
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     n_rows, build_tiles = [], minhash._tiles
 
-    def counted(members):
-        tiles = build_tiles(members)
+    def counted(*arguments):
+        tiles = build_tiles(*arguments)
         n_rows.append(tiles.count())
         return tiles
 
