@@ -22,6 +22,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 
+# Elements that gather blocks into a box.
+BOXES = frozenset("article aside center div footer form header main nav section td".split())
+
 # Opening one of these elements closes the listed ones; opening any block closes a paragraph.
 CLOSES = {
     "li": {"li"},
@@ -57,7 +60,7 @@ _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """Text with white space collapsed. `start` is where its first word lies in the page."""
+    """Text with white space collapsed. `start` is its position, and `box` numbers its box."""
 
     start: int
     text: str
@@ -65,6 +68,7 @@ class Block(NamedTuple):
     link_density: float
     tag: str
     region: int
+    box: int
 
 
 class _Element(NamedTuple):
@@ -72,6 +76,7 @@ class _Element(NamedTuple):
     region: int
     in_link: bool
     block_tag: str
+    box: int
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -88,7 +93,7 @@ def text_blocks(page: str) -> list[Block]:
         if first:
             words, (start, element) = "".join(pieces).split(), first
             density = min(len(" ".join(linked).split()) / len(words), 1.0)
-            place = element.block_tag, element.region
+            place = element.block_tag, element.region, element.box
             blocks.append(Block(start, " ".join(words), len(words), density, *place))
         pieces, linked, first = [], [], None
     return blocks
@@ -96,14 +101,14 @@ def text_blocks(page: str) -> list[Block]:
 
 def _pieces(page: str) -> Iterator[tuple[int, str | None, _Element]]:
     """Each stretch of visible text with its position and element. No text marks a block's end."""
-    stack, n_open = [_Element("", UNMARKED, False, "")], Counter()
+    stack, n_open = [_Element("", UNMARKED, False, "", -1)], Counter()
 
     def close(tag: str) -> None:
         remaining = n_open[tag] - 1
         while n_open[tag] > remaining >= 0:
             n_open[stack.pop().tag] -= 1
 
-    for start, text, is_end, tag, attributes in _tags(page):
+    for number, (start, text, is_end, tag, attributes) in enumerate(_tags(page)):
         is_visible = stack[-1].region != HIDDEN
         if text and is_visible:
             yield start, html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)), stack[-1]
@@ -123,7 +128,8 @@ def _pieces(page: str) -> Iterator[tuple[int, str | None, _Element]]:
             region = _region(tag, attributes, parent.region)
             is_link = tag == "a" and ("href" in attributes.lower() or not attributes)
             block_tag = parent.block_tag if tag in INLINE else tag
-            stack.append(_Element(tag, region, parent.in_link or is_link, block_tag))
+            box = number if tag in BOXES else parent.box
+            stack.append(_Element(tag, region, parent.in_link or is_link, block_tag, box))
             n_open[tag] += 1
     yield len(page), None, stack[-1]
 

@@ -3,10 +3,12 @@
 A block is described by the word count and link density of itself and its two neighbours
 (Kohlschütter, Fankhauser and Nejdl, "Boilerplate Detection using Shallow Text Features", 2010).
 Those can't tell a paragraph from a wordy advert or comment, so the tree also sees whether the
-markup around the block names it as article or as page furniture.
+markup around the block names it as article or as page furniture, and whether the block shares its
+box with the bulk of the text.
 """
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -19,12 +21,16 @@ from cleanmart.llm.blocks import ARTICLE, MAIN, UNMARKED, Block, text_blocks
 from cleanmart.llm.labelled import collect_examples
 from cleanmart.llm.texts import text_function, with_fields
 
-_NO_BLOCK = Block(0, "", 0, 0.0, "", UNMARKED)
+# A block's placement: in furniture or beside a marked article, in one of the boxes of a page that
+# marks none, or in the article.
+OUTSIDE, IN_OTHER_BOX, IN_MAIN_BOX, IN_ARTICLE = range(4)
 
+TITLE_FACTOR = 4
+
+_NO_BLOCK = Block(0, "", 0, 0.0, "", UNMARKED, -1)
 
-class BlockFeatures(NamedTuple):
-    """`placement` is 1 in the article, -1 in furniture or beside a marked article, and else 0."""
 
+class BlockFeatures(NamedTuple):
     placement: int
     n_words: int
     link_density: float
@@ -49,12 +55,16 @@ Tree = Split | bool
 
 
 def block_features(blocks: Sequence[Block]) -> Iterator[BlockFeatures]:
-    home = _home_of_content(blocks)
+    home, main_box = _home_of_content(blocks), _main_box(blocks)
 
     def placement(block: Block) -> int:
         if block.region == ARTICLE or (block.region == MAIN and block.tag == "h1"):
-            return 1
-        return int(home == MAIN) if block.region == home else -1
+            return IN_ARTICLE
+        if block.region != home:
+            return OUTSIDE
+        if home == MAIN:
+            return IN_ARTICLE
+        return IN_MAIN_BOX if main_box in (block.box, None) else IN_OTHER_BOX
 
     padded = [_NO_BLOCK, *blocks, _NO_BLOCK]
     for before, block, after in zip(padded, blocks, padded[2:]):
@@ -75,6 +85,8 @@ def fit_block_tree(labelled: DataFrame, max_blocks: int = 10_000, max_depth: int
     """Grow a tree on the first `max_blocks` rows of a table such as `labelled.page_blocks`.
 
     An example's pieces make up a page, and a block takes the label of the piece that it starts in.
+    The first splits are always by placement: what holds in one says nothing about another, and on
+    few rows a greedy tree would mix them up.
     """
     features, labels = [], []
     for example in collect_examples(labelled, max_blocks):
@@ -82,7 +94,10 @@ def fit_block_tree(labelled: DataFrame, max_blocks: int = 10_000, max_depth: int
         blocks, ends = text_blocks("".join(pieces)), list(accumulate(map(len, pieces)))
         features += block_features(blocks)
         labels += [is_content[bisect_right(ends, block.start)] for block in blocks]
-    return grow_tree(np.array(features, float), np.array(labels, bool), max_depth)
+    features, labels = np.array(features, float), np.array(labels, bool)
+    groups = (features[:, 0] == placement for placement in range(IN_ARTICLE + 1))
+    outside, other, main, article = (grow_tree(features[g], labels[g], max_depth) for g in groups)
+    return Split(0, 1.5, Split(0, 0.5, outside, other), Split(0, 2.5, main, article))
 
 
 def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int) -> Tree:
@@ -137,3 +152,16 @@ def _home_of_content(blocks: Sequence[Block]) -> int:
         return UNMARKED
     has_most = sum(block.n_words for block in article) >= sum(block.n_words for block in main)
     return ARTICLE if has_most or any(block.tag == "h1" for block in article) else MAIN
+
+
+def _main_box(blocks: Sequence[Block]) -> int | None:
+    """The box with the most unlinked words outside furniture. Those under a title count more.
+
+    None if that box is a single block, as where every paragraph has its own.
+    """
+    titled, weight = {block.box for block in blocks if block.tag == "h1"}, Counter()
+    for block in (block for block in blocks if block.region in (UNMARKED, MAIN, ARTICLE)):
+        factor = TITLE_FACTOR if block.box in titled else 1
+        weight[block.box] += factor * block.n_words * (1 - block.link_density)
+    heaviest = max(weight, key=weight.get, default=None)
+    return heaviest if sum(block.box == heaviest for block in blocks) > 1 else None

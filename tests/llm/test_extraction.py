@@ -9,6 +9,9 @@ import pytest
 from cleanmart.llm import jobs, labelled
 from cleanmart.llm.blocks import text_blocks
 from cleanmart.llm.extraction import (
+    IN_ARTICLE,
+    IN_MAIN_BOX,
+    OUTSIDE,
     BlockFeatures,
     Split,
     block_features,
@@ -47,7 +50,7 @@ def test_blocks_hold_the_visible_text(page, expected):
 
 def test_features_describe_a_block_and_its_neighbours():
     blocks = text_blocks(f'<div>{MENU}</div><p>one two <a href="#">three</a> four.</p><p>end')
-    assert list(block_features(blocks))[1][:7] == (0, 4, 0.25, 2, 1.0, 1, 0.0)
+    assert list(block_features(blocks))[1][:7] == (IN_MAIN_BOX, 4, 0.25, 2, 1.0, 1, 0.0)
 
 
 @pytest.mark.parametrize("piece", ["<a ", "<!--", "<p><b>", "<div>", "</i>", '<a b="', "<![", "<"])
@@ -66,9 +69,10 @@ def test_the_tree_learns_a_rule_that_needs_two_splits():
 def test_markup_decides_for_plain_text_whatever_its_length_and_neighbours(tree):
     words, densities = (0, 1, 3, 12, 300), (0.0, 0.5, 1.0)
     for placement, n_words, *rest in product(
-        (1, -1), words[1:], words, densities, words, densities, *[(False, True)] * 2
+        (IN_ARTICLE, OUTSIDE), words[1:], words, densities, words, densities, *[(False, True)] * 2
     ):
-        assert is_content(tree, BlockFeatures(placement, n_words, 0.0, *rest)) == (placement == 1)
+        features = BlockFeatures(placement, n_words, 0.0, *rest)
+        assert is_content(tree, features) == (placement == IN_ARTICLE)
 
 
 @pytest.mark.parametrize(
@@ -82,8 +86,12 @@ def test_markup_decides_for_plain_text_whatever_its_length_and_neighbours(tree):
         f"<form><div>{MENU}</div><article><h1>Title</h1>{LONG}<br>Yes.<p>{OTHER}</article></form>",
         f"<div>{MENU}</div><h1>Title</h1><p>{LONG}</p><p>Yes.</p><p>{OTHER}</p><div>{MENU}</div>"
         "<div>Made by us</div>",
+        f"<div>{NOISE}</div><div><h1>Title</h1><p>{LONG}<div>{NOISE}</div><p>Yes.<p>{OTHER}</div>"
+        f"<div><div><p>{NOISE}</p></div><div><p>{NOISE}</p></div></div><div>{MENU}</div>",
+        f"<div>{MENU}</div><h1>Title</h1><div>{LONG}</div><div>Yes.</div><div>{OTHER}</div>"
+        f"<div>{MENU}</div><div>Made by us</div>",
     ],
-    ids=["semantic", "class names", "unmarked comments", "all in a form", "unmarked"],
+    ids=["semantic", "classes", "bare comments", "form", "unmarked", "wordy boxes", "divisions"],
 )
 def test_layouts_outside_the_labelled_table(tree, page):
     assert main_text(page, tree) == f"Title {LONG} Yes. {OTHER}"
