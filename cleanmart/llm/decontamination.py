@@ -6,11 +6,13 @@ seed is joined to that item, and the words around the seed on both sides are ali
 Smith-Waterman, which tolerates replaced, inserted and dropped words. Case and punctuation are
 ignored throughout.
 
-The items are indexed in blocks of bounded size, and each block travels to the documents.
+Seeds are chosen across all items. The items are then indexed in blocks of bounded size, and each
+block travels to the documents, so the number of blocks has no effect on the result.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -29,10 +31,11 @@ from cleanmart.llm.texts import (
     slice_bounds,
     text_digest,
     text_function,
+    with_fields,
 )
 from cleanmart.operators.frames import union_all, unused_name
 from cleanmart.operators.skew import lookup
-from cleanmart.runtime.scratch import stage
+from cleanmart.runtime.scratch import stage, staged_result
 
 # A block of items has about this much text. Its index is some six times as large.
 BLOCK_BYTES = 16 << 20
@@ -75,26 +78,16 @@ class Sensitivity(NamedTuple):
 class SeedIndex:
     """The words of a block of items, and their seeds ordered by hash."""
 
-    def __init__(self, items: pa.Table, frequency: np.ndarray, sensitivity: Sensitivity):
-        words, size = _words(items["text"].combine_chunks()), sensitivity.seed_words
+    def __init__(self, items: pa.Table, sensitivity: Sensitivity):
+        words, seeds = _words(items["text"].combine_chunks()), items["seeds"].combine_chunks()
         self.sensitivity, self.item_ids = sensitivity, items["item_id"].to_pylist()
         self.words, self.offsets = words.hashes, words.offsets
 
-        firsts, hashes = words.windows(size)
-        item = np.searchsorted(words.offsets, firsts, "right") - 1
-
-        # An n-gram that an item repeats counts only where it first stands.
-        _, gram = np.unique(hashes, return_inverse=True)
-        (gram, item), once = np.unique([gram, item], axis=1, return_index=True)
-        firsts, hashes, n_items = firsts[once], hashes[once], np.bincount(gram)[gram]
-        word_rate = frequency[words.hashes >> 64 - COUNT_BITS]
-        rate = np.prod([word_rate[firsts + place] for place in range(size)], axis=0)
-        is_seed = (n_items <= sensitivity.max_seed_items) & (rate <= sensitivity.max_seed_rate)
-        rarest_first = np.lexsort((rate, n_items, item))
-        is_seed[rarest_first[places(np.bincount(item)) < sensitivity.min_seeds]] = True
-
-        order = hashes[is_seed].argsort()
-        self.seeds, self.seed_firsts = hashes[is_seed][order], firsts[is_seed][order]
+        grams, starts = (field.to_numpy() for field in seeds.flatten().flatten())
+        firsts = words.offsets[seeds.value_parent_indices().to_numpy()] + starts
+        hashes = grams.view(np.uint64)
+        order = hashes.argsort()
+        self.seeds, self.seed_firsts = hashes[order], firsts[order]
         cells = np.zeros(1 << FILTER_BITS, bool)
         cells[self.seeds >> 64 - FILTER_BITS] = True
         self.filter = np.packbits(cells, bitorder="little")
@@ -169,17 +162,15 @@ def find_leaks(
 
     `docs` is read once to count words and once per block. With one block it is not shuffled.
     """
-    frequency = _word_frequency(docs)
-    present = items.where(F.col("text").isNotNull())
-    distinct = present.groupBy(F.col("text").cast("string")).agg(F.min("item_id").alias("item_id"))
-    (n_bytes,) = distinct.agg(F.sum(F.octet_length("text") + 8)).first()
+    seeded = _seeded_items(items, _word_frequency(docs), sensitivity)
+    (n_bytes,) = seeded.agg(F.sum(F.octet_length("text") + 8)).first()
     n_blocks = math.ceil((n_bytes or 1) / BLOCK_BYTES)
-    id_type = distinct.schema["item_id"].dataType.simpleString()
+    id_type = seeded.schema["item_id"].dataType.simpleString()
     leak = f"struct<score: double, item_id: {id_type}, first_word: int, end_word: int>"
 
     def leaks_of(block: int) -> Column:
-        own = distinct.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block)
-        index = SeedIndex(own.toArrow(), frequency, sensitivity)
+        own = seeded.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block)
+        index = SeedIndex(own.toArrow(), sensitivity)
         return text_function(index.leaks, f"leaks array<{leak}>")("text")["leaks"]
 
     if n_blocks == 1:
@@ -201,6 +192,42 @@ def drop_contaminated(
     return find_leaks(packed, items, sensitivity).where(F.size("leaks") == 0).select("row.*")
 
 
+@staged_result
+def _seeded_items(items: DataFrame, frequency: np.ndarray, sensitivity: Sensitivity) -> DataFrame:
+    """`(item_id, text, seeds)` per distinct text with an n-gram. A seed is `(gram, start)`."""
+
+    def is_seed(gram: Column, rank: Column) -> Column:
+        in_few = gram["n_items"] <= sensitivity.max_seed_items
+        is_unlikely = gram["rate"] <= sensitivity.max_seed_rate
+        return (in_few & is_unlikely) | (rank < sensitivity.min_seeds)
+
+    by_text = items.groupBy(F.col("text").cast("string"))
+    distinct = by_text.agg(F.min("item_id").alias("item_id")).withColumn("digest", text_digest())
+    grams_of = text_function(
+        partial(_distinct_grams, frequency, sensitivity.seed_words),
+        "gram array<long>, start array<long>, rate array<double>",
+    )
+    listed = with_fields(distinct, grams_of("text"))
+    grams = stage(listed.select("digest", F.inline(F.arrays_zip("gram", "start", "rate"))))
+    counted = lookup(grams, grams.groupBy("gram").agg(F.count("*").alias("n_items")), "gram")
+    described = F.struct("n_items", "rate", F.struct("gram", "start").alias("seed"))
+    seeds = F.filter(F.sort_array(F.collect_list(described)), is_seed)["seed"].alias("seeds")
+    return distinct.join(counted.groupBy("digest").agg(seeds), "digest").drop("digest")
+
+
+def _distinct_grams(frequency: np.ndarray, size: int, texts: pa.Array) -> dict:
+    """The n-grams of each text, the word at which they first start, and their rate by chance."""
+    words = _words(texts)
+    firsts, hashes = words.windows(size)
+    text = np.searchsorted(words.offsets, firsts, "right") - 1
+    (text, grams), once = np.unique([text, hashes.view(np.int64)], axis=1, return_index=True)
+    word_rate = frequency[words.hashes >> 64 - COUNT_BITS]
+    rates = np.prod([word_rate[firsts[once] + place] for place in range(size)], axis=0)
+    found = {"gram": grams, "start": firsts[once] - words.offsets[text], "rate": rates}
+    borders = np.searchsorted(text, np.arange(1, len(texts)))
+    return {name: np.split(values, borders) for name, values in found.items()}
+
+
 def _words(column: pa.Array) -> Words:
     plain = pc.replace_substring_regex(pc.utf8_lower(column), r"[^\x00-\x7F\pL\pM\pN]", " ")
     texts = Texts.of(plain)

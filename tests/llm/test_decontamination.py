@@ -17,6 +17,11 @@ def benchmark(spark, texts):
     return frame(spark, "item_id long, text string", enumerate(texts))
 
 
+@pytest.fixture(params=[1 << 20, 1000], ids=["one block", "several blocks"])
+def any_blocks(request, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", request.param)
+
+
 @settings(deadline=None, database=None)
 @given(SEQUENCES, SEQUENCES)
 def test_alignment_matches_the_table_filled_cell_by_cell(passage, item):
@@ -29,9 +34,7 @@ def test_alignment_matches_the_table_filled_cell_by_cell(passage, item):
     assert score == table.max() == table[item_end, end]
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 1000], ids=["one block", "several blocks"])
-def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, any_blocks):
     words = ITEMS[0].split()
     passages = {
         ITEMS[0]: [0],
@@ -58,7 +61,7 @@ def test_an_item_is_found_however_often_it_has_leaked(spark):
     assert leaks == [[(1.0, 1, 0, 16)]] * 2000
 
 
-def test_an_instruction_that_many_items_share_is_no_leak(spark):
+def test_an_instruction_that_many_items_share_is_no_leak(spark, any_blocks):
     instruction = prose(99, 15)
     items = [f"{instruction} {prose(seed, 20)}" for seed in range(30)]
     docs = documents(spark, [instruction, items[7]])
