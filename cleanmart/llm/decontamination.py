@@ -1,10 +1,9 @@
 """Find test items in training documents, even where they were edited or loosely reworded.
 
-Rare word n-grams of the items are the seeds: those that few items share and whose words are
-unlikely to meet by chance, going by their frequency in the whole corpus. A document that holds a
-seed is joined to that item, and the words around the seed on both sides are aligned by
-Smith-Waterman, which tolerates replaced, inserted and dropped words. Case and punctuation are
-ignored throughout.
+Rare word n-grams of the items are the seeds: those whose words are unlikely to meet by chance,
+going by their frequency in the whole corpus. A document that holds a seed is joined to all items
+with that seed, and the words around it on both sides are aligned by Smith-Waterman, which tolerates
+replaced, inserted and dropped words. Case and punctuation are ignored throughout.
 
 Seeds are chosen across all items. The items are then indexed in blocks of bounded size, and each
 block travels to the documents, so the number of blocks has no effect on the result.
@@ -18,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,9 @@ from cleanmart.llm.texts import (
     Words,
     byte_lengths,
     opens_run,
+    owners,
     places,
+    scramble,
     slice_bounds,
     text_digest,
     text_function,
@@ -47,22 +49,29 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 COUNT_BITS = 16
 FILTER_BITS = 24
 
+# A task works through the hits of seeds in batches of about this many, to bound its memory.
+HITS_PER_BATCH = 1 << 12
+
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
 class Sensitivity(NamedTuple):
     """What seeds an alignment, and which alignments are leaks.
 
-    A seed has `seed_words` words, is in at most `max_seed_items` items, and starts at a word of the
-    corpus by chance with at most `max_seed_rate`. An item's `min_seeds` rarest n-grams are seeds in
-    any case. Alignments reach `reach` words beyond their outermost seeds.
+    A seed has `seed_words` words, and starts at a word of the corpus by chance with at most
+    `max_seed_rate`. An item's `min_seeds` rarest n-grams are seeds in any case. Alignments reach
+    `reach` words beyond their outermost seeds.
 
     An alignment is a leak if it scores like a verbatim copy of `min_share` of the item, taken as at
     least `min_words` or the whole item, and at most `enough_words`.
+
+    A stretch that more than `max_own_items` items share, and that is less than `min_share` of an
+    item, is an instruction to that item. All else is the item's own. An instruction only scores in
+    an alignment that holds a seed of the item's own, or reaches `min_share` however long the item.
     """
 
     seed_words: int = 3
-    max_seed_items: int = 8
+    max_own_items: int = 8
     max_seed_rate: float = 1e-8
     min_seeds: int = 8
     reach: int = 48
@@ -70,9 +79,22 @@ class Sensitivity(NamedTuple):
     min_words: int = 8
     enough_words: int = 13
 
-    def leak_score(self, item_words: int) -> float:
-        words = max(self.min_share * item_words, min(self.min_words, item_words))
-        return MATCH * min(words, self.enough_words)
+    def leak_score(self, item_words: ArrayLike, is_own: ArrayLike = True) -> np.ndarray:
+        words = np.maximum(self.min_share * item_words, np.minimum(self.min_words, item_words))
+        return MATCH * np.where(is_own, np.minimum(words, self.enough_words), words)
+
+
+class HashFilter:
+    """A set of hashes in fixed space. It may claim to hold others too, but never misses one."""
+
+    def __init__(self, hashes: np.ndarray):
+        cells = np.zeros(1 << FILTER_BITS, bool)
+        cells[hashes >> 64 - FILTER_BITS] = True
+        self.bits = np.packbits(cells, bitorder="little")
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        cell = (hashes >> 64 - FILTER_BITS).view(np.int64)
+        return (self.bits[cell >> 3] >> (cell & 7) & 1).astype(bool)
 
 
 class SeedIndex:
@@ -82,54 +104,119 @@ class SeedIndex:
         words, seeds = _words(items["text"].combine_chunks()), items["seeds"].combine_chunks()
         self.sensitivity, self.item_ids = sensitivity, items["item_id"].to_pylist()
         self.words, self.offsets = words.hashes, words.offsets
+        common = items["common"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        self.opens_own, self.is_own = _own_text(words, common, sensitivity)
+        item = owners(np.diff(words.offsets))
+        pairs = words.hashes ^ scramble(item)
+        self.all_words, self.own_words = HashFilter(pairs), HashFilter(pairs[self.is_own])
 
         grams, starts = (field.to_numpy() for field in seeds.flatten().flatten())
         firsts = words.offsets[seeds.value_parent_indices().to_numpy()] + starts
         hashes = grams.view(np.uint64)
         order = hashes.argsort()
         self.seeds, self.seed_firsts = hashes[order], firsts[order]
-        cells = np.zeros(1 << FILTER_BITS, bool)
-        cells[self.seeds >> 64 - FILTER_BITS] = True
-        self.filter = np.packbits(cells, bitorder="little")
+        self.filter = HashFilter(self.seeds)
 
     def leaks(self, texts: pa.Array) -> dict:
         """Per text, the best passage for each item that has leaked into it."""
         words, best = _words(texts), [{} for _ in range(len(texts))]
-        for text, item, passage, part in self._passages(words):
+        passages = (found for hits in self._hits(words) for found in self._passages(words, *hits))
+        for text, item, passage, part, own_hits in passages:
             n_words = self.offsets[item + 1] - self.offsets[item]
-            found, wanted = words.hashes[passage], self.words[part]
-            score, end, item_end = align(found, wanted)
-            share = round(score / (MATCH * n_words), 4)
-            is_best = item not in best[text] or share > best[text][item][0]
-            if is_best and score >= self.sensitivity.leak_score(n_words):
-                _, length, _ = align(found[:end][::-1], wanted[:item_end][::-1])
-                end += passage.start - words.offsets[text]
-                best[text][item] = (share, self.item_ids[item], end - length, end)
+            if leak := self._leak(words.hashes[passage], part, n_words, own_hits):
+                score, first, end = leak
+                share = round(score / (MATCH * n_words), 4)
+                if item not in best[text] or share > best[text][item][0]:
+                    skipped = passage.start - words.offsets[text]
+                    best[text][item] = (share, self.item_ids[item], skipped + first, skipped + end)
         return {"leaks": [list(leaks.values()) for leaks in best]}
 
-    def _passages(self, words: Words) -> Iterator[tuple[int, int, slice, slice]]:
-        """Join n-grams to seeds, and chain the hits that lie close in one text and item."""
+    def _leak(
+        self, found: np.ndarray, part: slice, n_words: int, own_hits: np.ndarray
+    ) -> tuple[int, int, int] | None:
+        """The score, first word and end in `found` of its best alignment that is a leak.
+
+        An instruction can outscore a leak beside it, so it is blanked out for a second try.
+        """
+        size, leak_score = self.sensitivity.seed_words, self.sensitivity.leak_score
+        for own_only in (False, True):
+            wanted = self.words[part] * self.is_own[part] if own_only else self.words[part]
+            score, end, item_end = align(found, wanted)
+            if score < leak_score(n_words):
+                break
+            _, length, _ = align(found[:end][::-1], wanted[:item_end][::-1])
+            has_own_seed = np.any((own_hits >= end - length) & (own_hits + size <= end))
+            if score >= leak_score(n_words, own_only or has_own_seed):
+                return score, end - length, end
+        return None
+
+    def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Join n-grams to seeds: where each pair starts in texts and items, by whole items."""
+        firsts, hashes = words.windows(self.sensitivity.seed_words)
+        likely = np.flatnonzero(self.filter.may_hold(hashes))
+        likely = likely[hashes[likely].argsort()]
+        grams, starts, counts = np.unique(hashes[likely], return_index=True, return_counts=True)
+        low, high = (self.seeds.searchsorted(grams, side) for side in ("left", "right"))
+        in_item = self.seed_firsts[_ranges(low, high - low)]
+        order = in_item.argsort()
+        in_item, gram = in_item[order], owners(high - low)[order]
+        starts, counts = starts[gram], counts[gram]
+
+        opens = np.flatnonzero(opens_run(np.searchsorted(self.offsets, in_item, "right")))
+        borders = np.append(opens, len(in_item))
+        for first, end in slice_bounds(np.add.reduceat(counts, opens), HITS_PER_BATCH):
+            batch = slice(borders[first], borders[end])
+            in_text = firsts[likely[_ranges(starts[batch], counts[batch])]]
+            yield in_text, np.repeat(in_item[batch], counts[batch])
+
+    def _passages(
+        self, words: Words, in_text: np.ndarray, in_item: np.ndarray
+    ) -> Iterator[tuple[int, int, slice, slice, np.ndarray]]:
+        """Chain the hits that lie close in one text and item, and keep the chains that may leak.
+
+        With each come the places in its passage at which seeds of the item's own start.
+        """
         size, reach = self.sensitivity.seed_words, self.sensitivity.reach
-        firsts, hashes = words.windows(size)
-        cell = (hashes >> 64 - FILTER_BITS).view(np.int64)
-        likely = np.flatnonzero(self.filter[cell >> 3] >> (cell & 7) & 1)
-        low, high = (self.seeds.searchsorted(hashes[likely], side) for side in ("left", "right"))
-        in_text = np.repeat(firsts[likely], high - low)
-        in_item = self.seed_firsts[np.repeat(low, high - low) + places(high - low)]
         item = np.searchsorted(self.offsets, in_item, "right") - 1
         order = np.lexsort((in_text, item))
         in_text, in_item, item = in_text[order], in_item[order], item[order]
         text = np.searchsorted(words.offsets, in_text, "right") - 1
-
-        def around(hits: np.ndarray, bounds: np.ndarray) -> slice:
-            return slice(*np.clip([hits.min() - reach, hits.max() + size + reach], *bounds[:2]))
-
         is_far = np.diff(in_text, prepend=0) > 2 * reach
-        chains = np.flatnonzero(opens_run(item) | opens_run(text) | is_far).tolist()
-        for first, end in zip(chains, [*chains[1:], len(item)]):
-            passage = around(in_text[first:end], words.offsets[text[first] :])
-            part = around(in_item[first:end], self.offsets[item[first] :])
-            yield text[first], item[first], passage, part
+        chains = np.flatnonzero(opens_run(item) | opens_run(text) | is_far)
+        text, item, is_own = text[chains], item[chains], self.opens_own[in_item]
+
+        def around(hits: np.ndarray, offsets: np.ndarray, owner: np.ndarray) -> np.ndarray:
+            first, last = np.minimum.reduceat(hits, chains), np.maximum.reduceat(hits, chains)
+            return np.clip([first - reach, last + size + reach], offsets[owner], offsets[owner + 1])
+
+        passages, parts = around(in_text, words.offsets, text), around(in_item, self.offsets, item)
+        n_words = self.offsets[item + 1] - self.offsets[item]
+        needed = self.sensitivity.leak_score(n_words, np.logical_or.reduceat(is_own, chains))
+        of_all, of_own = self._ceilings(words, item, *passages)
+        may_leak = (of_all >= needed) | (of_own >= self.sensitivity.leak_score(n_words))
+        borders = np.append(chains, len(in_text))
+        for at in np.flatnonzero(may_leak):
+            hits, passage = slice(*borders[at : at + 2]), slice(*passages[:, at])
+            own_hits = in_text[hits][is_own[hits]] - passage.start
+            yield text[at], item[at], passage, slice(*parts[:, at]), own_hits
+
+    def _ceilings(
+        self, words: Words, item: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Per passage, a score that no alignment exceeds: with its item, then with its own text.
+
+        It is that of the passage's best stretch, if every word that the item holds were a match.
+        """
+        sizes = ends - starts
+        passage = owners(sizes)
+        pairs = words.hashes[_ranges(starts, sizes)] ^ scramble(item)[passage]
+        # The drop from one passage to the next is so deep that no stretch gains by crossing it.
+        drops = passage * (MATCH * sizes.max())
+        for held in (self.all_words, self.own_words):
+            points = np.where(held.may_hold(pairs), MATCH, max(MISMATCH, GAP))
+            totals = np.cumsum(points) - drops
+            gains = totals - np.minimum.accumulate(totals - points)
+            yield np.maximum.reduceat(gains, np.cumsum(sizes) - sizes)
 
 
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
@@ -194,12 +281,13 @@ def drop_contaminated(
 
 @staged_result
 def _seeded_items(items: DataFrame, frequency: np.ndarray, sensitivity: Sensitivity) -> DataFrame:
-    """`(item_id, text, seeds)` per distinct text with an n-gram. A seed is `(gram, start)`."""
+    """`(item_id, text, seeds, common)` per distinct text with an n-gram.
+
+    A seed is `(gram, start)`, and `common` lists the n-grams that many items share.
+    """
 
     def is_seed(gram: Column, rank: Column) -> Column:
-        in_few = gram["n_items"] <= sensitivity.max_seed_items
-        is_unlikely = gram["rate"] <= sensitivity.max_seed_rate
-        return (in_few & is_unlikely) | (rank < sensitivity.min_seeds)
+        return (gram["rate"] <= sensitivity.max_seed_rate) | (rank < sensitivity.min_seeds)
 
     by_text = items.groupBy(F.col("text").cast("string"))
     distinct = by_text.agg(F.min("item_id").alias("item_id")).withColumn("digest", text_digest())
@@ -210,9 +298,11 @@ def _seeded_items(items: DataFrame, frequency: np.ndarray, sensitivity: Sensitiv
     listed = with_fields(distinct, grams_of("text"))
     grams = stage(listed.select("digest", F.inline(F.arrays_zip("gram", "start", "rate"))))
     counted = lookup(grams, grams.groupBy("gram").agg(F.count("*").alias("n_items")), "gram")
-    described = F.struct("n_items", "rate", F.struct("gram", "start").alias("seed"))
+    described = F.struct("rate", F.struct("gram", "start").alias("seed"))
     seeds = F.filter(F.sort_array(F.collect_list(described)), is_seed)["seed"].alias("seeds")
-    return distinct.join(counted.groupBy("digest").agg(seeds), "digest").drop("digest")
+    is_common = F.col("n_items") > sensitivity.max_own_items
+    common = F.collect_list(F.when(is_common, F.col("gram"))).alias("common")
+    return distinct.join(counted.groupBy("digest").agg(seeds, common), "digest").drop("digest")
 
 
 def _distinct_grams(frequency: np.ndarray, size: int, texts: pa.Array) -> dict:
@@ -228,6 +318,28 @@ def _distinct_grams(frequency: np.ndarray, size: int, texts: pa.Array) -> dict:
     return {name: np.split(values, borders) for name, values in found.items()}
 
 
+def _own_text(
+    words: Words, common: np.ndarray, sensitivity: Sensitivity
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of the items, whether it opens an n-gram of its item's own, and is in one."""
+    size, n_words = sensitivity.seed_words, np.diff(words.offsets)
+    firsts, hashes = words.windows(size)
+    item, is_common = owners(n_words)[firsts], np.isin(hashes, common)
+    stretch = np.cumsum(opens_run(item) | opens_run(is_common))
+    is_long = np.bincount(stretch)[stretch] + size - 1 >= sensitivity.min_share * n_words[item]
+    own = firsts[~is_common | is_long]
+    opens_own, is_own = np.zeros((2, len(words.hashes)), bool)
+    opens_own[own] = True
+    for place in range(size):
+        is_own[own + place] = True
+    return opens_own, is_own
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, laid end to end."""
+    return np.repeat(starts, sizes) + places(sizes)
+
+
 def _words(column: pa.Array) -> Words:
     plain = pc.replace_substring_regex(pc.utf8_lower(column), r"[^\x00-\x7F\pL\pM\pN]", " ")
     texts = Texts.of(plain)

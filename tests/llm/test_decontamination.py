@@ -69,6 +69,28 @@ def test_an_instruction_that_many_items_share_is_no_leak(spark, any_blocks):
     assert leaks == [[], [(1.0, 7, 0, 35)]]
 
 
+@pytest.mark.parametrize("n_items", [8, 9, 40])
+def test_a_passage_or_problem_is_found_however_many_items_share_it(spark, n_items):
+    passage, problem, slots = prose(100, 120), prose(101, 59), [10, 30, 50]
+    questions = [f"{passage} {prose(200 + n, 15)}" for n in range(n_items)]
+    variants = [edited(problem, slots, n) for n in range(n_items)]
+    texts = [passage, " ".join(passage.split()[40:60]), edited(problem, slots, "other")]
+    items = benchmark(spark, questions + variants)
+    leaks = by_id(find_leaks(documents(spark, texts), items), "leaks")
+    assert [len(found) for found in leaks] == [n_items] * 3
+    assert set(leaks[0]) == {(0.8889, n, 0, 120) for n in range(n_items)}
+    assert set(leaks[2]) == {(0.9237, n_items + n, 0, 59) for n in range(n_items)}
+
+
+def test_shared_text_is_judged_for_each_item_and_hides_no_leak_beside_it(spark):
+    shared = prose(99, 30)
+    items = [f"{shared} {prose(seed, size)}" for seed, size in enumerate([100] * 10 + [5])]
+    excerpt = " ".join(items[3].split()[60:74])
+    texts = [shared, f"{excerpt} {shared}", edited(items[4], range(30, 130, 3))]
+    leaks = by_id(find_leaks(documents(spark, texts), benchmark(spark, items)), "leaks")
+    assert [[leak.item_id for leak in found] for found in leaks] == [[10], [10, 3], [10, 4]]
+
+
 @pytest.mark.parametrize("items", [[], [None, "", "two words"]])
 def test_without_usable_items_every_document_is_clean(spark, items):
     docs = documents(spark, [None, "", "two words", ITEMS[0]])
