@@ -1,12 +1,13 @@
 """Find test items in training documents, even where they were edited or loosely reworded.
 
-Rare word n-grams of the items are the seeds: those whose words are unlikely to meet by chance,
-going by their frequency in the whole corpus. A document that holds a seed is joined to all items
-with that seed, and the words around it on both sides are aligned by Smith-Waterman, which tolerates
-replaced, inserted and dropped words. Case and punctuation are ignored throughout.
-
-Seeds are chosen across all items. The items are then indexed in blocks of bounded size, and each
-block travels to the documents, so the number of blocks has no effect on the result.
+Every word n-gram of an item is a seed, however frequent: text that has leaked often is frequent
+for that very reason. A document that holds a seed is joined to all items with that seed, and the
+words around it on both sides are aligned by Smith-Waterman, which tolerates replaced, inserted and
+dropped words. An upper bound on the score spares most chance hits that alignment. Case and
+punctuation are ignored throughout.
+
+Shared n-grams are counted across all items. The items are then indexed in blocks of bounded size,
+and each block travels to the documents, so the number of blocks has no effect on the result.
 """
 
 import math
@@ -22,10 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.llm.texts import (
-    SLICE_BYTES,
     Texts,
     Words,
-    byte_lengths,
     opens_run,
     owners,
     places,
@@ -45,8 +44,6 @@ BLOCK_BYTES = 16 << 20
 # Points of an alignment for an equal word, for a replaced one, and for one that a side lacks.
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# Words are counted in 2 ** COUNT_BITS cells. Sharing a cell only makes a word seem less rare.
-COUNT_BITS = 16
 FILTER_BITS = 24
 
 # A task works through the hits of seeds in batches of about this many, to bound its memory.
@@ -58,9 +55,7 @@ _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 class Sensitivity(NamedTuple):
     """What seeds an alignment, and which alignments are leaks.
 
-    A seed has `seed_words` words, and starts at a word of the corpus by chance with at most
-    `max_seed_rate`. An item's `min_seeds` rarest n-grams are seeds in any case. Alignments reach
-    `reach` words beyond their outermost seeds.
+    A seed has `seed_words` words. Alignments reach `reach` words beyond their outermost seeds.
 
     An alignment is a leak if it scores like a verbatim copy of `min_share` of the item, taken as at
     least `min_words` or the whole item, and at most `enough_words`.
@@ -72,8 +67,6 @@ class Sensitivity(NamedTuple):
 
     seed_words: int = 3
     max_own_items: int = 8
-    max_seed_rate: float = 1e-8
-    min_seeds: int = 8
     reach: int = 48
     min_share: float = 0.45
     min_words: int = 8
@@ -101,7 +94,7 @@ class SeedIndex:
     """The words of a block of items, and their seeds ordered by hash."""
 
     def __init__(self, items: pa.Table, sensitivity: Sensitivity):
-        words, seeds = _words(items["text"].combine_chunks()), items["seeds"].combine_chunks()
+        words = _words(items["text"].combine_chunks())
         self.sensitivity, self.item_ids = sensitivity, items["item_id"].to_pylist()
         self.words, self.offsets = words.hashes, words.offsets
         common = items["common"].combine_chunks().flatten().to_numpy().view(np.uint64)
@@ -110,10 +103,11 @@ class SeedIndex:
         pairs = words.hashes ^ scramble(item)
         self.all_words, self.own_words = HashFilter(pairs), HashFilter(pairs[self.is_own])
 
-        grams, starts = (field.to_numpy() for field in seeds.flatten().flatten())
-        firsts = words.offsets[seeds.value_parent_indices().to_numpy()] + starts
-        hashes = grams.view(np.uint64)
-        order = hashes.argsort()
+        firsts, hashes = words.windows(sensitivity.seed_words)
+        order = hashes.argsort(kind="stable")
+        # Where an item repeats an n-gram, its first and last places span all the others.
+        is_first = opens_run(hashes[order]) | opens_run(item[firsts[order]])
+        order = order[is_first | np.roll(is_first, -1)]
         self.seeds, self.seed_firsts = hashes[order], firsts[order]
         self.filter = HashFilter(self.seeds)
 
@@ -245,18 +239,18 @@ def find_leaks(
     Each is `(score, item_id, first_word, end_word)`, with score 1 for a verbatim copy. An item
     is listed once per document, at the first of its best passages, and items with equal texts go by
     their smallest id. Null texts, and items shorter than a seed, match nothing. Without items all
-    documents are clean. A repeated row gets the same result each time.
+    documents are clean. A row's result doesn't depend on the other rows.
 
-    `docs` is read once to count words and once per block. With one block it is not shuffled.
+    `docs` is read once per block. With one block it is not shuffled.
     """
-    seeded = _seeded_items(items, _word_frequency(docs), sensitivity)
-    (n_bytes,) = seeded.agg(F.sum(F.octet_length("text") + 8)).first()
+    distinct = _distinct_items(items, sensitivity)
+    (n_bytes,) = distinct.agg(F.sum(F.octet_length("text") + 8)).first()
     n_blocks = math.ceil((n_bytes or 1) / BLOCK_BYTES)
-    id_type = seeded.schema["item_id"].dataType.simpleString()
+    id_type = distinct.schema["item_id"].dataType.simpleString()
     leak = f"struct<score: double, item_id: {id_type}, first_word: int, end_word: int>"
 
     def leaks_of(block: int) -> Column:
-        own = seeded.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block)
+        own = distinct.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block)
         index = SeedIndex(own.toArrow(), sensitivity)
         return text_function(index.leaks, f"leaks array<{leak}>")("text")["leaks"]
 
@@ -280,42 +274,26 @@ def drop_contaminated(
 
 
 @staged_result
-def _seeded_items(items: DataFrame, frequency: np.ndarray, sensitivity: Sensitivity) -> DataFrame:
-    """`(item_id, text, seeds, common)` per distinct text with an n-gram.
-
-    A seed is `(gram, start)`, and `common` lists the n-grams that many items share.
-    """
-
-    def is_seed(gram: Column, rank: Column) -> Column:
-        return (gram["rate"] <= sensitivity.max_seed_rate) | (rank < sensitivity.min_seeds)
-
+def _distinct_items(items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """`(item_id, text, common)` per distinct text with an n-gram, and those that many share."""
     by_text = items.groupBy(F.col("text").cast("string"))
     distinct = by_text.agg(F.min("item_id").alias("item_id")).withColumn("digest", text_digest())
-    grams_of = text_function(
-        partial(_distinct_grams, frequency, sensitivity.seed_words),
-        "gram array<long>, start array<long>, rate array<double>",
-    )
+    grams_of = text_function(partial(_distinct_grams, sensitivity.seed_words), "grams array<long>")
     listed = with_fields(distinct, grams_of("text"))
-    grams = stage(listed.select("digest", F.inline(F.arrays_zip("gram", "start", "rate"))))
+    grams = stage(listed.select("digest", F.explode("grams").alias("gram")))
     counted = lookup(grams, grams.groupBy("gram").agg(F.count("*").alias("n_items")), "gram")
-    described = F.struct("rate", F.struct("gram", "start").alias("seed"))
-    seeds = F.filter(F.sort_array(F.collect_list(described)), is_seed)["seed"].alias("seeds")
     is_common = F.col("n_items") > sensitivity.max_own_items
     common = F.collect_list(F.when(is_common, F.col("gram"))).alias("common")
-    return distinct.join(counted.groupBy("digest").agg(seeds, common), "digest").drop("digest")
+    return distinct.join(counted.groupBy("digest").agg(common), "digest").drop("digest")
 
 
-def _distinct_grams(frequency: np.ndarray, size: int, texts: pa.Array) -> dict:
-    """The n-grams of each text, the word at which they first start, and their rate by chance."""
+def _distinct_grams(size: int, texts: pa.Array) -> dict:
+    """The hashes of the n-grams of each text, each of them once."""
     words = _words(texts)
     firsts, hashes = words.windows(size)
     text = np.searchsorted(words.offsets, firsts, "right") - 1
-    (text, grams), once = np.unique([text, hashes.view(np.int64)], axis=1, return_index=True)
-    word_rate = frequency[words.hashes >> 64 - COUNT_BITS]
-    rates = np.prod([word_rate[firsts[once] + place] for place in range(size)], axis=0)
-    found = {"gram": grams, "start": firsts[once] - words.offsets[text], "rate": rates}
-    borders = np.searchsorted(text, np.arange(1, len(texts)))
-    return {name: np.split(values, borders) for name, values in found.items()}
+    text, grams = np.unique([text, hashes.view(np.int64)], axis=1)
+    return {"grams": np.split(grams, np.searchsorted(text, np.arange(1, len(texts))))}
 
 
 def _own_text(
@@ -344,22 +322,3 @@ def _words(column: pa.Array) -> Words:
     plain = pc.replace_substring_regex(pc.utf8_lower(column), r"[^\x00-\x7F\pL\pM\pN]", " ")
     texts = Texts.of(plain)
     return Words.of(texts, _IN_WORD[texts.data])
-
-
-def _word_frequency(docs: DataFrame) -> np.ndarray:
-    """The share of all words of the corpus that falls into each cell."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNT_BITS, np.int64)
-        for batch in batches:
-            for first, end in slice_bounds(byte_lengths(batch[0]) + 1, SLICE_BYTES):
-                cells = _words(batch[0][first:end]).hashes >> 64 - COUNT_BITS
-                np.add.at(counts, cells.view(np.int64), 1)
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "n_words": counts[counts > 0]})
-
-    texts = docs.select(F.col("text").cast("string"))
-    per_task = texts.mapInArrow(count, "cell long, n_words long")
-    cells, n_words = per_task.groupBy("cell").sum("n_words").toArrow().columns
-    counts = np.ones(1 << COUNT_BITS)
-    counts[cells.to_numpy()] += n_words.to_numpy()
-    return counts / counts.sum()

@@ -61,6 +61,15 @@ def test_an_item_is_found_however_often_it_has_leaked(spark):
     assert leaks == [[(1.0, 1, 0, 16)]] * 2000
 
 
+@pytest.mark.parametrize(("changed", "score"), [([], 0.5), ([6, 13], 0.425)])
+def test_an_excerpt_is_found_however_often_it_has_leaked(spark, changed, score):
+    excerpt = edited(" ".join(ITEMS[0].split()[:20]), changed)
+    texts = [f"{prose(1000 + n, 40)} {'' if n % 3 else excerpt}" for n in range(900)]
+    leaks = by_id(find_leaks(documents(spark, texts), benchmark(spark, ITEMS)), "leaks")
+    assert sum(map(bool, leaks)) == 300
+    assert leaks == [[(score, 0, 40, 60)], [], []] * 300
+
+
 def test_an_instruction_that_many_items_share_is_no_leak(spark, any_blocks):
     instruction = prose(99, 15)
     items = [f"{instruction} {prose(seed, 20)}" for seed in range(30)]
