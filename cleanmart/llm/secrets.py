@@ -3,8 +3,9 @@
 Three patterns catch well-known notations. Beyond them, every long run of the characters that keys
 are written in is a candidate. For each character class, a window slides over the candidate's
 stretches of that class while symbol counts are updated one step at a time, and the candidate is a
-secret if some window's Shannon entropy reaches the class's threshold. An allow-list suppresses
-candidates that are known to be harmless.
+secret if some window's Shannon entropy reaches the class's threshold. A stretch that is long enough
+for a candidate but shorter than its window is scored as one window, against a threshold scaled to
+its length. An allow-list suppresses candidates that are known to be harmless.
 
 Everything is a built-in expression on one row, so nothing is shuffled.
 """
@@ -82,16 +83,16 @@ def secret_spans(
     kind never overlap, but one secret may be of several kinds. The span of an assignment is its
     value. The allow-list doesn't apply to the notations. A null or empty text has no spans.
     """
+    shortest = min((symbols.window for symbols in classes), default=0)
 
     def looks_random(candidate: Column) -> Column:
         allowed = (candidate.rlike(rf"\A(?:{pattern})\z") for pattern in allow_list)
-        random = (_has_random_window(candidate, symbols) for symbols in classes)
+        random = (_has_random_window(candidate, symbols, shortest) for symbols in classes)
         return ~reduce(or_, allowed, F.lit(False)) & reduce(or_, random)
 
     found = [_spans(text, notation, rank) for rank, notation in enumerate(NOTATIONS)]
     if classes:
         symbol = _one_of("".join(symbols.alphabet for symbols in classes))
-        shortest = min(symbols.window for symbols in classes)
         candidates = Notation(ENTROPY_KIND, f"(?<!{symbol}){symbol}{{{shortest},}}")
         found.append(_spans(text, candidates, len(NOTATIONS), looks_random))
     return F.transform(
@@ -123,7 +124,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", **options) -> DataFr
 
 
 def peak_entropy(run: Column, symbols: CharacterClass) -> Column:
-    """The highest entropy of any window of `run`, which must fill one and be of that class.
+    """The highest entropy of any window of `run`, which is of that class, or of all if shorter.
 
     With counts c in a window of w, the entropy is log2(w) - sum(c log2 c) / w. A step changes two
     counts, and so only two terms of that sum.
@@ -152,19 +153,24 @@ def peak_entropy(run: Column, symbols: CharacterClass) -> Column:
             lambda code, at: F.struct(
                 code.alias("entering"),
                 F.coalesce(F.get(codes, at - window), F.lit(-1)).alias("leaving"),
-                (at >= window - 1).alias("is_full"),
+                (at >= F.least(F.size(codes), F.lit(window)) - 1).alias("is_full"),
             ),
         )
 
     codes = F.transform(F.split(run, ""), lambda one: F.position(one, F.lit(symbols.alphabet)) - 1)
     empty = state(F.array_repeat(F.lit(0), len(symbols.alphabet)), F.lit(0.0), F.lit(math.inf))
-    return math.log2(window) - F.aggregate(_let(codes, moves), empty, slide)["lowest"] / window
+    filled = F.least(F.length(run), F.lit(window))
+    return F.log2(filled) - F.aggregate(_let(codes, moves), empty, slide)["lowest"] / filled
 
 
-def _has_random_window(candidate: Column, symbols: CharacterClass) -> Column:
-    long_runs = F.lit(f"{_one_of(symbols.alphabet)}{{{symbols.window},}}")
-    runs = F.regexp_extract_all(candidate, long_runs, 0)
-    return F.exists(runs, lambda run: peak_entropy(run, symbols) >= symbols.min_entropy - 1e-9)
+def _has_random_window(candidate: Column, symbols: CharacterClass, shortest: int) -> Column:
+    def is_random(run: Column) -> Column:
+        # n characters have at most log2(n) bits each, and a short run needs the same share of that.
+        scale = F.least(F.log2(F.length(run)) / math.log2(symbols.window), F.lit(1.0))
+        return peak_entropy(run, symbols) >= symbols.min_entropy * scale - 1e-9
+
+    long_runs = F.lit(f"{_one_of(symbols.alphabet)}{{{shortest},}}")
+    return F.exists(F.regexp_extract_all(candidate, long_runs, 0), is_random)
 
 
 def _spans(

@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import Counter
+from string import ascii_letters, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,23 @@ def test_most_random_keys_are_found_by_their_entropy(spark, symbols):
     assert sum(("entropy", 2, 42) in spans for spans in found) >= 190
 
 
+@pytest.mark.parametrize("size", [20, 21, 22, 23])
+def test_most_mixed_case_keys_shorter_than_their_window_are_found(spark, size):
+    # The keys are made up for the test.
+    chance = random.Random(size)
+    texts = [f"é {''.join(chance.choices(digits + ascii_letters, k=size))}." for _ in range(400)]
+    found = by_id(find_secrets(documents(spark, texts)), "secrets")
+    n_found = sum(("entropy", 2, 2 + size) in spans for spans in found)
+    assert n_found >= 340
+
+
+def test_a_short_run_is_redacted_only_if_it_looks_random(spark):
+    # The keys are made up for the test.
+    harmless = [RANDOM_KEY[:19], "q7Zx" * 5, "parseQuickBrownFoxJump", "docs/quick-brown/fox_24"]
+    docs = documents(spark, [f"use {RANDOM_KEY[:20]} here", *harmless])
+    assert by_id(redact_secrets(docs), "text") == ["use [SECRET] here", *harmless]
+
+
 def test_the_allow_list_suppresses_harmless_strings_but_no_notation(spark):
     harmless = [
         "TheQuickBrownFoxJumpsOverLazyDogs",
