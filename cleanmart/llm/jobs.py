@@ -68,7 +68,8 @@ def shard_documents(spark: SparkSession, data: Inputs, n_shards: int = 40) -> Da
 def scan_secrets(spark: SparkSession, data: Inputs) -> DataFrame:
     """List the credentials in every document as `kind:start:end`, and count them by notation.
 
-    `base_sha256` is the checksum of that list without the spans found by their entropy.
+    A span is a whole match, so that of an assignment starts at its keyword. `base_sha256` is the
+    checksum of the list without the spans found by their entropy.
     """
 
     def listed(spans: Column) -> Column:
@@ -80,7 +81,7 @@ def scan_secrets(spark: SparkSession, data: Inputs) -> DataFrame:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long")
 
     by_notation = F.filter("secrets", lambda span: span.kind != ENTROPY_KIND)
-    return find_secrets(read_spread(spark, data, "documents")).select(
+    return find_secrets(read_spread(spark, data, "documents"), whole_matches=True).select(
         "doc_id",
         *(count(notation.kind).alias(f"n_{notation.kind}") for notation in NOTATIONS),
         F.sha2(listed(by_notation), 256).alias("base_sha256"),

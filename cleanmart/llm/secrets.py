@@ -76,12 +76,14 @@ def secret_spans(
     text: Column,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> Column:
     """An array of `(kind, start, end)`, in code points from 0 with the end exclusive.
 
     Spans are ordered by start, then by kind as in `NOTATIONS`, with `entropy` last. Those of one
     kind never overlap, but one secret may be of several kinds. The span of an assignment is its
-    value. The allow-list doesn't apply to the notations. A null or empty text has no spans.
+    value, or with `whole_matches` all from its keyword on. The allow-list doesn't apply to the
+    notations. A null or empty text has no spans.
     """
     shortest = min((symbols.window for symbols in classes), default=0)
 
@@ -90,7 +92,10 @@ def secret_spans(
         random = (_has_random_window(candidate, symbols, shortest) for symbols in classes)
         return ~reduce(or_, allowed, F.lit(False)) & reduce(or_, random)
 
-    found = [_spans(text, notation, rank) for rank, notation in enumerate(NOTATIONS)]
+    found = [
+        _spans(text, notation, rank, whole_matches=whole_matches)
+        for rank, notation in enumerate(NOTATIONS)
+    ]
     if classes:
         symbol = _one_of("".join(symbols.alphabet for symbols in classes))
         candidates = Notation(ENTROPY_KIND, f"(?<!{symbol}){symbol}{{{shortest},}}")
@@ -174,7 +179,11 @@ def _has_random_window(candidate: Column, symbols: CharacterClass, shortest: int
 
 
 def _spans(
-    text: Column, notation: Notation, rank: int, accept: Callable[[Column], Column] | None = None
+    text: Column,
+    notation: Notation,
+    rank: int,
+    accept: Callable[[Column], Column] | None = None,
+    whole_matches: bool = False,
 ) -> Column:
     """The accepted secrets among the leftmost non-overlapping matches.
 
@@ -183,16 +192,20 @@ def _spans(
     """
     pattern = F.lit(notation.pattern)
 
-    def span(secret: Column, end: Column) -> Column:
+    def span(match: Column, end: Column) -> Column:
+        secret, covered = match["secret"], match["whole" if whole_matches else "secret"]
         accepted = (F.length(secret) >= notation.min_length) & (accept(secret) if accept else True)
-        fields = end - F.length(secret), F.lit(rank), end, F.lit(notation.kind)
+        fields = end - F.length(covered), F.lit(rank), end, F.lit(notation.kind)
         return F.when(accepted, F.struct(*fields))
 
     def located(secrets: Column) -> Column:
         gaps = F.slice(F.split(text, notation.pattern), 1, F.size(secrets))
         matches = F.regexp_extract_all(text, pattern, 0) if notation.group else secrets
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(secrets, _running(steps, lambda left, right: left + right), span)
+        parts = F.zip_with(
+            matches, secrets, lambda one, part: F.struct(one.alias("whole"), part.alias("secret"))
+        )
+        spans = F.zip_with(parts, _running(steps, lambda left, right: left + right), span)
         found = F.filter(spans, lambda one: one.isNotNull()).cast(_SPANS)
         return F.when(F.size(secrets) > 0, found).otherwise(F.array().cast(_SPANS))
 

@@ -28,7 +28,7 @@ PLAIN_RULES = {
 
 def plain_scan(text):
     spans = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, group, shortest)) in enumerate(PLAIN_RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -52,6 +52,16 @@ def test_notations_match_a_plain_scan(spark, capsys):
     assert "Python" not in physical_plan(result, capsys)
 
 
+def test_a_listed_assignment_starts_at_its_keyword_and_needs_a_long_value(spark):
+    # The credentials are made up for the test.
+    texts = ['😀 Token = "exampleexample"', "password = elevenchars"]
+    result = jobs.scan_secrets(spark, {"documents": documents(spark, texts)})
+    assert by_id(result, "n_assign", "spans", "base_sha256") == [
+        (1, "assign:2:25", hashlib.sha256(b"assign:2:25").hexdigest()),
+        (0, "", hashlib.sha256(b"").hexdigest()),
+    ]
+
+
 @pytest.mark.parametrize("symbols", CHARACTER_CLASSES)
 def test_incremental_entropy_matches_counting_each_window(spark, symbols):
     def entropy(window):
