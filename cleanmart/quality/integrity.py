@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cleanmart.operators.frames import evaluate_once, quoted
 from cleanmart.operators.skew import HotKeys, lookup
 
 ORPHANED_BY = "orphaned_by"
@@ -35,6 +36,27 @@ def mark_orphans(rows: DataFrame, foreign_keys: Sequence[ForeignKey]) -> DataFra
     return rows
 
 
+def mark_orphans_by_key(
+    rows: DataFrame, foreign_keys: Sequence[ForeignKey], key: str, checked: Column
+) -> DataFrame:
+    """Like `mark_orphans` for the `checked` rows, each of which must have a `key` to itself.
+
+    Only ids travel to the parents, and the outcome is joined back by `key`. So rows that have just
+    been shuffled by it stay where they are, instead of moving once more for each foreign key.
+    """
+    references = [foreign.column for foreign in foreign_keys if foreign.column in rows.columns]
+    if not references:
+        return mark_orphans(rows, foreign_keys)
+    others = [name for name in dict.fromkeys(references) if name != key]
+    # The join's null filter must not get below that shuffle, or the two sides would not share it.
+    ids = rows.where(checked).select(evaluate_once(F.col(key)).alias(key), *others)
+    outcomes = mark_orphans(ids, foreign_keys).drop(*others)
+    if outcomes.columns == [key, ORPHANED_BY]:
+        outcomes = outcomes.where(F.isnotnull(ORPHANED_BY))
+    marked = rows.drop(ORPHANED_BY).join(outcomes, key, "left")
+    return marked.select(*quoted(dict.fromkeys([*rows.columns, *marked.columns])))
+
+
 def drop_orphans(rows: DataFrame, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     """The rows that have all their parents."""
     for key in foreign_keys:

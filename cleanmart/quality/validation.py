@@ -10,7 +10,7 @@ from cleanmart.functions.text import null_sentinels
 from cleanmart.operators.duplicates import distinct_versions
 from cleanmart.operators.frames import aggregate_to_rows, evaluate_once, small_frame
 from cleanmart.operators.skew import HotKeys
-from cleanmart.quality.integrity import ORPHANED_BY, ForeignKey, mark_orphans
+from cleanmart.quality.integrity import ORPHANED_BY, ForeignKey, mark_orphans, mark_orphans_by_key
 from cleanmart.quality.rules import (
     FAILURE_SEPARATOR,
     NAME_SEPARATOR,
@@ -18,7 +18,7 @@ from cleanmart.quality.rules import (
     TableRules,
     failure_label,
 )
-from cleanmart.runtime.scratch import stage
+from cleanmart.runtime.scratch import COMPACT_PARQUET, stage
 
 DELIVERED = "delivered"
 FAILED_CHECKS = "failed_checks"
@@ -63,10 +63,20 @@ class Verdicts:
         one_row_per_foreign_key = orphans.groupBy(ORPHANED_BY).agg(F.count("*").alias("n_records"))
         return orphans.join(F.broadcast(one_row_per_foreign_key), ORPHANED_BY)
 
-    def with_foreign_keys(self, foreign_keys: Sequence[ForeignKey]) -> "Verdicts":
-        """Also check the valid rows against their parents. The first broken key counts."""
-        only_if_valid = F.when(F.isnull(FAILED_CHECKS), F.col(ORPHANED_BY))
-        marked = mark_orphans(self.rows, foreign_keys).withColumn(ORPHANED_BY, only_if_valid)
+    def with_foreign_keys(
+        self, foreign_keys: Sequence[ForeignKey], by_key: bool = False
+    ) -> "Verdicts":
+        """Also check the valid rows against their parents. The first broken key counts.
+
+        `by_key` shuffles ids instead of whole rows, and gives the parents' columns to valid rows
+        only. It is for verdicts that come from `validate`, with a key that is required.
+        """
+        valid = F.isnull(FAILED_CHECKS)
+        if by_key:
+            marked = mark_orphans_by_key(self.rows, foreign_keys, self.rules.key, valid)
+        else:
+            only_if_valid = F.when(valid, F.col(ORPHANED_BY))
+            marked = mark_orphans(self.rows, foreign_keys).withColumn(ORPHANED_BY, only_if_valid)
         return replace(self, rows=marked, foreign_keys=foreign_keys)
 
     def refused(self) -> "Verdicts":
@@ -83,7 +93,8 @@ class Verdicts:
 
         The refused rows lie together in each file, so reading only them skips most of its pages.
         """
-        return replace(self, rows=stage(self.slim().rows.sortWithinPartitions(_accepted())))
+        in_order = self.slim().rows.sortWithinPartitions(_accepted(), self.rules.key)
+        return replace(self, rows=stage(in_order, **COMPACT_PARQUET))
 
     def summary(self) -> DataFrame:
         """Counts of the delivered, distinct, clean and rejected rows, ignoring foreign keys."""

@@ -65,9 +65,14 @@ class Shop:
             self._verdicts[source] = validate(self.delivered(source), self.rules[source], hot)
         return self._verdicts[source]
 
-    def final_verdicts(self, source: str, parents: Parents) -> Verdicts:
-        """The `verdicts`, with the valid rows also checked against `parents`."""
-        return self.verdicts(source).with_foreign_keys(self.foreign_keys(source, parents))
+    def final_verdicts(self, source: str, parents: Parents, all_columns: bool = False) -> Verdicts:
+        """The `verdicts`, with the valid rows also checked against `parents`.
+
+        If the caller needs `all_columns`, the rows stay where validation has put them and only ids
+        are shuffled. That takes a source whose own key is not hot, as those don't lie by key.
+        """
+        by_key = all_columns and not self._hot_keys(source).get(self.rules[source].key)
+        return self.verdicts(source).with_foreign_keys(self.foreign_keys(source, parents), by_key)
 
     def clean(self, source: str) -> DataFrame:
         """The rows that meet the source's rules, whether or not their parents do."""

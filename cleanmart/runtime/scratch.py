@@ -17,6 +17,9 @@ from cleanmart.runtime.files import OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Writer options for large tables of records. Version 2 stores ids and times as differences.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _temporary: ContextVar[list[OwnFolder]] = ContextVar("temporary_stages")
 
 
@@ -41,15 +44,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return folder
 
 
-def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, reader: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute `rows` once and return them as a table, read by their own session or by `reader`.
 
     The table lasts until the enclosing `temporary_stages` block ends, or else the application.
+    `options` go to the Parquet writer.
     """
     spark = reader or rows.sparkSession
     folder = scratch_folder(spark, "stage")
     _temporary.get([]).append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").options(**options).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

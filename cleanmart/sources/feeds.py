@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cleanmart.functions.parsing import convert
 from cleanmart.runtime.files import TaskFiles
-from cleanmart.runtime.scratch import stage
+from cleanmart.runtime.scratch import COMPACT_PARQUET, stage
 from cleanmart.sources.formats import DAMAGE, Record
 
 # One of the functions in `formats`.
@@ -58,7 +58,7 @@ class Feed:
 
     def load(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Like `read` for the files that are ok, and the report on all, from one decoding."""
-        rows = stage(self._decoded(files, ("ok",)))
+        rows = stage(self._decoded(files, ("ok",)), **COMPACT_PARQUET)
         return self._records(rows), rows.where(F.isnotnull("status")).select(*FILE_REPORT)
 
     def _decoded(self, files: DataFrame, wanted: Sequence[str]) -> DataFrame:

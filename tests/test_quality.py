@@ -1,6 +1,7 @@
 """Rules, verdicts, foreign keys and quarantines. The bad values are made up for the tests."""
 
 import math
+import re
 from datetime import datetime
 
 import pytest
@@ -20,6 +21,7 @@ from cleanmart.quality import (
     validate_each,
 )
 from cleanmart.retail.rules import shop_rules
+from cleanmart.runtime.scratch import stage
 from cleanmart.sources.store import Store
 from tests.support import assert_same_rows, frame, physical_plan, stop
 
@@ -203,3 +205,26 @@ def test_a_replay_that_stops_halfway_releases_each_row_once(
 
 def test_an_absent_foreign_key_column_has_no_violations(spark):
     assert missing_parents(spark.range(3), "parent_id", spark.range(1)).isEmpty()
+
+
+@pytest.mark.parametrize("parent_columns", [["size"], ["size", "size_key"]])
+def test_checking_parents_by_key_gives_the_same_verdicts(spark, verdicts, parent_columns):
+    sizes = frame(spark, "size double, size_key int", [(1.0, 7)]).select(*parent_columns)
+    foreign_keys = [
+        ForeignKey("colour", "paints", frame(spark, "colour string", [("red",)])),
+        ForeignKey("size", "sizes", sizes),
+    ]
+    plain, by_key = (verdicts.with_foreign_keys(foreign_keys, way) for way in (False, True))
+    assert by_key.rows.columns == plain.rows.columns
+    assert_same_rows(by_key.accepted(), plain.accepted())
+    assert_same_rows(by_key.rows.drop("size_key"), plain.rows.drop("size_key"))
+
+
+def test_checking_parents_by_key_shuffles_whole_rows_only_once(spark, as_if_huge, capsys):
+    verdicts = validate(stage(frame(spark, SCHEMA, BOXES)), RULES, hot={})
+    sizes = ForeignKey("size", "sizes", frame(spark, "size double, n int", [(1.0, 7)]), hot={})
+    rows = verdicts.with_foreign_keys([sizes], by_key=True).rows
+    rows.collect()
+    plan = physical_plan(rows, capsys).partition("== Initial Plan ==")[0]
+    shuffled_by = re.findall(r"- Exchange hashpartitioning\((?:\w+\()*(\w+)#", plan)
+    assert sorted(shuffled_by) == ["id", "record_id", "size", "size"]
