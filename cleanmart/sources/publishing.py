@@ -14,6 +14,9 @@ log = logging.getLogger(__name__)
 # Below the publishing folder: tables being written, and replaced ones that earlier runs published.
 DRAFTS, RETIRED = "_drafts", "_retired"
 
+# Published CSV is plain text, and Parquet keeps to the encodings that every reader knows.
+CODECS = {"parquet": "zstd", "csv": "none"}
+
 
 class Publication:
     """The folder `<path>/<table>` holds exactly a table's current rows, as plain Parquet or CSV.
@@ -38,8 +41,9 @@ class Publication:
 
         def write(name: str) -> None:
             table = self.store.table(name)
-            rows, options = table.read().drop(*without), FORMAT_OPTIONS[table.file_format()]
-            rows.write.save(drafts[name].path, table.file_format(), "append", **options)
+            rows, file_format = table.read().drop(*without), table.file_format()
+            options = {**FORMAT_OPTIONS[file_format], "compression": CODECS[file_format]}
+            rows.write.save(drafts[name].path, file_format, "append", **options)
 
         try:
             map_together(self.spark, write, names)

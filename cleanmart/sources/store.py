@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from cleanmart.operators.frames import empty_frame, has_columns
 from cleanmart.runtime import files
-from cleanmart.runtime.scratch import scratch_folder
+from cleanmart.runtime.scratch import COMPACT_PARQUET, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,9 @@ FORMAT_OPTIONS = {
     },
 }
 
+# CSV with quoted line breaks is read a file at a time anyway, so gzip costs no parallelism.
+COMPRESSION = {"parquet": COMPACT_PARQUET, "csv": {"compression": "gzip"}}
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -166,7 +169,8 @@ class Table:
         if batch_id is None and previous:
             batch_id = previous.batch_id
         folder = files.OwnFolder(self.spark, self.path, f"{LOAD_PREFIX}{version:08d}")
-        rows.write.save(folder.path, file_format, "append", **layout, **FORMAT_OPTIONS[file_format])
+        options = FORMAT_OPTIONS[file_format] | COMPRESSION[file_format]
+        rows.write.save(folder.path, file_format, "append", **layout, **options)
         log.info("Wrote %s", folder.path)
         schema = rows.schema.jsonValue()
         manifest = Manifest(version, [*kept, folder.name], file_format, schema, batch_id)

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from cleanmart.plans import warehousing
@@ -71,3 +72,19 @@ def test_what_earlier_runs_made_is_listed_but_never_removed(spark, output, publi
     assert len(plain_read(f"{public}/a")) == 2
     assert [len(plain_read(folder)) for folder in publication.leftovers()] == [1, 1]
     assert all(Path(folder).is_dir() for folder in publication.leftovers())
+
+
+def test_tables_are_stored_compactly_and_csv_is_published_as_plain_text(spark, output, public):
+    def n_bytes(folder: str) -> int:
+        return sum(file.stat().st_size for file in Path(folder).rglob("part-*"))
+
+    store, ids = Store(spark, output), spark.range(0, 50_000, numPartitions=1)
+    store.table("ids").replace(ids)
+    store.table("listed").replace(ids, "csv")
+    Publication(store, public).publish(["ids", "listed"])
+    assert n_bytes(f"{output}/ids") < 50_000
+    assert n_bytes(f"{output}/listed") < n_bytes(f"{public}/listed") / 2
+    (published,) = Path(f"{public}/ids").glob("part-*")
+    assert pq.read_metadata(published).row_group(0).column(0).compression == "ZSTD"
+    assert_same_rows(plain_read(f"{public}/ids").fetchall(), ids)
+    assert_same_rows(plain_read(f"{public}/listed", "csv").fetchall(), ids)
