@@ -48,8 +48,9 @@ def number_rows(rows: DataFrame, order_by: str, name: str, start: int = 1) -> Da
     """Add a first column `name` that counts from `start`, without gaps, by ascending `order_by`.
 
     `order_by` must be unique. That column is read several times, so pass a stored or staged table.
+    Rows that come `with_ranges` of it keep them, and each range ends in one partition.
     """
-    ranged = with_ranges(rows, order_by)
+    ranged = rows if RANGE in rows.columns else with_ranges(rows, order_by)
     sizes = dict(ranged.groupBy(RANGE).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     offsets = list(accumulate(in_order, initial=start - 1))

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import date_key, is_weekend, time_key, time_literal, weekday_name
-from cleanmart.operators.frames import as_struct_type, conform, union_all
+from cleanmart.operators.frames import as_struct_type, conform, small_frame, union_all
 from cleanmart.operators.merging import keyed_absent_rows, upsert
-from cleanmart.operators.numbering import number_rows
+from cleanmart.operators.numbering import RANGE, number_rows, with_ranges
 from cleanmart.operators.skew import substitute
 from cleanmart.quality import missing_parents
 from cleanmart.retail.shop import Admit, Parents, admit_children, order_value
@@ -64,6 +64,9 @@ FOREIGN_KEYS = (
 
 MONTH_KEY = "month_key"
 
+# A task that has this many facts of one month writes them itself instead of sending them on.
+MIN_ROWS_PER_FILE = 50_000
+
 
 def dimension_rows(clean: DataFrame, loaded_at: datetime) -> DataFrame:
     """Clean customers or products as dimension rows without a key. Truth values become 0 and 1."""
@@ -162,9 +165,11 @@ class Warehouse:
         Rows that come without the table's key are numbered, for which they should be staged.
         """
         key, natural_key = COLUMNS[name][:2]
-        if key not in rows.columns:
-            rows = number_rows(rows, natural_key, key)
-        arranged, partition_by = _arrange(name, conform(rows, SCHEMAS[name]))
+        if key not in rows.columns and name in FACTS:
+            arranged, partition_by = _number_and_arrange(name, rows)
+        else:
+            keyed = rows if key in rows.columns else number_rows(rows, natural_key, key)
+            arranged, partition_by = _arrange(name, conform(keyed, SCHEMAS[name]))
         self.store.table(name).replace(arranged, partition_by=partition_by)
         return self._register(name)
 
@@ -328,12 +333,40 @@ class Warehouse:
         return rows
 
 
-def _arrange(name: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """A table's rows in their storage layout, and the columns that name its folders."""
+def _number_and_arrange(fact: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Like `_arrange` for facts that still need their keys.
+
+    Numbering brings each range of ids into one task. Where a range has enough rows of a month to
+    fill a file, they are written from there, and only the others are shuffled a second time.
+    """
+    key, natural_key = COLUMNS[fact][:2]
+    ranged = _with_month(fact, with_ranges(rows, natural_key))
+    sizes = ranged.groupBy(RANGE, MONTH_KEY).count()
+    one_row_per_file = sizes.where(F.col("count") >= MIN_ROWS_PER_FILE).drop("count").collect()
+    numbered = number_rows(ranged, natural_key, key)
+    if not one_row_per_file:
+        return _arrange(fact, conform(numbered, SCHEMAS[fact]))
+    files = F.broadcast(small_frame(rows.sparkSession, "_ids int, _month int", one_row_per_file))
+    # Null-safe equality adds no filter to either part, so both read the same numbering shuffle.
+    fills_file = F.equal_null(RANGE, "_ids") & F.equal_null(MONTH_KEY, "_month")
+    parts = (numbered.join(files, fills_file, how) for how in ("anti", "semi"))
+    return _arrange(fact, *(conform(part, SCHEMAS[fact]) for part in parts))
+
+
+def _arrange(name: str, rows: DataFrame, *in_place: DataFrame) -> tuple[DataFrame, list[str]]:
+    """A table's rows in their storage layout, and the columns that name its folders.
+
+    `in_place` are further rows of a fact, which keep their partitions.
+    """
     if name not in FACTS:
         return rows, []
     day, time = f"{FACTS[name]}_date_key", f"{FACTS[name]}_time_key"
-    by_month = rows.withColumn(MONTH_KEY, F.floor(F.col(day) / 100).cast("int"))
     # Rebalancing splits a crowded month over several tasks and gathers quiet ones.
-    balanced = by_month.hint("rebalance", MONTH_KEY)
-    return balanced.sortWithinPartitions(MONTH_KEY, day, time), [MONTH_KEY]
+    balanced = _with_month(name, rows).hint("rebalance", MONTH_KEY)
+    placed = union_all([balanced, *(_with_month(name, part) for part in in_place)])
+    return placed.sortWithinPartitions(MONTH_KEY, day, time), [MONTH_KEY]
+
+
+def _with_month(fact: str, rows: DataFrame) -> DataFrame:
+    day = F.col(f"{FACTS[fact]}_date_key")
+    return rows.withColumn(MONTH_KEY, F.floor(day / 100).cast("int"))

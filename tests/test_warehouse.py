@@ -10,6 +10,7 @@ from cleanmart.plans.ingestion import check_source_files
 from cleanmart.plans.sql import sql_for
 from cleanmart.retail.feeds import FEEDS
 from cleanmart.retail.warehouse import SCHEMAS, Warehouse
+from cleanmart.runtime.scratch import stage
 from cleanmart.sources.inputs import read_input, read_inputs
 from cleanmart.sources.store import Store
 from tests.support import assert_same_rows, physical_plan, query, stop
@@ -176,3 +177,23 @@ def test_repeating_the_order_increments_changes_nothing(spark, tiny_data, output
     warehousing.append_fact_orders(spark, tiny_data, output)
     again = warehousing.append_fact_orders(spark, tiny_data, output)
     assert_same_rows(again, query(tiny_data, sql_for("append_fact_orders")))
+
+
+def test_facts_that_fill_a_file_are_written_by_the_task_that_numbers_them(
+    spark, output, monkeypatch
+):
+    monkeypatch.setattr("cleanmart.retail.warehouse.MIN_ROWS_PER_FILE", 100)
+    events = spark.range(1, 1_001).selectExpr(
+        "2 * id AS event_id",
+        "id AS customer_key",
+        "id AS product_key",
+        "'view' AS event_type",
+        "make_timestamp_ntz(2024, if(id % 50 = 0, 2, 1), 1 + id % 28, 0, 0, 0) AS event_timestamp",
+    )
+    warehouse = Warehouse(Store(spark, output))
+    keys = warehouse.load_events(stage(events)).select("event_key", "event_id", "customer_key")
+    assert_same_rows(keys, [(n, 2 * n, n) for n in range(1, 1_001)])
+
+    # Each of the two ranges writes its own January, and their few February rows are gathered.
+    months = [path.split("/")[-2] for path in warehouse.read("fact_events").inputFiles()]
+    assert sorted(months) == ["month_key=202401", "month_key=202401", "month_key=202402"]
