@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cleanmart.operators.frames import null_safe_key
+from cleanmart.operators.frames import null_safe_key, quoted
 from cleanmart.operators.skew import HotKeys, hot_keys, is_hot, lookup
 from cleanmart.runtime.scratch import stage
 from cleanmart.runtime.session import task_slots
@@ -14,6 +14,25 @@ RECORDS_PER_BLOCK = 1_000
 PAIRS_PER_TASK = 20_000_000
 MAX_PAIR_TASKS = 200_000
 
+CELLS_PER_TASK = 2_000_000
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Like `distinct`, in tasks of about `CELLS_PER_TASK` values however large the table is.
+
+    Combining rows before the shuffle would hold a whole input split in memory, so that is done only
+    for the few rows with very many copies. `rows` is read several times.
+    """
+    columns = quoted(rows.columns)
+    n_tasks = max(task_slots(rows.sparkSession), rows.count() * len(columns) // CELLS_PER_TASK)
+    digest = F.xxhash64(*columns)
+    hot = hot_keys(rows, digest)
+    if not hot:
+        return rows.repartition(n_tasks, *columns).distinct()
+    crowded = is_hot(digest, hot)
+    ordinary = rows.where(~crowded).repartition(n_tasks, *columns)
+    return ordinary.distinct().unionByName(rows.where(crowded).distinct())
+
 
 def distinct_versions(rows: DataFrame, key: Column, hot: HotKeys | None = None) -> DataFrame:
     """Drop repeated rows and find the keys with several versions, shuffling every row only once.

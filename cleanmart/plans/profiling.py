@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cleanmart.functions.parsing import to_double, to_time
 from cleanmart.operators import profiling, sketches
+from cleanmart.operators.duplicates import distinct_rows
 from cleanmart.operators.frames import union_all
 from cleanmart.quality.validation import null_placeholders
 from cleanmart.retail.rules import SOURCES
@@ -22,7 +23,7 @@ def profile_sources(spark: SparkSession, data: Inputs) -> DataFrame:
     """
 
     def profile(source: str) -> DataFrame:
-        rows = null_placeholders(read_input(spark, data, f"shop_{source}")).distinct()
+        rows = distinct_rows(null_placeholders(read_input(spark, data, f"shop_{source}")))
         return profiling.profile_columns(rows).select(F.lit(source).alias("source"), "*")
 
     return union_all(map_together(spark, profile, SOURCES))

@@ -5,7 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cleanmart.operators import duplicates
 from cleanmart.operators.profiling import (
     correlate,
     describe_columns,
@@ -138,3 +140,12 @@ def test_active_users_per_month_year_and_overall(spark, sample_data):
     estimates = sorted(profiling.monthly_users_approx(spark, sample_data).collect())
     for estimate, exact in zip(estimates, sorted(query(sample_data, sql)), strict=True):
         assert estimate[:2] == exact[:2] and close_enough(estimate[2], exact[2])
+
+
+def test_repeats_are_dropped_in_tasks_of_bounded_size(spark, any_scale, monkeypatch):
+    monkeypatch.setattr(duplicates, "CELLS_PER_TASK", 200)
+    records = [(n, None if n % 3 else "a") for n in range(3_000)] + [(None, None), (0, "a")] * 50
+    distinct = duplicates.distinct_rows(frame(spark, "id int, note string", records))
+    assert_same_rows(distinct, set(records))
+    sizes = Counter(task for (task,) in distinct.select(F.spark_partition_id()).collect())
+    assert max(sizes.values()) <= 150
