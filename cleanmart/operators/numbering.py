@@ -5,6 +5,7 @@ starting after the rows of all earlier ranges. The cuts are constants in the pla
 gives the same numbers when it runs again.
 """
 
+from collections.abc import Mapping
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -28,12 +29,13 @@ SAMPLES_PER_RANGE = 200
 MAX_SAMPLES = 1_000_000
 
 
-def with_ranges(rows: DataFrame, key: str) -> DataFrame:
+def with_ranges(rows: DataFrame, key: str, n_rows: int | None = None) -> DataFrame:
     """Add the column `RANGE`: each row's range of `key`, from 0, rising with the key.
 
-    The key is a number or text. Nulls fall into range 0.
+    The key is a number or text. Nulls fall into range 0. Giving `n_rows` saves counting them.
     """
-    cuts, key_type = _range_cuts(rows, key), rows.schema[key].dataType
+    n_rows = rows.count() if n_rows is None else n_rows
+    cuts, key_type = _range_cuts(rows, key, n_rows), rows.schema[key].dataType
 
     # A binary search among the cuts, unrolled into one projection per step so that it is compiled.
     ranged = rows.withColumn(RANGE, F.lit(0))
@@ -44,14 +46,22 @@ def with_ranges(rows: DataFrame, key: str) -> DataFrame:
     return ranged
 
 
-def number_rows(rows: DataFrame, order_by: str, name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order_by: str,
+    name: str,
+    start: int = 1,
+    sizes: Mapping[int, int] | None = None,
+) -> DataFrame:
     """Add a first column `name` that counts from `start`, without gaps, by ascending `order_by`.
 
     `order_by` must be unique. That column is read several times, so pass a stored or staged table.
-    Rows that come `with_ranges` of it keep them, and each range ends in one partition.
+    Rows that come `with_ranges` of it keep them, and each range ends in one partition. A caller
+    that has counted the rows of each range can save a scan by passing these `sizes`.
     """
     ranged = rows if RANGE in rows.columns else with_ranges(rows, order_by)
-    sizes = dict(ranged.groupBy(RANGE).count().collect())
+    if sizes is None:
+        sizes = dict(ranged.groupBy(RANGE).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     offsets = list(accumulate(in_order, initial=start - 1))
     position = F.row_number().over(Window.partitionBy(RANGE).orderBy(order_by))
@@ -65,9 +75,8 @@ def number_groups(rows: DataFrame, key: str, name: str, start: int = 0) -> DataF
     return lookup(rows, number_rows(values, key, name, start), key).select(*rows.columns, name)
 
 
-def _range_cuts(rows: DataFrame, key: str) -> list:
+def _range_cuts(rows: DataFrame, key: str, n_rows: int) -> list:
     """The ascending keys at which the second and each later range begins."""
-    n_rows = rows.count()
     useful_slots = min(task_slots(rows.sparkSession), n_rows // MIN_ROWS_PER_RANGE)
     n_ranges = min(max(2, useful_slots, n_rows // MAX_ROWS_PER_RANGE), MAX_RANGES)
     fraction = min(n_ranges * SAMPLES_PER_RANGE, MAX_SAMPLES, n_rows) / max(n_rows, 1)

@@ -24,6 +24,7 @@ from cleanmart.retail.warehouse import (
     DIMENSION_OF,
     MONTH_KEY,
     Warehouse,
+    calendar_keys,
     date_dimension,
     dimension_rows,
     status_dimension,
@@ -287,7 +288,7 @@ def dim_date(
 
     It is not a full calendar. `date_key` is the integer yyyyMMdd, which the facts carry.
     """
-    dates = date_dimension(_surviving_times(Shop(spark, data, run_time)))
+    dates = date_dimension(calendar_keys(_surviving_times(Shop(spark, data, run_time)), "date"))
     return Warehouse(Store(spark, output)).replace("dim_date", dates)
 
 
@@ -302,7 +303,7 @@ def dim_time(
 
     `time_key` is the integer HHmmss, so 00:05:09 is 509.
     """
-    seconds = time_dimension(_surviving_times(Shop(spark, data, run_time)))
+    seconds = time_dimension(calendar_keys(_surviving_times(Shop(spark, data, run_time)), "time"))
     return Warehouse(Store(spark, output)).replace("dim_time", seconds)
 
 

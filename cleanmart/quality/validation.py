@@ -18,12 +18,15 @@ from cleanmart.quality.rules import (
     TableRules,
     failure_label,
 )
-from cleanmart.runtime.scratch import COMPACT_PARQUET, stage
+from cleanmart.runtime.scratch import COMPACT_PARQUET, stage, stage_and_count
 
 DELIVERED = "delivered"
 FAILED_CHECKS = "failed_checks"
 RESERVED_NAMES = {DELIVERED, FAILED_CHECKS, ORPHANED_BY, "record_id", "n_copies", "key_is_shared"}
 
+# Readers skip only whole pages, so a page holds no more than one of Spark's batches.
+STAGING_OPTIONS = COMPACT_PARQUET | {"parquet.page.row.count.limit": "4096"}
+
 
 class TooManyRejects(RuntimeError):
     """A source has a smaller share of clean rows than its load demands."""
@@ -37,12 +40,15 @@ class Verdicts:
     `delivered` (a struct of the original values of the columns that were converted), `n_copies`,
     `failed_checks` (null if the row meets the rules) and `orphaned_by` (the foreign key that an
     otherwise valid row breaks).
+
+    `totals` are the counts that `staged` has taken, if any. They hold only for these very rows.
     """
 
     rules: TableRules
     rows: DataFrame
     extra: Sequence[str] = ()
     foreign_keys: Sequence[ForeignKey] = ()
+    totals: Mapping[str, int] | None = None
 
     def delivered_columns(self) -> list[Column]:
         """Expressions over `rows` for the values as they came, with placeholder words null."""
@@ -60,6 +66,12 @@ class Verdicts:
     def orphans(self) -> DataFrame:
         """The valid rows that lack a parent, with `n_records`, the count for their foreign key."""
         orphans = self.rows.where(F.isnotnull(ORPHANED_BY))
+        if self.totals and self.foreign_keys:
+            counts = (
+                F.when(F.col(ORPHANED_BY) == key.column, self.totals[f"n_orphans_{place}"])
+                for place, key in enumerate(self.foreign_keys)
+            )
+            return orphans.withColumn("n_records", F.coalesce(*counts).cast("bigint"))
         one_row_per_foreign_key = orphans.groupBy(ORPHANED_BY).agg(F.count("*").alias("n_records"))
         return orphans.join(F.broadcast(one_row_per_foreign_key), ORPHANED_BY)
 
@@ -77,32 +89,39 @@ class Verdicts:
         else:
             only_if_valid = F.when(valid, F.col(ORPHANED_BY))
             marked = mark_orphans(self.rows, foreign_keys).withColumn(ORPHANED_BY, only_if_valid)
-        return replace(self, rows=marked, foreign_keys=foreign_keys)
+        return replace(self, rows=marked, foreign_keys=foreign_keys, totals=None)
 
     def refused(self) -> "Verdicts":
         """Only the verdicts on rejects and orphans."""
-        return replace(self, rows=self.rows.where(~_accepted()))
+        return replace(self, rows=self.rows.where(~_accepted()), totals=None)
 
     def slim(self) -> "Verdicts":
         """The verdicts without the delivered values of accepted rows, which nothing needs."""
         still_needed = F.when(~_accepted(), F.col(DELIVERED))
         return replace(self, rows=self.rows.withColumn(DELIVERED, still_needed))
 
-    def staged(self) -> "Verdicts":
+    def staged(self, with_totals: bool = False) -> "Verdicts":
         """Compute the final verdicts once, for several outputs.
 
-        The refused rows lie together in each file, so reading only them skips most of its pages.
+        Rejects, orphans and accepted rows each lie together in a file, so reading one kind skips
+        the pages of the others. `with_totals` counts on the way what `summary`, `column_report`
+        and `orphans` would otherwise scan the rows for.
         """
-        in_order = self.slim().rows.sortWithinPartitions(_accepted(), self.rules.key)
-        return replace(self, rows=stage(in_order, **COMPACT_PARQUET))
+        kinds = F.isnull(FAILED_CHECKS), F.isnull(ORPHANED_BY)
+        in_order = self.slim().rows.sortWithinPartitions(*kinds, self.rules.key)
+        if not with_totals:
+            return replace(self, rows=stage(in_order, **STAGING_OPTIONS))
+        sums = (_total(tally).alias(name) for name, tally in self._tallies().items())
+        rows, totals = stage_and_count(in_order, sums, **STAGING_OPTIONS)
+        return replace(self, rows=rows, totals=totals)
 
     def summary(self) -> DataFrame:
         """Counts of the delivered, distinct, clean and rejected rows, ignoring foreign keys."""
-        n_total, n_rejected = F.count("*"), F.count(FAILED_CHECKS)
+        n_total, n_rejected = _total("n_total"), _total("n_rejected")
         clean_pct = F.try_divide(100 * (n_total - n_rejected), n_total)
-        return self.rows.agg(
+        return self._tallied().agg(
             self._source(),
-            F.coalesce(F.sum("n_copies"), F.lit(0)).alias("n_delivered"),
+            _total("n_delivered").alias("n_delivered"),
             n_total.alias("n_total"),
             (n_total - n_rejected).alias("n_clean"),
             n_rejected.alias("n_rejected"),
@@ -168,20 +187,42 @@ class Verdicts:
         """
         delivered_types = dict(self.rows.select(*self.delivered_columns()).dtypes)
 
-        def compare(field: Field) -> Column:
-            null_before = F.isnull(field.name)
-            if field.data_type not in ("string", "timestamp_ntz"):
-                null_before &= _as_delivered(self.rows, field.name).isNull()
+        def compare(place: int, field: Field) -> Column:
             return F.struct(
                 F.lit(field.name).alias("column_name"),
                 F.lit(delivered_types[field.name]).alias("type_before"),
                 F.lit(field.data_type).alias("type_after"),
-                F.count_if(null_before).alias("nulls_before"),
-                F.count_if(F.isnull(field.name) & F.isnull(FAILED_CHECKS)).alias("nulls_after"),
+                _total(f"nulls_before_{place}").alias("nulls_before"),
+                _total(f"nulls_after_{place}").alias("nulls_after"),
             )
 
-        counts = aggregate_to_rows(self.rows, map(compare, self.rules.fields))
-        return counts.select(self._source(), "*")
+        columns = (compare(place, field) for place, field in enumerate(self.rules.fields))
+        return aggregate_to_rows(self._tallied(), columns).select(self._source(), "*")
+
+    def _tallies(self) -> dict[str, Column]:
+        """What a row adds to each of the totals. Fields and foreign keys go by their place."""
+        tallies = {
+            "n_delivered": F.col("n_copies"),
+            "n_total": F.lit(1),
+            "n_rejected": F.isnotnull(FAILED_CHECKS),
+            "n_accepted": _accepted(),
+        }
+        for place, key in enumerate(self.foreign_keys):
+            tallies[f"n_orphans_{place}"] = F.col(ORPHANED_BY) == key.column
+        for place, field in enumerate(self.rules.fields):
+            null_before = F.isnull(field.name)
+            if field.data_type not in ("string", "timestamp_ntz"):
+                null_before &= _as_delivered(self.rows, field.name).isNull()
+            tallies[f"nulls_before_{place}"] = null_before
+            tallies[f"nulls_after_{place}"] = F.isnull(field.name) & F.isnull(FAILED_CHECKS)
+        return {name: tally.cast("bigint") for name, tally in tallies.items()}
+
+    def _tallied(self) -> DataFrame:
+        """Rows that sum to the totals: a single one if they are known, or else one per verdict."""
+        if self.totals is None:
+            return self.rows.select(*(tally.alias(name) for name, tally in self._tallies().items()))
+        schema = ", ".join(f"{name} bigint" for name in self.totals)
+        return small_frame(self.rows.sparkSession, schema, [(*self.totals.values(),)]).coalesce(1)
 
     def _source(self) -> Column:
         return F.lit(self.rules.source).alias("source")
@@ -226,6 +267,10 @@ def _accepted() -> Column:
     return F.isnull(FAILED_CHECKS) & F.isnull(ORPHANED_BY)
 
 
+def _total(tally: Column | str) -> Column:
+    return F.coalesce(F.sum(tally), F.lit(0))
+
+
 def _with_declared_columns(delivered: DataFrame, rules: TableRules) -> DataFrame:
     if taken := RESERVED_NAMES.intersection([*delivered.columns, *rules.names]):
         raise ValueError(f"Validation needs these column names for itself: {sorted(taken)}")

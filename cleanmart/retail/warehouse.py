@@ -101,11 +101,20 @@ def status_dimension(orders: DataFrame) -> DataFrame:
     return numbered.select((F.col("position") + 1).alias("status_key"), "status_name")
 
 
-def date_dimension(facts: Mapping[str, DataFrame]) -> DataFrame:
-    """The dates that occur in the facts; not a full calendar."""
+def calendar_keys(facts: Mapping[str, DataFrame], *parts: str) -> DataFrame:
+    """Each `(part, key)` that the facts use, from one scan. `parts` are date, time or both."""
+    used = union_all(
+        rows.select(*(F.col(f"{FACTS[fact]}_{part}_key").alias(part) for part in parts))
+        for fact, rows in facts.items()
+    )
+    return used.unpivot([], list(parts), "part", "key").distinct()
+
+
+def date_dimension(keys: DataFrame) -> DataFrame:
+    """The dates among the `calendar_keys` of some facts; not a full calendar."""
     key = F.col("date_key")
     day = F.make_date(F.floor(key / 10_000), F.floor(key / 100) % 100, key % 100)
-    return _keys_in_use(facts, "date_key").select(
+    return _keys_in_use(keys, "date").select(
         key,
         day.alias("full_date"),
         F.year(day).alias("year"),
@@ -116,10 +125,10 @@ def date_dimension(facts: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def time_dimension(facts: Mapping[str, DataFrame]) -> DataFrame:
-    """The seconds of the day that occur in the facts."""
+def time_dimension(keys: DataFrame) -> DataFrame:
+    """The seconds of the day among the `calendar_keys` of some facts."""
     key = F.col("time_key")
-    return _keys_in_use(facts, "time_key").select(
+    return _keys_in_use(keys, "time").select(
         key,
         F.floor(key / 10_000).alias("hour"),
         (F.floor(key / 100) % 100).alias("minute"),
@@ -127,9 +136,8 @@ def time_dimension(facts: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _keys_in_use(facts: Mapping[str, DataFrame], key: str) -> DataFrame:
-    used = (rows.select(F.col(f"{FACTS[fact]}_{key}").alias(key)) for fact, rows in facts.items())
-    return union_all(used).distinct()
+def _keys_in_use(keys: DataFrame, part: str) -> DataFrame:
+    return keys.where(F.col("part") == part).select(F.col("key").alias(f"{part}_key"))
 
 
 class Warehouse:
@@ -248,7 +256,10 @@ class Warehouse:
         spark = self.store.spark
         absent = map_together(spark, lambda fact: self._absent(fact, offered[fact]), FACTS)
         added = dict(zip(FACTS, absent))
-        calendar = {"dim_date": date_dimension(added), "dim_time": time_dimension(added)}
+        calendar = {
+            "dim_date": date_dimension(calendar_keys(added, "date")),
+            "dim_time": time_dimension(calendar_keys(added, "time")),
+        }
 
         def extend_calendar(name: str) -> None:
             new_rows = calendar[name].join(self.read(name), COLUMNS[name][0], "anti")
@@ -320,11 +331,13 @@ class Warehouse:
         self.store.table(name).append(*_arrange(name, rows))
         return self._register(name)
 
+    @temporary_stages()
     def _load_calendar(self, facts: Mapping[str, DataFrame]) -> None:
+        keys = stage(calendar_keys(facts, "date", "time"))
         run_together(
             self.store.spark,
-            lambda: self.replace("dim_date", date_dimension(facts)),
-            lambda: self.replace("dim_time", time_dimension(facts)),
+            lambda: self.replace("dim_date", date_dimension(keys)),
+            lambda: self.replace("dim_time", time_dimension(keys)),
         )
 
     def _register(self, name: str) -> DataFrame:
@@ -340,10 +353,13 @@ def _number_and_arrange(fact: str, rows: DataFrame) -> tuple[DataFrame, list[str
     fill a file, they are written from there, and only the others are shuffled a second time.
     """
     key, natural_key = COLUMNS[fact][:2]
-    ranged = _with_month(fact, with_ranges(rows, natural_key))
-    sizes = ranged.groupBy(RANGE, MONTH_KEY).count()
-    one_row_per_file = sizes.where(F.col("count") >= MIN_ROWS_PER_FILE).drop("count").collect()
-    numbered = number_rows(ranged, natural_key, key)
+    ranged = _with_month(fact, rows if RANGE in rows.columns else with_ranges(rows, natural_key))
+    by_month = ranged.groupBy(RANGE, MONTH_KEY).count()
+    full_months = F.collect_list(F.when(F.col("count") >= MIN_ROWS_PER_FILE, F.col(MONTH_KEY)))
+    ranges = by_month.groupBy(RANGE).agg(F.sum("count"), full_months).collect()
+    sizes = {index: size for index, size, _ in ranges}
+    one_row_per_file = [(index, month) for index, _, months in ranges for month in months]
+    numbered = number_rows(ranged, natural_key, key, sizes=sizes)
     if not one_row_per_file:
         return _arrange(fact, conform(numbered, SCHEMAS[fact]))
     files = F.broadcast(small_frame(rows.sparkSession, "_ids int, _month int", one_row_per_file))

@@ -5,12 +5,12 @@ real sizes and column pruning for everything that reads it.
 """
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cleanmart.runtime.files import OwnFolder
 
@@ -57,6 +57,18 @@ def stage(rows: DataFrame, reader: SparkSession | None = None, **options: str) -
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def stage_and_count(
+    rows: DataFrame, counts: Iterable[Column], **options: str
+) -> tuple[DataFrame, dict[str, int]]:
+    """Like `stage`, with the values of some named aggregates, taken as the rows are written.
+
+    They are exact, since Spark counts a writing task once however often it runs.
+    """
+    written = Observation()
+    staged = stage(rows.observe(written, *counts), **options)
+    return staged, written.get
+
+
 @contextmanager
 def temporary_stages() -> Iterator[None]:
     """Remove the tables staged in this block, or decorated function, when it ends.

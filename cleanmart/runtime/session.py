@@ -18,6 +18,8 @@ PREFERRED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+V1_SOURCES_SETTING = "spark.sql.sources.useV1SourceList"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,6 +34,18 @@ def build_session(
     return SparkSession.builder.appName("cleanmart").config(conf=conf).getOrCreate()
 
 
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session, whose Parquet tables answer `count(*)` from their files' footers.
+
+    Only Spark's second Parquet source can do that. The caller's session keeps the usual one.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    formats = spark.conf.get(V1_SOURCES_SETTING).split(",")
+    session.conf.set(V1_SOURCES_SETTING, ",".join(name for name in formats if name != "parquet"))
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return session
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
