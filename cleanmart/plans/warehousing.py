@@ -33,6 +33,7 @@ from cleanmart.retail.warehouse import (
 )
 from cleanmart.runtime.parallel import map_together, run_together
 from cleanmart.runtime.scratch import scratch_folder, stage, temporary_stages
+from cleanmart.runtime.session import counting_session
 from cleanmart.sources.inputs import Inputs, read_input
 from cleanmart.sources.landing import LandingFolder
 from cleanmart.sources.publishing import Publication
@@ -126,11 +127,12 @@ def publish_warehouse(
     """
     store = Store(spark, output)
     publication = Publication(store, publish_to or scratch_folder(spark, "published").path)
+    countable = partial(publication.read, reader=counting_session(spark))
     counts = []
     for number, load in enumerate([retail_etl, partial(retail_etl_from_files, landing=landing)], 1):
         load(spark, data, store.path, run_time)
         publication.publish(LOADED_TABLES, without=[MONTH_KEY])
-        published = dict(zip(LOADED_TABLES, map_together(spark, publication.read, LOADED_TABLES)))
+        published = dict(zip(LOADED_TABLES, map_together(spark, countable, LOADED_TABLES)))
         counts += [(number, *row) for row in row_counts(spark, published).collect()]
     return small_frame(spark, "run_number int, table_name string, row_count bigint", counts)
 

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.runtime import files
 from cleanmart.runtime.parallel import map_together
@@ -58,11 +58,11 @@ class Publication:
         for folder in self.leftovers():
             log.warning("An earlier run left %s, which nothing needs any more", folder)
 
-    def read(self, name: str) -> DataFrame:
-        """A published table as any other tool would see it."""
+    def read(self, name: str, reader: SparkSession | None = None) -> DataFrame:
+        """A published table as any other tool would see it, in the store's session or `reader`."""
         file_format = self.store.table(name).file_format()
         options = {**FORMAT_OPTIONS[file_format], "recursiveFileLookup": True}
-        return self.spark.read.load(f"{self.path}/{name}", file_format, **options)
+        return (reader or self.spark).read.load(f"{self.path}/{name}", file_format, **options)
 
     def leftovers(self) -> list[str]:
         """Superseded and half-written folders in the store and the publishing folder."""

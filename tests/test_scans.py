@@ -3,13 +3,18 @@
 from collections.abc import Callable
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cleanmart.operators.numbering import with_ranges
+from cleanmart.plans import warehousing
 from cleanmart.quality import Field, ForeignKey, TableRules, Verdicts, in_range, validate
-from cleanmart.retail.load import count_rows
+from cleanmart.retail.load import count_rows, row_counts
 from cleanmart.retail.warehouse import Warehouse
 from cleanmart.runtime.scratch import stage
+from cleanmart.runtime.session import counting_session
+from cleanmart.sources.publishing import Publication
 from cleanmart.sources.store import Store
 from tests.support import assert_same_rows, frame
 
@@ -126,3 +131,31 @@ def test_stored_parquet_is_counted_from_its_footers(spark, output):
     store.table("plain").append(rows)
     assert 0 < rows_read(spark, lambda: assert_same_rows(counts, expected.items())) < 50
     assert counts.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_a_publication_reads_parquet_rows_only_to_copy_them(spark, output, monkeypatch):
+    store, nulls = Store(spark, output), spark.range(1_000).selectExpr("nullif(id, id) AS id")
+    store.table("nulls").replace(nulls)
+    store.table("empty").replace(nulls.limit(0))
+    store.table("notes").replace(frame(spark, "note string", [("a\nb",)] * 2), "csv")
+    sizes = {"nulls": 1_000, "empty": 0, "notes": 2}
+    monkeypatch.setattr(warehousing, "LOADED_TABLES", list(sizes))
+    for load in ("retail_etl", "retail_etl_from_files"):
+        monkeypatch.setattr(warehousing, load, lambda *arguments, **options: None)
+
+    def publish_twice() -> None:
+        expected = [(run, *size) for run in (1, 2) for size in sizes.items()]
+        assert_same_rows(warehousing.publish_warehouse(spark, {}, output), expected)
+
+    assert rows_read(spark, publish_twice) // 1_000 == 2
+
+
+def test_footers_count_each_row_group_of_each_published_file_once(spark, output, tmp_path):
+    publication = Publication(Store(spark, output), tmp_path / "public")
+    publication.store.table("ids").replace(spark.range(10))
+    publication.publish(["ids"])
+    (deeper := tmp_path / "public/ids/deeper").mkdir()
+    pq.write_table(pa.table({"id": range(5_000)}), deeper / "more.parquet", row_group_size=500)
+    reader = counting_session(spark)
+    reader.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    assert_same_rows(row_counts(spark, {"ids": publication.read("ids", reader)}), [("ids", 5_010)])
