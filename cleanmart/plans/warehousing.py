@@ -232,7 +232,8 @@ def merge_warehouse_customers(
     )
     customers = warehouse.read("dim_customer").select("customer_key", "customer_id")
     unresolved = customers.withColumn("new_id", F.col("customer_id"))
-    members = stage(substitute(unresolved, "new_id", chains))
+    # The dimension has each customer id once, so none can be hot.
+    members = stage(substitute(unresolved, "new_id", chains, hot={}))
     kept_key = F.min_by("customer_key", "customer_id").alias("kept_key")
     users = stage(members.groupBy("new_id").agg(kept_key, F.count("*").alias("n_merged")))
     moves = lookup(members, users, "new_id").where(F.col("customer_key") != F.col("kept_key"))
@@ -406,8 +407,9 @@ def append_fact_orders(
     with its `load_number`. Repeating a load changes nothing.
     """
     shop, warehouse = Shop(spark, data, run_time), Warehouse(Store(spark, output))
-    dimension_keys = warehouse.load_dimensions(shop.staged, run_time, extend=True)
-    facts = warehouse.key_orders(shop.staged("orders", dimension_keys))
+    admit = partial(shop.staged, ranged=False)
+    dimension_keys = warehouse.load_dimensions(admit, run_time, extend=True)
+    facts = warehouse.key_orders(admit("orders", dimension_keys))
     day = F.to_date("order_timestamp")
     for number, offered in enumerate([day < first_load_before, day >= second_load_from], start=1):
         load = facts.where(offered).withColumn("load_number", F.lit(number))

@@ -6,12 +6,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.operators.numbering import number_rows
+from cleanmart.operators.numbering import number_rows, with_ranges
 from cleanmart.operators.skew import HotKeys, hot_keys_of
 from cleanmart.quality import ForeignKey, Verdicts, drop_orphans, validate
 from cleanmart.retail.rules import DEFAULT_RUN_TIME, PARENTS, shop_rules
 from cleanmart.runtime.parallel import map_together, run_together
-from cleanmart.runtime.scratch import stage
+from cleanmart.runtime.scratch import stage, stage_and_count
 from cleanmart.sources.inputs import Inputs, read_input
 from cleanmart.sources.store import Store
 
@@ -91,9 +91,17 @@ class Shop:
     def surviving_ids(self, source: str) -> DataFrame:
         return self.surviving(source).select(self.rules[source].key)
 
-    def staged(self, source: str, parents: Parents | None = None) -> DataFrame:
-        """The surviving rows, computed once."""
-        return stage(self.surviving(source, parents))
+    def staged(self, source: str, parents: Parents | None = None, ranged: bool = True) -> DataFrame:
+        """The surviving rows, computed once.
+
+        If `ranged`, they are counted as they are written and come `with_ranges` of their key, which
+        saves a scan when all of them are numbered.
+        """
+        surviving = self.surviving(source, parents)
+        if not ranged:
+            return stage(surviving)
+        rows, counts = stage_and_count(surviving, [F.count("*").alias("n_rows")])
+        return with_ranges(rows, self.rules[source].key, counts["n_rows"])
 
     def customer_keys(self) -> DataFrame:
         """`(customer_key, customer_id, full_name)` of the clean customers, as in the warehouse."""
